@@ -4,6 +4,8 @@ Spark's CSV reader repairs broken quoting silently and matches columns by positi
 need the opposite: strict quoting, and columns found by each file's own header.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,7 +50,8 @@ def field_value(field: Column) -> Column:
 
 def header_key(name: Column) -> Column:
     """The form in which header names are compared: without case and underscores."""
-    return F.lower(F.replace(name, F.lit("_")))
+    # Column names are ASCII, and ``F.lower`` takes seconds to load its Unicode tables on every executor.
+    return F.translate(name, f"{ascii_uppercase}_", ascii_lowercase)
 
 
 def _unquote(field: Column) -> Column:

@@ -4,6 +4,7 @@ A line of that form with a valid time is *stamped*. Any other line, such as a tr
 printed table, continues the stamped line before it.
 """
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -28,10 +29,19 @@ def format_line(moment: datetime, level: str, message: str) -> str:
     return SEPARATOR.join([stamp, level, message])
 
 
+def looks_stamped(line: Column, *beginnings: str) -> Column:
+    """Whether a line has the stamped form, with a message that has one of the ``beginnings``, if given."""
+    return line.rlike(f"{_STAMP}(?:{'|'.join(map(re.escape, beginnings))})")
+
+
+def time_of(line: Column) -> Column:
+    """The time of a line that :func:`looks_stamped`; null if there is no such time."""
+    return F.replace(F.substring(line, 1, _TIME_WIDTH), F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
+
+
 def stamp_time(line: Column) -> Column:
     """The time of a stamped line; null for any other line."""
-    text = F.replace(F.substring(line, 1, _TIME_WIDTH), F.lit(","), F.lit("."))
-    return F.when(line.rlike(_STAMP), text.try_cast("timestamp_ntz"))
+    return F.when(looks_stamped(line), time_of(line))
 
 
 def level_of(line: Column) -> Column:

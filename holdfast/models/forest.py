@@ -1,36 +1,49 @@
 """Fitting random forests to rows of double features and a 0/1 ``label``.
 
-MLlib's trees regress on the label. For two classes that picks the same splits as Gini impurity, and
-a leaf's mean is its share of class 1. MLlib's classifier is avoided because it merges leaves that
-predict the same class, which blurs the probabilities and, for a rare class, erases whole trees.
+The rows are condensed to :class:`Cells` first, and a fitted forest is a node table in the layout of
+``saved_forest``.
+
+MLlib's trees regress on the share of class 1. For two classes that picks the same splits as Gini
+impurity. MLlib's classifier is avoided because it merges leaves that predict the same class, which
+blurs the probabilities and, for a rare class, erases whole trees.
 """
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from holdfast.models.cells import BINS, Cells
 from holdfast.models.groups import SizedGroups
 from holdfast.models.trees import grow
-from holdfast.runtime import concurrently, materialize, rows_per_task, small_frame
+from holdfast.runtime import concurrently, materialize, rows_per_task, small_frame, task_slots
 from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.workspace import Workspace
 
 NODE_SCHEMA = SCHEMAS["saved_forest"]
 
-# A small table is still spread over this many tasks, since growing trees is slow.
-_FEWEST_PARTITIONS = 8
-# A task that grows trees by itself takes on about this many pairs of a row and a tree.
+# MLlib ships every open node to every partition in every pass. Fitting a forest as this many
+# smaller ones, side by side and on few partitions each, is several times faster than all at once.
+_GROVES = 8
+# MLlib's bootstrap draws a weighted row as a whole, so none may outweigh this share of all rows.
+_HEAVIEST_SHARE = 1e-4
+# A cell is a few bytes wide, so a task can hold this many for each row that it could hold.
+_CELLS_PER_ROW = 8
+# A task that grows trees by itself takes on about this many pairs of a cell and a tree.
 _PAIRS_PER_TASK = 1_000_000
 _FEWEST_TREES_PER_TASK = 10
+# A node in MLlib's outline of a forest: a space per level, then a split or a leaf's value.
+_OUTLINE_LINE = re.compile(r"^ {4}( *)(?:If \(feature (\d+) <= (\S+)\)|Predict: (\S+))$", re.MULTILINE)
 
 
 @dataclass(frozen=True)
@@ -42,107 +55,124 @@ class ForestSettings:
     seed: int = 42
 
 
-def fit_forest(rows: DataFrame, features: Sequence[str], settings: ForestSettings) -> RandomForestRegressionModel:
-    """Fit one forest on stored or materialized ``rows`` with MLlib.
-
-    MLlib draws its samples by partition and position. The rows are therefore put in an order that
-    depends only on their content, which makes the fit repeatable on any cluster.
-    """
-    columns = [*features, "label"]
-    partitions = max(_FEWEST_PARTITIONS, math.ceil(rows.count() / rows_per_task(rows.sparkSession)))
-    # Hashing all columns, ids included, spreads customers who look alike.
-    arranged = rows.repartition(partitions, *rows.columns).select(*columns).sortWithinPartitions(*columns)
-    estimator = RandomForestRegressor(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        seed=settings.seed,
-        featureSubsetStrategy="sqrt",
-        predictionCol="probability",
-    )
-    return estimator.fit(materialize(_assembled(arranged, features)))
-
-
-def with_forest_probability(rows: DataFrame, model: RandomForestRegressionModel, features: Sequence[str]) -> DataFrame:
-    """Add ``probability``, the trees' mean share of class 1 in the row's leaves."""
-    return model.transform(_assembled(rows, features)).drop("features")
+def fit_forest(rows: DataFrame, features: Sequence[str], settings: ForestSettings) -> DataFrame:
+    """The node table of one forest, fitted with MLlib on stored or materialized ``rows``."""
+    cells = Cells.of(rows, features)
+    groves = _fit_groves(cells.counts, features, settings)
+    return cells.in_feature_units(node_table(rows.sparkSession, groves, features))
 
 
 def feature_importances(rows: DataFrame, features: Sequence[str], settings: ForestSettings) -> DataFrame:
-    """Each feature's share of a forest's decrease in impurity, ranked; all 0 if there are no rows."""
-    shares = np.zeros(len(features)) if rows.isEmpty() else fit_forest(rows, features, settings).featureImportances
-    importance = {name: round(float(shares[index]), 4) for index, name in enumerate(features)}
+    """Each feature's share of a forest's decrease in impurity, ranked; all 0 if no tree can split."""
+    shares = np.zeros(len(features))
+    if not rows.isEmpty():
+        for grove in _fit_groves(Cells.of(rows, features).counts, features, settings):
+            shares += grove.featureImportances.toArray() * grove.getNumTrees
+    importance = {name: round(float(share / (shares.sum() or 1)), 4) for name, share in zip(features, shares)}
     ranked = sorted(features, key=lambda name: (-importance[name], name))
     listed = [(name, importance[name], rank, rank <= 10) for rank, name in enumerate(ranked, 1)]
     schema = "feature_name string, importance double, importance_rank int, in_top_ten boolean"
     return small_frame(rows.sparkSession, listed, schema)
 
 
-def saved_forest_nodes(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:
-    """The node table of a forest that MLlib saved at ``path``."""
-    saved = spark.read.parquet(f"{path}/data").select(F.col("treeID").cast("long").alias("tree_id"), "nodeData.*")
-    is_leaf = F.col("leftChild") < 0
-
-    def node_id(number: str) -> Column:
-        return F.shiftleft("tree_id", 32) + F.when(is_leaf, F.col("id")).otherwise(F.col(number))
-
-    def with_depths(tree: pd.DataFrame) -> pd.DataFrame:
-        # MLlib numbers a parent before its children.
-        tree, depths = tree.sort_values("node_id"), {}
-        for node in tree[~tree["is_leaf"]].itertuples():
-            depths[node.left_id] = depths[node.right_id] = depths.get(node.node_id, 0) + 1
-        return tree.assign(node_depth=[depths.get(node, 0) for node in tree["node_id"]])
-
-    nodes = saved.select(
-        node_id("id").alias("node_id"),
-        "tree_id",
-        is_leaf.alias("is_leaf"),
-        F.coalesce(F.get(F.lit(list(features)), "split.featureIndex"), F.lit("")).alias("feature_name"),
-        F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
-        F.lit(True).alias("missing_left"),
-        node_id("leftChild").alias("left_id"),
-        node_id("rightChild").alias("right_id"),
-        F.col("prediction").alias("churn_share"),
-    )
-    return nodes.groupBy("tree_id").applyInPandas(with_depths, NODE_SCHEMA)
+def fit_forest_per_group(rows: DataFrame, key: str, features: Sequence[str], settings: ForestSettings) -> DataFrame:
+    """The node tables of one forest per bigint ``key``. Every tree is grown from all rows of its group.
 
+    MLlib fits one forest at a time, which suits only the groups with very many cells. The trees of
+    the others are grown inside tasks, divided among more of them the more cells a group has.
+    """
+    spark, cells = rows.sparkSession, Cells.of(rows, features, [key])
+    groups = SizedGroups.of(cells.counts, key, _CELLS_PER_ROW * rows_per_task(spark))
+    nodes = _grow_in_tasks(groups, features, settings)
+    if groups.large_keys:
+        scratch = Workspace.open(spark, None)
 
-def fit_forest_per_group(groups: SizedGroups, features: Sequence[str], settings: ForestSettings) -> DataFrame:
-    """The node tables of one forest per group. Every tree is grown from all rows of its group.
+        def fit_large(group: int) -> None:
+            groves = _fit_groves(groups.large_rows([group]), features, settings)
+            node_table(spark, groves, features).write.parquet(f"{scratch.path('nodes')}/{key}={group}")
 
-    MLlib fits one forest at a time, which suits only the large groups. The trees of a group that
-    fits in a task are grown inside tasks, divided among more of them the more rows it has.
-    """
-    spark, key = groups.small_rows.sparkSession, groups.key
-    trees, max_depth, seed = settings.trees, settings.max_depth, settings.seed
-    schema = StructType([StructField(key, LongType()), *NODE_SCHEMA])
+        concurrently(spark, *[partial(fit_large, group) for group in groups.large_keys])
+        nodes = nodes.unionByName(scratch.read("nodes", nodes.schema))
+    return cells.in_feature_units(nodes)
 
-    def grow_share(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        group_key, share, shares = group
-        values, labels = rows[list(features)].to_numpy(), rows["label"].to_numpy()
-        nodes = grow(values, labels, features, np.arange(share, trees, shares), max_depth, seed)
-        return nodes.assign(**{key: group_key})
+
+def _grow_in_tasks(groups: SizedGroups, features: Sequence[str], settings: ForestSettings) -> DataFrame:
+    key, trees, max_depth, seed = groups.key, settings.trees, settings.max_depth, settings.seed
+
+    def grow_share(task: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
+        group, share, shares = task
+        nodes = grow(cells, features, np.arange(share.as_py(), trees, shares.as_py()), max_depth, seed)
+        return nodes.add_column(0, key, pa.repeat(group, len(nodes)))
 
     most_shares = math.ceil(trees / _FEWEST_TREES_PER_TASK)
     shares = F.least(F.ceil(F.col("group_rows") * trees / _PAIRS_PER_TASK), F.lit(most_shares))
-    copies = groups.small_rows.select(key, *features, "label", shares.alias("_shares"))
+    copies = groups.small_rows.select(key, *features, "rows", "churners", shares.alias("_shares"))
     copies = copies.withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
-    # The work is far heavier than its bytes suggest, so Spark is kept from merging the partitions.
-    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     task = [key, "_share", "_shares"]
-    nodes = copies.repartition(tasks, *task).groupBy(*task).applyInPandas(grow_share, schema)
-    if not groups.large_keys:
-        return nodes
-
-    scratch = Workspace.open(spark, None)
-
-    def fit_large(group: int) -> None:
-        saved = scratch.folder(f"models/{group}")
-        fit_forest(groups.large_rows([group]), features, settings).save(saved)
-        saved_forest_nodes(spark, saved, features).write.parquet(f"{scratch.path('nodes')}/{key}={group}")
-
-    concurrently(spark, *[partial(fit_large, group) for group in groups.large_keys])
-    return nodes.unionByName(scratch.read("nodes", schema))
-
-
-def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    schema = StructType([StructField(key, LongType()), *NODE_SCHEMA])
+    return copies.repartition(task_slots(copies.sparkSession), *task).groupBy(*task).applyInArrow(grow_share, schema)
+
+
+def _fit_groves(
+    cells: DataFrame, features: Sequence[str], settings: ForestSettings
+) -> list[RandomForestRegressionModel]:
+    """MLlib forests on the bin numbers that together have the wanted number of trees."""
+    points = materialize(_weighted_points(cells, features))
+    estimators = [
+        RandomForestRegressor(
+            numTrees=len(range(grove, settings.trees, _GROVES)),
+            maxDepth=settings.max_depth,
+            seed=settings.seed * _GROVES + grove,
+            featureSubsetStrategy="sqrt",
+            weightCol="weight",
+            # MLlib keeps a bin for the value 0, even where it does not occur.
+            maxBins=BINS + 1,
+            cacheNodeIds=True,
+        )
+        for grove in range(min(_GROVES, settings.trees))
+    ]
+    return concurrently(cells.sparkSession, *[partial(estimator.fit, points) for estimator in estimators])
+
+
+def _weighted_points(cells: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Cells as MLlib's ``features``, ``weight`` and ``label``, heavy ones in several pieces.
+
+    MLlib draws its samples by partition and position. The points are therefore put in an order that
+    depends only on their content, which makes the fit repeatable on any cluster.
+    """
+    cell_count, row_count = cells.agg(F.count("*"), F.sum("rows")).first()
+    heaviest, first = F.lit(math.ceil(row_count * _HEAVIEST_SHARE)), F.col("_first")
+    weight = F.least(F.col("rows") - first, heaviest)
+    churners = F.greatest(F.least(F.col("churners") - first, weight), F.lit(0))
+    pieces = (
+        cells.withColumn("_first", F.explode(F.sequence(F.lit(0), F.col("rows") - 1, heaviest)))
+        .repartition(math.ceil(cell_count / rows_per_task(cells.sparkSession)), *features, "_first")
+        .sortWithinPartitions(*features, "_first")
+    )
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(pieces)
+    return assembled.select("features", weight.alias("weight"), (churners / weight).alias("label"))
+
+
+def node_table(spark: SparkSession, groves: Sequence[RandomForestRegressionModel], names: Sequence[str]) -> DataFrame:
+    """The nodes of MLlib forests, read from the outline that each gives of itself."""
+    lines = [line for grove in groves for line in _OUTLINE_LINE.findall(grove.toDebugString)]
+    if len(lines) != sum(grove.totalNumNodes for grove in groves):
+        raise RuntimeError("MLlib describes its trees in a form that is not known")
+    indent, feature, threshold, share = zip(*lines)
+    depth, is_leaf = pd.Series(map(len, indent), dtype="int32"), pd.Series(share) != ""
+    # A node is followed by its left child, and the next node of that depth is its right child.
+    node_id = depth.index.to_series()
+    right_id = node_id.groupby(depth).shift(-1, fill_value=0).shift(-1, fill_value=0)
+    nodes = {
+        "node_id": node_id,
+        "tree_id": (depth == 0).cumsum() - 1,
+        "node_depth": depth,
+        "is_leaf": is_leaf,
+        "feature_name": [index and names[int(index)] for index in feature],
+        "threshold": [float(text or 0) for text in threshold],
+        "missing_left": np.ones(len(lines), dtype=bool),
+        "left_id": node_id.where(is_leaf, node_id + 1),
+        "right_id": node_id.where(is_leaf, right_id),
+        "churn_share": [float(text) if text else None for text in share],
+    }
+    return spark.createDataFrame(pa.table(nodes), NODE_SCHEMA)

@@ -21,15 +21,15 @@ class SizedGroups:
     stored_large_rows: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> "SizedGroups":
-        """Measure the groups of stored or materialized ``rows``.
+    def of(cls, rows: DataFrame, key: str, limit: int | None = None) -> "SizedGroups":
+        """Measure the groups of stored or materialized ``rows`` against ``limit``, by default a task's rows.
 
         The rows of large groups are stored by key, so that reading one does not scan the others.
         Only their keys are collected: at most one for every task's worth of rows.
         """
         spark = rows.sparkSession
         sizes = materialize(rows.groupBy(key).agg(F.count("*").alias("group_rows")))
-        is_large = F.col("group_rows") > rows_per_task(spark)
+        is_large = F.col("group_rows") > (limit or rows_per_task(spark))
         large_keys = sorted(row[key] for row in sizes.where(is_large).collect())
         rows, stored = join_lookup(rows, sizes, [key]), None
         if large_keys:

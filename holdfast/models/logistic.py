@@ -35,22 +35,22 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], max_iterations: int =
 
 
 def fit_logistic_per_group(
-    groups: SizedGroups, features: Sequence[str], max_iterations: int = MAX_ITERATIONS
+    rows: DataFrame, key: str, features: Sequence[str], max_iterations: int = MAX_ITERATIONS
 ) -> DataFrame:
-    """The model tables of all groups, each of which must hold both labels.
+    """A model table per bigint ``key`` of stored or materialized ``rows``; each must hold both labels.
 
     A group that fits in a task is fitted there in one go. The others are fitted together, in passes
     over their rows where they lie.
     """
-    key, names = groups.key, [INTERCEPT, *features]
+    groups, names = SizedGroups.of(rows, key), [INTERCEPT, *features]
 
-    def fit_in_task(rows: pd.DataFrame) -> pd.DataFrame:
-        values, labels = rows[list(features)].to_numpy(), rows["label"].to_numpy()
+    def fit_in_task(group: pd.DataFrame) -> pd.DataFrame:
+        values, labels = group[list(features)].to_numpy(), group["label"].to_numpy()
         weights, converged = minimise(
             lambda trial: loss_terms(values, labels, trial[0])[None], 1, len(names), max_iterations
         )
         return pd.DataFrame(
-            {key: rows[key].iloc[0], "feature_name": names, "weight": weights[0], "converged": converged[0]}
+            {key: group[key].iloc[0], "feature_name": names, "weight": weights[0], "converged": converged[0]}
         )
 
     small = groups.small_rows.select(key, *features, "label")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import as_number, sigmoid
 from holdfast.models.logistic import INTERCEPT
-from holdfast.models.trees import mean_leaf_share
+from holdfast.models.trees import Forest
 from holdfast.operators.encoding import flag
 from holdfast.operators.joins import join_lookup
 from holdfast.operators.metrics import predicted_class
@@ -65,9 +65,10 @@ def score_forest(rows: DataFrame, model: DataFrame) -> DataFrame:
 
     @F.arrow_udf("double")
     def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        forest = Forest(shared.value, names)
         for batch in batches:
             values = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(names))
-            yield pa.array(mean_leaf_share(shared.value, values, names))
+            yield pa.array(forest.mean_leaf_share(values))
 
     values = F.array(*[feature_value(rows, name) for name in names]).cast("array<double>")
     return rows.withColumn("probability", probability(values))
@@ -99,7 +100,7 @@ def score_forest_per_group(
 
     def walk(shard: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
         values = shard[list(features)].to_numpy(np.float64)
-        return shard[columns].assign(probability=mean_leaf_share(nodes, values, features))
+        return shard[columns].assign(probability=Forest(nodes, features).mean_leaf_share(values))
 
     sharded = join_lookup(rows, shards, [key]).withColumn("_shard", F.pmod(F.xxhash64(row_id), F.col("_shards")))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))

@@ -5,42 +5,42 @@ both of its children.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
-# The most pairs of a row and a tree that are held in memory together.
-_BATCH_PAIRS = 200_000
+# About this many pairs of a row and a tree are worked on together, which keeps them in the CPU's cache.
+_BATCH_PAIRS = 20_000
 _SMALLEST_GAIN = 1e-9
 
 
-def grow(
-    features: np.ndarray, labels: np.ndarray, names: Sequence[str], tree_ids: np.ndarray, max_depth: int, seed: int
-) -> pd.DataFrame:
-    """The nodes of the given trees of a random forest; the order of the rows does not matter.
+def grow(cells: pa.Table, names: Sequence[str], tree_ids: np.ndarray, max_depth: int, seed: int) -> pa.Table:
+    """The nodes of the given trees of a random forest; the order of the cells does not matter.
 
-    Each tree sees a bootstrap sample, and each node takes the split with the least Gini impurity
-    among a random square root of the features.
+    ``cells`` has a bin number for each of ``names``, ``rows`` and ``churners``. Each tree sees a
+    bootstrap sample of the rows, and each node takes the split with the least Gini impurity among a
+    random square root of the features.
     """
-    order = np.lexsort([labels, *features.T])
-    features, labels = features[order], labels[order]
-    ranks = np.column_stack([np.unique(column, return_inverse=True)[1] for column in features.T])
-    batches = np.array_split(tree_ids, min(len(tree_ids), math.ceil(len(tree_ids) * len(labels) / _BATCH_PAIRS)))
-    levels = [level for batch in batches for level in _grow_levels(features, ranks, labels, batch, max_depth, seed)]
+    cells = cells.sort_by([(name, "ascending") for name in names])
+    bins = np.column_stack([cells[name].to_numpy() for name in names])
+    rows, churners = cells["rows"].to_numpy(), cells["churners"].to_numpy()
+    batches = np.array_split(tree_ids, min(len(tree_ids), math.ceil(len(tree_ids) * len(rows) / _BATCH_PAIRS)))
+    levels = [level for batch in batches for level in _grow_levels(bins, rows, churners, batch, max_depth, seed)]
     tree, place, depth, feature, threshold, share = map(np.concatenate, zip(*levels))
 
     # Within its tree a node is numbered as in a binary heap.
     first_id, is_leaf = tree << (max_depth + 1), feature < 0
-    return pd.DataFrame(
+    return pa.table(
         {
             "node_id": first_id + place,
             "tree_id": tree,
-            "node_depth": depth,
+            "node_depth": depth.astype(np.int32),
             "is_leaf": is_leaf,
-            "feature_name": np.array([*names, ""], dtype=object)[feature],
-            "threshold": threshold,
-            "missing_left": True,
+            "feature_name": pa.array(["", *names]).take(feature + 1),
+            "threshold": threshold.astype(float),
+            "missing_left": np.ones_like(is_leaf),
             "left_id": first_id + np.where(is_leaf, place, 2 * place),
             "right_id": first_id + np.where(is_leaf, place, 2 * place + 1),
             "churn_share": share,
@@ -48,70 +48,96 @@ def grow(
     )
 
 
-def _grow_levels(features, ranks, labels, tree, max_depth, seed):
-    """Yield the nodes of each level. ``node``, ``row`` and ``weight`` list who sits in which node."""
+def _grow_levels(
+    bins: np.ndarray, rows: np.ndarray, churners: np.ndarray, tree: np.ndarray, max_depth: int, seed: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield the nodes of each level. ``node``, ``cell``, ``weight`` and ``hits`` list who sits in which node."""
     random = np.random.default_rng([seed, tree[0]])
-    draws = random.multinomial(len(labels), np.full(len(labels), 1 / len(labels)), size=len(tree))
-    node, row = np.nonzero(draws)
-    weight, place = draws[node, row].astype(float), np.ones_like(tree)
+    draws = random.multinomial(rows.sum(), np.concatenate([churners, rows - churners]) / rows.sum(), len(tree))
+    churned, stayed = np.hsplit(draws.astype(float), 2)
+    node, cell = np.nonzero(churned + stayed)
+    weight, hits, place = (churned + stayed)[node, cell], churned[node, cell], np.ones_like(tree)
     for depth in range(max_depth + 1):
-        size = np.bincount(node, weight, len(tree))
-        positive = np.bincount(node, weight * labels[row], len(tree))
-        undecided = ((positive > 0) & (positive < size) & (depth < max_depth))[node]
-        node, row, weight = node[undecided], row[undecided], weight[undecided]
-        feature, threshold = _best_splits(features, ranks, labels, node, row, weight, len(tree), random)
+        size, positive = np.bincount(node, weight, len(tree)), np.bincount(node, hits, len(tree))
+        feature, threshold = np.full(len(tree), -1), np.zeros(len(tree), dtype=int)
+        undecided = (positive > 0) & (positive < size) & (depth < max_depth)
+        node, cell, weight, hits = _members(undecided, node, cell, weight, hits)
+        if undecided.any():
+            feature[undecided], threshold[undecided] = _best_splits(bins, node, cell, weight, hits, random)
         yield tree, place, np.full(len(tree), depth), feature, threshold, positive / size
 
         splits = feature >= 0
-        node, row, weight = node[splits[node]], row[splits[node]], weight[splits[node]]
-        node = 2 * (np.cumsum(splits) - 1)[node] + (features[row, feature[node]] > threshold[node])
+        node, cell, weight, hits = _members(splits[undecided], node, cell, weight, hits)
+        node = 2 * node + (bins[cell, feature[splits][node]] > threshold[splits][node])
         tree, place = np.repeat(tree[splits], 2), (2 * place[splits, None] + [0, 1]).ravel()
 
 
-def _best_splits(features, ranks, labels, node, row, weight, nodes, random):
-    """Each node's best feature (-1 if no split helps) and threshold."""
-    count, width = features.shape
-    hits = weight * labels[row]
-    size, positive = np.bincount(node, weight, nodes), np.bincount(node, hits, nodes)
-    size_before, positive_before = np.cumsum(size) - size, np.cumsum(positive) - positive
-    # Gini impurity falls as the sum of positive^2 / size over the two sides rises.
-    best = positive**2 / np.maximum(size, 1) + _SMALLEST_GAIN
-    feature, threshold = np.full(nodes, -1), np.zeros(nodes)
-    for candidate in random.random((nodes, width)).argsort(axis=1).T[: math.ceil(math.sqrt(width))]:
-        key = node * count + ranks[row, candidate[node]]
-        order = np.argsort(key)
-        cut = np.flatnonzero(np.diff(key[order]))
-        cut = cut[node[order[cut]] == node[order[cut + 1]]]
-        at = node[order[cut]]
-        left_size = np.cumsum(weight[order])[cut] - size_before[at]
-        left_positive = np.cumsum(hits[order])[cut] - positive_before[at]
-        purity = left_positive**2 / left_size + (positive[at] - left_positive) ** 2 / (size[at] - left_size)
-
-        np.maximum.at(best, at, purity)
-        cut, at = cut[purity == best[at]], at[purity == best[at]]
-        low, high = (features[row[order[side]], candidate[at]] for side in (cut, cut + 1))
-        middle = low / 2 + high / 2
-        feature[at], threshold[at] = candidate[at], np.where(middle < high, middle, low)
+def _members(chosen: np.ndarray, node: np.ndarray, *lists: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The entries that sit in the ``chosen`` nodes, which are numbered anew from 0."""
+    kept = np.flatnonzero(chosen[node])
+    return (np.cumsum(chosen) - 1)[node[kept]], *(entries[kept] for entries in lists)
+
+
+def _best_splits(
+    bins: np.ndarray,
+    node: np.ndarray,
+    cell: np.ndarray,
+    weight: np.ndarray,
+    hits: np.ndarray,
+    random: np.random.Generator,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best feature (-1 if no split helps), and the last bin that goes left."""
+    nodes, width, height = node.max() + 1, bins.shape[1], int(bins.max()) + 1
+    best, feature, threshold = np.full(nodes, _SMALLEST_GAIN), np.full(nodes, -1), np.zeros(nodes, dtype=int)
+    for candidate in random.random((width, nodes)).argsort(axis=0)[: math.ceil(math.sqrt(width))]:
+        slot = node * height + bins.take(cell * width + candidate[node])
+        left_size, left_hits = (
+            np.bincount(slot, each, nodes * height).reshape(nodes, height).cumsum(axis=1) for each in (weight, hits)
+        )
+        size, positive = left_size[:, -1:], left_hits[:, -1:]
+        # Half the decrease in Gini impurity, weighted by rows.
+        gain = (left_hits * size - positive * left_size) ** 2 / np.maximum(left_size * (size - left_size) * size, 1)
+        top = gain.max(axis=1)
+        better = np.flatnonzero(top > best)
+        cut = gain[better].argmax(axis=1)
+        # Empty bins between the two sides are shared out evenly.
+        gap = (left_size[better] == left_size[better, cut, None]).sum(axis=1)
+        best[better], feature[better], threshold[better] = top[better], candidate[better], cut + gap // 2
     return feature, threshold
 
 
-def mean_leaf_share(nodes: pd.DataFrame, features: np.ndarray, names: Sequence[str]) -> np.ndarray:
-    """Walk each row of ``features`` down every tree and average the leaves. NaN means missing."""
-    nodes = nodes.sort_values(["tree_id", "node_id"])
-    is_leaf, position = nodes["is_leaf"].to_numpy(), pd.Index(nodes["node_id"])
-    children = np.column_stack([position.get_indexer(nodes[side]) for side in ("left_id", "right_id")])
-    column = pd.Index(names).get_indexer(nodes["feature_name"])
-    threshold, missing_left, share = (nodes[name].to_numpy() for name in ("threshold", "missing_left", "churn_share"))
-    roots = np.flatnonzero(nodes["node_depth"].to_numpy() == 0)
-
-    means = []
-    for batch in np.array_split(features, 1 + len(features) * len(roots) // _BATCH_PAIRS):
-        at = np.tile(roots, (len(batch), 1))
-        for _ in range(len(nodes)):
-            if is_leaf[at].all():
-                break
-            value = np.take_along_axis(batch, column[at], axis=1)
-            goes_left = (value <= threshold[at]) | (np.isnan(value) & missing_left[at])
-            at = children[at, 1 - goes_left]
-        means.append(share[at].mean(axis=1))
-    return np.concatenate(means)
+class Forest:
+    """A node table, laid out for walking many rows down its trees."""
+
+    def __init__(self, nodes: pd.DataFrame, names: Sequence[str]):
+        nodes = nodes.sort_values("node_id")
+        self._roots = np.flatnonzero(nodes["node_depth"].to_numpy() == 0)
+        self._children = _children(nodes).ravel()
+        self._is_leaf, self._threshold, self._share = (
+            nodes[name].to_numpy() for name in ("is_leaf", "threshold", "churn_share")
+        )
+        # Each feature is offered twice, with missing values at the left and at the right end.
+        feature = pd.Index(names).get_indexer(nodes["feature_name"])
+        self._column = np.where(self._is_leaf, 0, feature + len(names) * ~nodes["missing_left"].to_numpy())
+
+    def mean_leaf_share(self, features: np.ndarray) -> np.ndarray:
+        """Walk each row of ``features`` down every tree and average the leaves. NaN means missing."""
+        offered = np.hstack([np.where(np.isnan(features), end, features) for end in (-np.inf, np.inf)])
+        starts = np.arange(len(features)) * offered.shape[1]
+        total = np.zeros(len(features))
+        batches = min(len(self._roots), 1 + len(features) * len(self._roots) // _BATCH_PAIRS)
+        for roots in np.array_split(self._roots, batches):
+            at = np.repeat(roots[:, None], len(features), axis=1)
+            while not self._is_leaf.take(at).all():
+                goes_right = offered.take(starts + self._column.take(at)) > self._threshold.take(at)
+                at = self._children.take(2 * at + goes_right)
+            # Adding tree by tree gives a row the same sum whichever rows share its batch.
+            for shares in self._share.take(at):
+                total += shares
+        return total / len(self._roots)
+
+
+def _children(nodes: pd.DataFrame) -> np.ndarray:
+    """The positions of each node's left and right child."""
+    position = pd.Index(nodes["node_id"])
+    return np.column_stack([position.get_indexer(nodes[side]) for side in ("left_id", "right_id")])

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import as_number, ratio_or_zero
 from holdfast.operators.joins import with_group_values
-from holdfast.operators.profile import melt
-from holdfast.operators.quantiles import exact_quantiles, value_counts
+from holdfast.operators.quantiles import column_quantiles
 from holdfast.runtime import materialize
 
 _FITTED = {"min_value": 0.0, "median_value": 0.5, "max_value": 1.0}
@@ -39,8 +38,7 @@ def any_null(columns: Sequence[str]) -> Column:
 
 def fit_numbers(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The exact median and the range of each double column: a row per group and column with values."""
-    group = [*keys, "column_name"]
-    return materialize(exact_quantiles(value_counts(melt(rows, columns, keys), group, "value"), group, _FITTED))
+    return materialize(column_quantiles(rows, columns, _FITTED, keys))
 
 
 def require_values(fitted: DataFrame, columns: Sequence[str]) -> None:

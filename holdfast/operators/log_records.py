@@ -31,21 +31,23 @@ def stamped_lines(log: DataFrame, *beginnings: str) -> DataFrame:
     if beginnings:
         # A substring search is pushed into the scan and spares most lines the regular expression.
         log = log.where(reduce(or_, map(text.contains, beginnings)))
-    lines = log.select(*LINE_KEY, log_text.stamp_time(text).alias("ts"), log_text.message_of(text).alias("message"))
-    lines = lines.where(F.col("ts").isNotNull())
-    return lines.where(reduce(or_, map(F.col("message").startswith, beginnings))) if beginnings else lines
+    return (
+        log.where(log_text.looks_stamped(text, *beginnings))
+        .select(*LINE_KEY, log_text.time_of(text).alias("ts"), log_text.message_of(text).alias("message"))
+        .dropna(subset="ts")
+    )
 
 
 def look_back(lines: DataFrame, **wanted: Column) -> DataFrame:
-    """Add, for each expression, its greatest value on the deployment's earlier lines."""
-    return with_preceding(lines, ["deployment_id"], ["line_no"], counter_blocks("line_no"), maxima=wanted)
+    """Each parsed line once, with the greatest value of each expression on the deployment's earlier lines."""
+    return _with_earlier(materialize(lines.distinct()), **wanted)
 
 
 def with_record_numbers(log: DataFrame) -> DataFrame:
     """Each line once, with ``record_no``: the number of the stamped line it is or continues, if any."""
     lines = log.distinct().withColumn("ts", log_text.stamp_time(F.col("line_text")))
     own = F.when(F.col("ts").isNotNull(), F.col("line_no"))
-    return look_back(lines, record_no=own).withColumn("record_no", F.coalesce(own, "record_no"))
+    return _with_earlier(lines, record_no=own).withColumn("record_no", F.coalesce(own, "record_no"))
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def runs(log: DataFrame) -> DataFrame:
     )
     is_end = marker != "started"
     started_at, ended_at = F.max(F.when(marker == "started", ts)), F.max(F.when(is_end, ts))
-    return lines_of_runs(lines.distinct()).groupBy("deployment_id", "start_line_no").agg(
+    return lines_of_runs(lines).groupBy("deployment_id", "start_line_no").agg(
         started_at.alias("started_at"),
         ended_at.alias("ended_at"),
         F.coalesce(F.max(F.when(is_end, marker)), F.lit("unfinished")).alias("status"),
@@ -123,8 +125,8 @@ def stage_times(log: DataFrame) -> DataFrame:
     """
     message = F.col("message")
     stage = F.coalesce(*[F.when(message.startswith(name), name) for name in log_text.STAGES])
-    lines = stamped_lines(log).select(*LINE_KEY, "ts", log_text.run_marker(message).alias("marker"), stage.alias("stage"))
-    lines = lines_of_runs(lines.distinct(), previous=F.struct("line_no", "ts"))
+    lines = stamped_lines(log).withColumns({"marker": log_text.run_marker(message), "stage": stage})
+    lines = lines_of_runs(lines.drop("message"), previous=F.struct("line_no", "ts"))
     charge = seconds_between(F.col("previous.ts"), F.col("ts"))
     charges = {name: F.sum(F.when(F.col("stage") == name, charge)) for name in log_text.STAGES}
     per_run = lines.groupBy("deployment_id", "start_line_no").agg(
@@ -147,7 +149,7 @@ def confusion_matrices(log: DataFrame) -> DataFrame:
         _matrix_row(text, _LOWER_ROW).alias("lower"),
     )
     # A heading gathers the upper rows that follow it directly, and the lower row that ends them.
-    lines = look_back(lines.distinct(), opening=F.when(F.isnull("upper"), F.struct("line_no", "ts")))
+    lines = look_back(lines, opening=F.when(F.isnull("upper"), F.struct("line_no", "ts")))
     follows_heading = F.isnotnull("opening.ts") & F.coalesce("upper", "lower").isNotNull()
     heading_no = F.when(F.isnotnull("ts"), F.col("line_no")).when(follows_heading, F.col("opening.line_no"))
     matrices = lines.withColumn("line_no", heading_no).dropna(subset="line_no").groupBy(*LINE_KEY).agg(
@@ -159,6 +161,10 @@ def confusion_matrices(log: DataFrame) -> DataFrame:
     return matrices.select(*LINE_KEY, "ts", "model_name", *cells)
 
 
+def _with_earlier(lines: DataFrame, **wanted: Column) -> DataFrame:
+    return with_preceding(lines, ["deployment_id"], ["line_no"], counter_blocks("line_no"), maxima=wanted)
+
+
 def _matrix_row(line: Column, pattern: str) -> Column:
     counts = F.array(*[F.regexp_extract(line, pattern, group).cast("long") for group in (1, 2)])
     return F.when(line.rlike(pattern), counts)

@@ -35,6 +35,8 @@ def with_preceding(
 
     The maximum of a struct that begins with the order column is the latest such struct, which is
     how callers get the previous row or carry a value forward.
+
+    ``rows`` are read twice, so they should be materialized if they are costly to compute.
     """
     sums, maxima = dict(sums or {}), dict(maxima or {})
     levels = [f"_block_{level}" for level in range(len(blocks))]
@@ -58,6 +60,8 @@ def _scan(
     summary = rows.groupBy(*block).agg(
         *[F.sum(name).alias(name) for name in sums], *[F.max(name).alias(name) for name in maxima]
     )
+    if len(levels) > 1:
+        summary = materialize(summary)
     carried = {name: f"_carried_{name}" for name in sums + maxima}
     before = _scan(summary, keys, levels[:-1], levels[-1:], sums, maxima).withColumnsRenamed(carried)
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from holdfast.operators.quantiles import approximate_quartiles, exact_quantiles, value_counts
+from holdfast.operators.quantiles import approximate_quartiles, column_quantiles
 from holdfast.runtime import small_frame
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -20,13 +20,15 @@ def melt(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), valu
     return rows.unpivot(list(keys), list(columns), "column_name", value)
 
 
-def per_column(rows: DataFrame, columns: Sequence[str], **statistics: Callable[[str], Column]) -> DataFrame:
-    """Aggregate each column by every one of ``statistics``. An empty table has its rows too."""
+def per_column(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), **statistics: Callable[[str], Column]
+) -> DataFrame:
+    """Aggregate each column by every one of ``statistics``. Without keys, an empty table has its rows too."""
     summaries = [
         F.struct(F.lit(column).alias("column_name"), *[of(column).alias(name) for name, of in statistics.items()])
         for column in columns
     ]
-    return rows.agg(F.array(*summaries).alias("_columns")).select(F.inline("_columns"))
+    return rows.groupBy(*keys).agg(F.array(*summaries).alias("_columns")).select(*keys, F.inline("_columns"))
 
 
 def column_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -59,8 +61,7 @@ def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     moments = per_column(
         rows, columns, value_count=F.count, mean_value=F.avg, std_value=F.stddev_samp, min_value=F.min, max_value=F.max
     )
-    counts = value_counts(melt(rows, columns), ["column_name"], "value")
-    quartiles = exact_quantiles(counts, ["column_name"], QUARTILES).drop("value_count")
+    quartiles = column_quantiles(rows, columns, QUARTILES).drop("value_count")
     return moments.join(quartiles, "column_name", "left").select(
         "column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
     )
@@ -102,17 +103,17 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def profile_groups(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Counts, exact median, mean and extremes of double columns, per group and column."""
     group = [*keys, "column_name"]
-    counts = value_counts(melt(rows, columns, keys), group, "value")
-    value, copies = F.col("value"), F.col("copies")
-    present = F.sum(F.when(value.isNotNull(), copies).otherwise(0))
-    summary = counts.groupBy(*group).agg(
-        present.alias("value_count"),
-        (F.sum(copies) - present).alias("missing_count"),
-        F.try_divide(F.sum(value * copies), present).alias("mean_value"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
+    summary = per_column(
+        rows,
+        columns,
+        keys,
+        value_count=F.count,
+        missing_count=lambda column: F.count_if(F.isnull(column)),
+        mean_value=F.avg,
+        min_value=F.min,
+        max_value=F.max,
     )
-    medians = exact_quantiles(counts, group, {"median_value": 0.5}).drop("value_count")
+    medians = column_quantiles(rows, columns, {"median_value": 0.5}, keys).drop("value_count")
     return summary.join(medians, group, "left").select(
         *group, "value_count", "missing_count", "median_value", "mean_value", "min_value", "max_value"
     )

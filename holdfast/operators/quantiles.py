@@ -1,12 +1,13 @@
 """Exact, interpolated quantiles that never hold a large group in one task.
 
 Spark's ``percentile`` keeps all different values of a group in one task's memory, and
-``percentile_approx`` does not interpolate. Here rows are first reduced to a count per value. If a
-group still has too many, the values around each wanted rank are kept, and the others are merged
-into one row per cell of the number line, which preserves every rank.
+``percentile_approx`` does not interpolate. Here only groups that were measured to be small are
+sorted in a task. The others are reduced to a count per value. If a group still has too many, the
+values around each wanted rank are kept, and the others are merged into one row per cell of the
+number line, which preserves every rank.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import value_cell
-from holdfast.operators.joins import join_lookup
+from holdfast.operators.joins import fits_broadcast, join_lookup
 from holdfast.operators.ordering import largest_group
 from holdfast.runtime import materialize, rows_per_task
 
@@ -25,6 +26,38 @@ _CELLS_PER_DOUBLING = (2**8, 2**24, 2**40)
 APPROXIMATE_ACCURACY = 5_000
 
 
+def column_quantiles(
+    rows: DataFrame, columns: Sequence[str], points: Mapping[str, float], keys: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`exact_quantiles` of several double columns: a row per group and ``column_name`` with values."""
+    keys, columns = list(keys), list(columns)
+    group = [*keys, "column_name"]
+
+    def by_counting(part: DataFrame) -> DataFrame:
+        values = part.unpivot(keys, columns, "column_name", "value")
+        return exact_quantiles(value_counts(values, group, "value"), group, points)
+
+    def by_sorting(part: DataFrame) -> DataFrame:
+        lists = F.array(*[F.sort_array(F.collect_list(column)) for column in columns])
+        return (
+            part.groupBy(*keys)
+            .agg(F.explode(F.map_from_arrays(F.lit(columns), lists)).alias("column_name", "_sorted"))
+            .withColumn("value_count", F.size("_sorted").cast("long"))
+            .where("value_count > 0")
+            .select(*group, "value_count", *_interpolated(points, lambda rank: F.get("_sorted", rank.cast("int"))))
+        )
+
+    if not keys:
+        return by_counting(rows)
+    sizes = rows.groupBy(*keys).count()
+    large = materialize(sizes.where(F.col("count") > rows_per_task(rows.sparkSession)).select(*keys))
+    if large.isEmpty():
+        return by_sorting(rows)
+    few = fits_broadcast(large)
+    small_rows, large_rows = (join_lookup(rows, large, keys, side, few) for side in ("left_anti", "left_semi"))
+    return by_sorting(small_rows).unionByName(by_counting(large_rows))
+
+
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The materialized table of ``keys``, ``value`` and ``copies`` that quantiles are read from."""
     return materialize(rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("copies")))
@@ -41,18 +74,32 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], points: Mapping[str,
         if largest_group(counts, keys) <= rows_per_task(counts.sparkSession):
             break
         counts = materialize(_merge_unwanted(counts, keys, points.values(), resolution))
+    quantiles = _interpolated(points, lambda rank: F.max(F.when(_holds(rank), F.col("value"))))
+    return _with_ranks(counts, keys).groupBy(*keys, "value_count").agg(*quantiles)
 
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(_holds(rank), F.col("value")))
 
-    def quantile(point: float) -> Column:
-        position = _position(point)
-        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-        share = position - F.floor(position)
-        return F.when(low == high, low).otherwise(low * (1 - share) + high * share)
+def equal_count_edges(rows: DataFrame, columns: Sequence[str], bins: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group and ``column_name``, the sorted ``edges`` between at most ``bins`` about equally full bins.
+
+    Unlike a sketch's, the edges depend on neither row order nor partitioning. Values must not be null.
+    """
+    group, value = [*keys, "column_name"], F.col("value")
 
-    ranked = _with_ranks(counts, keys).groupBy(*keys, "value_count")
-    return ranked.agg(*[quantile(point).alias(name) for name, point in points.items()])
+    def merged(spans: DataFrame, together: Column) -> DataFrame:
+        ends = F.min(value).alias("value"), F.max("highest").alias("highest")
+        return spans.groupBy(*group, together.alias("_span")).agg(*ends, F.sum("copies").alias("copies"))
+
+    spans = value_counts(rows.unpivot(list(keys), list(columns), "column_name", "value"), group, "value")
+    spans = spans.withColumn("highest", value)
+    for resolution in reversed(_CELLS_PER_DOUBLING[:-1]):
+        if largest_group(spans, group) <= rows_per_task(rows.sparkSession):
+            break
+        spans = materialize(merged(spans, value_cell(value, resolution)))
+
+    middle = (F.col("_end") - F.col("copies") / 2) / F.col("value_count")
+    spans = merged(_with_ranks(spans, group), F.floor(middle * bins))
+    edge = F.lag("highest").over(Window.partitionBy(*group).orderBy(value)) / 2 + value / 2
+    return spans.withColumn("edge", edge).groupBy(*group).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
 
 def approximate_quartiles(value: Column | str) -> Column:
@@ -60,6 +107,18 @@ def approximate_quartiles(value: Column | str) -> Column:
     return F.percentile_approx(value, [0.25, 0.5, 0.75], APPROXIMATE_ACCURACY)
 
 
+def _interpolated(points: Mapping[str, float], value_at: Callable[[Column], Column]) -> list[Column]:
+    """A column per point, given a way to get the value at a zero-based rank."""
+
+    def quantile(point: float) -> Column:
+        position = _position(point)
+        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+        share = position - F.floor(position)
+        return F.when(low == high, low).otherwise(low * (1 - share) + high * share)
+
+    return [quantile(point).alias(name) for name, point in points.items()]
+
+
 def _merge_unwanted(counts: DataFrame, keys: Sequence[str], points: Iterable[float], resolution: int) -> DataFrame:
     """Replace the values of every cell that holds no wanted rank by a single one."""
     counts = counts.withColumn("_cell", value_cell(F.col("value"), resolution))

@@ -1,23 +1,22 @@
 """Repeatable divisions into training and test rows."""
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import uniform
 from holdfast.functions.numbers import HUGE_INTEGER, whole_quotient
-from holdfast.operators.joins import with_group_values
-from holdfast.operators.ordering import with_preceding
+from holdfast.operators.joins import join_lookup
+from holdfast.runtime import materialize, task_slots
 
 SEED = 42
 TEST_SHARE = Fraction(3, 10)
 
-# Copies of one row travel in bundles of at most this many, each to a place of its own.
+# A row with more copies than this is spread over the tasks in bundles of that size.
 _BUNDLE = 2**16
-# The top 16 bits of a row's hash are its block within its stratum.
-_BLOCK_SHIFT = 48
 
 
 def in_test_side(key: Column, share: Fraction = TEST_SHARE, seed: int = SEED) -> Column:
@@ -30,34 +29,50 @@ def stratify(
 ) -> DataFrame:
     """Add ``is_test``, true for exactly ``ceil(share * n)`` of each group's ``n`` rows.
 
-    A group's rows are lined up stratum by stratum, in the order of a seeded hash of their content,
-    and test rows are picked at even steps along that line. Every stratum so gets its proportional
-    share, rounded down or up, and the result depends on neither row order nor partitioning.
-    ``stratum`` must not be null.
+    Every row draws a lot, and in each stratum the lowest lots win its proportional share of the test
+    rows, rounded down or up. The result depends on neither row order nor partitioning, and it can
+    be read many times without being computed again. ``stratum`` must not be null.
+
+    A stratum is never sorted. Its lots are counted in about ``sqrt(n)`` ranges, and only the range in
+    which its share runs out is ranked.
     """
-    columns = rows.columns
-    n = F.count("*")
-    quota = whole_quotient(n * share.numerator + share.denominator - 1, F.lit(share.denominator))
-    sizes = rows.groupBy(*keys).agg(n.alias("_size"), quota.alias("_quota"))
-
-    bundles = (
-        rows.groupBy(*columns).agg(n.alias("_copies"))
-        .withColumn("_first", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(_BUNDLE))))
-        .withColumn("_copies", F.least(F.col("_copies") - F.col("_first"), F.lit(_BUNDLE)))
-        .withColumn("_hash", F.xxhash64(F.lit(seed), "_first", *columns))
-    )
-    lined_up = with_preceding(
-        bundles,
-        keys,
-        order=["_hash", *columns, "_first"],
-        blocks=[F.col(stratum), F.shiftright("_hash", _BLOCK_SHIFT)],
-        sums={"_before": F.col("_copies")},
-    )
-    positions = F.sequence(F.col("_before"), F.col("_before") + F.col("_copies") - 1)
-    placed = lined_up.select(*columns, F.explode(positions).alias("_position"))
-
-    def picked_before(position: Column) -> Column:
-        return whole_quotient(position.cast(HUGE_INTEGER) * F.col("_quota"), F.col("_size"))
-
-    is_test = picked_before(F.col("_position") + 1) > picked_before(F.col("_position"))
-    return with_group_values(placed, sizes, keys).select(*columns, is_test.alias("is_test"))
+    columns, group = rows.columns, [*keys, stratum]
+    drawn = _with_lots(rows, seed)
+    placed = join_lookup(drawn, _last_ranges(drawn, stratum, keys, share), group)
+
+    own_range, last_range = F.col("_range"), F.col("_last_range")
+    rank = F.row_number().over(Window.partitionBy(*group, "_range").orderBy("_lot", *columns))
+    close_calls = placed.where(own_range == last_range).select(*columns, (rank <= F.col("_places")).alias("is_test"))
+    clear_cases = placed.where(own_range != last_range).select(*columns, (own_range < last_range).alias("is_test"))
+    return clear_cases.unionByName(materialize(close_calls))
+
+
+def _with_lots(rows: DataFrame, seed: int) -> DataFrame:
+    """Add ``_lot``, drawn from a row's content, and its ``_range``. Copies are numbered, so each draws its own."""
+    columns, copies, first = rows.columns, F.col("_copies"), F.col("_first")
+    bundles = materialize(rows.groupBy(*columns).agg(F.count("*").alias("_copies"))).withColumn("_first", F.lit(0))
+    total, most_copies = (number or 0 for number in bundles.agg(F.sum(copies), F.max(copies)).first())
+    if most_copies > _BUNDLE:
+        bundles = bundles.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_BUNDLE))))
+        spread = bundles.where(copies > _BUNDLE).repartition(task_slots(rows.sparkSession), "_first", *columns)
+        bundles = bundles.where(copies <= _BUNDLE).unionByName(materialize(spread))
+    numbered = bundles.withColumn("_copy", F.explode(F.sequence(first, F.least(copies, first + _BUNDLE) - 1)))
+    drawn = numbered.select(*columns, uniform(F.xxhash64("_copy", *columns), seed, "lot").alias("_lot"))
+    return drawn.withColumn("_range", F.floor(F.col("_lot") * math.isqrt(total)))
+
+
+def _last_ranges(drawn: DataFrame, stratum: str, keys: Sequence[str], share: Fraction) -> DataFrame:
+    """Per stratum, the ``_last_range`` that can hold test rows, and how many ``_places`` are left for it."""
+    group, size = [*keys, stratum], F.col("count")
+    ranges = drawn.groupBy(*group, "_range").count()
+
+    # These windows run over one row per stratum. Rounding the running total makes the shares add up.
+    strata = Window.partitionBy(*keys)
+    n, so_far = F.sum(size).over(strata), F.sum(size).over(strata.orderBy(stratum)).cast(HUGE_INTEGER)
+    test_rows = whole_quotient(n * share.numerator + share.denominator - 1, F.lit(share.denominator))
+    quota = whole_quotient(so_far * test_rows, n) - whole_quotient((so_far - size) * test_rows, n)
+    quotas = ranges.groupBy(*group).agg(F.sum(size).alias("count")).select(*group, quota.alias("_quota"))
+
+    before = F.sum(size).over(Window.partitionBy(*group).orderBy("_range")) - size
+    reached = ranges.join(quotas, group).withColumn("_places", F.col("_quota") - before).where("_places >= 0")
+    return reached.groupBy(*group).agg(F.max("_range").alias("_last_range"), F.min("_places").alias("_places"))

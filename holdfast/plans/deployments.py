@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from holdfast.features import CHURNED, FEATURES, STAYED, Preparation, labelled_features, newest_uploads, with_numbers
 from holdfast.journal import Run
 from holdfast.models.forest import ForestSettings, fit_forest_per_group
-from holdfast.models.groups import SizedGroups
 from holdfast.models.logistic import fit_logistic_per_group
 from holdfast.models.serving import score_forest_per_group, score_logistic_per_group
 from holdfast.operators.cleaning import any_null
@@ -44,7 +43,7 @@ def logistic_per_deployment(spark: SparkSession, data_dir: str, output_dir: str
     skipped = workspace.replace("skipped_deployments", verdicts.dropna(subset="reason").drop("train_rows"))
 
     features = materialize(_features(join_lookup(uploads.where(complete), skipped, [_KEY], "left_anti"), workspace))
-    models = fit_logistic_per_group(SizedGroups.of(features, _KEY), FEATURES)
+    models = fit_logistic_per_group(features, _KEY, FEATURES)
     models = workspace.replace("deployment_logistic_models", models)
     return models.join(verdicts, _KEY).select(_KEY, "feature_name", F.exp("weight").alias("odds_ratio"), "train_rows")
 
@@ -108,11 +107,11 @@ def _features(rows: DataFrame, workspace: Workspace) -> DataFrame:
 
 def _train_and_score(split: DataFrame, workspace: Workspace, forest: ForestSettings) -> DataFrame:
     """Fit and save both models of each deployment, and score its test rows with the saved ones."""
-    groups = SizedGroups.of(split.where("NOT is_test"), _KEY)
+    training = split.where("NOT is_test")
     logistic_models, forests = concurrently(
         workspace.spark,
-        lambda: workspace.replace("deployment_logistic_models", fit_logistic_per_group(groups, FEATURES)),
-        lambda: workspace.replace("deployment_forests", fit_forest_per_group(groups, FEATURES, forest)),
+        lambda: workspace.replace("deployment_logistic_models", fit_logistic_per_group(training, _KEY, FEATURES)),
+        lambda: workspace.replace("deployment_forests", fit_forest_per_group(training, _KEY, FEATURES, forest)),
     )
     test = split.where("is_test").withColumnRenamed("label", "actual")
     by_logistic = score_logistic_per_group(test, logistic_models, _KEY, FEATURES)

@@ -153,7 +153,7 @@ def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs that did not start two minutes after the one before, and how many were missed."""
-    starts = stamped_lines(_log(spark, data_dir), log_text.RUN_STARTED).drop("message").distinct()
+    starts = stamped_lines(_log(spark, data_dir), log_text.RUN_STARTED).drop("message")
     gap = seconds_between(F.col("previous.ts"), F.col("ts"))
     missed = F.floor((gap + SCHEDULE_SECONDS // 2) / SCHEDULE_SECONDS).cast("long") - 1
     paired = look_back(starts, previous=F.struct("line_no", "ts"))

@@ -17,9 +17,9 @@ from holdfast.operators.cleaning import (
     verified_complete,
 )
 from holdfast.operators.joins import join_lookup
-from holdfast.operators.ordering import latest
+from holdfast.operators.ordering import top_k
 from holdfast.operators.quantiles import APPROXIMATE_ACCURACY
-from holdfast.runtime import concurrently, materialize
+from holdfast.runtime import concurrently
 from holdfast.sources.schemas import (
     NUMERIC_COLUMNS,
     STORED_NUMBER_COLUMNS,
@@ -132,16 +132,17 @@ def merge_uploads_into_subscribers(spark: SparkSession, data_dir: str, output_di
     subscribers = read_table(spark, data_dir, "subscribers")
     uploads = read_table(spark, data_dir, "subscriber_uploads")
     identified = uploads.where(F.isnotnull("customer_id")).drop("deployment_id", "received_at")
-    newest, _ = concurrently(
-        spark,
-        lambda: materialize(latest(identified, ["customer_id"], ["uploaded_at", "record_id"])),
-        lambda: workspace.replace("uploads_without_customer", uploads.where(F.isnull("customer_id"))),
-    )
+    newest = top_k(identified, ["customer_id"], [F.desc("uploaded_at"), F.desc("record_id")], 1, "recency")
     known = subscribers.select("customer_id").distinct().withColumn("action", F.lit("updated"))
     merged = newest.join(known, "customer_id", "left").fillna({"action": "inserted"})
-    kept = join_lookup(subscribers, newest.select("customer_id"), ["customer_id"], "left_anti")
+    kept = join_lookup(subscribers, identified.select("customer_id").distinct(), ["customer_id"], "left_anti")
     table = merged.unionByName(kept.withColumn("action", F.lit("kept")), allowMissingColumns=True)
-    return workspace.replace("merged_subscribers", table.select(*SUBSCRIBER_COLUMNS, "action", "uploaded_at"))
+    stored, _ = concurrently(
+        spark,
+        lambda: workspace.replace("merged_subscribers", table.select(*SUBSCRIBER_COLUMNS, "action", "uploaded_at")),
+        lambda: workspace.replace("uploads_without_customer", uploads.where(F.isnull("customer_id"))),
+    )
+    return stored
 
 
 def apply_fitted_preprocessing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.features import STAYED, newest_uploads
 from holdfast.models import rules
 from holdfast.models.serving import score_forest, score_logistic, with_prediction
-from holdfast.operators.ordering import latest, top_k
+from holdfast.operators.ordering import top_k
 from holdfast.operators.split import SEED
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
@@ -39,7 +39,8 @@ def top_risk_subscribers(spark: SparkSession, data_dir: str, count: int = 10) ->
     scores = score_logistic(current, read_table(spark, data_dir, "saved_logistic")).select(
         "deployment_id", "customer_id", "record_id", "churn", F.round("probability", 9).alias("probability")
     )
-    staying = latest(scores, ["deployment_id", "customer_id"], ["record_id"]).where(F.col("churn") == STAYED)
+    last_listed = top_k(scores, ["customer_id", "deployment_id"], [F.desc("record_id")], 1, "recency")
+    staying = last_listed.where(F.col("churn") == STAYED)
     ranked = top_k(staying, ["deployment_id"], [F.desc("probability"), F.asc("record_id")], count, "risk_rank")
     return ranked.select("deployment_id", "risk_rank", "record_id", "customer_id", "probability")
 

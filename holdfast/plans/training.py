@@ -3,7 +3,6 @@
 import logging
 from functools import partial
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +21,9 @@ from holdfast.features import (
 )
 from holdfast.functions.numbers import sigmoid
 from holdfast.journal import Run
-from holdfast.models.forest import ForestSettings, feature_importances, fit_forest, with_forest_probability
+from holdfast.models.forest import ForestSettings, feature_importances, fit_forest
 from holdfast.models.logistic import fit_logistic
-from holdfast.models.serving import log_odds, score_logistic, with_prediction
+from holdfast.models.serving import log_odds, score_forest, score_logistic, with_prediction
 from holdfast.operators.encoding import flags_found, with_flags
 from holdfast.operators.metrics import CONFUSION_CELLS, evaluate, roc_area
 from holdfast.operators.split import SEED, in_test_side, stratify
@@ -61,7 +60,7 @@ class TooFewRowsError(ValueError):
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Divide the labelled subscribers exactly 70/30, repeatably and keeping the class balance."""
     labelled = read_table(spark, data_dir, "subscribers").where(F.isnotnull("churn"))
-    split = materialize(stratify(labelled.select("customer_id", "tenure", "contract", "churn"), "churn", seed=seed))
+    split = stratify(labelled.select("customer_id", "tenure", "contract", "churn"), "churn", seed=seed)
     logger.info("split into %d training and %d test rows", *_side_counts(split))
     return split
 
@@ -98,8 +97,8 @@ def forest_holdout_scores(
 ) -> DataFrame:
     """Train the random forest on 70% of the rows, save it, and score all rows with the saved model."""
     split = _split_subscribers(spark, data_dir)
-    saved = _save_forest(fit_forest(_training(split), FEATURES, forest), Workspace.open(spark, output_dir))
-    return _holdout_columns(with_forest_probability(split, RandomForestRegressionModel.load(saved), FEATURES))
+    model = _save_forest(fit_forest(_training(split), FEATURES, forest), Workspace.open(spark, output_dir))
+    return _holdout_columns(score_forest(split, model))
 
 
 def forest_feature_importance(
@@ -133,16 +132,15 @@ def train(encoded: DataFrame, run: Run, forest: ForestSettings) -> DataFrame:
         partial(fit_logistic, _training(split), FEATURES),
         partial(fit_forest, _training(split), FEATURES, forest),
     )
-    test = split.where("is_test").withColumnRenamed("label", "actual")
-    by_logistic = score_logistic(test, logistic_model).withColumn("model_name", F.lit(LOGISTIC))
-    by_forest = with_forest_probability(test, forest_model, FEATURES).withColumn("model_name", F.lit(FOREST))
-    metrics, *_ = concurrently(
-        spark,
-        lambda: materialize(evaluate(by_logistic.unionByName(by_forest), ["model_name"])),
-        partial(_save_logistic, logistic_model, workspace),
-        partial(_save_forest, forest_model, workspace),
+    logistic_model, forest_model = concurrently(
+        spark, partial(_save_logistic, logistic_model, workspace), partial(_save_forest, forest_model, workspace)
     )
     run.log(f"TRAINING: both models fitted and saved under {workspace.root}")
+
+    test = split.where("is_test").withColumnRenamed("label", "actual")
+    by_logistic = score_logistic(test, logistic_model).withColumn("model_name", F.lit(LOGISTIC))
+    by_forest = score_forest(test, forest_model).withColumn("model_name", F.lit(FOREST))
+    metrics = materialize(evaluate(by_logistic.unionByName(by_forest), ["model_name"]))
     for result in sorted(metrics.collect()):
         run.log_evaluation(result)
     run.record_metrics(metrics)
@@ -239,7 +237,5 @@ def _save_logistic(model: DataFrame, workspace: Workspace) -> DataFrame:
     return workspace.replace("logistic_model", model.coalesce(1))
 
 
-def _save_forest(model: RandomForestRegressionModel, workspace: Workspace) -> str:
-    path = workspace.folder("forest_model")
-    model.write().overwrite().save(path)
-    return path
+def _save_forest(nodes: DataFrame, workspace: Workspace) -> DataFrame:
+    return workspace.replace("forest_model", nodes)

@@ -29,6 +29,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(32 * 2**20)))
 
 
+def task_slots(spark: SparkSession) -> int:
+    """The partitions for work that is far heavier than its bytes, which Spark would merge into few tasks."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach and that outlives executors."""
     context = spark.sparkContext

@@ -1,6 +1,7 @@
 """The Spark session and the input folders that all tests share."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     conf = SparkConf().setAll(
         [
             ("spark.sql.shuffle.partitions", "8"),
@@ -22,7 +23,9 @@ def spark():
             ("spark.ui.showConsoleProgress", "false"),
         ]
     )
-    session = SparkSession.builder.master("local[*]").config(conf=conf).getOrCreate()
+    # Started elsewhere, Spark's workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = SparkSession.builder.master("local[*]").config(conf=conf).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -2,12 +2,15 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from holdfast.models import forest, newton, serving, trees
+from holdfast.models.cells import BINS, Cells
 from holdfast.models.groups import SizedGroups
 from holdfast.models.logistic import INTERCEPT, fit_logistic, fit_logistic_per_group
 from tests.support import (
@@ -30,6 +33,15 @@ def planted(count, seed, slope=6.0, offset=-3.0):
     return rows
 
 
+def binned(rows):
+    return rows.assign(**{name: (rows[name] * 31).astype("int8") + 1 for name in NAMES})
+
+
+def cells_of(rows, names=NAMES):
+    counts = rows.groupby(names, sort=False).label.agg(rows="size", churners="sum")
+    return pa.Table.from_pandas(counts.reset_index())
+
+
 def weights_of(model):
     return model.set_index("feature_name").weight[[INTERCEPT, *NAMES]].to_numpy()
 
@@ -68,9 +80,8 @@ def test_newton_copes_with_separable_rows_and_wild_scales():
 
 def test_small_and_large_groups_get_their_own_exact_logistic_model(spark, grouped, as_if_huge):
     table = spark.createDataFrame(grouped)
-    groups = SizedGroups.of(table, "group")
-    assert groups.large_keys == [2, 2**40]
-    models = fit_logistic_per_group(groups, NAMES)
+    assert SizedGroups.of(table, "group").large_keys == [2, 2**40]
+    models = fit_logistic_per_group(table, "group", NAMES)
     fitted = models.toPandas()
     scores = serving.score_logistic_per_group(table, models, "group", NAMES).toPandas()
     for key, rows in scores.groupby("group"):
@@ -82,8 +93,10 @@ def test_small_and_large_groups_get_their_own_exact_logistic_model(spark, groupe
 
 def test_small_and_large_groups_get_their_own_forest(spark, grouped, as_if_huge):
     table = spark.createDataFrame(grouped)
-    models = forest.fit_forest_per_group(SizedGroups.of(table, "group"), NAMES, SMALL_FOREST)
+    models = forest.fit_forest_per_group(table, "group", NAMES, SMALL_FOREST)
     nodes = models.toPandas()
+    # Only MLlib leaves the shares of inner nodes open, which shows that both ways were taken.
+    assert set(nodes[nodes.churn_share.isna()].group) == {2}
     assert (nodes[nodes.node_depth == 0].groupby("group").size() == SMALL_FOREST.trees).all()
     assert nodes.node_depth.max() == SMALL_FOREST.max_depth
 
@@ -106,11 +119,11 @@ def walk(nodes, row):
 
 
 def test_every_split_is_the_best_one_for_the_bootstrap_sample():
-    rows = planted(60, 5).sort_values("signal")
-    values, labels = feature_arrays(rows, ["signal"])
-    nodes = trees.grow(values, labels, ["signal"], np.array([3]), 4, 42).set_index("node_id")
-    weights = np.random.default_rng([42, 3]).multinomial(60, np.full(60, 1 / 60))
-    sample, hits = np.repeat(values[:, 0], weights), np.repeat(labels, weights)
+    cells = cells_of(binned(planted(60, 5)).sort_values("signal"), ["signal"])
+    nodes = trees.grow(cells, ["signal"], np.array([3]), 4, 42).to_pandas().set_index("node_id")
+    values, rows, churners = (column.to_numpy() for column in cells.columns)
+    weights = np.random.default_rng([42, 3]).multinomial(60, np.concatenate([churners, rows - churners]) / 60)
+    sample, hits = np.repeat(np.tile(values, 2), weights), np.repeat(np.repeat([1, 0], len(values)), weights)
 
     def impurity(members, threshold):
         sides = [hits[members & side] for side in (sample <= threshold, sample > threshold)]
@@ -135,25 +148,53 @@ def test_trees_grown_in_a_task_are_as_good_as_mllibs_and_ignore_row_order(spark)
     training, test = planted(1500, 6), planted(3000, 7)
 
     def grow(rows):
-        return trees.grow(*feature_arrays(rows, NAMES), NAMES, np.arange(settings.trees), settings.max_depth, 42)
+        return trees.grow(cells_of(binned(rows)), NAMES, np.arange(settings.trees), settings.max_depth, 42).to_pandas()
 
     nodes = grow(training)
     pd.testing.assert_frame_equal(nodes, grow(training.sample(frac=1, random_state=0)))
-    own = all_pairs_area(test.label, trees.mean_leaf_share(nodes, test[NAMES].to_numpy(), NAMES))
+    own = all_pairs_area(test.label, trees.Forest(nodes, NAMES).mean_leaf_share(binned(test)[NAMES].to_numpy(float)))
     model = forest.fit_forest(spark.createDataFrame(training), NAMES, settings)
-    scores = forest.with_forest_probability(spark.createDataFrame(test), model, NAMES).toPandas()
+    scores = serving.score_forest(spark.createDataFrame(test), model).toPandas()
     assert own == pytest.approx(all_pairs_area(scores.label, scores.probability), abs=0.01)
     assert own == pytest.approx(all_pairs_area(test.label, test.signal), abs=0.02)
 
 
-def test_a_forest_is_repeatable_and_scores_the_same_from_its_node_table(spark, out):
+def test_a_forest_does_not_depend_on_the_layout_of_its_rows(spark):
     table = spark.createDataFrame(planted(600, 8))
-    model = forest.fit_forest(table, NAMES, SMALL_FOREST)
-    scores = forest.with_forest_probability(table, model, NAMES)
     again = forest.fit_forest(table.orderBy(F.desc("noise")).repartition(3), NAMES, SMALL_FOREST)
-    assert_same_rows(forest.with_forest_probability(table, again, NAMES), scores)
-    model.save(out)
-    assert_same_rows(serving.score_forest(table, forest.saved_forest_nodes(spark, out, NAMES)), scores)
+    assert_same_rows(again, forest.fit_forest(table, NAMES, SMALL_FOREST))
+
+
+def test_a_node_table_scores_as_mllibs_own_model_does(spark):
+    table = VectorAssembler(inputCols=NAMES, outputCol="features").transform(spark.createDataFrame(planted(600, 8)))
+    model = RandomForestRegressor(numTrees=12, maxDepth=6, predictionCol="probability").fit(table)
+    scores = serving.score_forest(table, forest.node_table(spark, [model], NAMES))
+    assert_same_rows(scores.drop("features"), model.transform(table).drop("features"))
+
+
+def test_cells_count_every_row_in_the_bins_between_their_edges(spark):
+    rows = planted(3200, 10).assign(flag=lambda table: (table.index > 0).astype(float))
+    cells = Cells.of(spark.createDataFrame(rows), NAMES)
+    edges = dict(cells.edges.collect())
+    assert (len(edges["signal"]), edges["flag"], edges["constant"]) == (BINS - 1, [0.5], [])
+    numbers = rows.assign(**{name: np.searchsorted(edges[name], rows[name]) + 1 for name in NAMES})
+    assert set(numbers.signal.value_counts()) == {100}
+    assert_same_rows(cells.counts, cells_of(numbers))
+
+
+def test_a_flood_of_copies_is_in_every_trees_sample(spark):
+    rows = planted(2000, 11)
+    loyal_against_the_odds = rows.nlargest(1, "signal").assign(label=0)
+    table = spark.createDataFrame(pd.concat([rows, loyal_against_the_odds.sample(30_000, replace=True)]))
+    model = forest.fit_forest(table, NAMES, SMALL_FOREST)
+    assert serving.score_forest(spark.createDataFrame(loyal_against_the_odds), model).first().probability < 0.05
+
+
+def test_trees_that_cannot_split_give_the_share_of_all_rows(spark):
+    table = spark.createDataFrame(planted(4000, 12).assign(signal=0.0, noise=0.0, flag=0.0))
+    scores = serving.score_forest(table, forest.fit_forest(table, NAMES, SMALL_FOREST)).toPandas()
+    assert scores.probability.to_numpy() == pytest.approx(scores.label.mean(), abs=0.02)
+    assert {row.importance for row in forest.feature_importances(table, NAMES, SMALL_FOREST).collect()} == {0.0}
 
 
 def test_a_rare_class_still_ranks_the_features(spark):
