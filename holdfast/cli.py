@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or generate data to try them on."""
+"""The command line: list the jobs, run one, import text files, or generate data to try the jobs on."""
 
 import argparse
 import inspect
@@ -8,13 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from holdfast.catalog import all_jobs
+from holdfast.sources.imports import import_exports, import_log, import_metrics
 from holdfast.sources.synthetic import generate_subscribers
+from holdfast.sources.tables import table_path
 from holdfast.sources.text_files import write_csv
 from holdfast.sources.workspace import Workspace
 from holdfast.streaming.runner import SERVICE_INTERVAL
 
 # Options that are handed to a job as the parameter of the same name.
 _JOB_OPTIONS = {"output_dir": "--output", "interval": "--every", "csv": "--from-csv"}
+_IMPORTS = {"exports": import_exports, "log": import_log, "metrics": import_metrics}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -28,6 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
     elif options.command == "generate":
         _generate(options)
+    elif options.command == "import":
+        _IMPORTS[options.kind](Workspace.open(_session(), options.data_dir), options.location, options.deployment)
     else:
         _run(parser, options)
 
@@ -50,11 +55,13 @@ def _generate(options: argparse.Namespace) -> None:
     if options.csv:
         write_csv(subscribers, options.folder)
     else:
-        Workspace.open(spark, options.folder).replace("subscribers", subscribers)
+        subscribers.write.parquet(table_path(options.folder, "subscribers"))
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("holdfast").getOrCreate()
+    # Without this, the intermediate results of a job that runs for weeks would pile up.
+    cleanup = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    return SparkSession.builder.appName("holdfast").config(map=cleanup).getOrCreate()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -76,7 +83,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.add_argument("--from-csv", dest="csv", action="store_true", help="full_churn_run: data_dir holds CSV exports")
 
-    generate = commands.add_parser("generate", help="write a synthetic subscribers table")
+    load = commands.add_parser("import", help="add a deployment's text files to the input tables")
+    load.add_argument("kind", choices=_IMPORTS)
+    load.add_argument("location", help="the file; for exports also a folder or pattern")
+    load.add_argument("data_dir", help="the folder of the input tables")
+    load.add_argument("--deployment", type=int, default=1)
+
+    generate = commands.add_parser("generate", help="write a synthetic subscribers table where there is none yet")
     generate.add_argument("folder")
     generate.add_argument("--rows", type=int, default=3_000)
     generate.add_argument("--seed", type=int, default=42)

@@ -50,7 +50,7 @@ def field_value(field: Column) -> Column:
 
 def header_key(name: Column) -> Column:
     """The form in which header names are compared: without case and underscores."""
-    # Column names are ASCII, and ``F.lower`` takes seconds to load its Unicode tables on every executor.
+    # Column names are ASCII, and ``F.lower`` takes over a second to load its Unicode tables.
     return F.translate(name, f"{ascii_uppercase}_", ascii_lowercase)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1)
+_ZONE_SUFFIX = r"(?:Z|[+-]\d\d:\d\d)\z"
 
 
 def utc_now() -> datetime:
@@ -28,6 +29,12 @@ def as_instant(utc: Column) -> Column:
     return F.timestamp_micros((seconds_between(time_literal(_EPOCH), utc) * 1_000_000).cast("long"))
 
 
+def parse_iso_time(text: Column) -> Column:
+    """An ISO 8601 time as UTC, which one without an offset is taken to be; null if it is unreadable."""
+    converted = as_utc(text.try_cast("timestamp"))
+    return F.when(text.rlike(_ZONE_SUFFIX), converted).otherwise(text.try_cast("timestamp_ntz"))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, as an exact decimal."""
     return (end - start).cast("decimal(20,6)")

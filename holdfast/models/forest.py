@@ -87,11 +87,11 @@ def fit_forest_per_group(rows: DataFrame, key: str, features: Sequence[str], set
     if groups.large_keys:
         scratch = Workspace.open(spark, None)
 
-        def fit_large(group: int) -> None:
-            groves = _fit_groves(groups.large_rows([group]), features, settings)
-            node_table(spark, groves, features).write.parquet(f"{scratch.path('nodes')}/{key}={group}")
+        def fit_large(group: int, counts: DataFrame) -> None:
+            fitted = node_table(spark, _fit_groves(counts, features, settings), features)
+            fitted.write.parquet(f"{scratch.path('nodes')}/{key}={group}")
 
-        concurrently(spark, *[partial(fit_large, group) for group in groups.large_keys])
+        concurrently(spark, *[partial(fit_large, group, counts) for (group,), counts in groups.waves(1)])
         nodes = nodes.unionByName(scratch.read("nodes", nodes.schema))
     return cells.in_feature_units(nodes)
 

@@ -1,12 +1,11 @@
 """Sorting the groups of a training table into those that fit in a task and those that do not."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import join_lookup
+from holdfast.operators.joins import fits_broadcast, join_lookup
 from holdfast.runtime import materialize, rows_per_task
 from holdfast.sources.workspace import Workspace
 
@@ -17,27 +16,30 @@ class SizedGroups:
 
     key: str
     small_rows: DataFrame
+    large_rows: DataFrame
     large_keys: list[int]
-    stored_large_rows: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, limit: int | None = None) -> "SizedGroups":
         """Measure the groups of stored or materialized ``rows`` against ``limit``, by default a task's rows.
 
-        The rows of large groups are stored by key, so that reading one does not scan the others.
-        Only their keys are collected: at most one for every task's worth of rows.
+        Only the keys of large groups are collected: at most one for every task's worth of rows.
         """
-        spark = rows.sparkSession
         sizes = materialize(rows.groupBy(key).agg(F.count("*").alias("group_rows")))
-        is_large = F.col("group_rows") > (limit or rows_per_task(spark))
+        is_large = F.col("group_rows") > (limit or rows_per_task(rows.sparkSession))
         large_keys = sorted(row[key] for row in sizes.where(is_large).collect())
-        rows, stored = join_lookup(rows, sizes, [key]), None
-        if large_keys:
-            scratch = Workspace.open(spark, None)
-            scratch.replace_partitions("large_groups", rows.where(is_large).hint("rebalance", key), key)
-            stored = scratch.read("large_groups", rows.schema)
-        return cls(key, rows.where(~is_large), large_keys, stored)
-
-    def large_rows(self, keys: Sequence[int]) -> DataFrame:
-        """The rows of a run of consecutive ``large_keys``."""
-        return self.stored_large_rows.where(F.col(self.key).between(keys[0], keys[-1]))
+        rows = join_lookup(rows, sizes, [key], small=fits_broadcast(sizes))
+        return cls(key, rows.where(~is_large), rows.where(is_large), large_keys)
+
+    def waves(self, size: int) -> list[tuple[list[int], DataFrame]]:
+        """The sorted keys and the rows of the large groups, ``size`` groups at a time.
+
+        For several waves the rows are first stored by key, so that reading one does not scan the others.
+        """
+        rows = self.large_rows
+        if len(self.large_keys) > size:
+            scratch = Workspace.open(rows.sparkSession, None)
+            scratch.replace_partitions("large_groups", rows.hint("rebalance", self.key), self.key)
+            rows = scratch.read("large_groups", rows.schema)
+        waves = [self.large_keys[start : start + size] for start in range(0, len(self.large_keys), size)]
+        return [(keys, rows.where(F.col(self.key).between(keys[0], keys[-1]))) for keys in waves]

@@ -2,7 +2,8 @@
 
 MLlib's solver fits one model at a time, takes dozens of passes and stops about 1e-6 short of the
 optimum. With a few dozen features Newton's method reaches it in about seven passes, each a plain
-Spark aggregation, and any number of models can share those passes.
+Spark aggregation, and any number of models can share those passes. Its cost grows with the square
+of the number of features, so MLlib takes over where there are very many.
 """
 
 import logging
@@ -11,6 +12,10 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +36,7 @@ _GROUPS_PER_WAVE = 5_000
 def fit_logistic(rows: DataFrame, features: Sequence[str], max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """The model table for stored or materialized ``rows``, which must hold both labels."""
     weights = _fit_together(rows.withColumn("_all", F.lit(0)), "_all", [0], features, max_iterations)
-    return _as_model_table(weights.drop("_all"))
+    return _as_model_table(weights.drop("_all")).coalesce(1)
 
 
 def fit_logistic_per_group(
@@ -55,12 +60,23 @@ def fit_logistic_per_group(
 
     small = groups.small_rows.select(key, *features, "label")
     fitted = small.groupBy(key).applyInPandas(fit_in_task, f"{key} bigint, {_WEIGHTS}")
-    for start in range(0, len(groups.large_keys), _GROUPS_PER_WAVE):
-        wave = groups.large_keys[start : start + _GROUPS_PER_WAVE]
-        fitted = fitted.unionByName(_fit_together(groups.large_rows(wave), key, wave, features, max_iterations))
+    for keys, wave in groups.waves(_GROUPS_PER_WAVE):
+        fitted = fitted.unionByName(_fit_together(wave, key, keys, features, max_iterations))
     return _as_model_table(fitted)
 
 
+def fit_and_score_sparse(training: DataFrame, rows: DataFrame, features: Sequence[str], flag_count: int) -> DataFrame:
+    """Add ``probability`` to ``rows``, by a model of the ``features`` and ``active_flags`` of ``training``."""
+    stages = [
+        CountVectorizer(inputCol="active_flags", outputCol="flags", vocabSize=flag_count),
+        VectorAssembler(inputCols=[*features, "flags"], outputCol="features"),
+        # MLlib averages the loss, so the penalty is divided by the number of rows.
+        LogisticRegression(regParam=1 / training.count(), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-8),
+    ]
+    scores = Pipeline(stages=stages).fit(training).transform(rows)
+    return scores.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+
+
 def _fit_together(
     rows: DataFrame, key: str, groups: Sequence[int], features: Sequence[str], max_iterations: int
 ) -> DataFrame:

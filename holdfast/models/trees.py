@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 
 # About this many pairs of a row and a tree are worked on together, which keeps them in the CPU's cache.
-_BATCH_PAIRS = 20_000
+_BATCH_PAIRS = 50_000
 _SMALLEST_GAIN = 1e-9
 
 

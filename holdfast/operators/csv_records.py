@@ -72,14 +72,13 @@ def read_records(lines: DataFrame, files: DataFrame, columns: Sequence[str], num
     doubles; all other fields stay text, untrimmed.
     """
     keys = F.transform("header", csv_text.header_key)
-    indexes = F.transform(F.lit(list(columns)), lambda name: F.array_position("_keys", csv_text.header_key(name)) - 1)
-    layouts = _accepted(files).withColumn("_keys", keys).select("file_id", "header_line_no", indexes.alias("_indexes"))
-    values = {
-        column: csv_text.field_value(F.get("fields", F.col("_indexes")[position].cast("int")))
-        for position, column in enumerate(columns)
-    }
-    records = _records(lines, layouts).withColumns(values).select("file_id", "line_no", *columns)
-    return records.withColumns({column: parse_decimal(F.col(column)) for column in numbers})
+    indexes = F.array(*[F.array_position("_keys", csv_text.header_key(F.lit(column))) - 1 for column in columns])
+    layouts = _accepted(files).withColumn("_keys", keys)
+    layouts = layouts.select("file_id", "header_line_no", indexes.cast("array<int>").alias("_indexes"))
+    fields = [F.get("fields", F.get("_indexes", position)).alias(column) for position, column in enumerate(columns)]
+    values = {column: csv_text.field_value(F.col(column)) for column in columns}
+    values |= {column: parse_decimal(F.col(column)) for column in numbers}
+    return _records(lines, layouts).select("file_id", "line_no", *fields).withColumns(values)
 
 
 def infer_types(lines: DataFrame, files: DataFrame) -> DataFrame:

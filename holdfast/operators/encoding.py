@@ -16,7 +16,7 @@ from holdfast.runtime import collect_bounded, materialize
 _EDGE_TOLERANCE = 1e-12
 
 # Each flag is a column of its own. Beyond this many, use the sparse form.
-MAX_FLAG_COLUMNS = 2_000
+MAX_FLAG_COLUMNS = 200
 
 
 @dataclass(frozen=True)
@@ -80,20 +80,18 @@ def with_flags(rows: DataFrame, flags: Mapping[str, tuple[str, str]]) -> DataFra
     return rows.withColumns({name: flag(column, value) for name, (column, value) in flags.items()})
 
 
-def flags_found(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str, str]]:
-    """The ``flags`` for :func:`with_flags` that cover all categories but each column's first."""
-    categories = collect_bounded(fit_codes(rows, columns).where("code > 0"), MAX_FLAG_COLUMNS, "flag columns")
-    categories.sort(key=lambda row: (columns.index(row.column_name), row.code))
-    return {f"{row.column_name}_{row.code}": (row.column_name, row.category) for row in categories}
+def flags_found(codes: DataFrame) -> dict[str, tuple[str, str]]:
+    """The ``flags`` for :func:`with_flags` that cover all categories of :func:`fit_codes` but each column's first."""
+    categories = collect_bounded(codes.where("code > 0"), MAX_FLAG_COLUMNS, "flag columns")
+    return {f"{row.column_name}_{row.code}": (row.column_name, row.category) for row in sorted(categories)}
 
 
-def sparse_one_hot(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One-hot encode by the categories in the data, dropping each column's first.
+def sparse_one_hot(rows: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One-hot encode by the categories of :func:`fit_codes`, dropping each column's first.
 
     Adds ``flag_count`` and each row's ``active_flags`` and ``active_positions``. Listing only the
     true flags keeps rows narrow for any number of categories.
     """
-    codes = fit_codes(rows, columns)
     flags_of = dict(codes.groupBy("column_name").agg(F.max("code")).collect())
     names, positions, first_position = [], [], 0
     for column in columns:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import HUGE_INTEGER, rounded_fraction, value_cell
+from holdfast.functions.numbers import rounded_fraction, value_cell
 from holdfast.operators.joins import join_lookup
 from holdfast.runtime import materialize
 
@@ -117,7 +117,7 @@ def _add_wins(level: DataFrame, keys: Sequence[str], wider: Column | None, *also
         level, group = level.withColumn("_range", wider), [*keys, "_range"]
     lower = Window.partitionBy(*group).orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
     beaten = F.coalesce(F.sum(_negatives()).over(lower), F.lit(0))
-    level = level.withColumn("_half_wins", F.col("_half_wins") + 2 * _positives().cast(HUGE_INTEGER) * beaten)
+    level = level.withColumn("_half_wins", F.col("_half_wins") + 2.0 * _positives() * beaten)
     summed = [F.sum(column).alias(column) for column in (*CONFUSION_CELLS, "_half_wins", *also_summed)]
     return level.groupBy(*group).agg(*summed).withColumnRenamed("_range", "_order")
 
@@ -131,7 +131,7 @@ def _cell_counts() -> list[Column]:
 
 
 def _area_columns() -> list[Column]:
-    area = F.try_divide(F.col("_half_wins").cast("double"), 2 * _pairs().cast("double"))
+    area = F.try_divide("_half_wins", 2 * _pairs())
     return [_positives().alias("positives"), _negatives().alias("negatives"), area.alias("roc_auc")]
 
 
@@ -144,4 +144,5 @@ def _negatives() -> Column:
 
 
 def _pairs() -> Column:
-    return _positives().cast(HUGE_INTEGER) * _negatives()
+    """As a double, which cannot overflow: exact up to 100 million rows, and right to 15 digits beyond."""
+    return _positives().cast("double") * _negatives()

@@ -32,11 +32,8 @@ def run_samples(runs: DataFrame, ids: Sequence[str], duration: Column, rows: Col
         ("rows_processed", F.when(succeeded, F.coalesce(rows, F.lit(0))).otherwise(0), "Count"),
         ("run_success", succeeded, "Count"),
     ]
-    samples = [
-        F.struct(F.lit(name).alias("metric_name"), value.cast("double").alias("metric_value"), F.lit(unit).alias("unit"))
-        for name, value, unit in values
-    ]
-    return runs.select(*ids, F.inline(F.array(*samples)))
+    cells = [cell for name, value, unit in values for cell in (F.lit(name), value.cast("double"), F.lit(unit))]
+    return runs.select(*ids, F.stack(F.lit(len(values)), *cells).alias("metric_name", "metric_value", "unit"))
 
 
 def tracking_records(history: DataFrame, experiment: str = EXPERIMENT) -> DataFrame:

@@ -17,16 +17,19 @@ from holdfast.features import (
 )
 from holdfast.models.forest import ForestSettings, feature_importances
 from holdfast.operators import association, distributions
+from holdfast.operators.csv_records import check_files, with_verdicts
 from holdfast.operators.encoding import apply_codes, bin_counts, fit_codes, sparse_one_hot, with_flags
 from holdfast.plans.preprocessing import preprocess_quietly
 from holdfast.runtime import concurrently
 from holdfast.sources.schemas import CATEGORY_COLUMNS
 from holdfast.sources.tables import describe_stored_table, read_table
+from holdfast.sources.text_files import list_files, read_lines, write_csv
 from holdfast.sources.workspace import Workspace
 
 __all__ = [
     "explore_and_encode",
     "dataset_summary",
+    "export_encoded_csv",
     "feature_matrix",
     "label_encode_columns",
     "one_hot_encode_columns",
@@ -96,6 +99,19 @@ def dataset_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
     return describe_stored_table(spark, workspace.path("encoded"))
 
 
+def export_encoded_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the encoded table to the folder ``encoded_csv``, for tools that cannot read Parquet.
+
+    Returns the manifest of the export: each file's size, and its shape as found by reading it back.
+    """
+    workspace = Workspace.open(spark, output_dir)
+    preprocessed = preprocess_quietly(read_table(spark, data_dir, "subscribers"), workspace)
+    folder = workspace.folder("encoded_csv")
+    write_csv(encode(preprocessed, workspace), folder, "overwrite")
+    manifest = with_verdicts(list_files(spark, folder), check_files(read_lines(spark, folder)))
+    return manifest.select("object_key", "modified_at", "size_bytes", "status", "row_count", "column_count")
+
+
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14 numeric features and the 0/1 label that both models train on."""
     return build_features(read_table(spark, data_dir, "subscribers"), "customer_id")
@@ -109,4 +125,4 @@ def label_encode_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot encode contract, payment method and internet service by the categories in the uploads."""
     uploads = read_table(spark, data_dir, "subscriber_uploads").select("record_id", *FLAGGED_COLUMNS)
-    return sparse_one_hot(uploads, FLAGGED_COLUMNS).drop(*FLAGGED_COLUMNS)
+    return sparse_one_hot(uploads, fit_codes(uploads, FLAGGED_COLUMNS), FLAGGED_COLUMNS).drop(*FLAGGED_COLUMNS)

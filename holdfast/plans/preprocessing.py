@@ -98,7 +98,8 @@ def missing_value_gate(spark: SparkSession, data_dir: str, output_dir: str | Non
     gate = workspace.replace("upload_gate", check_uploads(uploads))
     failed = gate.where("NOT passed").select(*UPLOAD_KEY, "bad_columns")
     offending = F.array_intersect(null_columns(SUBSCRIBER_COLUMNS), F.split("bad_columns", ","))
-    violations = join_lookup(uploads, failed, UPLOAD_KEY).withColumn("column_name", F.explode(offending))
+    incomplete = uploads.where(any_null(SUBSCRIBER_COLUMNS))
+    violations = join_lookup(incomplete, failed, UPLOAD_KEY).withColumn("column_name", F.explode(offending))
     workspace.replace("violations", violations.select(*UPLOAD_KEY, "record_id", "column_name"))
     return gate
 

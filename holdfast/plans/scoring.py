@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from holdfast.features import STAYED, newest_uploads
 from holdfast.models import rules
+from holdfast.models.forest import ForestSettings
 from holdfast.models.serving import score_forest, score_logistic, with_prediction
 from holdfast.operators.ordering import top_k
 from holdfast.operators.split import SEED
+from holdfast.plans.training import train_and_evaluate
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
+from holdfast.trained import FOREST_MODEL, TrainedModels
 
 __all__ = [
     "score_with_saved_logistic",
     "score_with_saved_forest",
+    "score_with_trained_models",
     "top_risk_subscribers",
     "rule_based_risk_score",
     "simulate_churn_labels",
@@ -32,6 +36,21 @@ def score_with_saved_forest(spark: SparkSession, data_dir: str, output_dir: str
     return _store(scores, Workspace.open(spark, output_dir), "forest_scores")
 
 
+def score_with_trained_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Score each deployment's newest upload with both models of the last training, into ``current_scores``.
+
+    If nothing has been trained into ``output_dir`` yet, the models are first trained on the subscribers.
+    """
+    workspace = Workspace.open(spark, output_dir)
+    if not workspace.has(FOREST_MODEL):
+        train_and_evaluate(spark, data_dir, workspace.root, forest)
+    current = newest_uploads(read_table(spark, data_dir, "subscriber_uploads"))
+    scores = TrainedModels.load(workspace).score(current, "record_id", "deployment_id", "customer_id")
+    return workspace.replace("current_scores", scores)
+
+
 def top_risk_subscribers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List each deployment's ten current customers who are most likely to leave."""
     current = newest_uploads(read_table(spark, data_dir, "subscriber_uploads")).where(F.isnotnull("customer_id"))

@@ -22,9 +22,9 @@ from holdfast.features import (
 from holdfast.functions.numbers import sigmoid
 from holdfast.journal import Run
 from holdfast.models.forest import ForestSettings, feature_importances, fit_forest
-from holdfast.models.logistic import fit_logistic
+from holdfast.models.logistic import fit_and_score_sparse, fit_logistic
 from holdfast.models.serving import log_odds, score_forest, score_logistic, with_prediction
-from holdfast.operators.encoding import flags_found, with_flags
+from holdfast.operators.encoding import MAX_FLAG_COLUMNS, fit_codes, flags_found, sparse_one_hot, with_flags
 from holdfast.operators.metrics import CONFUSION_CELLS, evaluate, roc_area
 from holdfast.operators.split import SEED, in_test_side, stratify
 from holdfast.plans.encoding import IMPORTANCE_FOREST, store_encoded
@@ -32,6 +32,7 @@ from holdfast.runtime import concurrently, materialize, small_frame
 from holdfast.sources.schemas import FOREST, LOGISTIC, METRIC_COLUMNS, PREDICTOR_COLUMNS
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
+from holdfast.trained import FOREST_MODEL, LOGISTIC_MODEL, TrainedModels
 
 __all__ = [
     "stratified_split",
@@ -81,14 +82,14 @@ def logistic_fit(spark: SparkSession, data_dir: str, output_dir: str | None = No
     counts = label_counts(features)
     if not all(counts):
         return small_frame(spark, [], "feature_name string, odds_ratio double, train_rows bigint")
-    model = _save_logistic(fit_logistic(features, FEATURES), Workspace.open(spark, output_dir))
+    model = Workspace.open(spark, output_dir).replace(LOGISTIC_MODEL, fit_logistic(features, FEATURES))
     return model.select("feature_name", F.exp("weight").alias("odds_ratio"), _train_rows(sum(counts)))
 
 
 def logistic_holdout_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the logistic model on 70% of the rows, save it, and score all rows with the saved model."""
     split = _split_subscribers(spark, data_dir)
-    model = _save_logistic(fit_logistic(_training(split), FEATURES), Workspace.open(spark, output_dir))
+    model = Workspace.open(spark, output_dir).replace(LOGISTIC_MODEL, fit_logistic(_training(split), FEATURES))
     return _holdout_columns(score_logistic(split, model))
 
 
@@ -97,7 +98,7 @@ def forest_holdout_scores(
 ) -> DataFrame:
     """Train the random forest on 70% of the rows, save it, and score all rows with the saved model."""
     split = _split_subscribers(spark, data_dir)
-    model = _save_forest(fit_forest(_training(split), FEATURES, forest), Workspace.open(spark, output_dir))
+    model = Workspace.open(spark, output_dir).replace(FOREST_MODEL, fit_forest(_training(split), FEATURES, forest))
     return _holdout_columns(score_forest(split, model))
 
 
@@ -120,7 +121,8 @@ def train_and_evaluate(
 def train(encoded: DataFrame, run: Run, forest: ForestSettings) -> DataFrame:
     """The training stage: a row of counts and metrics per model, also appended to the run's history.
 
-    ``logistic_model`` and ``forest_model`` are replaced only after both new models have been fitted.
+    The workspace's :class:`TrainedModels` are replaced only after both new models have been fitted,
+    and it is the saved models that are measured.
     """
     spark, workspace = run.workspace.spark, run.workspace
     split = split_features(labelled_features(encoded, "customer_id"))
@@ -132,14 +134,12 @@ def train(encoded: DataFrame, run: Run, forest: ForestSettings) -> DataFrame:
         partial(fit_logistic, _training(split), FEATURES),
         partial(fit_forest, _training(split), FEATURES, forest),
     )
-    logistic_model, forest_model = concurrently(
-        spark, partial(_save_logistic, logistic_model, workspace), partial(_save_forest, forest_model, workspace)
-    )
+    models = TrainedModels(Preparation.load(workspace), logistic_model, forest_model).save(workspace)
     run.log(f"TRAINING: both models fitted and saved under {workspace.root}")
 
     test = split.where("is_test").withColumnRenamed("label", "actual")
-    by_logistic = score_logistic(test, logistic_model).withColumn("model_name", F.lit(LOGISTIC))
-    by_forest = score_forest(test, forest_model).withColumn("model_name", F.lit(FOREST))
+    by_logistic = score_logistic(test, models.logistic).withColumn("model_name", F.lit(LOGISTIC))
+    by_forest = score_forest(test, models.forest).withColumn("model_name", F.lit(FOREST))
     metrics = materialize(evaluate(by_logistic.unionByName(by_forest), ["model_name"]))
     for result in sorted(metrics.collect()):
         run.log_evaluation(result)
@@ -152,23 +152,27 @@ def train_with_all_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what the nine predictors that the standard features leave out add to the logistic model."""
     features = build_features(read_table(spark, data_dir, "subscribers"), "customer_id", *_UNUSED_PREDICTORS)
     split = split_features(features)
-    flags = flags_found(split, _UNUSED_PREDICTORS)
-    split = with_flags(split, flags).withColumns({name: F.col(name).cast("double") for name in flags})
-    train_rows, _ = _side_counts(split)
+    codes = fit_codes(split, _UNUSED_PREDICTORS)
+    flag_count = codes.where("code > 0").count()
 
-    def test_scores(feature_set: str, names: list[str]) -> DataFrame:
-        return score_logistic(split.where("is_test"), fit_logistic(_training(split), names)).select(
-            F.lit(feature_set).alias("feature_set"),
-            F.lit(len(names)).alias("feature_count"),
-            F.col("label").alias("actual"),
-            "probability",
-        )
+    def scored_by(flags: dict[str, tuple[str, str]]) -> DataFrame:
+        rows = with_flags(split, flags).withColumns({name: F.col(name).cast("double") for name in flags})
+        return score_logistic(rows.where("is_test"), fit_logistic(_training(rows), [*FEATURES, *flags]))
 
-    standard, extended = concurrently(
-        spark, partial(test_scores, "standard", [*FEATURES]), partial(test_scores, "all", [*FEATURES, *flags])
-    )
+    def scored_by_all() -> DataFrame:
+        if flag_count <= MAX_FLAG_COLUMNS:
+            return scored_by(flags_found(codes))
+        rows = sparse_one_hot(split, codes, _UNUSED_PREDICTORS)
+        return fit_and_score_sparse(_training(rows), rows.where("is_test"), FEATURES, flag_count)
+
+    def labelled(scores: DataFrame, feature_set: str, flags: int) -> DataFrame:
+        names = F.lit(feature_set).alias("feature_set"), F.lit(len(FEATURES) + flags).alias("feature_count")
+        return scores.select(*names, F.col("label").alias("actual"), "probability")
+
+    standard, extended = concurrently(spark, partial(scored_by, {}), scored_by_all)
     keys = ["feature_set", "feature_count"]
-    metrics = evaluate(standard.unionByName(extended), keys)
+    metrics = evaluate(labelled(standard, "standard", 0).unionByName(labelled(extended, "all", flag_count)), keys)
+    train_rows, _ = _side_counts(split)
     return metrics.select(*keys, _train_rows(train_rows), "test_rows", "accuracy", "roc_auc")
 
 
@@ -231,11 +235,3 @@ def _train_rows(count: int) -> Column:
 
 def _holdout_columns(scores: DataFrame) -> DataFrame:
     return with_prediction(scores).select("customer_id", "label", *FEATURES, "is_test", "probability", "predicted")
-
-
-def _save_logistic(model: DataFrame, workspace: Workspace) -> DataFrame:
-    return workspace.replace("logistic_model", model.coalesce(1))
-
-
-def _save_forest(nodes: DataFrame, workspace: Workspace) -> DataFrame:
-    return workspace.replace("forest_model", nodes)

@@ -1,13 +1,15 @@
-"""CSV exports and text logs as they lie in a folder or an object store."""
+"""CSV exports, text logs and CSV metrics histories as they lie in a folder or an object store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import as_utc
+from holdfast.functions.times import as_utc, parse_iso_time
 from holdfast.operators.csv_records import check_files, read_records
 from holdfast.operators.ordering import with_preceding
 from holdfast.runtime import materialize
-from holdfast.sources.schemas import STORED_NUMBER_COLUMNS, SUBSCRIBER_COLUMNS
+from holdfast.sources.schemas import METRIC_NAMES, STORED_NUMBER_COLUMNS, SUBSCRIBER_COLUMNS
 
 
 class MalformedFileError(ValueError):
@@ -17,7 +19,7 @@ class MalformedFileError(ValueError):
 def list_files(spark: SparkSession, location: str) -> DataFrame:
     """``file_id``, ``object_key``, ``modified_at`` and ``size_bytes`` of the files at a path or pattern."""
     return spark.read.format("binaryFile").load(location).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+        _file_id(),
         F.col("_metadata.file_path").alias("object_key"),
         as_utc(F.col("modificationTime")).alias("modified_at"),
         F.col("length").alias("size_bytes"),
@@ -30,7 +32,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     A large file is read in pieces by many tasks; a line's number counts the pieces before its own.
     """
     pieces = spark.read.text(location, lineSep="\n").select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+        _file_id(),
         F.col("_metadata.file_block_start").alias("piece"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
@@ -39,26 +41,51 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     return numbered.select("file_id", (F.col("before") + 1).alias("line_no"), "line_text")
 
 
-def read_log(spark: SparkSession, location: str, deployment_id: int) -> DataFrame:
-    """One deployment's log file, in the shape that the log jobs read."""
-    return read_lines(spark, location).select(
-        F.lit(deployment_id).cast("long").alias("deployment_id"), "line_no", "line_text"
-    )
-
-
-def read_subscriber_csv(spark: SparkSession, location: str) -> DataFrame:
-    """The subscribers in the CSV files at a path or pattern. Fails if any file is malformed."""
+def read_csv(spark: SparkSession, location: str, columns: Sequence[str], numbers: Sequence[str] = ()) -> DataFrame:
+    """``file_id``, ``line_no`` and ``columns`` of the CSV files at a path or pattern. Fails if any is malformed."""
     lines = materialize(read_lines(spark, location))
     files = materialize(check_files(lines))
     refused = files.where(F.col("status") == "failed").join(list_files(spark, location), "file_id").first()
     if refused:
         place = f" in line {refused.bad_line_no}" if refused.bad_line_no else ""
         raise MalformedFileError(f"{refused.object_key}: {refused.reason}{place}")
-    return materialize(read_records(lines, files, SUBSCRIBER_COLUMNS, STORED_NUMBER_COLUMNS).drop("file_id", "line_no"))
+    return read_records(lines, files, columns, numbers)
+
 
+def read_subscriber_csv(spark: SparkSession, location: str) -> DataFrame:
+    """The subscribers in the CSV files at a path or pattern, parsed once."""
+    records = read_csv(spark, location, SUBSCRIBER_COLUMNS, STORED_NUMBER_COLUMNS)
+    return materialize(records.select(*SUBSCRIBER_COLUMNS))
 
-def write_csv(rows: DataFrame, location: str) -> None:
-    """Overwrite a folder with CSV files that have headers, RFC 4180 quoting and untrimmed text."""
-    rows.write.mode("overwrite").csv(
+
+def read_log(spark: SparkSession, location: str, deployment_id: int) -> DataFrame:
+    """One deployment's log file, in the shape of ``run_log``."""
+    return read_lines(spark, location).select(_deployment(deployment_id), "line_no", "line_text")
+
+
+def read_metrics_csv(spark: SparkSession, location: str, deployment_id: int) -> DataFrame:
+    """One deployment's CSV file of ``timestamp``, ``model`` and the five metrics, in the shape of ``model_metrics``."""
+    metrics = list(METRIC_NAMES.values())
+    return read_csv(spark, location, ["timestamp", "model", *metrics], metrics).select(
+        _deployment(deployment_id),
+        F.col("line_no").alias("row_no"),
+        parse_iso_time(F.col("timestamp")).alias("ts"),
+        F.col("model").alias("model_name"),
+        *[F.col(name).alias(column) for column, name in METRIC_NAMES.items()],
+    )
+
+
+def write_csv(rows: DataFrame, location: str, mode: str = "errorifexists") -> None:
+    """Write a folder of CSV files that have headers, RFC 4180 quoting and untrimmed text."""
+    rows.write.mode(mode).csv(
         location, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+
+
+def _file_id() -> Column:
+    """A later version at the same path is another file."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id")
+
+
+def _deployment(deployment_id: int) -> Column:
+    return F.lit(deployment_id).cast("long").alias("deployment_id")

@@ -44,6 +44,10 @@ class Workspace:
         """The place of a table."""
         return table_path(self.root, name)
 
+    def has(self, name: str) -> bool:
+        """Whether a table has been written."""
+        return exists(self.spark, self.path(name))
+
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """The columns of ``schema``, in its order; no rows if the table has not been written."""
         if isinstance(schema, str):
@@ -66,7 +70,7 @@ class Workspace:
         Repeating the call, also after an interrupted one, adds nothing twice.
         """
         new = rows
-        if exists(self.spark, self.path(name)):
+        if self.has(name):
             stored = self.read(name, rows.schema).select(*keys)
             new = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
         new.write.mode("append").parquet(self.path(name))

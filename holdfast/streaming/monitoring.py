@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.times import as_instant, as_utc
 from holdfast.operators import metrics
+from holdfast.operators.joins import join_lookup
 from holdfast.operators.log_records import LINE_KEY, end_lines, last_status
 from holdfast.operators.monitoring import SERIES_KEY, merge_period_totals, period_totals, with_finite_metrics
 from holdfast.operators.ordering import latest
@@ -90,8 +91,11 @@ def stream_run_status(
 
     def update(lines: DataFrame, batch_id: int) -> None:
         counted = workspace.read("counted_end_lines", "deployment_id bigint, line_no bigint, batch_id bigint")
-        counted = counted.where(F.col("batch_id") < batch_id)
-        new = materialize(end_lines(lines).join(counted, list(LINE_KEY), "left_anti"))
+        new = materialize(end_lines(lines))
+        if batch_id:
+            # The stored numbers far outnumber a batch's, so they are searched where they lie.
+            copies = join_lookup(counted.where(F.col("batch_id") < batch_id), new.select(*LINE_KEY), LINE_KEY)
+            new = materialize(new.join(copies, list(LINE_KEY), "left_anti"))
         numbers = new.select(*LINE_KEY, F.lit(batch_id).alias("batch_id"))
         workspace.replace_partitions("counted_end_lines", numbers, "batch_id")
         workspace.upsert(name, last_status(new), ["deployment_id"], hash_part("deployment_id"), batch_id, combine)

@@ -187,7 +187,7 @@ def _history(draw):
     for _ in range(200):
         row_no += draw.choice([1, 1, 2**14, 2**34])
         moment = draw.choice([None] + [START + timedelta(minutes=draw.randint(0, 99))] * 9)
-        metrics = {column: draw.choice([*NOT_FINITE, 0.0] + [round(draw.random(), 4)] * 12) for column in METRIC_COLUMNS}
+        metrics = {name: draw.choice([*NOT_FINITE, 0.0] + [round(draw.random(), 4)] * 12) for name in METRIC_COLUMNS}
         key = {"deployment_id": draw.choice([1, 1, 1, 2, 60]), "row_no": row_no}
         rows.append(key | {"ts": moment, "model_name": draw.choice([*MODELS, None])} | metrics)
     return rows + [{"deployment_id": 61, "row_no": 1}, {"deployment_id": 62, "row_no": 1, "model_name": "RandomForest"}]
@@ -237,7 +237,8 @@ def _logistic():
     weights = [
         ("intercept", -0.5, 0.0, 0.0, 1.0), ("tenure", -1.5, 27.0, 1.0, 70.0), ("senior_citizen", 0.4, 0.0, 0.0, 1.0),
         ("monthly_charges", 0.6, 66.4, 17.5, 131.25), ("total_charges", -0.45, 1410.35, 17.5, 9020.6),
-        ("contract=Two year", -1.4, 0.0, 0.0, 1.0), ("gender=a=b", 2.0, 0.0, 0.0, 1.0), ("partner=", 1.0, 0.0, 0.0, 1.0),
+        ("contract=Two year", -1.4, 0.0, 0.0, 1.0), ("gender=a=b", 2.0, 0.0, 0.0, 1.0),
+        ("partner=", 1.0, 0.0, 0.0, 1.0),
     ]
     return [dict(zip(["feature_name", "weight", "fill_value", "scale_min", "scale_range"], row)) for row in weights]
 

@@ -108,6 +108,17 @@ def logistic_probability(weights, features):
     return 1 / (1 + np.exp(-weights[0] - (features * weights[1:]).sum(axis=1)))
 
 
+def walk(nodes, row):
+    """A forest's probability for one row, node by node."""
+    by_id = {node.node_id: node for node in nodes.itertuples()}
+    shares = []
+    for node in (node for node in by_id.values() if node.node_depth == 0):
+        while not node.is_leaf:
+            node = by_id[node.left_id if row[node.feature_name] <= node.threshold else node.right_id]
+        shares.append(node.churn_share)
+    return np.mean(shares)
+
+
 def all_pairs_area(labels, scores):
     """The ROC area by comparing every positive row with every negative one."""
     labels, scores = np.asarray(labels), np.asarray(scores)

@@ -39,7 +39,9 @@ def test_value_cells_never_fall(spark):
     assert len(set(cells)) >= len(values) - 2
 
 
-@pytest.mark.parametrize("dof, closed_form", [(1, lambda x: math.erfc(math.sqrt(x / 2))), (2, lambda x: math.exp(-x / 2))])
+@pytest.mark.parametrize(
+    "dof, closed_form", [(1, lambda x: math.erfc(math.sqrt(x / 2))), (2, lambda x: math.exp(-x / 2))]
+)
 def test_chi_square_tail(spark, dof, closed_form):
     statistics = [0.0, 0.3, 3.841, 50.0, 1e12]
     tails = evaluate(spark, lambda value: numbers.chi_square_tail(value, F.lit(dof)), "double", statistics)

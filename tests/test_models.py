@@ -20,6 +20,7 @@ from tests.support import (
     brute_force_logistic,
     feature_arrays,
     logistic_probability,
+    walk,
 )
 
 NAMES = ["signal", "noise", "flag", "constant"]
@@ -108,16 +109,6 @@ def test_small_and_large_groups_get_their_own_forest(spark, grouped, as_if_huge)
         assert all_pairs_area(rows.label, rows.probability) > 0.8
 
 
-def walk(nodes, row):
-    by_id = {node.node_id: node for node in nodes.itertuples()}
-    shares = []
-    for node in (node for node in by_id.values() if node.node_depth == 0):
-        while not node.is_leaf:
-            node = by_id[node.left_id if row[node.feature_name] <= node.threshold else node.right_id]
-        shares.append(node.churn_share)
-    return np.mean(shares)
-
-
 def test_every_split_is_the_best_one_for_the_bootstrap_sample():
     cells = cells_of(binned(planted(60, 5)).sort_values("signal"), ["signal"])
     nodes = trees.grow(cells, ["signal"], np.array([3]), 4, 42).to_pandas().set_index("node_id")

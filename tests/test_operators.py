@@ -13,7 +13,7 @@ from holdfast.operators.encoding import Bins, apply_codes, fit_codes, flags_foun
 from holdfast.operators.joins import join_lookup
 from holdfast.operators.metrics import estimate_roc_area, evaluate, roc_area
 from holdfast.operators.ordering import counter_blocks, number_rows, with_preceding
-from holdfast.operators.quantiles import exact_quantiles, value_counts
+from holdfast.operators.quantiles import column_quantiles, equal_count_edges, exact_quantiles, value_counts
 from holdfast.runtime import collect_bounded, small_frame
 from tests.support import all_pairs_area, assert_same_rows
 
@@ -31,7 +31,8 @@ def test_a_lookup_too_large_to_broadcast_joins_like_any_other(spark, as_if_huge,
 
 
 def test_rows_of_a_hot_key_stay_spread_over_tasks(spark, as_if_huge):
-    rows = spark.range(0, 4000, numPartitions=4).select(F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("id"))
+    half_hot = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(0, 4000, numPartitions=4).withColumn("id", half_hot)
     joined = join_lookup(rows, spark.range(-1, 4000), ["id"]).withColumn("task", F.spark_partition_id())
     assert len({row.task for row in joined.collect() if row.id == -1}) == 4
 
@@ -65,11 +66,19 @@ def test_quantiles_of_crowded_and_scattered_values(spark, as_if_huge):
     }
     rows = small_frame(spark, [(key, x) for key, xs in groups.items() for x in xs.tolist()], "key string, x double")
     points = {"lowest": 0, "q1": 0.25, "median": 0.5, "highest": 1}
-    for row in exact_quantiles(value_counts(rows, ["key"], "x"), ["key"], points).collect():
+    counted = exact_quantiles(value_counts(rows, ["key"], "x"), ["key"], points)
+    assert_same_rows(column_quantiles(rows, ["x"], points, ["key"]).drop("column_name"), counted, tolerance=0)
+    for row in counted.collect():
         assert row.value_count == len(groups[row.key])
         assert list(row[2:]) == pytest.approx(np.quantile(groups[row.key], list(points.values())), rel=1e-14)
 
 
+def test_bins_stay_about_equally_full_when_values_are_merged_first(spark, as_if_huge):
+    values = np.append(np.random.default_rng(5).exponential(size=4000), 1e12)
+    edges = equal_count_edges(doubles(spark, values.tolist()), ["x"], 8).first().edges
+    assert np.bincount(np.searchsorted(edges, values)) == pytest.approx([500] * 8, abs=10)
+
+
 def test_columns_without_values_keep_their_row(spark):
     nothing = small_frame(spark, [], "x double, word string")
     assert tuple(profile.describe_numbers(nothing, ["x"]).first()) == ("x", 0, *[None] * 7)
@@ -109,15 +118,17 @@ def test_bins_include_their_upper_edge(spark):
 def test_codes_follow_code_points_and_leave_unseen_values_null(spark):
     learned = small_frame(spark, [["b"], ["\U0001f600"], ["B"], ["\uff5e"], [None], ["b"]], "word string")
     applied = learned.union(small_frame(spark, [["unseen"]], "word string"))
-    codes = dict(apply_codes(applied, fit_codes(learned, ["word"]), ["word"]).collect())
+    fitted = fit_codes(learned, ["word"])
+    codes = dict(apply_codes(applied, fitted, ["word"]).collect())
     assert codes == {"B": 0, "b": 1, "\uff5e": 2, "\U0001f600": 3, None: None, "unseen": None}
-    assert [value for _, value in flags_found(learned, ["word"]).values()] == ["b", "\uff5e", "\U0001f600"]
+    assert [value for _, value in flags_found(fitted).values()] == ["b", "\uff5e", "\U0001f600"]
 
 
 def test_correlation_survives_large_offsets_and_constant_columns(spark):
     draw = np.random.default_rng(3)
     x, noise = draw.random(200), draw.random(200)
-    rows = small_frame(spark, zip((x + 1e9).tolist(), (x + noise).tolist(), [0.1] * 200), "x double, y double, c double")
+    listed = zip((x + 1e9).tolist(), (x + noise).tolist(), [0.1] * 200)
+    rows = small_frame(spark, listed, "x double, y double, c double")
     found = {row[:2]: row.correlation for row in association.correlations(rows, ["x", "y", "c"]).collect()}
     assert found["x", "y"] == found["y", "x"] == pytest.approx(np.corrcoef(x, x + noise)[0, 1], abs=1e-6)
     assert (found["x", "x"], found["x", "c"], found["c", "c"]) == (1.0, None, None)

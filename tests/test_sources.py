@@ -1,17 +1,23 @@
 """Real files, synthetic data and the command line."""
 
 import inspect
+import os
+from datetime import datetime
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast import cli
 from holdfast.catalog import all_jobs
+from holdfast.plans.encoding import export_encoded_csv
+from holdfast.plans.ingestion import latest_file_summary
+from holdfast.plans.logs import last_run_status
 from holdfast.plans.scoring import simulate_churn_labels
 from holdfast.sources.schemas import SCHEMAS, STORED_NUMBER_COLUMNS
 from holdfast.sources.synthetic import SHARES, generate_subscribers
 from holdfast.sources.text_files import MalformedFileError, list_files, read_log, read_subscriber_csv, write_csv
-from tests.support import all_pairs_area, assert_same_rows, query, settings
+from tests.support import all_pairs_area, assert_same_rows, defined, query, settings, stored
 
 
 def test_lines_keep_their_number_when_a_file_is_read_in_pieces(spark, tmp_path):
@@ -23,7 +29,8 @@ def test_lines_keep_their_number_when_a_file_is_read_in_pieces(spark, tmp_path):
 
 
 def test_csv_round_trip(spark, tmp_path):
-    tricky = F.when(F.col("tenure") % 9 == 0, ' Voucher, "gift" \\ é ').when(F.col("tenure") > 5, F.col("payment_method"))
+    tenure = F.col("tenure")
+    tricky = F.when(tenure % 9 == 0, ' Voucher, "gift" \\ é ').when(tenure > 5, F.col("payment_method"))
     subscribers = generate_subscribers(spark, 500).withColumn("payment_method", tricky)
     folder = str(tmp_path / "exports (é)")
     write_csv(subscribers, folder)
@@ -42,6 +49,40 @@ def test_a_malformed_file_is_named(spark, tmp_path):
         read_subscriber_csv(spark, str(tmp_path))
 
 
+def test_the_encoded_export_holds_the_encoded_table(spark, small_dir, out):
+    manifest, expected = export_encoded_csv(spark, small_dir, out).toPandas(), defined(small_dir, "explore_and_encode")
+    assert set(zip(manifest.status, manifest.column_count)) == {("success", 30)}
+    assert manifest.row_count.sum() == expected.num_rows
+    types = dict(zip(expected.column_names, map(str, duckdb.from_arrow(expected).types)))
+    assert_same_rows(duckdb.read_csv(f"{out}/encoded_csv/*.csv", header=True, dtype=types).to_arrow_table(), expected)
+
+
+def test_importing_grown_files_adds_only_what_is_new(spark, tmp_path, out, as_if_huge):
+    def grow_and_import(kind, text):
+        with open(tmp_path / kind, "a", newline="") as file:
+            file.write(text)
+        os.utime(tmp_path / kind, (0, (tmp_path / kind).stat().st_size))
+        cli.main(["import", kind, str(tmp_path / kind), out, "--deployment", "7"])
+
+    # The files are made up for the test, and the last metrics row is torn on purpose.
+    grow_and_import("log", "2024-05-01 10:00:00,000 | ERROR | PIPELINE RUN FAILED: no input\n")
+    grow_and_import("log", "2024-05-01 10:02:09,500 | INFO | PIPELINE RUN COMPLETED SUCCESSFULLY in 9.5s\n")
+    assert last_run_status(spark, out).collect() == [(7, "2024-05-01 10:02:09,500", "success", 9.5, 2)]
+
+    header = "timestamp,model,accuracy,precision,recall,f1_score,roc_auc\r\n"
+    grow_and_import("metrics", f"{header}2024-05-01T12:02:08.250000+02:00,RandomForest,0.8,0.7,0.6,0.65,nan\r\n")
+    grow_and_import("metrics", "2024-05-01T10:04:00,RandomForest,0.9\r\n")
+    assert sorted(stored(spark, out, "model_metrics").collect()) == [
+        (7, 2, datetime(2024, 5, 1, 10, 2, 8, 250000), "RandomForest", 0.8, 0.7, 0.6, 0.65, None),
+        (7, 3, datetime(2024, 5, 1, 10, 4), "RandomForest", 0.9, None, None, None, None),
+    ]
+
+    for more in ("customerID,Churn\nC1,No\n", "C2,Yes\n", ""):
+        grow_and_import("exports", more)
+    newest = latest_file_summary(spark, out).first()
+    assert (newest.deployment_id, newest.file_versions, newest.row_count, newest.column_count) == (7, 2, 2, 2)
+
+
 def test_generated_subscribers_follow_their_recipe(spark):
     generated = generate_subscribers(spark, 20_000)
     assert generated.dtypes == [(field.name, field.dataType.simpleString()) for field in SCHEMAS["subscribers"]]
@@ -50,7 +91,8 @@ def test_generated_subscribers_follow_their_recipe(spark):
     assert rows.monthly_charges.between(18, 120).all()
     assert ((rows.total_charges == " ") == (rows.tenure == 0)).all()
     billed = rows[rows.tenure > 12]
-    assert (billed.total_charges.astype(float) - billed.tenure * billed.monthly_charges).std() == pytest.approx(50, abs=2)
+    noise = billed.total_charges.astype(float) - billed.tenure * billed.monthly_charges
+    assert noise.std() == pytest.approx(50, abs=2)
     for column, shares in SHARES.items():
         assert rows[column].value_counts(normalize=True).to_dict() == pytest.approx(shares, abs=0.015)
     assert_same_rows(generate_subscribers(spark, 100), generated.where("customer_id < 'C10100'"))
@@ -73,6 +115,9 @@ def test_every_job_is_documented_and_needs_only_a_session_and_a_folder():
 def test_command_line(spark, tmp_path, capsys):
     data, result = str(tmp_path / "data"), str(tmp_path / "result")
     cli.main(["generate", data, "--rows", "250"])
+    for again in (["generate", data], ["generate", data, "--csv"]):
+        with pytest.raises(Exception, match="already exists"):
+            cli.main(again)
     cli.main(["run", "churn_class_shares", data, "--save", result])
     assert sum(row.row_count for row in spark.read.parquet(result).collect()) == 250
     cli.main(["list"])

@@ -46,7 +46,7 @@ def test_stratified_split_depends_on_the_seed_but_not_on_the_layout(spark):
 
 def test_a_flood_of_copies_is_divided_like_other_rows(spark):
     copies = 200_000
-    rows = spark.range(copies + 1000).select(F.greatest(F.col("id") - copies, F.lit(0)).alias("id"), F.lit(1).alias("y"))
+    rows = spark.range(copies + 1000).withColumns({"id": F.greatest(F.col("id") - copies, F.lit(0)), "y": F.lit(1)})
     split = stratify(rows, "y").toPandas()
     assert len(split) == copies + 1000
     assert_proportional(split, "y")

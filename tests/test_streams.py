@@ -108,7 +108,8 @@ def test_the_refresh_survives_a_failed_run_and_a_restart(spark, tmp_path, out):
     assert refresh(upload_rows(customers(30, churn="No"), 1, 1, 0)) == []
     forget_last_commit(out)
     late_for_an_older_upload = upload_rows(customers(5), 1, 0, 900)
-    rows = refresh(upload_rows(customers(200), 1, 2, 100), upload_rows(customers(101), 2, 0, 500), late_for_an_older_upload)
+    current = upload_rows(customers(200), 1, 2, 100), upload_rows(customers(101), 2, 0, 500)
+    rows = refresh(*current, late_for_an_older_upload)
     assert [row[1:5] for row in rows] == [(2, 301, 210, 91)] * 2
 
     outcomes = stored(spark, out, "run_outcomes").orderBy("run_no").collect()

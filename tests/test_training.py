@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from holdfast.definitions import sql_definition
-from holdfast.features import FEATURES
-from holdfast.plans import deployments, training
+from holdfast.features import FEATURES, FLAGS
+from holdfast.operators.encoding import MAX_FLAG_COLUMNS
+from holdfast.plans import deployments, scoring, training
 from holdfast.plans.monitoring import latest_model_metrics
 from holdfast.sources.schemas import METRIC_COLUMNS, MODEL_NAMES
 from tests.awkward import subscriber, upload_rows
@@ -22,6 +23,7 @@ from tests.support import (
     logistic_probability,
     query,
     stored,
+    walk,
     write_tables,
 )
 
@@ -57,7 +59,8 @@ def assert_holdout(result, data_dir):
 
 
 def test_logistic_fit(spark, awkward_dir, out):
-    assert_odds_ratios(training.logistic_fit(spark, awkward_dir, out).toPandas(), defined(awkward_dir, "feature_matrix").to_pandas())
+    result = training.logistic_fit(spark, awkward_dir, out).toPandas()
+    assert_odds_ratios(result, defined(awkward_dir, "feature_matrix").to_pandas())
     assert stored(spark, out, "logistic_model").toPandas().converged.all()
 
 
@@ -114,13 +117,44 @@ def test_each_training_replaces_the_models_and_adds_to_the_history(spark, small_
 def test_the_unused_predictors_help(spark, medium_dir):
     standard, extended = training.train_with_all_predictors(spark, medium_dir).orderBy("feature_count").collect()
     unused = "phone_service|multiple_lines|online_.*|device_protection|tech_support|streaming_.*|paperless_billing"
-    counts = query(medium_dir, f"SELECT count(DISTINCT COLUMNS('{unused}')) FROM ({sql_definition('preprocess_subscribers')})")
+    complete = sql_definition("preprocess_subscribers")
+    counts = query(medium_dir, f"SELECT count(DISTINCT COLUMNS('{unused}')) FROM ({complete})")
     assert (standard.feature_set, standard.feature_count) == ("standard", 14)
     assert (extended.feature_set, extended.feature_count) == ("all", 14 + sum(counts.to_pandas().iloc[0] - 1))
     assert standard[2:4] == extended[2:4]
     assert 0.77 < standard.roc_auc < extended.roc_auc < 0.89
 
 
+def test_a_predictor_with_very_many_categories_is_used_whole(spark, tmp_path):
+    draw, categories = random.Random(0), MAX_FLAG_COLUMNS + 50
+    churn_of = {f"agent {n}": draw.choice(["Yes", "No"]) for n in range(categories)}
+    rows = [subscriber(draw, tech_support=agent, churn=churn) for agent, churn in churn_of.items() for _ in range(12)]
+    result = training.train_with_all_predictors(spark, write_tables(tmp_path, {"subscribers": rows}))
+    standard, extended = result.orderBy("feature_count").collect()
+    assert extended.feature_count == 14 + 2 * 1 + 6 * 2 + categories - 1
+    assert standard.roc_auc < 0.6 and extended.roc_auc > 0.99
+
+
+def test_trained_models_score_new_rows_even_after_a_failed_training(spark, awkward_dir, tmp_path, out):
+    scores = scoring.score_with_trained_models(spark, awkward_dir, out, SMALL_FOREST).toArrow()
+    fitted = defined(awkward_dir, "apply_fitted_preprocessing").to_pandas().fillna(0)
+    newest = query(awkward_dir, sql_definition("newest_uploads")).to_pandas()
+    flags = newest[["record_id"]].assign(**{name: newest[column] == value for name, (column, value) in FLAGS.items()})
+    rows = scores.to_pandas().merge(fitted).merge(flags)
+    assert len(rows) == len(newest) == scores.num_rows
+
+    weights = stored(spark, out, "logistic_model").toPandas().set_index("feature_name").weight[COEFFICIENTS]
+    expected = logistic_probability(weights.to_numpy(), rows[list(FEATURES)].to_numpy(float))
+    assert rows.logistic_probability.to_numpy() == pytest.approx(expected)
+    nodes = stored(spark, out, "forest_model").toPandas()
+    assert rows.forest_probability.to_numpy() == pytest.approx([walk(nodes, row) for row in rows.to_dict("records")])
+
+    stayers = [subscriber(random.Random(n), churn="No") for n in range(9)]
+    with pytest.raises(training.TooFewRowsError):
+        training.train_and_evaluate(spark, write_tables(tmp_path, {"subscribers": stayers}), out)
+    assert_same_rows(scoring.score_with_trained_models(spark, awkward_dir, out), scores)
+
+
 def test_validation_learns_nothing_from_the_newest_uploads(spark, awkward_dir):
     raw = """SELECT *, uploaded_at = max(uploaded_at) OVER (PARTITION BY deployment_id) AS newest
              FROM subscriber_uploads QUALIFY churn IN ('Yes', 'No')"""
