@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import join_lookup, with_group_values
+from holdfast.operators.joins import fits_broadcast, with_group_values
 from holdfast.operators.quantiles import equal_count_edges
 from holdfast.runtime import materialize
 
@@ -47,5 +47,7 @@ class Cells:
         """Turn the thresholds of trees grown on the bin numbers into thresholds on the features."""
         edges = self.edges.withColumnRenamed("column_name", "feature_name")
         upper_edge = F.get("edges", F.floor("threshold").cast("int") - 1)
-        joined = join_lookup(nodes, edges, [*self.keys, "feature_name"], "left")
+        # A forest's size is bounded, so no key is hot and a plain join will do.
+        lookup = F.broadcast(edges) if fits_broadcast(edges) else edges
+        joined = nodes.join(lookup, [*self.keys, "feature_name"], "left")
         return joined.withColumn("threshold", F.coalesce(upper_edge, F.lit(0.0))).select(*nodes.columns)

@@ -9,6 +9,8 @@ from holdfast.operators.joins import fits_broadcast, join_lookup
 from holdfast.runtime import materialize, rows_per_task
 from holdfast.sources.workspace import Workspace
 
+_FEW_GROUPS = 16
+
 
 @dataclass(frozen=True)
 class SizedGroups:
@@ -34,10 +36,11 @@ class SizedGroups:
     def waves(self, size: int) -> list[tuple[list[int], DataFrame]]:
         """The sorted keys and the rows of the large groups, ``size`` groups at a time.
 
-        For several waves the rows are first stored by key, so that reading one does not scan the others.
+        Unless there are few groups, their rows are first stored by key, so that a task meets only a few
+        of them and a wave does not scan the other waves.
         """
         rows = self.large_rows
-        if len(self.large_keys) > size:
+        if len(self.large_keys) > min(size, _FEW_GROUPS):
             scratch = Workspace.open(rows.sparkSession, None)
             scratch.replace_partitions("large_groups", rows.hint("rebalance", self.key), self.key)
             rows = scratch.read("large_groups", rows.schema)

@@ -112,10 +112,12 @@ class Forest:
     def __init__(self, nodes: pd.DataFrame, names: Sequence[str]):
         nodes = nodes.sort_values("node_id")
         self._roots = np.flatnonzero(nodes["node_depth"].to_numpy() == 0)
-        self._children = _children(nodes).ravel()
         self._is_leaf, self._threshold, self._share = (
             nodes[name].to_numpy() for name in ("is_leaf", "threshold", "churn_share")
         )
+        position = pd.Index(nodes["node_id"])
+        sides = [np.where(self._is_leaf, position, nodes[side]) for side in ("left_id", "right_id")]
+        self._children = position.get_indexer(np.column_stack(sides).ravel())
         # Each feature is offered twice, with missing values at the left and at the right end.
         feature = pd.Index(names).get_indexer(nodes["feature_name"])
         self._column = np.where(self._is_leaf, 0, feature + len(names) * ~nodes["missing_left"].to_numpy())
@@ -128,16 +130,14 @@ class Forest:
         batches = min(len(self._roots), 1 + len(features) * len(self._roots) // _BATCH_PAIRS)
         for roots in np.array_split(self._roots, batches):
             at = np.repeat(roots[:, None], len(features), axis=1)
-            while not self._is_leaf.take(at).all():
+            for _ in range(len(self._is_leaf)):
+                if self._is_leaf.take(at).all():
+                    break
                 goes_right = offered.take(starts + self._column.take(at)) > self._threshold.take(at)
                 at = self._children.take(2 * at + goes_right)
+            else:
+                raise ValueError("a path through the forest never reaches a leaf")
             # Adding tree by tree gives a row the same sum whichever rows share its batch.
             for shares in self._share.take(at):
                 total += shares
         return total / len(self._roots)
-
-
-def _children(nodes: pd.DataFrame) -> np.ndarray:
-    """The positions of each node's left and right child."""
-    position = pd.Index(nodes["node_id"])
-    return np.column_stack([position.get_indexer(nodes[side]) for side in ("left_id", "right_id")])

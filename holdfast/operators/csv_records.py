@@ -76,9 +76,8 @@ def read_records(lines: DataFrame, files: DataFrame, columns: Sequence[str], num
     layouts = _accepted(files).withColumn("_keys", keys)
     layouts = layouts.select("file_id", "header_line_no", indexes.cast("array<int>").alias("_indexes"))
     fields = [F.get("fields", F.get("_indexes", position)).alias(column) for position, column in enumerate(columns)]
-    values = {column: csv_text.field_value(F.col(column)) for column in columns}
-    values |= {column: parse_decimal(F.col(column)) for column in numbers}
-    return _records(lines, layouts).select("file_id", "line_no", *fields).withColumns(values)
+    records = _records(lines, layouts).select("file_id", "line_no", *fields)
+    return records.withColumns({column: parse_decimal(F.col(column)) for column in numbers})
 
 
 def infer_types(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -87,7 +86,7 @@ def infer_types(lines: DataFrame, files: DataFrame) -> DataFrame:
     fields = _records(lines, accepted.select("file_id", "header_line_no")).select(
         "file_id", F.posexplode("fields").alias("index", "field")
     )
-    found = fields.where(csv_text.field_value(field).isNotNull()).groupBy("file_id", "index").agg(
+    found = fields.where(field.isNotNull()).groupBy("file_id", "index").agg(
         F.count("*").alias("present"),
         F.bool_or(parse_decimal(field).isNull()).alias("any_text"),
         F.bool_and(field.rlike(INTEGER_TEXT)).alias("all_integers"),
@@ -129,6 +128,8 @@ def _accepted(files: DataFrame) -> DataFrame:
 
 
 def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines below the headers of ``files``, with their ``fields``, in which null tokens are null."""
     text = F.col("line_text")
     joined = join_lookup(_trimmed(lines).where(text != ""), files, ["file_id"])
-    return joined.where(F.col("line_no") > F.col("header_line_no")).withColumn("fields", csv_text.split_fields(text))
+    fields = F.transform(csv_text.split_fields(text), csv_text.field_value)
+    return joined.where(F.col("line_no") > F.col("header_line_no")).withColumn("fields", fields)

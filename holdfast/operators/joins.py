@@ -30,7 +30,8 @@ def join_lookup(
     The lookup is materialized and measured, unless ``small`` brings the verdict of
     :func:`fits_broadcast` along. A small one is broadcast. Otherwise the rows of the most frequent
     keys stay where they are and meet a broadcast of just their lookup rows, and only the remaining
-    rows are shuffled. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    rows are shuffled; ``rows`` are then read up to three times. ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
     if small is None:

@@ -44,7 +44,12 @@ _SCALED_TENURE_GROUPS = TENURE_GROUPS.divided_by(TENURE_GROUPS.edges[-1])
 def explore_and_encode(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: ForestSettings = IMPORTANCE_FOREST
 ) -> DataFrame:
-    """Explore the preprocessed subscribers, and publish them as the 30-column encoded table."""
+    """Explore the preprocessed subscribers, and publish them as the 30-column encoded table.
+
+    Each row gains its tenure group and codes for gender, partner, dependents and churn, and seven flags
+    replace contract, payment method and internet service. See :func:`explore` for the findings that are
+    stored too.
+    """
     workspace = Workspace.open(spark, output_dir)
     preprocessed = preprocess_quietly(read_table(spark, data_dir, "subscribers"), workspace)
     return explore(workspace.replace("preprocessed", preprocessed), workspace, forest)
@@ -93,7 +98,10 @@ def store_encoded(raw: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the encoded table, and report the shape, size and freshness of what is stored."""
+    """Store the encoded table, and report the shape, size and freshness of what is stored.
+
+    The single row is read from the files themselves, so it says what training would really find.
+    """
     workspace = Workspace.open(spark, output_dir)
     store_encoded(read_table(spark, data_dir, "subscribers"), workspace)
     return describe_stored_table(spark, workspace.path("encoded"))
@@ -113,16 +121,28 @@ def export_encoded_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14 numeric features and the 0/1 label that both models train on."""
+    """The 14 numeric features and the 0/1 label that both models train on.
+
+    There is a row for every subscriber row that lacks no text and is labelled Yes or No. See
+    :mod:`holdfast.features` for the recipe.
+    """
     return build_features(read_table(spark, data_dir, "subscribers"), "customer_id")
 
 
 def label_encode_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table that gives every category of every categorical column an integer code."""
+    """The table that gives every category of every categorical column an integer code.
+
+    Codes count from 0 in code-point order, so they depend on neither frequencies nor row order. Each
+    category's ``row_count`` shows the rare spellings that shift the codes of the others.
+    """
     return fit_codes(read_table(spark, data_dir, "subscribers"), CATEGORY_COLUMNS)
 
 
 def one_hot_encode_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-hot encode contract, payment method and internet service by the categories in the uploads."""
+    """One-hot encode contract, payment method and internet service by the categories in the uploads.
+
+    Unlike the models' seven fixed flags, these follow the data. Each column's first category has no flag,
+    since the others imply it, and a record lists the names and numbers of its true flags.
+    """
     uploads = read_table(spark, data_dir, "subscriber_uploads").select("record_id", *FLAGGED_COLUMNS)
     return sparse_one_hot(uploads, fit_codes(uploads, FLAGGED_COLUMNS), FLAGGED_COLUMNS).drop(*FLAGGED_COLUMNS)

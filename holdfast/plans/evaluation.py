@@ -30,17 +30,29 @@ def evaluate_and_log_metrics(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count true against predicted classes for every run and model, empty cells included."""
+    """Count true against predicted classes for every run and model, empty cells included.
+
+    It shows whether a model errs by missing churners or by false alarms. Churn is predicted above 0.5, and
+    rows without a valid class or probability are left out.
+    """
     return metrics.confusion_cells(metrics.confusion_counts(_scores(spark, data_dir), EVALUATION_KEY), EVALUATION_KEY)
 
 
 def roc_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact area under the ROC curve of each model, over the rows of all runs."""
+    """The exact area under the ROC curve of each model, over the rows of all runs.
+
+    It is the chance that a churner outranks a customer who stayed, and so compares models without any
+    threshold.
+    """
     return metrics.roc_area(_scores(spark, data_dir), ["model_name"])
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str, tolerance: float = 0.002) -> DataFrame:
-    """Estimate each model's ROC area per month, within a guaranteed ``tolerance``."""
+    """Estimate each model's ROC area per month, within a guaranteed ``tolerance``.
+
+    A falling series shows a model that is going stale. The area is null for a month that has only one
+    class.
+    """
     month = F.make_date(F.year("scored_at"), F.month("scored_at"), F.lit(1))
     scores = _scores(spark, data_dir).withColumn("month_start", month)
     areas = metrics.estimate_roc_area(scores, ["model_name", "month_start"], tolerance)

@@ -31,12 +31,20 @@ __all__ = [
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate tenure and the two charges, each pair over the rows that have both: the heat map."""
+    """Correlate tenure and the two charges, each pair over the rows that have both: the heat map.
+
+    A row for each of the nine ordered pairs. The coefficient is Pearson's, and null where a column is
+    constant.
+    """
     return association.correlations(_subscribers(spark, data_dir), SCALED_COLUMNS)
 
 
 def correlation_by_upload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate tenure and the two charges in every upload, after filling them with its medians."""
+    """Correlate tenure and the two charges in every upload, after filling them with its medians.
+
+    A row per upload, rounded to three decimals, as a run on that upload would report it. A correlation that
+    suddenly differs from the other uploads' points to mixed-up columns.
+    """
     uploads = _uploads(spark, data_dir).select(*UPLOAD_KEY, *SCALED_COLUMNS)
     filled = fill_and_scale(uploads, fit_numbers(uploads, SCALED_COLUMNS, UPLOAD_KEY), SCALED_COLUMNS, keys=UPLOAD_KEY)
     pairs = [
@@ -47,12 +55,20 @@ def correlation_by_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_churn_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count contract against churn, with shares per contract: the stacked bar chart."""
+    """Count contract against churn, with shares per contract: the stacked bar chart.
+
+    Every contract has a row for every label, with 0 where the two never meet, so that all bars have the
+    same parts.
+    """
     return association.crosstab(read_table(spark, data_dir, "subscribers"), "contract", "churn")
 
 
 def chi_square_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test every categorical predictor for independence from churn, all in one scan."""
+    """Test every categorical predictor for independence from churn, all in one scan.
+
+    A row per predictor. A small ``p_value`` marks a column that is worth encoding for the models; one that
+    cannot be tested, as with a single category, has 1.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
     tests = association.chi_square(melt(subscribers, PREDICTOR_COLUMNS, ["churn"]), "value", "churn", ["column_name"])
     untestable = {"row_count": 0, "dof": 0, "chi_square": 0.0, "p_value": 1.0}
@@ -60,50 +76,83 @@ def chi_square_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def association_by_upload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test contract for independence from churn in every upload."""
+    """Test contract for independence from churn in every upload.
+
+    A row per upload that has both values somewhere. It shows whether the strongest categorical predictor
+    holds in every market and over time.
+    """
     return association.chi_square(read_table(spark, data_dir, "subscriber_uploads"), "contract", "churn", UPLOAD_KEY)
 
 
 def tenure_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and rank the four tenure groups of every upload, keeping the empty ones."""
+    """Count and rank the four tenure groups of every upload, keeping the empty ones.
+
+    It shows how each customer base ages. Tenures that are missing or outside 0 to 72 months are in no
+    group, and of two groups of one size the younger ranks first.
+    """
     uploads = read_table(spark, data_dir, "subscriber_uploads")
     return bin_counts(uploads, "tenure", TENURE_GROUPS, "tenure_group", UPLOAD_KEY)
 
 
 def churn_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the subscribers per churn label, with each label's share: the class balance chart."""
+    """Count the subscribers per churn label, with each label's share: the class balance chart.
+
+    The larger share is the accuracy that a model has to beat. Misspelt labels get rows of their own.
+    """
     return distributions.value_shares(read_table(spark, data_dir, "subscribers"), "churn", "class_share")
 
 
 def monthly_charges_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 30-bin histogram of monthly charges."""
+    """The 30-bin histogram of monthly charges.
+
+    The bins are equally wide from the lowest to the highest finite charge, and empty ones are kept for the
+    chart.
+    """
     return distributions.histogram(_subscribers(spark, data_dir), "monthly_charges")
 
 
 def monthly_charges_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smooth density curve that is drawn over the histogram of monthly charges."""
+    """The smooth density curve that is drawn over the histogram of monthly charges.
+
+    It has 200 points between the extremes, and none if all charges are equal.
+    """
     return distributions.density_curve(_subscribers(spark, data_dir), "monthly_charges", "charge")
 
 
 def charges_boxplot_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact box plot figures of monthly charges for each churn label."""
+    """Exact box plot figures of monthly charges for each churn label.
+
+    They show whether those who leave pay more. Whiskers reach to the furthest charge within one and a half
+    boxes, and the charges beyond them are counted on each side.
+    """
     return distributions.boxplot(_subscribers(spark, data_dir), "monthly_charges", ["churn"])
 
 
 def charges_boxplot_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box plot figures of monthly charges per deployment and churn label, from sketched quartiles."""
+    """Box plot figures of monthly charges per deployment and churn label, from sketched quartiles.
+
+    With a box for every market, sketches are much cheaper than exact ranks. Outliers are still counted
+    exactly, against the quartiles that are reported.
+    """
     return distributions.approximate_boxplot(_uploads(spark, data_dir), "monthly_charges", ["deployment_id", "churn"])
 
 
 def churn_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The churn rate of every category of every predictor, and its lift over the overall rate."""
+    """The churn rate of every category of every predictor, and its lift over the overall rate.
+
+    A lift above 1 marks customers who leave more often than others. Only rows labelled Yes or No count.
+    """
     labelled = read_table(spark, data_dir, "subscribers").where(has_label())
     rates = association.outcome_rates(labelled, PREDICTOR_COLUMNS, churned())
     return rates.withColumnsRenamed({"hits": "churned", "rate": "churn_rate"})
 
 
 def churn_by_tenure_and_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which tenure groups and contracts churn and the charges lost to it concentrate."""
+    """Show in which tenure groups and contracts churn and the charges lost to it concentrate.
+
+    A row per combination that occurs. ``lost_monthly_charges`` is what its churned customers used to pay,
+    which says where keeping customers is worth the most.
+    """
     charges, group = F.col("monthly_charges"), ["tenure_group", "contract"]
     rows = _subscribers(spark, data_dir).where(has_label())
     rows = rows.withColumn("tenure_group", TENURE_GROUPS.label_of(F.col("tenure"))).dropna(subset=group)

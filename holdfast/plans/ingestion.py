@@ -24,6 +24,9 @@ __all__ = ["ingest_raw_csv", "ingest_file_report", "infer_column_types", "latest
 def ingest_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the raw CSV files into typed subscriber rows, refusing malformed files as a whole.
 
+    There is a row per file and line. Columns are found by each file's own header, whatever its order and
+    case, and the total stays text because it is known to be dirty.
+
     Writes the rows to ``ingested_subscribers``, and each file's shape or error to ``file_verdicts``.
     """
     workspace = Workspace.open(spark, output_dir)
@@ -34,20 +37,32 @@ def ingest_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def ingest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every listed file whether it can be ingested, with its shape or the reason why not."""
+    """Say for every listed file whether it can be ingested, with its shape or the reason why not.
+
+    A dry run for whoever supplies the exports: a failed file has its ``reason`` and first bad line, and a
+    sound one its rows, its columns and the number of rows that are short of fields.
+    """
     files = check_files(read_table(spark, data_dir, "raw_lines"))
     listing = read_table(spark, data_dir, "raw_files")
     return with_verdicts(listing, files).select("file_id", "deployment_id", *VERDICT_COLUMNS)
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the type each column of each file would be read as, to reveal numbers spoiled by text."""
+    """List the type each column of each file would be read as, to reveal numbers spoiled by text.
+
+    One word or blank makes a column ``text``, and one missing value turns ``integer`` into ``float``, as in
+    pandas. Refused files have no rows.
+    """
     lines = read_table(spark, data_dir, "raw_lines")
     return infer_types(lines, materialize(check_files(lines)))
 
 
 def latest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each deployment's newest file with its size and shape. Only those files are parsed."""
+    """Show each deployment's newest file with its size and shape. Only those files are parsed.
+
+    This tells whether a deployment's input is fresh and complete. Of files with the same time the one with
+    the greater id counts, and the file is measured but not validated.
+    """
     listing = read_table(spark, data_dir, "raw_files")
     newest = latest(listing, ["deployment_id"], ["modified_at", "file_id"], file_versions=F.count("*"))
     lines = join_lookup(read_table(spark, data_dir, "raw_lines"), newest.select("file_id"), ["file_id"], "left_semi")

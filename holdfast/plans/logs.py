@@ -38,7 +38,11 @@ _METRICS_HEADING = r"\AEVALUATION \[([^\]]*+)\]: \{"
 
 
 def last_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time, outcome and duration of each deployment's last finished run; no rows before the first."""
+    """Time, outcome and duration of each deployment's last finished run; no rows before the first.
+
+    This is the status page. The last run is the one furthest down the log, whatever its time says, and a
+    line that was shipped twice counts once.
+    """
     ends = log_records.end_lines(read_optional_table(spark, data_dir, "run_log"))
     return log_records.last_status(ends).drop("line_no")
 
@@ -46,17 +50,18 @@ def last_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_log_events(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
     """Each deployment's 50 most recent events, each with the unstamped lines that continue it.
 
-    The events are chosen by their times alone. Only the lines from the earliest chosen one on are
-    then put together, which is normally just the tail of the log.
+    The events are chosen by their times alone. Their lines are then looked for from the earliest chosen
+    one on, which is normally just the tail of the log.
     """
     log, newest_first = _log(spark, data_dir), [F.desc("ts"), F.desc("line_no")]
-    chosen = top_k(stamped_lines(log).drop("message").distinct(), ["deployment_id"], newest_first, count, "recency")
+    stamps = stamped_lines(log).drop("message").distinct()
+    chosen = materialize(top_k(stamps, ["deployment_id"], newest_first, count, "recency").drop("ts"))
     earliest = chosen.groupBy("deployment_id").agg(F.min("line_no").alias("earliest"))
     tail = join_lookup(log, earliest, ["deployment_id"]).where(F.col("line_no") >= F.col("earliest")).drop("earliest")
-    events = log_records.assemble_records(log_records.with_record_numbers(tail))
-    return top_k(events, ["deployment_id"], newest_first, count, "recency").select(
-        "deployment_id", "recency", "line_no", "ts", F.col("text").alias("event_text")
-    )
+    records = chosen.select("deployment_id", F.col("line_no").alias("record_no"))
+    lines = join_lookup(log_records.with_record_numbers(tail), records, records.columns, "left_semi")
+    events = log_records.assemble_records(lines).join(chosen, list(LINE_KEY))
+    return events.select("deployment_id", "recency", "line_no", "ts", F.col("text").alias("event_text"))
 
 
 def parse_run_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,7 +88,11 @@ def parse_run_log(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def run_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild every run from the log, those that never ended included, and upsert them into ``runs``."""
+    """Rebuild every run from the log, those that never ended included, and upsert them into ``runs``.
+
+    A run reaches from its start to the first end before the next start. One without an end, as after a
+    crash, is ``unfinished`` until a longer log shows otherwise.
+    """
     workspace = Workspace.open(spark, output_dir)
     runs = log_records.runs(_log(spark, data_dir)).select(
         *_RUN_KEY,
@@ -99,7 +108,10 @@ def run_history(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def publish_run_metric_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append duration, rows and success of every finished run to ``run_samples``, once."""
+    """Append duration, rows and success of every finished run to ``run_samples``, once.
+
+    They feed the dashboard's three charts about whole runs. A failed run has processed 0 rows.
+    """
     status, key = F.col("status"), [*_RUN_KEY, "metric_name"]
     finished = log_records.runs(_log(spark, data_dir)).where(status != "unfinished").withColumnRenamed("ended_at", "ts")
     figures = F.col("duration_sec"), F.col("rows_text").try_cast("double"), status == "success"
@@ -108,7 +120,11 @@ def publish_run_metric_samples(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def daily_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count started, completed and failed runs per deployment and day, with the reported durations."""
+    """Count started, completed and failed runs per deployment and day, with the reported durations.
+
+    Each message counts on its own date. More starts than ends mean crashed runs, or one that went past
+    midnight.
+    """
     message, marker = F.col("message"), F.col("marker")
     reported = F.regexp_extract(message, r" in ([0-9]++(?:\.[0-9]++)?+)s\z", 1).try_cast("double")
     lines = stamped_lines(_log(spark, data_dir), *RUN_MARKERS).select(
@@ -129,7 +145,11 @@ def daily_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the failed runs of all deployments by their error message, ignoring the numbers in it."""
+    """Group the failed runs of all deployments by their error message, ignoring the numbers in it.
+
+    Numbers become ``#``, so that one cause with different row counts or ids is one row. How often, how
+    widely and when it struck says what to fix first.
+    """
     reason = F.regexp_replace(log_text.error_of(F.col("message")), "[0-9]+", "#").alias("reason")
     lines = stamped_lines(_log(spark, data_dir), f"{log_text.RUN_FAILED}:").select(*LINE_KEY, "ts", reason)
     reasons = lines.distinct().groupBy("reason").agg(
@@ -143,7 +163,11 @@ def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where successful runs spend their time, per deployment and stage."""
+    """Show where successful runs spend their time, per deployment and stage.
+
+    The time since the stamped line before is charged to the stage that a message names. Mean and maximum
+    are over the runs in which the stage occurs.
+    """
     return log_records.stage_times(_log(spark, data_dir)).groupBy("deployment_id", "stage").agg(
         F.count("*").alias("run_count"),
         (F.sum("seconds").cast("double") / F.count("*")).alias("mean_sec"),
@@ -152,7 +176,11 @@ def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs that did not start two minutes after the one before, and how many were missed."""
+    """Find the runs that did not start two minutes after the one before, and how many were missed.
+
+    Five seconds either way are tolerated. A ``late`` start points to an outage or an overlong run, and an
+    ``early`` one to a restart or a clock that was set back.
+    """
     starts = stamped_lines(_log(spark, data_dir), log_text.RUN_STARTED).drop("message")
     gap = seconds_between(F.col("previous.ts"), F.col("ts"))
     missed = F.floor((gap + SCHEDULE_SECONDS // 2) / SCHEDULE_SECONDS).cast("long") - 1

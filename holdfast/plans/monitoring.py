@@ -56,7 +56,11 @@ def latest_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_change_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each model through its history, against its previous run and its best ROC area so far."""
+    """Follow each model through its history, against its previous run and its best ROC area so far.
+
+    A row per history row, in the order of appending, since clocks can be set back. A sudden drop points to
+    the run in which the data or the model broke.
+    """
     changes = {"accuracy": "accuracy_change", "f1_score": "f1_change", "roc_auc": "roc_auc_change"}
     history = with_finite_metrics(read_table(spark, data_dir, "model_metrics")).where(F.isnotnull("model_name"))
     earlier = {"previous": F.struct("row_no", *changes), "best_before": F.col("roc_auc")}
@@ -71,7 +75,10 @@ def metric_change_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out each deployment's models with their five newest metrics, and mark the best by ROC area."""
+    """Lay out each deployment's models with their five newest metrics, and mark the best by ROC area.
+
+    Each metric is that of its newest sample, so a lost sample leaves the one before it standing.
+    """
     name = F.col("metric_name")
     samples = read_table(spark, data_dir, "metric_samples").where(
         F.isnotnull("model_name") & name.isin(*METRIC_NAMES.values()) & finite(F.col("metric_value")).isNotNull()
@@ -85,7 +92,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The series behind the dashboard's six charts, in periods of two minutes."""
+    """The series behind the dashboard's six charts, in periods of two minutes.
+
+    Accuracy, F1, ROC area and duration are averaged, rows take their maximum and successes their sum.
+    Samples count in the period in which they were measured, and a period without any has no row.
+    """
     name, model = F.col("metric_name"), F.col("model_name")
     charted = (name.isin(*_MODEL_CHARTS) & model.isin(*MODEL_NAMES)) | (name.isin(*_RUN_CHARTS) & model.isNull())
     statistic = F.coalesce(*[F.when(name == metric, shown) for metric, shown in _RUN_CHARTS.items()], F.lit("Average"))
@@ -97,7 +108,11 @@ def dashboard_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deployment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per deployment: its last run, its newest file and its models' latest ROC areas."""
+    """One line per deployment: its last run, its newest file and its models' latest ROC areas.
+
+    A deployment that is known to any of the three tables is listed, so one that has files but has never run
+    stands out.
+    """
     log, listing, history = (read_optional_table(spark, data_dir, name) for name in _OVERVIEW_TABLES)
     areas = [
         finite(F.max_by("roc_auc", F.when(F.col("model_name") == model, F.col("row_no")))).alias(column)
@@ -115,7 +130,11 @@ def deployment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_model_metric_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append each finite metric of the history to ``model_samples``, once, and return that table."""
+    """Append each finite metric of the history to ``model_samples``, once, and return that table.
+
+    A monitoring store takes one named value at a time. Values that cannot be published are counted in a
+    warning.
+    """
     key, content = ["deployment_id", "row_no", "metric_name"], ["ts", "model_name", "metric_value"]
     samples = model_samples(read_table(spark, data_dir, "model_metrics")).select(*key, *content)
     skipped = samples.where(any_null(content)).count()
@@ -127,7 +146,11 @@ def publish_model_metric_samples(spark: SparkSession, data_dir: str, output_dir:
 def tracking_run_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, experiment: str = EXPERIMENT
 ) -> DataFrame:
-    """Append a tracking record per trained model to ``tracking_runs``, once, and return the experiment's."""
+    """Append a tracking record per trained model to ``tracking_runs``, once, and return the experiment's.
+
+    A record has the model's name as its run name and parameter, and a list of its finite metrics; it is
+    ``complete`` if all five are there.
+    """
     records = tracking_records(read_table(spark, data_dir, "model_metrics"), experiment)
     key = ["experiment", "deployment_id", "row_no"]
     stored = Workspace.open(spark, output_dir).append_new("tracking_runs", records, key)

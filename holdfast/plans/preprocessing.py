@@ -44,7 +44,12 @@ logger = logging.getLogger(__name__)
 
 
 def preprocess_subscribers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the raw subscribers into the complete, filled and scaled table that later stages read."""
+    """Turn the raw subscribers into the complete, filled and scaled table that later stages read.
+
+    Text cannot be filled, so rows that lack any are set aside. In the others, missing numbers take their
+    column's exact median, and tenure and the two charges are scaled to [0, 1]. Repeated rows stay. The job
+    fails if a numeric column has no value at all. See :func:`preprocess` for what is stored.
+    """
     return preprocess(read_table(spark, data_dir, "subscribers"), Workspace.open(spark, output_dir))
 
 
@@ -147,7 +152,11 @@ def merge_uploads_into_subscribers(spark: SparkSession, data_dir: str, output_di
 
 
 def apply_fitted_preprocessing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn medians, ranges and codes on the subscribers, store them, and apply them to all uploads."""
+    """Learn medians, ranges and codes on the subscribers, store them, and apply them to all uploads.
+
+    A model must see new rows prepared exactly as its training rows were. No uploaded row therefore affects
+    another: values beyond the learned range are not clipped, and an unseen category gets a null code.
+    """
     workspace = Workspace.open(spark, output_dir)
     Preparation.fit(complete_rows(read_table(spark, data_dir, "subscribers"))).save(workspace)
     prepared = Preparation.load(workspace).apply(with_numbers(read_table(spark, data_dir, "subscriber_uploads")))
@@ -155,7 +164,11 @@ def apply_fitted_preprocessing(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def median_impute_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill the numbers of all uploaded rows with sketched medians, which are kept in ``fill_values``."""
+    """Fill the numbers of all uploaded rows with sketched medians, which are kept in ``fill_values``.
+
+    This needs one pass and no shuffle of the values, for when exact medians are not worth their cost.
+    ``missing_count`` says how many of a record's four numbers were filled.
+    """
     uploads = with_numbers(read_table(spark, data_dir, "subscriber_uploads")).select("record_id", *NUMERIC_COLUMNS)
     medians = profile.per_column(
         uploads, NUMERIC_COLUMNS, median_value=lambda column: F.percentile_approx(column, 0.5, APPROXIMATE_ACCURACY)

@@ -27,22 +27,37 @@ __all__ = [
 
 
 def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, spread, extremes and exact quartiles of the columns that are stored as numbers."""
+    """Count, mean, spread, extremes and exact quartiles of the columns that are stored as numbers.
+
+    A row per column, over its finite values. It is the first look at a new table, where impossible values
+    show up before scaling hides them.
+    """
     return profile.describe_numbers(with_numbers(read_table(spark, data_dir, "subscribers")), STORED_NUMBER_COLUMNS)
 
 
 def describe_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, number of different values and most frequent value of the columns stored as text."""
+    """Count, number of different values and most frequent value of the columns stored as text.
+
+    A row per column. Text is compared exactly, so that stray case and white space show up as extra values.
+    """
     return profile.describe_text(read_table(spark, data_dir, "subscribers"), STRING_COLUMNS)
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the columns with missing values. Unreadable and non-finite numbers count as missing."""
+    """List the columns with missing values. Unreadable and non-finite numbers count as missing.
+
+    It shows how much the median fill will make up, and which text columns will cost rows. Blank text is a
+    value, and complete columns have no row.
+    """
     return profile.missing_counts(with_numbers(read_table(spark, data_dir, "subscribers")), SUBSCRIBER_COLUMNS)
 
 
 def coerce_total_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every uploaded total as a number, and say whether a null was missing, blank or unreadable."""
+    """Read every uploaded total as a number, and say whether a null was missing, blank or unreadable.
+
+    Exports leave the total blank until a customer's first bill, and sometimes hold notes or formatted
+    amounts there. Only plain decimals are accepted, and no text can fail the job.
+    """
     text = F.col("total_charges")
     outcome = (
         F.when(F.isnotnull("amount"), "number")
@@ -55,7 +70,11 @@ def coerce_total_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the numbers of every upload, beside the mean of the deployment's upload before it."""
+    """Profile the numbers of every upload, beside the mean of the deployment's upload before it.
+
+    A row per upload and numeric column. The median is what a run on that upload fills with, and a jump in
+    the mean or in the missing values points to a changed export.
+    """
     uploads = with_numbers(read_table(spark, data_dir, "subscriber_uploads"))
     # The window runs over one row per upload, not over customers.
     history = Window.partitionBy("deployment_id", "column_name").orderBy("uploaded_at")
@@ -64,11 +83,17 @@ def upload_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the numbers of all uploaded rows in a single pass, with sketched quartiles."""
+    """Profile the numbers of all uploaded rows in a single pass, with sketched quartiles.
+
+    Count, mean and extremes are exact. A quartile misses its rank by at most one in 5,000 rows.
+    """
     uploads = with_numbers(read_table(spark, data_dir, "subscriber_uploads"))
     return profile.describe_numbers_approximately(uploads, NUMERIC_COLUMNS)
 
 
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different values each text column has, to tell categories from identifiers."""
+    """Estimate how many different values each text column has, to tell categories from identifiers.
+
+    The estimates come from fixed-size sketches with a standard error of 0.8%; ``value_count`` is exact.
+    """
     return profile.estimate_distinct(read_table(spark, data_dir, "subscriber_uploads"), STRING_COLUMNS)

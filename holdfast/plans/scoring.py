@@ -25,13 +25,20 @@ __all__ = [
 
 
 def score_with_saved_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every subscriber with the saved logistic model, into ``logistic_scores``."""
+    """Score every subscriber with the saved logistic model, into ``logistic_scores``.
+
+    The model brings its own fill values and scaling, so rows with missing or unreadable values are scored
+    too.
+    """
     scores = score_logistic(read_table(spark, data_dir, "subscribers"), read_table(spark, data_dir, "saved_logistic"))
     return _store(scores, Workspace.open(spark, output_dir), "logistic_scores")
 
 
 def score_with_saved_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every subscriber with the saved random forest, into ``forest_scores``."""
+    """Score every subscriber with the saved random forest, into ``forest_scores``.
+
+    The trees test raw values and each node says where a missing one goes, so no row is left out.
+    """
     scores = score_forest(read_table(spark, data_dir, "subscribers"), read_table(spark, data_dir, "saved_forest"))
     return _store(scores, Workspace.open(spark, output_dir), "forest_scores")
 
@@ -52,7 +59,11 @@ def score_with_trained_models(
 
 
 def top_risk_subscribers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """List each deployment's ten current customers who are most likely to leave."""
+    """List each deployment's ten current customers who are most likely to leave.
+
+    This is the call list for retention. A current customer is one whose last row in the newest upload says
+    that they have stayed; the risk is that of the saved logistic model.
+    """
     current = newest_uploads(read_table(spark, data_dir, "subscriber_uploads")).where(F.isnotnull("customer_id"))
     # Scoring first means that only the score, not the whole row, is shuffled.
     scores = score_logistic(current, read_table(spark, data_dir, "saved_logistic")).select(
@@ -65,7 +76,11 @@ def top_risk_subscribers(spark: SparkSession, data_dir: str, count: int = 10) ->
 
 
 def rule_based_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every subscriber by fixed, weighted rules: a baseline that needs no training."""
+    """Score every subscriber by fixed, weighted rules: a baseline that needs no training.
+
+    A trained model is worth keeping only if it ranks customers better than this. See
+    :mod:`holdfast.models.rules`.
+    """
     scores = read_table(spark, data_dir, "subscribers").select("customer_id", rules.risk_score().alias("risk_score"))
     return scores.withColumn("probability", rules.risk_probability(F.col("risk_score")))
 

@@ -1,5 +1,5 @@
 WITH numbers AS MATERIALIZED (
-    FROM (SELECT row_number() OVER () AS row_id, tenure, monthly_charges, total_charges FROM {{numeric_subscribers}})
+    FROM (SELECT row_number() OVER () AS row_id, tenure, monthly_charges, total_charges FROM {{padded_subscribers}})
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (tenure, monthly_charges, total_charges))
 ),
 pairs AS (

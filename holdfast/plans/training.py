@@ -59,7 +59,11 @@ class TooFewRowsError(ValueError):
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Divide the labelled subscribers exactly 70/30, repeatably and keeping the class balance."""
+    """Divide the labelled subscribers exactly 70/30, repeatably and keeping the class balance.
+
+    Every row with a churn value comes back with ``is_test``. Each different value is a class of its own,
+    and another ``seed`` gives another split.
+    """
     labelled = read_table(spark, data_dir, "subscribers").where(F.isnotnull("churn"))
     split = stratify(labelled.select("customer_id", "tenure", "contract", "churn"), "churn", seed=seed)
     logger.info("split into %d training and %d test rows", *_side_counts(split))
@@ -67,7 +71,11 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
 
 
 def stable_customer_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Put about 30% of customers on the test side, by their id alone, so that nobody ever moves."""
+    """Put about 30% of customers on the test side, by their id alone, so that nobody ever moves.
+
+    Customers recur in every upload. A split by row would train and test on the same people and flatter the
+    model.
+    """
     uploads = read_table(spark, data_dir, "subscriber_uploads").where(F.isnotnull("customer_id"))
     return uploads.select("record_id", "customer_id", in_test_side(F.col("customer_id"), seed=seed).alias("is_test"))
 
@@ -87,7 +95,11 @@ def logistic_fit(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def logistic_holdout_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the logistic model on 70% of the rows, save it, and score all rows with the saved model."""
+    """Train the logistic model on 70% of the rows, save it, and score all rows with the saved model.
+
+    Rows keep their features, label and ``is_test``, so that single errors can be traced and the two sides
+    compared.
+    """
     split = _split_subscribers(spark, data_dir)
     model = Workspace.open(spark, output_dir).replace(LOGISTIC_MODEL, fit_logistic(_training(split), FEATURES))
     return _holdout_columns(score_logistic(split, model))
@@ -96,7 +108,11 @@ def logistic_holdout_scores(spark: SparkSession, data_dir: str, output_dir: str
 def forest_holdout_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Train the random forest on 70% of the rows, save it, and score all rows with the saved model."""
+    """Train the random forest on 70% of the rows, save it, and score all rows with the saved model.
+
+    Rows keep their features, label and ``is_test``. ``probability`` is the mean share of churners in the
+    leaves that the row reaches, and the nodes go to ``forest_model``.
+    """
     split = _split_subscribers(spark, data_dir)
     model = Workspace.open(spark, output_dir).replace(FOREST_MODEL, fit_forest(_training(split), FEATURES, forest))
     return _holdout_columns(score_forest(split, model))
@@ -105,7 +121,11 @@ def forest_holdout_scores(
 def forest_feature_importance(
     spark: SparkSession, data_dir: str, forest: ForestSettings = IMPORTANCE_FOREST
 ) -> DataFrame:
-    """Rank the features by their importance in a forest fitted on all rows, and mark the top ten."""
+    """Rank the features by their importance in a forest fitted on all rows, and mark the top ten.
+
+    Importance is a feature's share of the decrease in Gini impurity. Unlike a correlation, it also shows
+    effects that are not linear.
+    """
     features = build_features(read_table(spark, data_dir, "subscribers"), "customer_id")
     return feature_importances(materialize(features), FEATURES, forest)
 
@@ -113,7 +133,11 @@ def forest_feature_importance(
 def train_and_evaluate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Store the encoded subscribers, train both models on 70% of them, and compare them on the rest."""
+    """Store the encoded subscribers, train both models on 70% of them, and compare them on the rest.
+
+    A row per model, with its confusion counts and five metrics on the same test rows. Both models are
+    saved, and the metrics are appended to ``model_metrics``.
+    """
     workspace = Workspace.open(spark, output_dir)
     return train(store_encoded(read_table(spark, data_dir, "subscribers"), workspace), Run.begin(workspace), forest)
 
@@ -149,7 +173,11 @@ def train(encoded: DataFrame, run: Run, forest: ForestSettings) -> DataFrame:
 
 
 def train_with_all_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what the nine predictors that the standard features leave out add to the logistic model."""
+    """Measure what the nine predictors that the standard features leave out add to the logistic model.
+
+    A row each for the ``standard`` features and for ``all``, which add a flag for every category of those
+    predictors but the first. Both are trained and tested on the same split.
+    """
     features = build_features(read_table(spark, data_dir, "subscribers"), "customer_id", *_UNUSED_PREDICTORS)
     split = split_features(features)
     codes = fit_codes(split, _UNUSED_PREDICTORS)

@@ -41,8 +41,11 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of the files that appear in it."""
+    path = table_path(data_dir, name)
+    if not exists(spark, path):
+        raise FileNotFoundError(f"there is no table to follow at {path}")
     # The file source refuses a path that names a single file, but accepts a pattern matching it.
-    pattern = re.sub(r"parquet$", "{parquet}", table_path(data_dir, name))
+    pattern = re.sub(r"parquet$", "{parquet}", path)
     return spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
 
 

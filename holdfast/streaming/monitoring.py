@@ -68,7 +68,11 @@ def stream_closed_periods(
 def stream_latest_model_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep each model's most recently appended metrics in ``latest_metrics``; late rows only count."""
+    """Keep each model's most recently appended metrics in ``latest_metrics``; late rows only count.
+
+    A status page can read this small table instead of the whole history. The state is one row per
+    deployment and model.
+    """
     history = with_finite_metrics(stream_table(spark, data_dir, "model_metrics")).where(F.isnotnull("model_name"))
     newest = latest(history, MODEL_KEY, ["row_no"], rows_seen=F.count("*"))
     workspace = Workspace.open(spark, output_dir)

@@ -22,7 +22,11 @@ SNAPSHOT_SCHEMA = StructType([field for field in SCHEMAS["subscriber_uploads"] i
 def stream_current_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep each deployment's newest upload in ``current_snapshot``, each replacing the one before."""
+    """Keep each deployment's newest upload in ``current_snapshot``, each replacing the one before.
+
+    Rows of an upload may arrive over weeks, even after the next upload has begun; see
+    :func:`update_snapshot`.
+    """
     workspace = Workspace.open(spark, output_dir)
     uploads = stream_table(spark, data_dir, "subscriber_uploads")
     for_each_batch(uploads, workspace, SNAPSHOT, interval, lambda batch, _: update_snapshot(workspace, batch))
@@ -55,7 +59,11 @@ def update_snapshot(workspace: Workspace, arrived: DataFrame) -> None:
 def stream_score_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Score uploaded rows with the saved logistic model as they arrive, into ``upload_scores``."""
+    """Score uploaded rows with the saved logistic model as they arrive, into ``upload_scores``.
+
+    The model is read when the stream starts. Every record is scored exactly once, as a batch job would
+    score it.
+    """
     uploads = stream_table(spark, data_dir, "subscriber_uploads")
     scores = with_prediction(score_logistic(uploads, read_table(spark, data_dir, "saved_logistic")))
     scores = scores.select("record_id", "deployment_id", "customer_id", "probability", "predicted")

@@ -1,13 +1,24 @@
 """Every job whose result SQL can state is compared with that statement."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from holdfast.catalog import all_jobs
 from holdfast.definitions import defined_jobs
-from tests.support import SMALL_FOREST, assert_same_rows, defined
+from holdfast.operators.cleaning import IncompleteDataError
+from tests.awkward import awkward_tables
+from tests.support import SMALL_FOREST, assert_same_rows, defined, write_tables
 
 # The forest only ranks features in a side table; the encoded rows do not depend on it.
 OPTIONS = {"explore_and_encode": {"forest": SMALL_FOREST}}
+NEED_MEDIANS = {"preprocess_subscribers", "explore_and_encode", "feature_matrix", "apply_fitted_preprocessing"}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    tables = {name: rows if name.startswith("saved_") else [] for name, rows in awkward_tables().items()}
+    return write_tables(tmp_path_factory.mktemp("empty"), tables)
 
 
 def check(spark, name, data_dir):
@@ -22,3 +33,9 @@ def test_on_realistic_tables(spark, medium_dir, name):
 @pytest.mark.parametrize("name", defined_jobs())
 def test_on_awkward_tables_treated_as_huge(spark, awkward_dir, as_if_huge, name):
     check(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", defined_jobs())
+def test_on_empty_tables(spark, empty_dir, name):
+    with pytest.raises(IncompleteDataError) if name in NEED_MEDIANS else nullcontext():
+        check(spark, name, empty_dir)

@@ -1,7 +1,6 @@
 """The whole job, and what it leaves behind for people and for the monitoring jobs."""
 
 import random
-from pathlib import Path
 
 import pytest
 
@@ -60,7 +59,7 @@ def test_the_stages_leave_their_tables(spark, small_dir, two_runs):
     assert {table: stored(spark, folder, table).count() for table in sizes} == sizes
     kept, set_aside = (stored(spark, folder, table).count() for table in ("preprocessed", "quarantine"))
     assert set_aside > 0 and kept + set_aside == query(small_dir, "FROM subscribers").num_rows
-    assert Path(folder, "forest_model").is_dir()
+    assert stored(spark, folder, "forest_model").where("node_depth = 0").count() == SMALL_FOREST.trees
 
 
 def test_the_log_jobs_read_a_runs_own_log(spark, two_runs):

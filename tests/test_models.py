@@ -79,6 +79,12 @@ def test_newton_copes_with_separable_rows_and_wild_scales():
     assert converged.all() and np.abs(gradient).max() < 1e-8
 
 
+def test_waves_bring_each_large_groups_rows_once(spark, grouped, as_if_huge):
+    groups = SizedGroups.of(spark.createDataFrame(grouped), "group")
+    assert [(keys, rows.count()) for keys, rows in groups.waves(1)] == [([2], 400), ([2**40], 300)]
+    assert [(keys, rows.count()) for keys, rows in groups.waves(5)] == [([2, 2**40], 700)]
+
+
 def test_small_and_large_groups_get_their_own_exact_logistic_model(spark, grouped, as_if_huge):
     table = spark.createDataFrame(grouped)
     assert SizedGroups.of(table, "group").large_keys == [2, 2**40]
@@ -134,6 +140,14 @@ def test_every_split_is_the_best_one_for_the_bootstrap_sample():
     check(nodes.index[nodes.node_depth == 0][0], np.ones(60, dtype=bool))
 
 
+def test_a_forest_with_a_loop_is_refused():
+    rows = binned(planted(60, 5))
+    nodes = trees.grow(cells_of(rows), NAMES, np.arange(5), 2, 42).to_pandas()
+    looping = nodes.assign(left_id=nodes.node_id)
+    with pytest.raises(ValueError, match="never reaches a leaf"):
+        trees.Forest(looping, NAMES).mean_leaf_share(rows[NAMES].to_numpy(float))
+
+
 def test_trees_grown_in_a_task_are_as_good_as_mllibs_and_ignore_row_order(spark):
     settings = forest.ForestSettings(trees=40, max_depth=5)
     training, test = planted(1500, 6), planted(3000, 7)

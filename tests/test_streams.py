@@ -61,6 +61,11 @@ def test_shuffled_and_repeated_batches(spark, tmp_path, out, name):
     assert_same_rows(result, defined(data_dir, name))
 
 
+def test_a_mistyped_folder_is_not_mistaken_for_a_quiet_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table to follow"):
+        stream_current_snapshot(spark, str(tmp_path))
+
+
 def test_a_stop_halfway_through_publishing_loses_nothing(spark, tmp_path, out, monkeypatch):
     data_dir = write_tables(tmp_path / "data", samples_at(0, 1, 86_400))
     stream_dashboard_timeseries(spark, data_dir, out)
