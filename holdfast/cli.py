@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from holdfast.catalog import all_jobs
+from holdfast.runtime import SESSION_SETTINGS
 from holdfast.sources.imports import import_exports, import_log, import_metrics
 from holdfast.sources.synthetic import generate_subscribers
 from holdfast.sources.tables import table_path
@@ -59,9 +60,7 @@ def _generate(options: argparse.Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    # Without this, the intermediate results of a job that runs for weeks would pile up.
-    cleanup = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-    return SparkSession.builder.appName("holdfast").config(map=cleanup).getOrCreate()
+    return SparkSession.builder.appName("holdfast").config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def _parser() -> argparse.ArgumentParser:

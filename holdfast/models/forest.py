@@ -173,6 +173,7 @@ def node_table(spark: SparkSession, groves: Sequence[RandomForestRegressionModel
         "missing_left": np.ones(len(lines), dtype=bool),
         "left_id": node_id.where(is_leaf, node_id + 1),
         "right_id": node_id.where(is_leaf, right_id),
-        "churn_share": [float(text) if text else None for text in share],
+        # Only leaves have a share in the outline, and rounding may have put it just outside [0, 1].
+        "churn_share": [min(max(float(text), 0.0), 1.0) if text else None for text in share],
     }
     return spark.createDataFrame(pa.table(nodes), NODE_SCHEMA)

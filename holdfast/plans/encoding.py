@@ -13,6 +13,7 @@ from holdfast.features import (
     SCALED_COLUMNS,
     TENURE_GROUPS,
     build_features,
+    complete_rows,
     labelled_features,
 )
 from holdfast.models.forest import ForestSettings, feature_importances
@@ -37,6 +38,7 @@ __all__ = [
 
 IMPORTANCE_FOREST = ForestSettings(trees=200)
 
+_CODED_WITH_LABEL = (*CODED_COLUMNS, "churn")
 # After scaling, the longest tenure is taken to be the last edge.
 _SCALED_TENURE_GROUPS = TENURE_GROUPS.divided_by(TENURE_GROUPS.edges[-1])
 
@@ -60,7 +62,7 @@ def explore(preprocessed: DataFrame, workspace: Workspace, forest: ForestSetting
 
     Beside it go the statistics, the ten most important features and the data of the charts.
     """
-    encoded = workspace.replace("encoded", encode(preprocessed, workspace))
+    encoded = workspace.replace("encoded", _encode(preprocessed, _store_codes(preprocessed, workspace)))
     features = labelled_features(encoded, "customer_id")
     findings = {
         "top_features": lambda: feature_importances(features, FEATURES, forest).where("in_top_ten"),
@@ -81,20 +83,9 @@ def explore(preprocessed: DataFrame, workspace: Workspace, forest: ForestSetting
     return encoded
 
 
-def encode(preprocessed: DataFrame, workspace: Workspace) -> DataFrame:
-    """Add the tenure group and four codes, and replace three columns by seven flags.
-
-    The codes are kept in ``fitted_codes``, so that new rows can be encoded the same way.
-    """
-    coded = [*CODED_COLUMNS, "churn"]
-    codes = workspace.replace("fitted_codes", fit_codes(preprocessed, coded))
-    binned = preprocessed.withColumn("tenure_group", _SCALED_TENURE_GROUPS.label_of(F.col("tenure")))
-    return with_flags(apply_codes(binned, codes, coded), FLAGS).drop(*FLAGGED_COLUMNS)
-
-
 def store_encoded(raw: DataFrame, workspace: Workspace) -> DataFrame:
     """Overwrite ``encoded`` straight from raw subscriber rows, without the stages' reports."""
-    return workspace.replace("encoded", encode(preprocess_quietly(raw, workspace), workspace))
+    return workspace.replace("encoded", _encode_raw(raw, workspace))
 
 
 def dataset_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -113,9 +104,8 @@ def export_encoded_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     Returns the manifest of the export: each file's size, and its shape as found by reading it back.
     """
     workspace = Workspace.open(spark, output_dir)
-    preprocessed = preprocess_quietly(read_table(spark, data_dir, "subscribers"), workspace)
     folder = workspace.folder("encoded_csv")
-    write_csv(encode(preprocessed, workspace), folder, "overwrite")
+    write_csv(_encode_raw(read_table(spark, data_dir, "subscribers"), workspace), folder, "overwrite")
     manifest = with_verdicts(list_files(spark, folder), check_files(read_lines(spark, folder)))
     return manifest.select("object_key", "modified_at", "size_bytes", "status", "row_count", "column_count")
 
@@ -146,3 +136,21 @@ def one_hot_encode_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     uploads = read_table(spark, data_dir, "subscriber_uploads").select("record_id", *FLAGGED_COLUMNS)
     return sparse_one_hot(uploads, fit_codes(uploads, FLAGGED_COLUMNS), FLAGGED_COLUMNS).drop(*FLAGGED_COLUMNS)
+
+
+def _encode(preprocessed: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add the tenure group and four codes, and replace three columns by seven flags."""
+    binned = preprocessed.withColumn("tenure_group", _SCALED_TENURE_GROUPS.label_of(F.col("tenure")))
+    return with_flags(apply_codes(binned, codes, _CODED_WITH_LABEL), FLAGS).drop(*FLAGGED_COLUMNS)
+
+
+def _encode_raw(raw: DataFrame, workspace: Workspace) -> DataFrame:
+    preprocessed, codes = concurrently(
+        workspace.spark, lambda: preprocess_quietly(raw, workspace), lambda: _store_codes(complete_rows(raw), workspace)
+    )
+    return _encode(preprocessed, codes)
+
+
+def _store_codes(complete: DataFrame, workspace: Workspace) -> DataFrame:
+    """The codes are kept in ``fitted_codes``, so that new rows can be encoded the same way."""
+    return workspace.replace("fitted_codes", fit_codes(complete, _CODED_WITH_LABEL))

@@ -18,6 +18,16 @@ ROWS_PER_TASK_SETTING = "spark.holdfast.rowsPerTask"
 BROADCAST_BYTES_SETTING = "spark.holdfast.broadcastBytes"
 CONCURRENT_ACTIONS = 8
 
+# Settings that suit the jobs and can only be given when a session starts. No result depends on them.
+SESSION_SETTINGS = {
+    # Without this, the intermediate results of a job that runs for weeks would pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run compiles more than the 100 classes that Spark keeps by default, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python call site of every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """The largest group that one task may handle alone. Larger groups are split."""

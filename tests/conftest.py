@@ -8,7 +8,7 @@ import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-from holdfast.runtime import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
+from holdfast.runtime import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING, SESSION_SETTINGS
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
 
@@ -17,6 +17,7 @@ from tests.support import settings, write_tables
 def spark(tmp_path_factory):
     conf = SparkConf().setAll(
         [
+            *SESSION_SETTINGS.items(),
             ("spark.sql.shuffle.partitions", "8"),
             ("spark.driver.memory", "8g"),
             ("spark.ui.enabled", "false"),
