@@ -28,8 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s | %(levelname)s | %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     if options.command == "list":
-        for name, job in all_jobs().items():
-            print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:32} {inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
     elif options.command == "generate":
         _generate(options)
     elif options.command == "import":

@@ -15,7 +15,8 @@ from holdfast.runtime import materialize, task_slots
 SEED = 42
 TEST_SHARE = Fraction(3, 10)
 
-# A row with more copies than this is spread over the tasks in bundles of that size.
+# A row with more than a few copies is spread over the tasks in bundles before they are written out.
+_FEW_COPIES = 16
 _BUNDLE = 2**16
 
 
@@ -52,10 +53,10 @@ def _with_lots(rows: DataFrame, seed: int) -> DataFrame:
     columns, copies, first = rows.columns, F.col("_copies"), F.col("_first")
     bundles = materialize(rows.groupBy(*columns).agg(F.count("*").alias("_copies"))).withColumn("_first", F.lit(0))
     total, most_copies = (number or 0 for number in bundles.agg(F.sum(copies), F.max(copies)).first())
-    if most_copies > _BUNDLE:
+    if most_copies > _FEW_COPIES:
         bundles = bundles.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_BUNDLE))))
-        spread = bundles.where(copies > _BUNDLE).repartition(task_slots(rows.sparkSession), "_first", *columns)
-        bundles = bundles.where(copies <= _BUNDLE).unionByName(materialize(spread))
+        spread = bundles.where(copies > _FEW_COPIES).repartition(task_slots(rows.sparkSession), "_first", *columns)
+        bundles = bundles.where(copies <= _FEW_COPIES).unionByName(materialize(spread))
     numbered = bundles.withColumn("_copy", F.explode(F.sequence(first, F.least(copies, first + _BUNDLE) - 1)))
     drawn = numbered.select(*columns, uniform(F.xxhash64("_copy", *columns), seed, "lot").alias("_lot"))
     return drawn.withColumn("_range", F.floor(F.col("_lot") * math.isqrt(total)))

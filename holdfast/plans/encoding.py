@@ -63,7 +63,7 @@ def explore(preprocessed: DataFrame, workspace: Workspace, forest: ForestSetting
     Beside it go the statistics, the ten most important features and the data of the charts.
     """
     encoded = workspace.replace("encoded", _encode(preprocessed, _store_codes(preprocessed, workspace)))
-    features = labelled_features(encoded, "customer_id")
+    features = labelled_features(encoded)
     findings = {
         "top_features": lambda: feature_importances(features, FEATURES, forest).where("in_top_ten"),
         "correlations": lambda: association.correlations(preprocessed, SCALED_COLUMNS),

@@ -32,7 +32,7 @@ from holdfast.runtime import concurrently, materialize, small_frame
 from holdfast.sources.schemas import FOREST, LOGISTIC, METRIC_COLUMNS, PREDICTOR_COLUMNS
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
-from holdfast.trained import FOREST_MODEL, LOGISTIC_MODEL, TrainedModels
+from holdfast.trained import TrainedModels
 
 __all__ = [
     "stratified_split",
@@ -83,14 +83,15 @@ def stable_customer_split(spark: SparkSession, data_dir: str, seed: int = SEED)
 def logistic_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the logistic model on all labelled rows, and report each feature's effect on the odds.
 
-    The model, with whether it converged, goes to ``logistic_model``. If a label is absent there is
-    nothing to fit, and there are no rows.
+    The model, with whether it converged, goes to ``full_logistic_model``. If a label is absent there
+    is nothing to fit, and there are no rows.
     """
-    features = materialize(build_features(read_table(spark, data_dir, "subscribers")))
+    workspace = Workspace.open(spark, output_dir)
+    features = materialize(_features_for("full_logistic", data_dir, workspace))
     counts = label_counts(features)
     if not all(counts):
         return small_frame(spark, [], "feature_name string, odds_ratio double, train_rows bigint")
-    model = Workspace.open(spark, output_dir).replace(LOGISTIC_MODEL, fit_logistic(features, FEATURES))
+    model = workspace.replace("full_logistic_model", fit_logistic(features, FEATURES))
     return model.select("feature_name", F.exp("weight").alias("odds_ratio"), _train_rows(sum(counts)))
 
 
@@ -98,10 +99,11 @@ def logistic_holdout_scores(spark: SparkSession, data_dir: str, output_dir: str
     """Train the logistic model on 70% of the rows, save it, and score all rows with the saved model.
 
     Rows keep their features, label and ``is_test``, so that single errors can be traced and the two sides
-    compared.
+    compared. The weights go to ``holdout_logistic_model``.
     """
-    split = _split_subscribers(spark, data_dir)
-    model = Workspace.open(spark, output_dir).replace(LOGISTIC_MODEL, fit_logistic(_training(split), FEATURES))
+    workspace = Workspace.open(spark, output_dir)
+    split = split_features(_features_for("holdout_logistic", data_dir, workspace, "customer_id"))
+    model = workspace.replace("holdout_logistic_model", fit_logistic(_training(split), FEATURES))
     return _holdout_columns(score_logistic(split, model))
 
 
@@ -111,10 +113,11 @@ def forest_holdout_scores(
     """Train the random forest on 70% of the rows, save it, and score all rows with the saved model.
 
     Rows keep their features, label and ``is_test``. ``probability`` is the mean share of churners in the
-    leaves that the row reaches, and the nodes go to ``forest_model``.
+    leaves that the row reaches, and the nodes go to ``holdout_forest_model``.
     """
-    split = _split_subscribers(spark, data_dir)
-    model = Workspace.open(spark, output_dir).replace(FOREST_MODEL, fit_forest(_training(split), FEATURES, forest))
+    workspace = Workspace.open(spark, output_dir)
+    split = split_features(_features_for("holdout_forest", data_dir, workspace, "customer_id"))
+    model = workspace.replace("holdout_forest_model", fit_forest(_training(split), FEATURES, forest))
     return _holdout_columns(score_forest(split, model))
 
 
@@ -126,7 +129,7 @@ def forest_feature_importance(
     Importance is a feature's share of the decrease in Gini impurity. Unlike a correlation, it also shows
     effects that are not linear.
     """
-    features = build_features(read_table(spark, data_dir, "subscribers"), "customer_id")
+    features = build_features(read_table(spark, data_dir, "subscribers"))
     return feature_importances(materialize(features), FEATURES, forest)
 
 
@@ -245,8 +248,10 @@ def split_features(features: DataFrame) -> DataFrame:
     return split
 
 
-def _split_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_features(build_features(read_table(spark, data_dir, "subscribers"), "customer_id"))
+def _features_for(model: str, data_dir: str, workspace: Workspace, *kept: str) -> DataFrame:
+    """The subscribers' features. Their preparation is stored, since a model is of no use without it."""
+    rows = complete_rows(read_table(workspace.spark, data_dir, "subscribers"))
+    return labelled_features(Preparation.fit(rows).save(workspace, f"{model}_").apply(rows), *kept)
 
 
 def _training(split: DataFrame) -> DataFrame:

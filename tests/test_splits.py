@@ -53,6 +53,12 @@ def test_a_flood_of_copies_is_divided_like_other_rows(spark):
     assert split.is_test[split.id == 0].mean() == pytest.approx(0.3, abs=1e-4)
 
 
+def test_much_repeated_rows_are_not_written_out_by_one_task(spark):
+    rows = spark.range(20_000).withColumns({"id": F.col("id") % 200, "y": F.lit(1)})
+    per_task = stratify(rows, "y").groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert per_task.sum() == 20_000 and per_task.max() < 5_000
+
+
 def test_every_group_is_split_on_its_own(spark, as_if_huge):
     listed = [(size, n, n % 3 == 0) for size in (1, 2, 4, 10, 11, 97) for n in range(size)]
     split = stratify(small_frame(spark, listed, "size int, n int, label boolean"), "label", ["size"]).toPandas()

@@ -61,7 +61,7 @@ def assert_holdout(result, data_dir):
 def test_logistic_fit(spark, awkward_dir, out):
     result = training.logistic_fit(spark, awkward_dir, out).toPandas()
     assert_odds_ratios(result, defined(awkward_dir, "feature_matrix").to_pandas())
-    assert stored(spark, out, "logistic_model").toPandas().converged.all()
+    assert stored(spark, out, "full_logistic_model").toPandas().converged.all()
 
 
 def test_nothing_is_fitted_without_both_labels(spark, tmp_path):
