@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from holdfast.models.cells import BINS, Cells
 from holdfast.models.groups import SizedGroups
 from holdfast.models.trees import grow
-from holdfast.runtime import concurrently, materialize, rows_per_task, small_frame, task_slots
+from holdfast.runtime import concurrently, materialize, rows_per_task, small_frame, task_count
 from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.workspace import Workspace
 
@@ -110,7 +110,8 @@ def _grow_in_tasks(groups: SizedGroups, features: Sequence[str], settings: Fores
     copies = copies.withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
     task = [key, "_share", "_shares"]
     schema = StructType([StructField(key, LongType()), *NODE_SCHEMA])
-    return copies.repartition(task_slots(copies.sparkSession), *task).groupBy(*task).applyInArrow(grow_share, schema)
+    tasks = task_count(copies.sparkSession, groups.small_rows.count() * trees / _PAIRS_PER_TASK)
+    return copies.repartition(tasks, *task).groupBy(*task).applyInArrow(grow_share, schema)
 
 
 def _fit_groves(

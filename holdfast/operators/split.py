@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.draws import uniform
 from holdfast.functions.numbers import HUGE_INTEGER, whole_quotient
 from holdfast.operators.joins import join_lookup
-from holdfast.runtime import materialize, task_slots
+from holdfast.runtime import materialize, rows_per_task, task_count
 
 SEED = 42
 TEST_SHARE = Fraction(3, 10)
@@ -55,7 +55,8 @@ def _with_lots(rows: DataFrame, seed: int) -> DataFrame:
     total, most_copies = (number or 0 for number in bundles.agg(F.sum(copies), F.max(copies)).first())
     if most_copies > _FEW_COPIES:
         bundles = bundles.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_BUNDLE))))
-        spread = bundles.where(copies > _FEW_COPIES).repartition(task_slots(rows.sparkSession), "_first", *columns)
+        tasks = task_count(rows.sparkSession, total / rows_per_task(rows.sparkSession))
+        spread = bundles.where(copies > _FEW_COPIES).repartition(tasks, "_first", *columns)
         bundles = bundles.where(copies <= _FEW_COPIES).unionByName(materialize(spread))
     numbered = bundles.withColumn("_copy", F.explode(F.sequence(first, F.least(copies, first + _BUNDLE) - 1)))
     drawn = numbered.select(*columns, uniform(F.xxhash64("_copy", *columns), seed, "lot").alias("_lot"))

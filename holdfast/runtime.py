@@ -1,5 +1,6 @@
 """Size limits, durable intermediate results and other things that depend on the session."""
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -39,9 +40,13 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(32 * 2**20)))
 
 
-def task_slots(spark: SparkSession) -> int:
-    """The partitions for work that is far heavier than its bytes, which Spark would merge into few tasks."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(spark: SparkSession, wanted: float) -> int:
+    """The partitions for work that is far heavier than its bytes, which Spark would merge into few tasks.
+
+    That is ``wanted``, but no more than a shuffle has and enough for all cores.
+    """
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(math.ceil(wanted), most))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,4 +1,8 @@
-"""Bringing a deployment's text files into the input tables. Importing them again adds only what is new."""
+"""Bringing a deployment's text files into the input tables.
+
+Importing them again adds only what is new. For a log or a metrics history that means the lines past
+those already imported, so these files must only ever grow.
+"""
 
 from pyspark.sql import functions as F
 

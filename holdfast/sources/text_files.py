@@ -60,11 +60,13 @@ def read_subscriber_csv(spark: SparkSession, location: str) -> DataFrame:
 
 def read_log(spark: SparkSession, location: str, deployment_id: int) -> DataFrame:
     """One deployment's log file, in the shape of ``run_log``."""
+    _require_one_file(spark, location)
     return read_lines(spark, location).select(_deployment(deployment_id), "line_no", "line_text")
 
 
 def read_metrics_csv(spark: SparkSession, location: str, deployment_id: int) -> DataFrame:
     """One deployment's CSV file of ``timestamp``, ``model`` and the five metrics, in the shape of ``model_metrics``."""
+    _require_one_file(spark, location)
     metrics = list(METRIC_NAMES.values())
     return read_csv(spark, location, ["timestamp", "model", *metrics], metrics).select(
         _deployment(deployment_id),
@@ -82,6 +84,12 @@ def write_csv(rows: DataFrame, location: str, mode: str = "errorifexists") -> No
     )
 
 
+def _require_one_file(spark: SparkSession, location: str) -> None:
+    """Line numbers identify a deployment's rows, and those of several files would collide."""
+    if list_files(spark, location).count() > 1:
+        raise ValueError(f"{location} names more than one file")
+
+
 def _file_id() -> Column:
     """A later version at the same path is another file."""
     return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id")

@@ -28,6 +28,13 @@ def test_lines_keep_their_number_when_a_file_is_read_in_pieces(spark, tmp_path):
         assert sorted(log.collect()) == [(7, n, line) for n, line in enumerate(lines, 1)]
 
 
+def test_several_files_are_not_taken_for_one_log(spark, tmp_path):
+    for name in ("job.log", "job.log.1"):
+        (tmp_path / name).write_text("a line\n")
+    with pytest.raises(ValueError, match="more than one file"):
+        read_log(spark, str(tmp_path), 7)
+
+
 def test_csv_round_trip(spark, tmp_path):
     tenure = F.col("tenure")
     tricky = F.when(tenure % 9 == 0, ' Voucher, "gift" \\ é ').when(tenure > 5, F.col("payment_method"))
