@@ -8,6 +8,7 @@ from holdfast.catalog import all_jobs
 from holdfast.features import newest_uploads
 from holdfast.operators.split import stratify
 from holdfast.sources.tables import read_table
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -74,3 +75,14 @@ def test_a_top_list_is_cut_before_the_shuffle(plan_of):
 def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, small_dir, plan_of, as_if_huge):
     plan = plan_of(newest_uploads(read_table(spark, small_dir, "subscriber_uploads")))
     assert "SortMergeJoin" in plan and shuffles(plan) == 2
+
+
+@pytest.mark.parametrize("job", ["stratified_split", "stage_durations", "charges_boxplot_by_churn"])
+def test_a_result_outlives_all_that_executors_held(spark, small_dir, job):
+    result = all_jobs()[job](spark, small_dir)
+    before = result.toArrow()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs().keySet()):
+        executor.blockManager().master().removeRdd(cached, True)
+    assert_same_rows(result, before)
