@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from holdfast.runtime import broadcast_bytes, materialize, rows_per_task
 
@@ -17,8 +17,7 @@ _WORD_BYTES = 8
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure a stored or materialized table against the broadcast limit."""
-    row_bytes = sum(map(_field_bytes, lookup.schema), F.lit(_WORD_BYTES).cast("long"))
-    measured = lookup.agg(F.sum(row_bytes)).first()[0] or 0
+    measured = lookup.agg(F.sum(_value_bytes(F.struct("*"), lookup.schema))).first()[0] or 0
     return measured <= broadcast_bytes(lookup.sparkSession)
 
 
@@ -49,7 +48,7 @@ def join_lookup(
         return rows.join(lookup, keys, how)
 
     def by_heat(table: DataFrame, side: str) -> DataFrame:
-        return table.join(F.broadcast(hot), key_hash == F.col("_hot_key"), side)
+        return table.join(F.broadcast(hot), key_hash == hot["_hot_key"], side)
 
     hot_rows = by_heat(rows, "left_semi").join(F.broadcast(by_heat(lookup, "left_semi")), keys, how)
     return hot_rows.unionByName(by_heat(rows, "left_anti").join(lookup, keys, how))
@@ -69,9 +68,12 @@ def with_total(rows: DataFrame, column: str, name: str) -> DataFrame:
     return rows.withColumn(name, rows.agg(F.sum(column)).scalar())
 
 
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return F.coalesce(F.octet_length(field.name), F.lit(0)) + _WORD_BYTES
-    if isinstance(field.dataType, ArrayType):
-        return (F.coalesce(F.array_size(field.name), F.lit(0)) + 1) * _WORD_BYTES
-    return F.lit(_WORD_BYTES)
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    word = F.lit(_WORD_BYTES).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return word + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, word, lambda size, item: size + _value_bytes(item, kind.elementType)), word)
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), word)
+    return word
