@@ -9,11 +9,14 @@ from contextlib import contextmanager
 from pyarrow import fs
 
 
-def open_folder(location: str) -> fs.FileSystem:
+def open_folder(location: str, create: bool = False) -> fs.FileSystem:
     """The folder at a path or at a URI as Spark spells it, as a file system of its own."""
     if location.startswith("file:") or "://" not in location:
-        return fs.SubTreeFileSystem(os.path.abspath(re.sub("^file:/*", "/", location)), fs.LocalFileSystem())
-    system, path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
+        system, path = fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/*", "/", location))
+    else:
+        system, path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
+    if create:
+        system.create_dir(path)
     return fs.SubTreeFileSystem(path, system)
 
 
