@@ -1,11 +1,83 @@
 """The operators applied to the tables of a data folder. Each job returns a report on every input row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.decontamination import mark_contaminated
+from holdfast.llm.language import LanguageModel
+from holdfast.llm.line_rules import remove_frequent_lines, with_text_counts
+from holdfast.llm.mixing import Recipe, mixing_report
+from holdfast.llm.quality import QualityModel
 from holdfast.llm.repeats import remove_repeats
 from holdfast.llm.simhash import near_duplicate_groups
 from holdfast.llm.tables import read_table
+from holdfast.llm.toxicity import ToxicityModel
+from holdfast.llm.warc import read_archive, write_archive
+from holdfast.operators.joins import join_lookup
+from holdfast.sources.workspace import Workspace
+
+# Half as many words again as the corpus has, and no document more than twice.
+TRAINING_MIX = Recipe(weights=(5, 2, 1), total_share=1.5, max_repeats=2)
+
+
+def is_held_out() -> Column:
+    """The fifth of the documents that no model learns from. A null id counts as held out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+
+
+def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and lost boilerplate. It is ``kept`` unless it fails the base rules or is depleted."""
+    judged = with_text_counts(remove_frequent_lines(read_table(spark, data_dir, "documents")))
+    return judged.select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
+        (~F.col("base_failed") & ~F.col("depleted")).alias("kept"),
+        F.array_size("removed_lines").cast("long").alias("n_removed_lines"),
+        F.col("removed_words").alias("n_removed_words"),
+    )
+
+
+def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages as a WARC archive to the folder ``archive``, and list its records as read back."""
+    folder = Workspace.open(spark, output_dir).folder("archive")
+    write_archive(read_table(spark, data_dir, "pages"), folder)
+    return read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file_name")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the training mix takes of each document, beside the size and target of its source."""
+    report = mixing_report(read_table(spark, data_dir, "documents"), TRAINING_MIX)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return report.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, and which items where."""
+    marked = mark_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return marked.select("doc_id", "contaminated", "leaks")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic spans, learned from the labelled documents that are not held out.
+
+    A document that is labelled more than once is toxic if any of its labels says so.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", is_held_out().alias("held_out"))
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    scored = ToxicityModel.fit(join_lookup(docs, labels, ["doc_id"])).score(docs)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language as its text suggests, learned from the documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", is_held_out())
+    return LanguageModel.fit(docs.where(~F.col("held_out"))).predict(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being prose rather than junk, learned without labels, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    return QualityModel.fit(docs).score(docs).select("doc_id", "score", "kept")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
