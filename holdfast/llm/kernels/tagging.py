@@ -15,8 +15,10 @@ from holdfast.llm.kernels.text import DIGIT, Characters, slices
 _PREFIX_LENGTHS = range(3, 9)
 _RIDGE = 0.05
 _PRIOR_BIAS = -6.0
-_CUE_PRECISION = 0.8
+_CUE_PRECISION = 0.85
 _CUE_TEXTS = 2
+_CUE_SEARCHES = 2
+_COUNTS_PER_TEXT = 4
 
 
 class Tokens(NamedTuple):
@@ -92,23 +94,31 @@ def tags_from_text_labels(tokens: Tokens, is_toxic_text: np.ndarray) -> np.ndarr
     """Tag the tokens of toxic texts that have a *cue*: a word or prefix that clean texts all but lack.
 
     A cue must occur in several toxic texts, and lean to them too strongly to do so by chance among
-    all features. Its occurrences count once per pair of neighbouring words, so neither near copies
-    nor a word said over and over can make one.
+    all features. Its occurrences count once per pair of neighbouring words and only a few times per
+    text, so neither near copies nor one long text can make a cue. The toxic texts without any are
+    searched again by themselves, where rarer kinds of abuse stand out.
     """
     in_toxic, spelling = is_toxic_text[tokens.text], tokens.features[0, tokens.word]
     _, counted = np.unique(mix(spelling, np.roll(spelling, 1), np.roll(spelling, -1), in_toxic), return_index=True)
-    base_rate = (in_toxic[counted].sum() + 1) / (len(counted) + 2)
-    has_cue = np.zeros(len(in_toxic), bool)
-    for family in tokens.features:
-        hashes, feature = np.unique(family, return_inverse=True)
-        feature = feature[tokens.word]
-        toxic, clean = (np.bincount(feature[counted], side[counted], len(hashes)) for side in (in_toxic, ~in_toxic))
-        pairs = np.unique(feature[in_toxic] * len(is_toxic_text) + tokens.text[in_toxic])
-        toxic_texts = np.bincount(pairs // max(len(is_toxic_text), 1), minlength=len(hashes))
-        surprise = toxic * np.log(_CUE_PRECISION / base_rate) + clean * np.log((1 - _CUE_PRECISION) / (1 - base_rate))
-        is_cue = (surprise > np.log1p(len(hashes)) / 2) & (toxic >= _CUE_PRECISION * (toxic + clean))
-        has_cue |= (is_cue & (toxic_texts >= _CUE_TEXTS) & (hashes != 0))[feature]
-    return has_cue & in_toxic
+    toxic, clean, tags = counted[in_toxic[counted]], counted[~in_toxic[counted]], np.zeros(len(in_toxic), bool)
+    for _ in range(_CUE_SEARCHES):
+        for family in tokens.features:
+            tags |= _is_cue(family, tokens, toxic, clean)[tokens.word] & in_toxic
+        toxic = toxic[~np.isin(tokens.text[toxic], tokens.text[tags])]
+    return tags
+
+
+def _is_cue(family: np.ndarray, tokens: Tokens, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """For each word, whether its feature of this ``family`` sets the ``toxic`` tokens apart from the ``clean`` ones."""
+    hashes, feature = np.unique(family, return_inverse=True)
+    pairs, counts = np.unique(feature[tokens.word[toxic]] << 32 | tokens.text[toxic], return_counts=True)
+    texts = np.bincount(pairs >> 32, minlength=len(hashes))
+    support = np.bincount(pairs >> 32, np.minimum(counts, _COUNTS_PER_TEXT), len(hashes))
+    against = np.bincount(feature[tokens.word[clean]], minlength=len(hashes))
+    base_rate = (len(toxic) + 1) / (len(toxic) + len(clean) + 2)
+    surprise = support * np.log(_CUE_PRECISION / base_rate) + against * np.log((1 - _CUE_PRECISION) / (1 - base_rate))
+    is_pure = support >= _CUE_PRECISION * (support + against + 1)
+    return (is_pure & (surprise > np.log1p(len(hashes))) & (texts >= _CUE_TEXTS) & (hashes != 0))[feature]
 
 
 def _slots(tokens: Tokens, features: np.ndarray) -> np.ndarray:
