@@ -1,6 +1,8 @@
 """Size limits, durable intermediate results and other things that depend on the session."""
 
+import atexit
 import math
+import shutil
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -50,13 +52,17 @@ def task_count(spark: SparkSession, wanted: float) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every machine of the cluster can reach and that outlives executors."""
+    """The folder that every machine of the cluster can reach and that outlives executors.
+
+    A local session that names none gets a temporary one, which lasts as long as the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="holdfast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.functions.times import as_utc
+from holdfast.operators.joins import join_lookup
 from holdfast.runtime import small_frame
 from holdfast.sources.schemas import SCHEMAS
 
+_MOST_NAMED_FILES = 5_000
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
@@ -22,16 +25,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    old, new = (spark._jvm.org.apache.hadoop.fs.Path(path) for path in (source, target))
+    if exists(spark, target) or not old.getFileSystem(spark._jsc.hadoopConfiguration()).rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The Parquet table at ``path``, or no rows if it has not been written yet."""
+    """The columns of ``schema`` of the Parquet table at ``path``, or no rows if it has not been written yet."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     if not exists(spark, path):
         return small_frame(spark, [], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).select(*SCHEMAS[name].names)
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +51,18 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return read_if_present(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
+def read_lines_of(spark: SparkSession, data_dir: str, files: DataFrame) -> DataFrame:
+    """The ``raw_lines`` of stored or materialized ``files``.
+
+    Up to a few thousand ids are named in the scan, which then skips the folders and row groups of all other files.
+    """
+    lines, ids = read_table(spark, data_dir, "raw_lines"), files.select("file_id")
+    named = [row.file_id for row in ids.limit(_MOST_NAMED_FILES + 1).collect()]
+    if len(named) > _MOST_NAMED_FILES:
+        return join_lookup(lines, ids, ["file_id"], "left_semi")
+    return lines.where(F.col("file_id").isin(named))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of the files that appear in it."""
     path = table_path(data_dir, name)
@@ -46,7 +70,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise FileNotFoundError(f"there is no table to follow at {path}")
     # The file source refuses a path that names a single file, but accepts a pattern matching it.
     pattern = re.sub(r"parquet$", "{parquet}", path)
-    return spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(pattern)
 
 
 def describe_stored_table(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The folder a job writes to, and the ways of writing that make a job safe to run again."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,14 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.runtime import materialize, shared_folder
-from holdfast.sources.tables import exists, read_if_present, table_path
+from holdfast.sources.tables import exists, read_if_present, rename, table_path
 
-_PART = "part"
+PART = "part"
 
+_HASH_PARTS = 16
+_BLOCK_BITS = 17
 
-def hash_part(*keys: str, parts: int = 16) -> Column:
-    """Spread the rows of an upserted table evenly over ``parts`` folders."""
-    return F.pmod(F.xxhash64(*keys), F.lit(parts))
+
+def hash_part(*keys: str) -> Column:
+    """Spread the rows of an upserted table evenly over a fixed number of folders."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_HASH_PARTS))
+
+
+def recent_part(counter: str) -> Column:
+    """Divide a history by blocks of a counter that grows in each deployment, so that new rows touch few folders."""
+    return F.shiftright(counter, _BLOCK_BITS) * _HASH_PARTS + hash_part("deployment_id")
 
 
 @dataclass(frozen=True)
@@ -42,7 +51,7 @@ class Workspace:
 
     def path(self, name: str) -> str:
         """The place of a table."""
-        return table_path(self.root, name)
+        return self._current(table_path(self.root, name))
 
     def has(self, name: str) -> bool:
         """Whether a table has been written."""
@@ -50,30 +59,56 @@ class Workspace:
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """The columns of ``schema``, in its order; no rows if the table has not been written."""
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
-        return read_if_present(self.spark, self.path(name), schema).select(*schema.names)
+        return read_if_present(self.spark, self.path(name), schema)
+
+    def read_beside(self, name: str, rows: DataFrame, part: Column) -> DataFrame:
+        """The stored rows of just those partitions that stored or materialized ``rows`` fall in."""
+        if not self.has(name):
+            return self.read(name, rows.schema)
+        touched = [row[0] for row in rows.select(part).distinct().collect()]
+        return self.read(name, rows.withColumn(PART, part).schema).where(F.col(PART).isin(touched)).drop(PART)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Overwrite a table and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        """Replace a table and return it as stored. If the write fails, the earlier table stays whole."""
+        with self._swapped_in(table_path(self.root, name)) as spare:
+            rows.write.mode("overwrite").parquet(spare)
         return self.read(name, rows.schema)
 
+    @contextmanager
+    def replacing(self, name: str) -> Iterator["Workspace"]:
+        """A workspace for tables that belong together. They replace :meth:`published` at once, or not at all."""
+        with self._swapped_in(self.folder(name)) as spare:
+            yield Workspace(self.spark, spare)
+
+    def published(self, name: str) -> "Workspace":
+        """The tables that :meth:`replacing` last published."""
+        return Workspace(self.spark, self._current(self.folder(name)))
+
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
-        """Overwrite those partitions of a table for which ``rows`` has a value of ``column``."""
+        """Overwrite those partitions of a table for which ``rows`` has a value of ``column``, once all are written."""
         writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path(name))
 
-    def append_new(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, part: Column | None = None) -> None:
+        """Append rows to a table, each to the partition ``part`` if one is given."""
+        writer = rows.write if part is None else rows.withColumn(PART, part).write.partitionBy(PART)
+        writer.mode("append").parquet(self.path(name))
+
+    def append_new(self, name: str, rows: DataFrame, keys: Sequence[str], part: Column | None = None) -> DataFrame:
         """Append the rows whose key the table lacks, and return the whole table.
 
-        Repeating the call, also after an interrupted one, adds nothing twice.
+        Repeating the call, also after an interrupted one, adds nothing twice. With ``part``, which gives
+        a row's partition from its key, only those partitions are searched, however long the history is.
         """
         new = rows
         if self.has(name):
-            stored = self.read(name, rows.schema).select(*keys)
+            if part is None:
+                stored = self.read(name, rows.schema)
+            else:
+                rows = materialize(rows)
+                stored = self.read_beside(name, rows, part)
             new = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
-        new.write.mode("append").parquet(self.path(name))
+        self.append(name, new, part)
         return self.read(name, rows.schema)
 
     def upsert(
@@ -95,21 +130,51 @@ class Workspace:
         ``batch_id`` after a stop, the staged rows are published again instead of being merged a
         second time, so even running totals count each batch once.
         """
+        if batch_id is None and not self.has(name):
+            self._publish(name, changes, part)
+            return
         changes = materialize(changes)
-        touched = [row[0] for row in changes.select(part).distinct().collect()]
-        if not touched:
+        if changes.isEmpty():
             return
         revision = uuid.uuid4().hex if batch_id is None else str(batch_id)
         staging = self.folder(f"staging/{name}")
         staged = f"{staging}/revision={revision}"
         if not (exists(self.spark, f"{staging}/_SUCCESS") and exists(self.spark, staged)):
-            with_part = changes.withColumn(_PART, part).schema
-            stored = self.read(name, with_part).where(F.col(_PART).isin(touched)).drop(_PART)
+            stored = self.read_beside(name, changes, part)
             if combine:
                 merged = combine(stored.unionByName(changes))
             else:
                 merged = stored.join(changes, list(keys), "left_anti").unionByName(changes)
             writer = merged.withColumn("revision", F.lit(revision)).write.partitionBy("revision")
             writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(staging)
-        rows = self.spark.read.schema(changes.schema).parquet(staged).withColumn(_PART, part)
-        self.replace_partitions(name, rows.hint("rebalance", _PART), _PART)
+        self._publish(name, self.spark.read.schema(changes.schema).parquet(staged), part)
+
+    def _publish(self, name: str, rows: DataFrame, part: Column) -> None:
+        self.replace_partitions(name, rows.withColumn(PART, part).hint("rebalance", PART), PART)
+
+    @contextmanager
+    def _swapped_in(self, live: str) -> Iterator[str]:
+        """Have a new version written to a spare place, then let the two trade places.
+
+        The earlier version so remains under ``previous`` as a fallback, until the next one is written there.
+        """
+        spare = self._spare(live)
+        self._finish_swap(live)
+        yield spare
+        if exists(self.spark, live):
+            rename(self.spark, live, f"{spare}.outgoing")
+        rename(self.spark, spare, live)
+        self._finish_swap(live)
+
+    def _finish_swap(self, live: str) -> None:
+        """Put the outgoing version in the spare place, or back in service if a stop kept the new one out."""
+        if exists(self.spark, outgoing := f"{self._spare(live)}.outgoing"):
+            rename(self.spark, outgoing, self._spare(live) if exists(self.spark, live) else live)
+
+    def _current(self, live: str) -> str:
+        """Where the newest whole version lies, also in the middle of a swap."""
+        outgoing = f"{self._spare(live)}.outgoing"
+        return outgoing if not exists(self.spark, live) and exists(self.spark, outgoing) else live
+
+    def _spare(self, live: str) -> str:
+        return self.folder(f"previous{live.removeprefix(self.root)}")

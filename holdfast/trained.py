@@ -12,8 +12,8 @@ from holdfast.sources.workspace import Workspace
 
 LOGISTIC_MODEL, FOREST_MODEL = "logistic_model", "forest_model"
 
-# The models have their own copy of the preparation, which a later run that fails leaves alone.
-_PREPARATION = "model_"
+# The folder of both models and their own copy of the preparation, which a later run that fails leaves alone.
+MODELS = "models"
 
 
 @dataclass(frozen=True)
@@ -25,22 +25,29 @@ class TrainedModels:
     forest: DataFrame
 
     def save(self, workspace: Workspace) -> "TrainedModels":
-        """Replace the workspace's models, and return them as stored."""
-        concurrently(
-            workspace.spark,
-            lambda: self.preparation.save(workspace, _PREPARATION),
-            lambda: workspace.replace(LOGISTIC_MODEL, self.logistic),
-            lambda: workspace.replace(FOREST_MODEL, self.forest),
-        )
+        """Replace the workspace's models all at once, and return them as stored."""
+        with workspace.replacing(MODELS) as staged:
+            concurrently(
+                workspace.spark,
+                lambda: self.preparation.save(staged),
+                lambda: staged.replace(LOGISTIC_MODEL, self.logistic),
+                lambda: staged.replace(FOREST_MODEL, self.forest),
+            )
         return self.load(workspace)
 
+    @staticmethod
+    def are_saved(workspace: Workspace) -> bool:
+        """Whether a training has succeeded in this workspace."""
+        return workspace.published(MODELS).has(FOREST_MODEL)
+
     @classmethod
     def load(cls, workspace: Workspace) -> "TrainedModels":
         """The models that were saved last, possibly in another session."""
+        saved = workspace.published(MODELS)
         return cls(
-            Preparation.load(workspace, _PREPARATION),
-            workspace.spark.read.schema(SCHEMAS["saved_logistic"]).parquet(workspace.path(LOGISTIC_MODEL)),
-            workspace.spark.read.schema(SCHEMAS["saved_forest"]).parquet(workspace.path(FOREST_MODEL)),
+            Preparation.load(saved),
+            saved.read(LOGISTIC_MODEL, SCHEMAS["saved_logistic"]),
+            saved.read(FOREST_MODEL, SCHEMAS["saved_forest"]),
         )
 
     def score(self, raw: DataFrame, *kept: str) -> DataFrame:
