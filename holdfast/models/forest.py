@@ -1,49 +1,36 @@
-"""Fitting random forests to rows of double features and a 0/1 ``label``.
+"""Fitting random forests to rows of double features and a 0/1 ``label``, for one table or per group.
 
-The rows are condensed to :class:`Cells` first, and a fitted forest is a node table in the layout of
-``saved_forest``.
+The rows are condensed to :class:`Cells` first. The trees of a group with few cells are divided among
+tasks, each of which sees all its cells. The cells of the other groups stay in *bundles*: every pass
+counts one level of all their trees, and Spark adds the counts up. Both ways follow the same rules
+with the same draws (see :mod:`holdfast.models.trees`), so no size and no setting changes a forest.
 
-MLlib's trees regress on the share of class 1. For two classes that picks the same splits as Gini
-impurity. MLlib's classifier is avoided because it merges leaves that predict the same class, which
-blurs the probabilities and, for a rare class, erases whole trees.
+MLlib is not used because it fits one forest at a time, and draws by the position of a row in its
+partition. A fitted forest is a node table in the layout of ``saved_forest``.
 """
 
-import math
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from holdfast.models.cells import BINS, Cells
-from holdfast.models.groups import SizedGroups
-from holdfast.models.trees import grow
-from holdfast.runtime import concurrently, materialize, rows_per_task, small_frame, task_count
-from holdfast.sources.schemas import SCHEMAS
-from holdfast.sources.workspace import Workspace
-
-NODE_SCHEMA = SCHEMAS["saved_forest"]
-
-# MLlib ships every open node to every partition in every pass. Fitting a forest as this many
-# smaller ones, side by side and on few partitions each, is several times faster than all at once.
-_GROVES = 8
-# MLlib's bootstrap draws a weighted row as a whole, so none may outweigh this share of all rows.
-_HEAVIEST_SHARE = 1e-4
-# A cell is a few bytes wide, so a task can hold this many for each row that it could hold.
-_CELLS_PER_ROW = 8
+from holdfast.models.trees import Grower, Nodes, Sample
+from holdfast.operators.joins import fits_broadcast, join_lookup
+from holdfast.runtime import materialize, rows_per_task, small_frame, task_count
+
+# A bundle's cells share a stream of random numbers, so this is part of the method, not a setting.
+BUNDLE_CELLS = 2**18
+
 # A task that grows trees by itself takes on about this many pairs of a cell and a tree.
-_PAIRS_PER_TASK = 1_000_000
-_FEWEST_TREES_PER_TASK = 10
-# A node in MLlib's outline of a forest: a space per level, then a split or a leaf's value.
-_OUTLINE_LINE = re.compile(r"^ {4}( *)(?:If \(feature (\d+) <= (\S+)\)|Predict: (\S+))$", re.MULTILINE)
+_PAIRS_PER_TASK = 2_000_000
+_MOST_TASKS_PER_GROUP = 8
+_GROWN = "key bigint, tree bigint, place bigint, feature bigint, last_left_bin bigint, share double, gain double"
+_COUNTS = "key bigint, tree bigint, varying array<int>, places array<bigint>, counts binary"
 
 
 @dataclass(frozen=True)
@@ -56,125 +43,160 @@ class ForestSettings:
 
 
 def fit_forest(rows: DataFrame, features: Sequence[str], settings: ForestSettings) -> DataFrame:
-    """The node table of one forest, fitted with MLlib on stored or materialized ``rows``."""
+    """The node table of one forest, fitted on stored or materialized ``rows``."""
     cells = Cells.of(rows, features)
-    groves = _fit_groves(cells.counts, features, settings)
-    return cells.in_feature_units(node_table(rows.sparkSession, groves, features))
+    return _node_table(_grow(cells, features, settings).drop("key"), cells, features, settings)
+
+
+def fit_forest_per_group(rows: DataFrame, key: str, features: Sequence[str], settings: ForestSettings) -> DataFrame:
+    """The node tables of one forest per bigint ``key``: for each, what :func:`fit_forest` makes of its rows."""
+    cells = Cells.of(rows, features, [key])
+    return _node_table(_grow(cells, features, settings).withColumnRenamed("key", key), cells, features, settings)
 
 
 def feature_importances(rows: DataFrame, features: Sequence[str], settings: ForestSettings) -> DataFrame:
     """Each feature's share of a forest's decrease in impurity, ranked; all 0 if no tree can split."""
-    shares = np.zeros(len(features))
-    if not rows.isEmpty():
-        for grove in _fit_groves(Cells.of(rows, features).counts, features, settings):
-            shares += grove.featureImportances.toArray() * grove.getNumTrees
-    importance = {name: round(float(share / (shares.sum() or 1)), 4) for name, share in zip(features, shares)}
+    found = _importances(_grow(Cells.of(rows, features), features, settings), features).drop("key")
+    importance = dict.fromkeys(features, 0.0) | dict(found.collect())
     ranked = sorted(features, key=lambda name: (-importance[name], name))
     listed = [(name, importance[name], rank, rank <= 10) for rank, name in enumerate(ranked, 1)]
     schema = "feature_name string, importance double, importance_rank int, in_top_ten boolean"
     return small_frame(rows.sparkSession, listed, schema)
 
 
-def fit_forest_per_group(rows: DataFrame, key: str, features: Sequence[str], settings: ForestSettings) -> DataFrame:
-    """The node tables of one forest per bigint ``key``. Every tree is grown from all rows of its group.
-
-    MLlib fits one forest at a time, which suits only the groups with very many cells. The trees of
-    the others are grown inside tasks, divided among more of them the more cells a group has.
-    """
-    spark, cells = rows.sparkSession, Cells.of(rows, features, [key])
-    groups = SizedGroups.of(cells.counts, key, _CELLS_PER_ROW * rows_per_task(spark))
-    nodes = _grow_in_tasks(groups, features, settings)
-    if groups.large_keys:
-        scratch = Workspace.open(spark, None)
-
-        def fit_large(group: int, counts: DataFrame) -> None:
-            fitted = node_table(spark, _fit_groves(counts, features, settings), features)
-            fitted.write.parquet(f"{scratch.path('nodes')}/{key}={group}")
-
-        concurrently(spark, *[partial(fit_large, group, counts) for (group,), counts in groups.waves(1)])
-        nodes = nodes.unionByName(scratch.read("nodes", nodes.schema))
+def importances_per_group(rows: DataFrame, key: str, features: Sequence[str], settings: ForestSettings) -> DataFrame:
+    """``key``, ``feature_name`` and ``importance`` of the features that each group's forest splits on."""
+    return _importances(_grow(Cells.of(rows, features, [key]), features, settings), features).withColumnRenamed("key", key)
+
+
+def _importances(grown: DataFrame, features: Sequence[str]) -> DataFrame:
+    gains = grown.where("feature >= 0").groupBy("key", "tree", "feature").agg(F.sum("gain").alias("gain"))
+    in_tree = gains.withColumn("share", F.col("gain") / F.sum("gain").over(Window.partitionBy("key", "tree")))
+    shares = in_tree.groupBy("key", _feature_name(features)).agg(F.sum("share").alias("share"))
+    importance = F.round(F.col("share") / F.sum("share").over(Window.partitionBy("key")), 4)
+    return shares.select("key", "feature_name", importance.alias("importance"))
+
+
+def _node_table(grown: DataFrame, cells: Cells, features: Sequence[str], settings: ForestSettings) -> DataFrame:
+    first_id, place, is_leaf = F.shiftleft("tree", settings.max_depth + 1), F.col("place"), F.col("feature") < 0
+    nodes = grown.select(
+        *cells.keys,
+        (first_id + place).alias("node_id"),
+        F.col("tree").alias("tree_id"),
+        (F.length(F.bin(place)) - 1).alias("node_depth"),
+        is_leaf.alias("is_leaf"),
+        _feature_name(features),
+        F.col("last_left_bin").alias("threshold"),
+        F.lit(True).alias("missing_left"),
+        (first_id + F.when(is_leaf, place).otherwise(2 * place)).alias("left_id"),
+        (first_id + F.when(is_leaf, place).otherwise(2 * place + 1)).alias("right_id"),
+        F.col("share").alias("churn_share"),
+    )
     return cells.in_feature_units(nodes)
 
 
-def _grow_in_tasks(groups: SizedGroups, features: Sequence[str], settings: ForestSettings) -> DataFrame:
-    key, trees, max_depth, seed = groups.key, settings.trees, settings.max_depth, settings.seed
-
-    def grow_share(task: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
-        group, share, shares = task
-        nodes = grow(cells, features, np.arange(share.as_py(), trees, shares.as_py()), max_depth, seed)
-        return nodes.add_column(0, key, pa.repeat(group, len(nodes)))
-
-    most_shares = math.ceil(trees / _FEWEST_TREES_PER_TASK)
-    shares = F.least(F.ceil(F.col("group_rows") * trees / _PAIRS_PER_TASK), F.lit(most_shares))
-    copies = groups.small_rows.select(key, *features, "rows", "churners", shares.alias("_shares"))
-    copies = copies.withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
-    task = [key, "_share", "_shares"]
-    schema = StructType([StructField(key, LongType()), *NODE_SCHEMA])
-    tasks = task_count(copies.sparkSession, groups.small_rows.count() * trees / _PAIRS_PER_TASK)
-    return copies.repartition(tasks, *task).groupBy(*task).applyInArrow(grow_share, schema)
-
-
-def _fit_groves(
-    cells: DataFrame, features: Sequence[str], settings: ForestSettings
-) -> list[RandomForestRegressionModel]:
-    """MLlib forests on the bin numbers that together have the wanted number of trees."""
-    points = materialize(_weighted_points(cells, features))
-    estimators = [
-        RandomForestRegressor(
-            numTrees=len(range(grove, settings.trees, _GROVES)),
-            maxDepth=settings.max_depth,
-            seed=settings.seed * _GROVES + grove,
-            featureSubsetStrategy="sqrt",
-            weightCol="weight",
-            # MLlib keeps a bin for the value 0, even where it does not occur.
-            maxBins=BINS + 1,
-            cacheNodeIds=True,
-        )
-        for grove in range(min(_GROVES, settings.trees))
-    ]
-    return concurrently(cells.sparkSession, *[partial(estimator.fit, points) for estimator in estimators])
-
-
-def _weighted_points(cells: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Cells as MLlib's ``features``, ``weight`` and ``label``, heavy ones in several pieces.
-
-    MLlib draws its samples by partition and position. The points are therefore put in an order that
-    depends only on their content, which makes the fit repeatable on any cluster.
-    """
-    cell_count, row_count = cells.agg(F.count("*"), F.sum("rows")).first()
-    heaviest, first = F.lit(math.ceil(row_count * _HEAVIEST_SHARE)), F.col("_first")
-    weight = F.least(F.col("rows") - first, heaviest)
-    churners = F.greatest(F.least(F.col("churners") - first, weight), F.lit(0))
-    pieces = (
-        cells.withColumn("_first", F.explode(F.sequence(F.lit(0), F.col("rows") - 1, heaviest)))
-        .repartition(math.ceil(cell_count / rows_per_task(cells.sparkSession)), *features, "_first")
-        .sortWithinPartitions(*features, "_first")
-    )
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(pieces)
-    return assembled.select("features", weight.alias("weight"), (churners / weight).alias("label"))
-
-
-def node_table(spark: SparkSession, groves: Sequence[RandomForestRegressionModel], names: Sequence[str]) -> DataFrame:
-    """The nodes of MLlib forests, read from the outline that each gives of itself."""
-    lines = [line for grove in groves for line in _OUTLINE_LINE.findall(grove.toDebugString)]
-    if len(lines) != sum(grove.totalNumNodes for grove in groves):
-        raise RuntimeError("MLlib describes its trees in a form that is not known")
-    indent, feature, threshold, share = zip(*lines)
-    depth, is_leaf = pd.Series(map(len, indent), dtype="int32"), pd.Series(share) != ""
-    # A node is followed by its left child, and the next node of that depth is its right child.
-    node_id = depth.index.to_series()
-    right_id = node_id.groupby(depth).shift(-1, fill_value=0).shift(-1, fill_value=0)
-    nodes = {
-        "node_id": node_id,
-        "tree_id": (depth == 0).cumsum() - 1,
-        "node_depth": depth,
-        "is_leaf": is_leaf,
-        "feature_name": [index and names[int(index)] for index in feature],
-        "threshold": [float(text or 0) for text in threshold],
-        "missing_left": np.ones(len(lines), dtype=bool),
-        "left_id": node_id.where(is_leaf, node_id + 1),
-        "right_id": node_id.where(is_leaf, right_id),
-        # Only leaves have a share in the outline, and rounding may have put it just outside [0, 1].
-        "churn_share": [min(max(float(text), 0.0), 1.0) if text else None for text in share],
-    }
-    return spark.createDataFrame(pa.table(nodes), NODE_SCHEMA)
+def _feature_name(features: Sequence[str]) -> Column:
+    return F.get(F.lit(["", *features]), (F.col("feature") + 1).cast("int")).alias("feature_name")
+
+
+def _grow(cells: Cells, features: Sequence[str], settings: ForestSettings) -> DataFrame:
+    """The :class:`Nodes` of every group's trees, with the group as ``key``."""
+    spark, steps, size = cells.counts.sparkSession, _Steps(tuple(features), settings), F.col("cells")
+    key = F.col(cells.keys[0]) if cells.keys else F.lit(0).cast("long")
+    counts = cells.counts.select(key.alias("key"), *features, "rows", "churners")
+    varying = F.array_compact(F.array(*[F.when(F.min(name) < F.max(name), index) for index, name in enumerate(features)]))
+    groups = materialize(counts.groupBy("key").agg(F.count("*").alias("cells"), varying.alias("varying")))
+    is_small, bundles = size <= min(BUNDLE_CELLS, rows_per_task(spark)), F.ceil(size / BUNDLE_CELLS)
+    small_cells, large_bundles = groups.agg(F.sum(F.when(is_small, size)), F.sum(F.when(~is_small, bundles))).first()
+    few = not cells.keys or fits_broadcast(groups)
+    counts = join_lookup(counts, groups, ["key"], small=few)
+    # Constant features are left out of the hash, so that adding one changes nothing.
+    content = F.xxhash64(*[F.when(F.array_contains("varying", index), F.col(name)) for index, name in enumerate(features)])
+    counts = counts.withColumn("bundle", F.pmod(content, bundles))
+
+    most = min(settings.trees, _MOST_TASKS_PER_GROUP)
+    shares = F.least(F.ceil(size * settings.trees / _PAIRS_PER_TASK), F.lit(most))
+    copies = counts.where(is_small).withColumn("shares", shares).withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    tasks = task_count(spark, (small_cells or 0) * settings.trees / _PAIRS_PER_TASK)
+    # Neighbouring task numbers keep the shares of one group apart.
+    copies = copies.withColumn("task", F.pmod(F.hash("key") + F.col("share"), F.lit(tasks)).cast("int"))
+    in_tasks = copies.repartitionById(tasks, "task").groupBy("task", "key", "share")
+    grown = in_tasks.applyInArrow(lambda share: steps.grow_share(share), _GROWN)
+    if not large_bundles:
+        return grown
+
+    large = materialize(counts.where(~is_small))
+    every_bundle = groups.where(~is_small).select("key", F.sequence(F.lit(0), bundles - 1).alias("bundle"))
+    return grown.unionByName(_grow_by_levels(large, materialize(every_bundle), task_count(spark, large_bundles), steps))
+
+
+def _grow_by_levels(cells: DataFrame, bundles: DataFrame, tasks: int, steps: "_Steps") -> DataFrame:
+    """Grow all trees of all groups of ``cells`` in one pass per level; ``bundles`` lists each group's."""
+    grown, few = small_frame(cells.sparkSession, [], _GROWN), fits_broadcast(bundles)
+
+    def by_bundle(rows: DataFrame) -> GroupedData:
+        return rows.repartition(tasks, "key", "bundle").groupBy("key", "bundle")
+
+    def next_level(depth: int) -> DataFrame:
+        def split(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from steps.split_level(counts, depth).to_batches()
+
+        so_far = join_lookup(grown, bundles, ["key"], small=few).withColumn("bundle", F.explode("bundle"))
+        both = by_bundle(cells).cogroup(by_bundle(so_far))
+        counts = both.applyInArrow(lambda bundle, nodes: steps.count_level(bundle, nodes, depth), _COUNTS)
+        return materialize(counts.groupBy("key", "tree").applyInArrow(split, _GROWN))
+
+    for depth in range(steps.settings.max_depth):
+        grown = grown.unionByName(next_level(depth))
+    return grown
+
+
+@dataclass(frozen=True)
+class _Steps:
+    """What runs in tasks."""
+
+    features: tuple[str, ...]
+    settings: ForestSettings
+
+    def grow_share(self, cells: pa.Table) -> pa.Table:
+        group = cells.slice(0, 1).to_pylist()[0]
+        trees = np.arange(group["share"], self.settings.trees, group["shares"])
+        return _as_table(group["key"], self._grower(group).grow(*self._in_order(cells), trees))
+
+    def count_level(self, cells: pa.Table, so_far: pa.Table, depth: int) -> pa.Table:
+        group, (bins, cells) = cells.slice(0, 1).to_pylist()[0], self._in_order(cells)
+        so_far = so_far.sort_by([("tree", "ascending"), ("place", "ascending")])
+        nodes, counted = Nodes(*(so_far[name].to_numpy() for name in Nodes._fields)), []
+        for number in range(self.settings.trees):
+            tree, place, first = np.array([number]), np.array([1]), np.searchsorted(nodes.tree, number)
+            sample = Sample(bins, cells, tree, self.settings.seed)
+            for _ in range(depth):
+                level, first = Nodes(*(column[first : first + len(tree)] for column in nodes)), first + len(tree)
+                sample.descend(level)
+                tree, place = level.children()
+            counts = sample.split_counts(self._grower(group).candidates(tree, place), BINS + 1)
+            counted.append((group["key"], number, group["varying"], place, counts.tobytes()))
+        types = pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()
+        return pa.table(list(map(pa.array, zip(*counted), types)), ["key", "tree", "varying", "places", "counts"])
+
+    def split_level(self, batches: Iterator[pa.RecordBatch], depth: int) -> pa.Table:
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        first = next(rows)
+        counts = sum((np.frombuffer(row["counts"]) for row in rows), np.frombuffer(first["counts"]))
+        grower, place = self._grower(first), np.array(first["places"], np.int64)
+        tree = np.full(len(place), first["tree"])
+        counts = counts.reshape(2, *grower.candidates(tree, place).shape, BINS + 1)
+        return _as_table(first["key"], grower.split(tree, place, counts, depth))
+
+    def _grower(self, group: dict) -> Grower:
+        return Grower(group["varying"], BINS + 1, self.settings.max_depth, self.settings.seed)
+
+    def _in_order(self, cells: pa.Table) -> tuple[np.ndarray, pa.Table]:
+        cells = cells.select(["bundle", *self.features, "rows", "churners"])
+        cells = cells.sort_by([(name, "ascending") for name in ("bundle", *self.features)]).combine_chunks()
+        return np.column_stack([cells[name].to_numpy() for name in self.features]), cells
+
+
+def _as_table(key: int, levels: Sequence[Nodes]) -> pa.Table:
+    nodes = Nodes(*map(np.concatenate, zip(*levels)))
+    return pa.table({"key": np.full(len(nodes.tree), key), **nodes._asdict()})

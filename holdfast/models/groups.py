@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.joins import fits_broadcast, join_lookup
 from holdfast.runtime import materialize, rows_per_task
-from holdfast.sources.workspace import Workspace
 
 _FEW_GROUPS = 16
 
@@ -22,13 +21,13 @@ class SizedGroups:
     large_keys: list[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, limit: int | None = None) -> "SizedGroups":
-        """Measure the groups of stored or materialized ``rows`` against ``limit``, by default a task's rows.
+    def of(cls, rows: DataFrame, key: str) -> "SizedGroups":
+        """Measure the groups of stored or materialized ``rows`` against a task's rows.
 
         Only the keys of large groups are collected: at most one for every task's worth of rows.
         """
         sizes = materialize(rows.groupBy(key).agg(F.count("*").alias("group_rows")))
-        is_large = F.col("group_rows") > (limit or rows_per_task(rows.sparkSession))
+        is_large = F.col("group_rows") > rows_per_task(rows.sparkSession)
         large_keys = sorted(row[key] for row in sizes.where(is_large).collect())
         rows = join_lookup(rows, sizes, [key], small=fits_broadcast(sizes))
         return cls(key, rows.where(~is_large), rows.where(is_large), large_keys)
@@ -36,13 +35,10 @@ class SizedGroups:
     def waves(self, size: int) -> list[tuple[list[int], DataFrame]]:
         """The sorted keys and the rows of the large groups, ``size`` groups at a time.
 
-        Unless there are few groups, their rows are first stored by key, so that a task meets only a few
-        of them and a wave does not scan the other waves.
+        Unless there are few groups, their rows are first arranged by key, so that a task meets only a few of them.
         """
         rows = self.large_rows
         if len(self.large_keys) > min(size, _FEW_GROUPS):
-            scratch = Workspace.open(rows.sparkSession, None)
-            scratch.replace_partitions("large_groups", rows.hint("rebalance", self.key), self.key)
-            rows = scratch.read("large_groups", rows.schema)
+            rows = materialize(rows.hint("rebalance", self.key))
         waves = [self.large_keys[start : start + size] for start in range(0, len(self.large_keys), size)]
         return [(keys, rows.where(F.col(self.key).between(keys[0], keys[-1]))) for keys in waves]

@@ -1,11 +1,17 @@
 """Growing and walking decision trees in NumPy, one level of many trees at a time.
 
-A forest is a table with one row per node. A leaf has an empty ``feature_name`` and names itself as
-both of its children.
+A level needs nothing but its *split counts*, which add up over cells, and all randomness is drawn
+from the seed and the number of a tree, a node or a bundle of cells. The trees are therefore the same
+whether one task counts all cells or many tasks count some each.
+
+A stored forest is a table with one row per node. A leaf has an empty ``feature_name`` and names
+itself as both of its children.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -14,96 +20,118 @@ import pyarrow as pa
 # About this many pairs of a row and a tree are worked on together, which keeps them in the CPU's cache.
 _BATCH_PAIRS = 50_000
 _SMALLEST_GAIN = 1e-9
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+class Nodes(NamedTuple):
+    """Nodes of growing trees. ``place`` numbers a tree's nodes as in a binary heap; a leaf has ``feature`` -1."""
+
+    tree: np.ndarray
+    place: np.ndarray
+    feature: np.ndarray
+    last_left_bin: np.ndarray
+    share: np.ndarray
+    gain: np.ndarray
 
+    def children(self) -> tuple[np.ndarray, np.ndarray]:
+        """The trees and places of the next level."""
+        splits = self.feature >= 0
+        return np.repeat(self.tree[splits], 2), (2 * self.place[splits, None] + [0, 1]).ravel()
 
-def grow(cells: pa.Table, names: Sequence[str], tree_ids: np.ndarray, max_depth: int, seed: int) -> pa.Table:
-    """The nodes of the given trees of a random forest; the order of the cells does not matter.
 
-    ``cells`` has a bin number for each of ``names``, ``rows`` and ``churners``. Each tree sees a
-    bootstrap sample of the rows, and each node takes the split with the least Gini impurity among a
-    random square root of the features.
+class Sample:
+    """The bootstrap samples of some trees: entry by entry, which ``cell`` sits in which ``node`` of a level.
+
+    Every row is drawn a Poisson number of times. The draws of equal rows add up to a Poisson number
+    again, so a cell takes two draws however many rows it stands for.
     """
-    cells = cells.sort_by([(name, "ascending") for name in names])
-    bins = np.column_stack([cells[name].to_numpy() for name in names])
-    rows, churners = cells["rows"].to_numpy(), cells["churners"].to_numpy()
-    batches = np.array_split(tree_ids, min(len(tree_ids), math.ceil(len(tree_ids) * len(rows) / _BATCH_PAIRS)))
-    levels = [level for batch in batches for level in _grow_levels(bins, rows, churners, batch, max_depth, seed)]
-    tree, place, depth, feature, threshold, share = map(np.concatenate, zip(*levels))
-
-    # Within its tree a node is numbered as in a binary heap.
-    first_id, is_leaf = tree << (max_depth + 1), feature < 0
-    return pa.table(
-        {
-            "node_id": first_id + place,
-            "tree_id": tree,
-            "node_depth": depth.astype(np.int32),
-            "is_leaf": is_leaf,
-            "feature_name": pa.array(["", *names]).take(feature + 1),
-            "threshold": threshold.astype(float),
-            "missing_left": np.ones_like(is_leaf),
-            "left_id": first_id + np.where(is_leaf, place, 2 * place),
-            "right_id": first_id + np.where(is_leaf, place, 2 * place + 1),
-            "churn_share": share,
-        }
-    )
-
-
-def _grow_levels(
-    bins: np.ndarray, rows: np.ndarray, churners: np.ndarray, tree: np.ndarray, max_depth: int, seed: int
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield the nodes of each level. ``node``, ``cell``, ``weight`` and ``hits`` list who sits in which node."""
-    random = np.random.default_rng([seed, tree[0]])
-    draws = random.multinomial(rows.sum(), np.concatenate([churners, rows - churners]) / rows.sum(), len(tree))
-    churned, stayed = np.hsplit(draws.astype(float), 2)
-    node, cell = np.nonzero(churned + stayed)
-    weight, hits, place = (churned + stayed)[node, cell], churned[node, cell], np.ones_like(tree)
-    for depth in range(max_depth + 1):
-        size, positive = np.bincount(node, weight, len(tree)), np.bincount(node, hits, len(tree))
-        feature, threshold = np.full(len(tree), -1), np.zeros(len(tree), dtype=int)
-        undecided = (positive > 0) & (positive < size) & (depth < max_depth)
-        node, cell, weight, hits = _members(undecided, node, cell, weight, hits)
-        if undecided.any():
-            feature[undecided], threshold[undecided] = _best_splits(bins, node, cell, weight, hits, random)
-        yield tree, place, np.full(len(tree), depth), feature, threshold, positive / size
-
-        splits = feature >= 0
-        node, cell, weight, hits = _members(splits[undecided], node, cell, weight, hits)
-        node = 2 * node + (bins[cell, feature[splits][node]] > threshold[splits][node])
-        tree, place = np.repeat(tree[splits], 2), (2 * place[splits, None] + [0, 1]).ravel()
-
-
-def _members(chosen: np.ndarray, node: np.ndarray, *lists: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The entries that sit in the ``chosen`` nodes, which are numbered anew from 0."""
-    kept = np.flatnonzero(chosen[node])
-    return (np.cumsum(chosen) - 1)[node[kept]], *(entries[kept] for entries in lists)
-
-
-def _best_splits(
-    bins: np.ndarray,
-    node: np.ndarray,
-    cell: np.ndarray,
-    weight: np.ndarray,
-    hits: np.ndarray,
-    random: np.random.Generator,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's best feature (-1 if no split helps), and the last bin that goes left."""
-    nodes, width, height = node.max() + 1, bins.shape[1], int(bins.max()) + 1
-    best, feature, threshold = np.full(nodes, _SMALLEST_GAIN), np.full(nodes, -1), np.zeros(nodes, dtype=int)
-    for candidate in random.random((width, nodes)).argsort(axis=0)[: math.ceil(math.sqrt(width))]:
-        slot = node * height + bins.take(cell * width + candidate[node])
-        left_size, left_hits = (
-            np.bincount(slot, each, nodes * height).reshape(nodes, height).cumsum(axis=1) for each in (weight, hits)
-        )
-        size, positive = left_size[:, -1:], left_hits[:, -1:]
+
+    def __init__(self, bins: np.ndarray, cells: pa.Table, trees: np.ndarray, seed: int):
+        bundle, churners, rows = (cells[name].to_numpy() for name in ("bundle", "churners", "rows"))
+        numbers, starts = np.unique(bundle, return_index=True)
+        bundles = list(zip(numbers, np.hsplit(np.stack([churners, rows - churners]), starts[1:])))
+        draws = [
+            np.hstack([np.random.default_rng([seed, tree, number]).poisson(counts) for number, counts in bundles])
+            for tree in trees
+        ]
+        churned, stayed = np.stack(draws, axis=1).astype(float)
+        drawn = churned + stayed
+        self.bins, (self.node, self.cell) = bins, np.nonzero(drawn)
+        self.weight, self.hits = drawn[self.node, self.cell], churned[self.node, self.cell]
+
+    def split_counts(self, candidates: np.ndarray, height: int) -> np.ndarray:
+        """The drawn rows and the churners among them, by candidate, node and bin."""
+        counts = np.zeros((2, *candidates.shape, height))
+        first_slot, first_bin = self.node * height, self.cell * self.bins.shape[1]
+        for rank, feature in enumerate(candidates):
+            slot = first_slot + self.bins.take(first_bin + feature.take(self.node))
+            for counted, each in zip(counts[:, rank], (self.weight, self.hits)):
+                counted[:] = np.bincount(slot, each, counted.size).reshape(counted.shape)
+        return counts
+
+    def descend(self, level: Nodes) -> None:
+        """Move the entries to the children of their nodes, dropping those that sit in leaves."""
+        splits = level.feature >= 0
+        kept = np.flatnonzero(splits.take(self.node))
+        node, self.cell, self.weight, self.hits = (each.take(kept) for each in (self.node, self.cell, self.weight, self.hits))
+        own_bin = self.bins.take(self.cell * self.bins.shape[1] + level.feature.take(node))
+        self.node = 2 * (np.cumsum(splits) - 1).take(node) + (own_bin > level.last_left_bin.take(node))
+
+
+@dataclass(frozen=True)
+class Grower:
+    """The rules of one group's forest; ``varying`` lists the features that are not constant in the group."""
+
+    varying: Sequence[int]
+    height: int
+    max_depth: int
+    seed: int
+
+    def grow(self, bins: np.ndarray, cells: pa.Table, trees: np.ndarray) -> list[Nodes]:
+        """The levels of whole trees, given all cells of the group."""
+        levels = []
+        for tree in np.array_split(trees, min(len(trees), math.ceil(len(trees) * len(bins) / _BATCH_PAIRS))):
+            sample, place = Sample(bins, cells, tree, self.seed), np.ones_like(tree)
+            for depth in range(self.max_depth):
+                counts = sample.split_counts(self.candidates(tree, place), self.height)
+                level, *leaves = self.split(tree, place, counts, depth)
+                levels += [level, *leaves]
+                tree, place = level.children()
+                if leaves or not len(tree):
+                    break
+                sample.descend(level)
+        return levels
+
+    def candidates(self, tree: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """For each node, a column with a random square root of the varying features."""
+        features = np.array(self.varying or [0])
+        lots = np.full((len(features), len(tree)), self.seed, np.uint64)
+        for part in (tree, place, features[:, None], place):
+            lots = (lots ^ lots >> 32 ^ part.astype(np.uint64)) * _HASH_MULTIPLIER
+        return features[lots.argsort(axis=0)[: math.ceil(math.sqrt(len(features)))]]
+
+    def split(self, tree: np.ndarray, place: np.ndarray, counts: np.ndarray, depth: int) -> list[Nodes]:
+        """The level whose nodes take the split with the least Gini impurity; after the last level, also its leaves."""
+        left_size, left_hits = counts.cumsum(axis=-1)
+        size, hits, node = left_size[0, :, -1:], left_hits[0, :, -1:], np.arange(len(tree))
         # Half the decrease in Gini impurity, weighted by rows.
-        gain = (left_hits * size - positive * left_size) ** 2 / np.maximum(left_size * (size - left_size) * size, 1)
-        top = gain.max(axis=1)
-        better = np.flatnonzero(top > best)
-        cut = gain[better].argmax(axis=1)
+        gains = (left_hits * size - hits * left_size) ** 2 / np.maximum(left_size * (size - left_size) * size, 1)
+        best = gains.max(axis=-1).argmax(axis=0)
+        gains, left_size, left_hits = gains[best, node], left_size[best, node], left_hits[best, node]
+        cut = gains.argmax(axis=-1)
+        splits = gains[node, cut] > _SMALLEST_GAIN
         # Empty bins between the two sides are shared out evenly.
-        gap = (left_size[better] == left_size[better, cut, None]).sum(axis=1)
-        best[better], feature[better], threshold[better] = top[better], candidate[better], cut + gap // 2
-    return feature, threshold
+        gap = (left_size == left_size[node, cut, None]).sum(axis=-1)
+        feature = np.where(splits, self.candidates(tree, place)[best, node], -1)
+        # A tree that drew none of a tiny group's rows has no opinion.
+        share = np.where(size > 0, hits / np.maximum(size, 1), 0.5).ravel()
+        level = Nodes(tree, place, feature, cut + gap // 2, share, gains[node, cut] * splits)
+        if depth + 1 < self.max_depth:
+            return [level]
+        left_size, left_hits = left_size[node, cut, None][splits], left_hits[node, cut, None][splits]
+        shares = np.hstack([left_hits / left_size, (hits[splits] - left_hits) / (size[splits] - left_size)]).ravel()
+        nothing = np.zeros(len(shares), np.int64)
+        return [level, Nodes(*level.children(), nothing - 1, nothing, shares, nothing.astype(float))]
 
 
 class Forest:

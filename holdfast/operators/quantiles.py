@@ -7,7 +7,7 @@ values around each wanted rank are kept, and the others are merged into one row
 number line, which preserves every rank.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -27,9 +27,16 @@ APPROXIMATE_ACCURACY = 5_000
 
 
 def column_quantiles(
-    rows: DataFrame, columns: Sequence[str], points: Mapping[str, float], keys: Sequence[str] = ()
+    rows: DataFrame,
+    columns: Sequence[str],
+    points: Mapping[str, float],
+    keys: Sequence[str] = (),
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """:func:`exact_quantiles` of several double columns: a row per group and ``column_name`` with values."""
+    """:func:`exact_quantiles` of several double columns: a row per group and ``column_name`` with values.
+
+    A caller who knows each group's ``row_count`` saves a pass by giving it in ``sizes``.
+    """
     keys, columns = list(keys), list(columns)
     group = [*keys, "column_name"]
 
@@ -49,8 +56,9 @@ def column_quantiles(
 
     if not keys:
         return by_counting(rows)
-    sizes = rows.groupBy(*keys).count()
-    large = materialize(sizes.where(F.col("count") > rows_per_task(rows.sparkSession)).select(*keys))
+    if sizes is None:
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    large = materialize(sizes.where(F.col("row_count") > rows_per_task(rows.sparkSession)).select(*keys))
     if large.isEmpty():
         return by_sorting(rows)
     few = fits_broadcast(large)
@@ -69,11 +77,8 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], points: Mapping[str,
     Quantile ``p`` lies at zero-based position ``p * (n - 1)`` of the ``n`` sorted values, linearly
     between its neighbours. Null values are left out, and groups without values give no row.
     """
-    counts = counts.where(F.col("value").isNotNull())
-    for resolution in _CELLS_PER_DOUBLING:
-        if largest_group(counts, keys) <= rows_per_task(counts.sparkSession):
-            break
-        counts = materialize(_merge_unwanted(counts, keys, points.values(), resolution))
+    wanted = reduce(or_, [_holds(near(_position(point))) for point in points.values() for near in (F.floor, F.ceil)])
+    counts = _narrowed(counts.where(F.col("value").isNotNull()), keys, wanted)
     quantiles = _interpolated(points, lambda rank: F.max(F.when(_holds(rank), F.col("value"))))
     return _with_ranks(counts, keys).groupBy(*keys, "value_count").agg(*quantiles)
 
@@ -81,23 +86,17 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], points: Mapping[str,
 def equal_count_edges(rows: DataFrame, columns: Sequence[str], bins: int, keys: Sequence[str] = ()) -> DataFrame:
     """Per group and ``column_name``, the sorted ``edges`` between at most ``bins`` about equally full bins.
 
-    Unlike a sketch's, the edges depend on neither row order nor partitioning. Values must not be null.
+    Each value lies in the bin of the exact middle of its ranks, and an edge lies halfway between the
+    values on its two sides. Unlike a sketch's, the edges depend on nothing but the values, which must not be null.
     """
-    group, value = [*keys, "column_name"], F.col("value")
-
-    def merged(spans: DataFrame, together: Column) -> DataFrame:
-        ends = F.min(value).alias("value"), F.max("highest").alias("highest")
-        return spans.groupBy(*group, together.alias("_span")).agg(*ends, F.sum("copies").alias("copies"))
+    group, value, end, copies = [*keys, "column_name"], F.col("value"), F.col("_end"), F.col("copies")
 
-    spans = value_counts(rows.unpivot(list(keys), list(columns), "column_name", "value"), group, "value")
-    spans = spans.withColumn("highest", value)
-    for resolution in reversed(_CELLS_PER_DOUBLING[:-1]):
-        if largest_group(spans, group) <= rows_per_task(rows.sparkSession):
-            break
-        spans = materialize(merged(spans, value_cell(value, resolution)))
+    def bin_at(rank: Column) -> Column:
+        return F.floor(rank / F.col("value_count") * bins)
 
-    middle = (F.col("_end") - F.col("copies") / 2) / F.col("value_count")
-    spans = merged(_with_ranks(spans, group), F.floor(middle * bins))
+    counts = value_counts(rows.unpivot(list(keys), list(columns), "column_name", "value"), group, "value")
+    counts = _narrowed(counts, group, bin_at(end - copies + 0.5) != bin_at(end - 0.5))
+    spans = _with_ranks(counts, group).groupBy(*group, bin_at(end - copies / 2)).agg(*_merged())
     edge = F.lag("highest").over(Window.partitionBy(*group).orderBy(value)) / 2 + value / 2
     return spans.withColumn("edge", edge).groupBy(*group).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
 
@@ -119,15 +118,24 @@ def _interpolated(points: Mapping[str, float], value_at: Callable[[Column], Colu
     return [quantile(point).alias(name) for name, point in points.items()]
 
 
-def _merge_unwanted(counts: DataFrame, keys: Sequence[str], points: Iterable[float], resolution: int) -> DataFrame:
-    """Replace the values of every cell that holds no wanted rank by a single one."""
-    counts = counts.withColumn("_cell", value_cell(F.col("value"), resolution))
-    cells = counts.groupBy(*keys, "_cell").agg(F.min("value").alias("value"), F.sum("copies").alias("copies"))
-    wanted = reduce(or_, [_holds(near(_position(point))) for point in points for near in (F.floor, F.ceil)])
-    cells = materialize(_with_ranks(cells, keys).withColumn("_wanted", wanted))
-    kept = join_lookup(counts, cells.where("_wanted").select(*keys, "_cell"), [*keys, "_cell"], "left_semi")
-    columns = [*keys, "value", "copies"]
-    return kept.select(*columns).unionByName(cells.where("NOT _wanted").select(*columns))
+def _narrowed(counts: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
+    """Merge neighbouring values until every group fits a task, sparing the runs whose ranks are ``wanted``.
+
+    A merged row has the lowest ``value`` and the ``highest`` of its run, so every rank stays what it was.
+    """
+    counts = counts.withColumn("highest", F.col("value"))
+    for resolution in _CELLS_PER_DOUBLING:
+        if largest_group(counts, keys) <= rows_per_task(counts.sparkSession):
+            break
+        placed = counts.withColumn("_cell", value_cell(F.col("value"), resolution))
+        cells = materialize(_with_ranks(placed.groupBy(*keys, "_cell").agg(*_merged()), keys).withColumn("_wanted", wanted))
+        kept = join_lookup(placed, cells.where("_wanted").select(*keys, "_cell"), [*keys, "_cell"], "left_semi")
+        counts = materialize(kept.select(*counts.columns).unionByName(cells.where("NOT _wanted").select(*counts.columns)))
+    return counts
+
+
+def _merged() -> list[Column]:
+    return [F.min("value").alias("value"), F.max("highest").alias("highest"), F.sum("copies").alias("copies")]
 
 
 def _with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

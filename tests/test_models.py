@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from holdfast.models import forest, newton, serving, trees
 from holdfast.models.cells import BINS, Cells
 from holdfast.models.groups import SizedGroups
-from holdfast.models.logistic import INTERCEPT, fit_logistic, fit_logistic_per_group
+from holdfast.models.logistic import INTERCEPT, fit_and_score_sparse, fit_logistic, fit_logistic_per_group
+from holdfast.runtime import ROWS_PER_TASK_SETTING
 from tests.support import (
     SMALL_FOREST,
     all_pairs_area,
@@ -20,6 +21,7 @@ from tests.support import (
     brute_force_logistic,
     feature_arrays,
     logistic_probability,
+    settings,
     walk,
 )
 
@@ -34,10 +36,6 @@ def planted(count, seed, slope=6.0, offset=-3.0):
     return rows
 
 
-def binned(rows):
-    return rows.assign(**{name: (rows[name] * 31).astype("int8") + 1 for name in NAMES})
-
-
 def cells_of(rows, names=NAMES):
     counts = rows.groupby(names, sort=False).label.agg(rows="size", churners="sum")
     return pa.Table.from_pandas(counts.reset_index())
@@ -102,8 +100,7 @@ def test_small_and_large_groups_get_their_own_forest(spark, grouped, as_if_huge)
     table = spark.createDataFrame(grouped)
     models = forest.fit_forest_per_group(table, "group", NAMES, SMALL_FOREST)
     nodes = models.toPandas()
-    # Only MLlib leaves the shares of inner nodes open, which shows that both ways were taken.
-    assert set(nodes[nodes.churn_share.isna()].group) == {2}
+    assert not nodes.isna().any(axis=None)
     assert (nodes[nodes.node_depth == 0].groupby("group").size() == SMALL_FOREST.trees).all()
     assert nodes.node_depth.max() == SMALL_FOREST.max_depth
 
@@ -115,53 +112,94 @@ def test_small_and_large_groups_get_their_own_forest(spark, grouped, as_if_huge)
         assert all_pairs_area(rows.label, rows.probability) > 0.8
 
 
+@pytest.mark.parametrize("flag_count", [18, 250])
+def test_the_sparse_fit_is_the_minimiser_for_any_number_of_flags(spark, flag_count):
+    rows = planted(1500, 4).assign(code=lambda table: table.index % (flag_count + 1), is_test=False)
+    table = spark.createDataFrame(rows).coalesce(1)
+    scores = fit_and_score_sparse(table, NAMES[:3], {"code": flag_count}).toPandas()
+    features, labels = feature_arrays(scores, NAMES[:3])
+    features = np.column_stack([features, np.eye(flag_count + 1)[scores.code, 1:]])
+    expected = logistic_probability(brute_force_logistic(features, labels), features)
+    assert scores.converged.all() and scores.probability.to_numpy() == pytest.approx(expected, abs=2e-4)
+    assert not fit_and_score_sparse(table, NAMES[:3], {"code": flag_count}, max_iterations=2).first().converged
+
+
+def test_a_forest_is_the_same_in_one_task_in_many_and_beside_other_groups(spark, grouped):
+    table = spark.createDataFrame(grouped)
+    in_tasks = forest.fit_forest_per_group(table, "group", NAMES, SMALL_FOREST)
+    with settings(spark, {ROWS_PER_TASK_SETTING: "40"}):
+        assert_same_rows(forest.fit_forest_per_group(table, "group", NAMES, SMALL_FOREST), in_tasks, tolerance=0)
+    alone = forest.fit_forest(table.where("group = 2"), NAMES[:3], SMALL_FOREST)
+    assert_same_rows(alone, in_tasks.where("group = 2").drop("group"), tolerance=0)
+
+
+def test_the_counts_of_several_bundles_add_up_to_the_same_trees(spark, monkeypatch):
+    monkeypatch.setattr(forest, "BUNDLE_CELLS", 200)
+    table, names = spark.createDataFrame(planted(900, 13)), NAMES[:3]
+    cells = Cells.of(table, names).counts
+    bundle = F.pmod(F.xxhash64(*names), F.lit(-(-cells.count() // 200)))
+    cells = cells.withColumn("bundle", bundle).orderBy("bundle", *names).toArrow()
+    grower = trees.Grower([0, 1, 2], BINS + 1, SMALL_FOREST.max_depth, SMALL_FOREST.seed)
+    levels = grower.grow(cells.select(names).to_pandas().to_numpy(), cells, np.arange(SMALL_FOREST.trees))
+    expected = sorted(node for level in levels for node in zip(level.tree, level.place, level.share))
+    nodes = forest.fit_forest(table, names, SMALL_FOREST).orderBy("node_id").collect()
+    assert [(node.tree_id, node.churn_share) for node in nodes] == [(tree, share) for tree, _, share in expected]
+
+
 def test_every_split_is_the_best_one_for_the_bootstrap_sample():
-    cells = cells_of(binned(planted(60, 5)).sort_values("signal"), ["signal"])
-    nodes = trees.grow(cells, ["signal"], np.array([3]), 4, 42).to_pandas().set_index("node_id")
-    values, rows, churners = (column.to_numpy() for column in cells.columns)
-    weights = np.random.default_rng([42, 3]).multinomial(60, np.concatenate([churners, rows - churners]) / 60)
-    sample, hits = np.repeat(np.tile(values, 2), weights), np.repeat(np.repeat([1, 0], len(values)), weights)
+    rows = planted(60, 5).assign(signal=lambda table: (table.signal * 31).astype("int8") + 1, bundle=0)
+    cells, tree = cells_of(rows.sort_values("signal"), ["bundle", "signal"]), np.array([3])
+    bins = cells["signal"].to_numpy()[:, None]
+    drawn = trees.Sample(bins, cells, tree, 42)
+    counts = np.concatenate([drawn.hits, drawn.weight - drawn.hits]).astype(int)
+    sample, hits = np.repeat(np.tile(bins[drawn.cell, 0], 2), counts), np.repeat([1, 0], len(drawn.cell)).repeat(counts)
+    levels = trees.Grower([0], BINS + 1, 4, 42).grow(bins, cells, tree)
+    nodes = {node.place: node for level in levels for node in map(trees.Nodes._make, zip(*level))}
 
     def impurity(members, threshold):
         sides = [hits[members & side] for side in (sample <= threshold, sample > threshold)]
         return sum(len(side) * side.var() for side in sides if len(side))
 
-    def check(node_id, members):
-        node = nodes.loc[node_id]
-        assert node.churn_share == pytest.approx(hits[members].mean())
+    def check(place, members):
+        node = nodes[place]
+        assert node.share == pytest.approx(hits[members].mean())
         best = min(impurity(members, threshold) for threshold in sample[members])
-        if not node.is_leaf:
-            assert impurity(members, node.threshold) == pytest.approx(best)
-            check(node.left_id, members & (sample <= node.threshold))
-            check(node.right_id, members & (sample > node.threshold))
-        elif node.node_depth < 4:
+        if node.feature >= 0:
+            assert impurity(members, node.last_left_bin) == pytest.approx(best)
+            assert node.gain == pytest.approx(impurity(members, np.inf) - best)
+            check(2 * place, members & (sample <= node.last_left_bin))
+            check(2 * place + 1, members & (sample > node.last_left_bin))
+        elif place < 2**4:
             assert impurity(members, np.inf) == pytest.approx(best)
 
-    check(nodes.index[nodes.node_depth == 0][0], np.ones(60, dtype=bool))
+    check(1, np.ones(len(sample), dtype=bool))
 
 
-def test_a_forest_with_a_loop_is_refused():
-    rows = binned(planted(60, 5))
-    nodes = trees.grow(cells_of(rows), NAMES, np.arange(5), 2, 42).to_pandas()
+def test_the_noise_of_a_bootstrap_keeps_shrinking_as_rows_grow():
+    for rows in (10**2, 10**8):
+        cells = pa.table({"bundle": [0], "rows": [rows], "churners": [rows // 2]})
+        drawn = trees.Sample(np.ones((1, 1), "int8"), cells, np.arange(400), 42)
+        assert np.std(drawn.hits / drawn.weight) == pytest.approx(0.5 / np.sqrt(rows), rel=0.15)
+
+
+def test_a_forest_with_a_loop_is_refused(spark):
+    rows = planted(60, 5)
+    nodes = forest.fit_forest(spark.createDataFrame(rows), NAMES, SMALL_FOREST).toPandas()
     looping = nodes.assign(left_id=nodes.node_id)
     with pytest.raises(ValueError, match="never reaches a leaf"):
         trees.Forest(looping, NAMES).mean_leaf_share(rows[NAMES].to_numpy(float))
 
 
-def test_trees_grown_in_a_task_are_as_good_as_mllibs_and_ignore_row_order(spark):
-    settings = forest.ForestSettings(trees=40, max_depth=5)
-    training, test = planted(1500, 6), planted(3000, 7)
-
-    def grow(rows):
-        return trees.grow(cells_of(binned(rows)), NAMES, np.arange(settings.trees), settings.max_depth, 42).to_pandas()
-
-    nodes = grow(training)
-    pd.testing.assert_frame_equal(nodes, grow(training.sample(frac=1, random_state=0)))
-    own = all_pairs_area(test.label, trees.Forest(nodes, NAMES).mean_leaf_share(binned(test)[NAMES].to_numpy(float)))
-    model = forest.fit_forest(spark.createDataFrame(training), NAMES, settings)
-    scores = serving.score_forest(spark.createDataFrame(test), model).toPandas()
-    assert own == pytest.approx(all_pairs_area(scores.label, scores.probability), abs=0.01)
-    assert own == pytest.approx(all_pairs_area(test.label, test.signal), abs=0.02)
+def test_the_forest_is_as_good_as_mllibs(spark):
+    training, test = spark.createDataFrame(planted(1500, 6)), spark.createDataFrame(planted(3000, 7))
+    assembler = VectorAssembler(inputCols=NAMES, outputCol="features")
+    mllib = RandomForestRegressor(numTrees=40, maxDepth=5, featureSubsetStrategy="sqrt", seed=42)
+    test = mllib.fit(assembler.transform(training)).transform(assembler.transform(test)).drop("features")
+    model = forest.fit_forest(training, NAMES, forest.ForestSettings(trees=40, max_depth=5))
+    scores = serving.score_forest(test, model).toPandas()
+    own = all_pairs_area(scores.label, scores.probability)
+    assert own == pytest.approx(all_pairs_area(scores.label, scores.prediction), abs=0.01)
+    assert own == pytest.approx(all_pairs_area(scores.label, scores.signal), abs=0.02)
 
 
 def test_a_forest_does_not_depend_on_the_layout_of_its_rows(spark):
@@ -170,18 +208,12 @@ def test_a_forest_does_not_depend_on_the_layout_of_its_rows(spark):
     assert_same_rows(again, forest.fit_forest(table, NAMES, SMALL_FOREST))
 
 
-def test_a_node_table_scores_as_mllibs_own_model_does(spark):
-    table = VectorAssembler(inputCols=NAMES, outputCol="features").transform(spark.createDataFrame(planted(600, 8)))
-    model = RandomForestRegressor(numTrees=12, maxDepth=6, predictionCol="probability").fit(table)
-    scores = serving.score_forest(table, forest.node_table(spark, [model], NAMES))
-    assert_same_rows(scores.drop("features"), model.transform(table).drop("features"))
-
-
 def test_cells_count_every_row_in_the_bins_between_their_edges(spark):
     rows = planted(3200, 10).assign(flag=lambda table: (table.index > 0).astype(float))
     cells = Cells.of(spark.createDataFrame(rows), NAMES)
     edges = dict(cells.edges.collect())
-    assert (len(edges["signal"]), edges["flag"], edges["constant"]) == (BINS - 1, [0.5], [])
+    assert {name: len(found) for name, found in edges.items()} == {"signal": BINS - 1, "noise": BINS - 1}
+    edges |= {"flag": [0.5], "constant": [0.5]}
     numbers = rows.assign(**{name: np.searchsorted(edges[name], rows[name]) + 1 for name in NAMES})
     assert set(numbers.signal.value_counts()) == {100}
     assert_same_rows(cells.counts, cells_of(numbers))
