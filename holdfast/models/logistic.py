@@ -3,18 +3,17 @@
 MLlib's solver fits one model at a time, takes dozens of passes and stops about 1e-6 short of the
 optimum. With a few dozen features Newton's method reaches it in about seven passes, each a plain
 Spark aggregation, and any number of models can share those passes. Its cost grows with the square
-of the number of features, so MLlib takes over where there are very many.
+of the number of features, so a model with a flag for every category in the data is left to MLlib.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,16 +64,29 @@ def fit_logistic_per_group(
     return _as_model_table(fitted)
 
 
-def fit_and_score_sparse(training: DataFrame, rows: DataFrame, features: Sequence[str], flag_count: int) -> DataFrame:
-    """Add ``probability`` to ``rows``, by a model of the ``features`` and ``active_flags`` of ``training``."""
-    stages = [
-        CountVectorizer(inputCol="active_flags", outputCol="flags", vocabSize=flag_count),
-        VectorAssembler(inputCols=[*features, "flags"], outputCol="features"),
-        # MLlib averages the loss, so the penalty is divided by the number of rows.
-        LogisticRegression(regParam=1 / training.count(), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-8),
-    ]
-    scores = Pipeline(stages=stages).fit(training).transform(rows)
-    return scores.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+def fit_and_score_sparse(
+    split: DataFrame, features: Sequence[str], flag_counts: Mapping[str, int], max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
+    """Add ``probability`` and ``converged`` to a stored or materialized ``split``, by a fit on the rows not ``is_test``.
+
+    Beside the ``features``, the model has a flag for every positive value of each column of codes in
+    ``flag_counts``, which gives its greatest code. Rows are sparse vectors, so there may be any number of flags.
+    """
+    coded = [name for name, count in flag_counts.items() if count]
+    rows, flags = split, [f"_{name}_flags" for name in coded]
+    if coded:
+        # The encoder leaves out the last value, so code 0 is moved there.
+        rows = split.withColumns({f"_{name}": F.pmod(F.col(name) - 1, F.lit(flag_counts[name] + 1)) for name in coded})
+        rows = OneHotEncoder(inputCols=[f"_{name}" for name in coded], outputCols=flags).fit(rows).transform(rows)
+    rows = VectorAssembler(inputCols=[*features, *flags], outputCol="features").transform(rows)
+    training = rows.where("NOT is_test")
+    # MLlib averages the loss, so the penalty is divided by the number of rows.
+    solver = LogisticRegression(regParam=1 / training.count(), standardization=False, maxIter=max_iterations, tol=1e-9)
+    model = solver.fit(training)
+    converged = model.summary.totalIterations < max_iterations
+    logger.log(logging.INFO if converged else logging.WARNING, "sparse logistic fit converged: %s", converged)
+    probability = vector_to_array("probability")[1].alias("probability")
+    return model.transform(rows).select(*split.columns, probability, F.lit(converged).alias("converged"))
 
 
 def _fit_together(

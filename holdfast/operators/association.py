@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import chi_square_tail
 from holdfast.operators.profile import melt
-from holdfast.runtime import collect_bounded, materialize
-
-# The same limit that Spark puts on the columns of a pivot.
-MAX_CROSSTAB_COLUMNS = 10_000
+from holdfast.runtime import materialize
 
 
 def pearson(x: str, y: str) -> Column:
@@ -45,13 +42,11 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def crosstab(rows: DataFrame, category: str, label: str) -> DataFrame:
     """Rows per category and label, absent combinations as 0, with their share of the category."""
     cells = materialize(rows.dropna(subset=[category, label]).groupBy(category, label).count())
-    labels = collect_bounded(cells.select(label).distinct(), MAX_CROSSTAB_COLUMNS, f"values of {label}")
-    every_label = F.lit([row[0] for row in labels]).cast(f"array<{dict(cells.dtypes)[label]}>")
-    lines = cells.groupBy(category).agg(
-        F.map_from_entries(F.collect_list(F.struct(label, "count"))).alias("_counts"), F.sum("count").alias("_total")
-    )
-    count = F.coalesce(F.try_element_at("_counts", F.col(label)), F.lit(0))
-    return lines.withColumn(label, F.explode(every_label)).select(
+    totals = cells.groupBy(category).agg(F.sum("count").alias("_total"))
+    # The grid is the result itself. It pairs only the two sets of different values, however large they are.
+    grid = totals.crossJoin(cells.select(label).distinct())
+    count = F.coalesce("count", F.lit(0))
+    return grid.join(cells, [category, label], "left").select(
         category, label, count.alias("row_count"), (count / F.col("_total")).alias("row_share")
     )
 

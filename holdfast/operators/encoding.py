@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 from holdfast.operators.joins import fits_broadcast, join_lookup
 from holdfast.operators.ordering import number_rows
 from holdfast.operators.profile import melt
-from holdfast.runtime import collect_bounded, materialize
+from holdfast.runtime import materialize
 
 # A value this close to an edge is on it, so that rounding in a scaled column cannot move it.
 _EDGE_TOLERANCE = 1e-12
 
-# Each flag is a column of its own. Beyond this many, use the sparse form.
-MAX_FLAG_COLUMNS = 200
-
 
 @dataclass(frozen=True)
 class Bins:
@@ -80,10 +77,9 @@ def with_flags(rows: DataFrame, flags: Mapping[str, tuple[str, str]]) -> DataFra
     return rows.withColumns({name: flag(column, value) for name, (column, value) in flags.items()})
 
 
-def flags_found(codes: DataFrame) -> dict[str, tuple[str, str]]:
-    """The ``flags`` for :func:`with_flags` that cover all categories of :func:`fit_codes` but each column's first."""
-    categories = collect_bounded(codes.where("code > 0"), MAX_FLAG_COLUMNS, "flag columns")
-    return {f"{row.column_name}_{row.code}": (row.column_name, row.category) for row in sorted(categories)}
+def flag_counts(codes: DataFrame) -> dict[str, int]:
+    """For each column of :func:`fit_codes`, the number of its categories but the first."""
+    return dict(codes.groupBy("column_name").agg(F.max("code")).collect())
 
 
 def sparse_one_hot(rows: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -92,7 +88,7 @@ def sparse_one_hot(rows: DataFrame, codes: DataFrame, columns: Sequence[str]) ->
     Adds ``flag_count`` and each row's ``active_flags`` and ``active_positions``. Listing only the
     true flags keeps rows narrow for any number of categories.
     """
-    flags_of = dict(codes.groupBy("column_name").agg(F.max("code")).collect())
+    flags_of = flag_counts(codes)
     names, positions, first_position = [], [], 0
     for column in columns:
         code = F.col(f"{column}_enc")

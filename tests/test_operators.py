@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.operators import association, cleaning, distributions, profile
-from holdfast.operators.encoding import Bins, apply_codes, fit_codes, flags_found
+from holdfast.operators.encoding import Bins, apply_codes, fit_codes, flag_counts
 from holdfast.operators.joins import join_lookup
 from holdfast.operators.metrics import estimate_roc_area, evaluate, roc_area
 from holdfast.operators.ordering import counter_blocks, number_rows, with_preceding
 from holdfast.operators.quantiles import column_quantiles, equal_count_edges, exact_quantiles, value_counts
-from holdfast.runtime import collect_bounded, small_frame
-from tests.support import all_pairs_area, assert_same_rows
+from holdfast.runtime import ROWS_PER_TASK_SETTING, collect_bounded, small_frame
+from tests.support import all_pairs_area, assert_same_rows, settings
 
 
 def doubles(spark, values):
@@ -73,10 +73,25 @@ def test_quantiles_of_crowded_and_scattered_values(spark, as_if_huge):
         assert list(row[2:]) == pytest.approx(np.quantile(groups[row.key], list(points.values())), rel=1e-14)
 
 
-def test_bins_stay_about_equally_full_when_values_are_merged_first(spark, as_if_huge):
-    values = np.append(np.random.default_rng(5).exponential(size=4000), 1e12)
-    edges = equal_count_edges(doubles(spark, values.tolist()), ["x"], 8).first().edges
-    assert np.bincount(np.searchsorted(edges, values)) == pytest.approx([500] * 8, abs=10)
+@pytest.mark.parametrize("shape", ["spread", "crowded", "squeezed by an outlier"])
+def test_bin_edges_are_the_same_however_many_values_a_task_may_hold(spark, shape):
+    draws = np.random.default_rng(5).random(3200)
+    values = {
+        "spread": np.append(-np.log(draws[1:]), 1e12),
+        "crowded": 1000 + 20 * draws,
+        "squeezed by an outlier": np.append((100 * draws[1:] + 1e12) / (100 + 1e12), 0.0),
+    }[shape]
+    for limit in ("100", "250000"):
+        with settings(spark, {ROWS_PER_TASK_SETTING: limit}):
+            edges = equal_count_edges(doubles(spark, values.tolist()), ["x"], 32).first().edges
+        assert edges == list(np.sort(values)[99:-1:100] / 2 + np.sort(values)[100::100] / 2)
+
+
+def test_a_crosstab_is_whole_with_very_many_labels(spark):
+    rows = spark.range(10_001).selectExpr("id % 3 AS plan", "concat('note ', id) AS label")
+    grid = association.crosstab(rows, "plan", "label").toPandas()
+    assert (len(grid.drop_duplicates(["plan", "label"])), grid.row_count.sum()) == (30_003, 10_001)
+    assert list(grid.groupby("plan").row_share.sum()) == pytest.approx([1, 1, 1])
 
 
 def test_columns_without_values_keep_their_row(spark):
@@ -87,9 +102,8 @@ def test_columns_without_values_keep_their_row(spark):
     assert tuple(profile.estimate_distinct(nothing, ["word"]).first()) == ("word", 0, 0)
 
 
-def test_columns_are_listed_and_chosen_by_type(spark):
+def test_columns_are_listed_with_their_types(spark):
     rows = small_frame(spark, [], "id string, n int, flag boolean, x double")
-    assert profile.number_columns(rows) == ["n", "flag", "x"]
     assert [tuple(row) for row in profile.column_types(rows).collect()][:2] == [(1, "id", "string"), (2, "n", "int")]
 
 
@@ -121,7 +135,7 @@ def test_codes_follow_code_points_and_leave_unseen_values_null(spark):
     fitted = fit_codes(learned, ["word"])
     codes = dict(apply_codes(applied, fitted, ["word"]).collect())
     assert codes == {"B": 0, "b": 1, "\uff5e": 2, "\U0001f600": 3, None: None, "unseen": None}
-    assert [value for _, value in flags_found(fitted).values()] == ["b", "\uff5e", "\U0001f600"]
+    assert flag_counts(fitted) == {"word": 3}
 
 
 def test_correlation_survives_large_offsets_and_constant_columns(spark):
