@@ -17,7 +17,7 @@ from holdfast.sources.workspace import Workspace
 from holdfast.streaming.runner import SERVICE_INTERVAL
 
 # Options that are handed to a job as the parameter of the same name.
-_JOB_OPTIONS = {"output_dir": "--output", "interval": "--every", "csv": "--from-csv"}
+_JOB_OPTIONS = {"output_dir": "--output", "interval": "--every", "csv": "--from-csv", "test_share": "--test-share", "seed": "--seed"}
 _IMPORTS = {"exports": import_exports, "log": import_log, "metrics": import_metrics}
 
 
@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
     job = all_jobs().get(options.job) or parser.error(f"there is no job {options.job}; see 'holdfast list'")
-    given = {name: getattr(options, name) for name in _JOB_OPTIONS if getattr(options, name)}
+    given = {name: getattr(options, name) for name in _JOB_OPTIONS if getattr(options, name) is not None}
     for name in given.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{options.job} does not take {_JOB_OPTIONS[name]}")
     result = job(_session(), options.data_dir, **given)
@@ -79,7 +79,9 @@ def _parser() -> argparse.ArgumentParser:
         const=SERVICE_INTERVAL,
         help=f"keep a streaming job running at this interval ({SERVICE_INTERVAL} if none is given)",
     )
-    run.add_argument("--from-csv", dest="csv", action="store_true", help="full_churn_run: data_dir holds CSV exports")
+    run.add_argument("--from-csv", dest="csv", action="store_const", const=True, help="full_churn_run: data_dir holds CSV exports")
+    run.add_argument("--test-share", type=float, help="jobs that train: the share of rows to test on")
+    run.add_argument("--seed", type=int, help="jobs that train or split: the seed of the split")
 
     load = commands.add_parser("import", help="add a deployment's text files to the input tables")
     load.add_argument("kind", choices=_IMPORTS)

@@ -8,10 +8,10 @@ import logging
 import time
 import traceback
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import log_text
@@ -19,7 +19,7 @@ from holdfast.functions.times import time_literal, utc_now
 from holdfast.operators.monitoring import model_samples, run_samples, tracking_records
 from holdfast.runtime import concurrently, small_frame
 from holdfast.sources.schemas import METRIC_COLUMNS, METRIC_NAMES, MODEL_NAMES, SCHEMAS
-from holdfast.sources.workspace import Workspace
+from holdfast.sources.workspace import Workspace, recent_part
 
 logger = logging.getLogger(__name__)
 
@@ -27,43 +27,67 @@ logger = logging.getLogger(__name__)
 POOLED = 0
 
 _STARTS = "run_no bigint, trigger string, started_at timestamp_ntz"
-_OUTCOME = "deployment_id bigint, status string, rows_processed bigint, error string"
-_LINES_PER_RUN = 1_000_000
+_OUTCOME = "deployment_id bigint, status string, rows_processed bigint, error string, duration_sec double"
+# A run's lines take this many numbers. Its end has a fixed place, whatever an earlier attempt logged before it.
+_LINES_PER_RUN = 4096
+_END_LINE = 256
+_RUNS_PER_PART = 1024
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """How a run ended: with ``metrics``, a row per model, or with an ``error``."""
+    """How a run ended: with ``metrics``, a row per model, or with a ``failure``."""
 
     rows_processed: int = 0
     metrics: DataFrame | None = None
-    error: str | None = None
+    failure: Exception | None = None
+
+    @property
+    def error(self) -> str | None:
+        """The failure in words."""
+        return None if self.failure is None else str(self.failure) or type(self.failure).__name__
+
+    def metrics_or_raise(self) -> DataFrame:
+        """The metrics, for a caller that cannot go on without them."""
+        if self.failure is not None:
+            raise self.failure
+        return self.metrics
 
 
 @dataclass
 class Run:
-    """One numbered run in a workspace."""
+    """One numbered run in a workspace. Every line of its log is stored at once, so a killed run shows its last stage."""
 
     workspace: Workspace
     number: int
+    is_repeated: bool
     _began: float = field(default_factory=time.monotonic)
-    _lines: list[str] = field(default_factory=list)
+    _next_line: int = 0
 
     @classmethod
     def begin(cls, workspace: Workspace, trigger: str | None = None) -> "Run":
         """Take the next run number, or the same one again if ``trigger`` has had an attempt before."""
         trigger = trigger or uuid.uuid4().hex
-        starts = workspace.read("run_starts", _STARTS)
-        earlier, last = starts.agg(F.max(F.when(F.col("trigger") == trigger, F.col("run_no"))), F.max("run_no")).first()
-        number = earlier or (last or 0) + 1
-        start = small_frame(workspace.spark, [(number, trigger, utc_now())], _STARTS)
-        workspace.append_new("run_starts", start, ["run_no"])
-        return cls(workspace, number)
+        earlier = last = None
+        if workspace.has("run_starts"):
+            same_trigger = F.when(F.col("trigger") == trigger, F.col("run_no"))
+            earlier, last = workspace.read("run_starts", _STARTS).agg(F.max(same_trigger), F.max("run_no")).first()
+        run = cls(workspace, earlier or (last or 0) + 1, is_repeated=earlier is not None)
+        run.append("run_starts", small_frame(workspace.spark, [(run.number, trigger, utc_now())], _STARTS), ["run_no"])
+        return run
+
+    def append(self, name: str, rows: DataFrame, keys: Sequence[str], part: Column | None = None) -> None:
+        """Add this run's rows to a history, by default partitioned by ``run_no``. Only a repeated attempt reads any of it."""
+        part = F.floor(F.col("run_no") / _RUNS_PER_PART) if part is None else part
+        if self.is_repeated:
+            self.workspace.append_new(name, rows, keys, part)
+        else:
+            self.workspace.append(name, rows, part)
 
     def has_ended(self) -> bool:
         """Whether an earlier attempt at this run got as far as recording its outcome."""
         outcomes = self.workspace.read("run_outcomes", "run_no bigint")
-        return not outcomes.where(F.col("run_no") == self.number).isEmpty()
+        return self.is_repeated and not outcomes.where(F.col("run_no") == self.number).isEmpty()
 
     def attempt(self, work: Callable[[], tuple[int, DataFrame]]) -> Outcome:
         """Log the start, do ``work``, and record how it ended. A failure is recorded, not raised.
@@ -71,23 +95,45 @@ class Run:
         ``work`` returns the number of rows it read and its metrics.
         """
         self.log(log_text.RUN_STARTED)
-        self._store_log()
         try:
             outcome = Outcome(*work())
-            self.log(f"{log_text.RUN_COMPLETED} SUCCESSFULLY in {self._seconds():.2f}s")
-        except Exception as error:
-            outcome = Outcome(error=str(error) or type(error).__name__)
-            self.log(f"{log_text.RUN_FAILED}: {outcome.error}\n{traceback.format_exc().rstrip()}", logging.ERROR)
-        self._store_log()
+            ending = f"{log_text.RUN_COMPLETED} SUCCESSFULLY in {self.seconds():.2f}s", logging.INFO
+        except Exception as failure:
+            outcome = Outcome(failure=failure)
+            ending = f"{log_text.RUN_FAILED}: {outcome.error}\n{traceback.format_exc().rstrip()}", logging.ERROR
+        self._next_line = _END_LINE
+        self.log(*ending)
         status = "success" if outcome.error is None else "failed"
-        ended = [(POOLED, status, outcome.rows_processed, outcome.error)]
-        self.record_outcomes(small_frame(self.workspace.spark, ended, _OUTCOME))
+        ended = [(POOLED, status, outcome.rows_processed, outcome.error, self.seconds())]
+        self._record_outcomes(small_frame(self.workspace.spark, ended, _OUTCOME))
         return outcome
 
+    def end_each(self, outcomes: DataFrame) -> None:
+        """Log and record how the run ended for each deployment of materialized ``outcomes``.
+
+        They have a ``status``, ``rows_processed``, an ``error`` and ``duration_sec``, the :meth:`seconds`
+        after which a deployment dropped out. Those without one went through all stages together, until now.
+        """
+        outcomes = outcomes.fillna({"duration_sec": self.seconds()})
+        failed = F.col("status") == "failed"
+        ending = F.when(failed, F.concat(F.lit(f"{log_text.RUN_FAILED}: "), F.translate("error", "\n", " ")))
+        ending = ending.otherwise(F.format_string(f"{log_text.RUN_COMPLETED} SUCCESSFULLY in %.2fs", "duration_sec"))
+        self._next_line = _END_LINE
+        self.log_each(outcomes, ending, F.when(failed, "ERROR").otherwise("INFO"))
+        self._record_outcomes(outcomes)
+
     def log(self, message: str, level: int = logging.INFO) -> None:
-        """Add a message to the run's log, and pass it on to Python's logging."""
+        """Store a message in the pooled log, and pass it on to Python's logging."""
         logger.log(level, message)
-        self._lines += log_text.format_line(utc_now(), logging.getLevelName(level), message).split("\n")
+        text = log_text.format_line(utc_now(), logging.getLevelName(level), message)
+        lines = [line.replace("\n", " ") for line in text.split("\n", _LINES_PER_RUN - _END_LINE - 1)]
+        numbered = [(POOLED, offset, line) for offset, line in enumerate(lines)]
+        self._store_lines(small_frame(self.workspace.spark, numbered, SCHEMAS["run_log"]).coalesce(1), len(lines))
+
+    def log_each(self, deployments: DataFrame, message: Column, level: Column | None = None) -> None:
+        """Store a line in the log of each row's deployment."""
+        line = _stamped(message, level).alias("line_text")
+        self._store_lines(deployments.select("deployment_id", F.lit(0).alias("line_no"), line), 1)
 
     def log_ingestion(self, raw: DataFrame, source: str) -> int:
         """Log the shape and origin of the run's input, and return its number of rows."""
@@ -95,18 +141,15 @@ class Run:
         self.log(f"{log_text.ROWS_READ}{rows} cols={len(raw.columns)} | source={source}")
         return rows
 
-    def log_evaluation(self, result: Row) -> None:
-        """Log one model's metrics and confusion matrix."""
-        metrics = {"model": result.model_name} | {name: result[column] for column, name in METRIC_NAMES.items()}
-        heading = f"EVALUATION [{result.model_name}]:"
-        self.log(f"{heading} {metrics}")
-        self.log(f"{heading} confusion matrix=\n[[{result.tn} {result.fp}]\n [{result.fn} {result.tp}]]")
-
     def record_metrics(self, metrics: DataFrame) -> None:
-        """Append a row per deployment and model to the history, the samples and the tracking table."""
+        """Log each deployment's and model's evaluation, and append it to the history, the samples and the tracking table."""
         if "deployment_id" not in metrics.columns:
             metrics = metrics.withColumn("deployment_id", F.lit(POOLED).cast("long"))
-        row_no = (self.number - 1) * len(MODEL_NAMES) + F.array_position(F.lit(list(MODEL_NAMES)), F.col("model_name"))
+        model_no = F.array_position(F.lit(list(MODEL_NAMES)), F.col("model_name"))
+        row_no = (self.number - 1) * len(MODEL_NAMES) + model_no
+        report = _evaluation_lines()
+        lines = metrics.select("deployment_id", "model_name", F.posexplode(F.array(*report)).alias("offset", "line_text"))
+        lines = lines.withColumn("line_no", (model_no - 1) * len(report) + F.col("offset"))
         history = metrics.select(
             "deployment_id", row_no.alias("row_no"), time_literal(utc_now()).alias("ts"), "model_name", *METRIC_COLUMNS
         )
@@ -114,19 +157,24 @@ class Run:
         samples = model_samples(history).dropna(subset="metric_value").withColumn("unit", _no_text())
         concurrently(
             self.workspace.spark,
-            lambda: self.workspace.append_new("model_metrics", history, key),
-            lambda: self.workspace.append_new("tracking_runs", tracking_records(history), key),
+            lambda: self._store_lines(lines, len(MODEL_NAMES) * len(report)),
+            lambda: self.append("model_metrics", history, key, recent_part("row_no")),
+            lambda: self.append("tracking_runs", tracking_records(history), key, recent_part("row_no")),
             lambda: self._store_samples(samples),
         )
+        self.log_each(metrics.where(model_no == 1), F.lit("MLOPS: metrics appended to the history"))
+
+    def seconds(self) -> float:
+        """The time since this attempt began."""
+        return round(time.monotonic() - self._began, 2)
 
-    def record_outcomes(self, outcomes: DataFrame) -> None:
-        """Append each deployment's ``status``, ``rows_processed`` and ``error``, and the run's samples."""
+    def _record_outcomes(self, outcomes: DataFrame) -> None:
         outcomes = outcomes.select(
             F.lit(self.number).cast("long").alias("run_no"),
             "deployment_id",
             time_literal(utc_now()).alias("ts"),
             "status",
-            F.lit(round(self._seconds(), 2)).alias("duration_sec"),
+            "duration_sec",
             "rows_processed",
             "error",
         )
@@ -134,22 +182,35 @@ class Run:
         samples = run_samples(outcomes, ["deployment_id", "ts"], *figures)
         self._store_samples(samples.withColumn("model_name", _no_text()))
         # Written last, because it marks the run as ended.
-        self.workspace.append_new("run_outcomes", outcomes, ["run_no", "deployment_id"])
+        self.append("run_outcomes", outcomes, ["run_no", "deployment_id"])
 
     def _store_samples(self, samples: DataFrame) -> None:
         samples = samples.withColumn("received_at", F.col("ts")).select(
             *SCHEMAS["metric_samples"].names, F.lit(self.number).cast("long").alias("run_no")
         )
-        self.workspace.append_new("metric_samples", samples, ["run_no", "deployment_id", "metric_name", "model_name"])
+        self.append("metric_samples", samples, ["run_no", "deployment_id", "metric_name", "model_name"])
+
+    def _store_lines(self, lines: DataFrame, count: int) -> None:
+        """Store up to ``count`` lines per deployment, whose ``line_no`` counts from the next free one."""
+        first, self._next_line = self.number * _LINES_PER_RUN + self._next_line, self._next_line + count
+        placed = lines.select("deployment_id", (F.col("line_no").cast("long") + first).alias("line_no"), "line_text")
+        self.append("run_log", placed, ["deployment_id", "line_no"], recent_part("line_no"))
+
+
+def _stamped(message: Column, level: Column | None = None) -> Column:
+    return F.format_string(log_text.format_line(utc_now(), "%s", "%s"), F.lit("INFO") if level is None else level, message)
 
-    def _store_log(self) -> None:
-        first = self.number * _LINES_PER_RUN
-        lines = [(POOLED, line_no, line) for line_no, line in enumerate(self._lines, first)]
-        log = small_frame(self.workspace.spark, lines, SCHEMAS["run_log"]).coalesce(1)
-        self.workspace.append_new("run_log", log, ["deployment_id", "line_no"])
 
-    def _seconds(self) -> float:
-        return time.monotonic() - self._began
+def _evaluation_lines() -> list[Column]:
+    """A model's metrics as a printed dictionary, and its confusion matrix as a printed array."""
+    figures = ", ".join(f"'{name}': %s" for name in METRIC_NAMES.values())
+    values = [F.coalesce(F.col(column).cast("string"), F.lit("nan")) for column in METRIC_COLUMNS]
+    return [
+        _stamped(F.format_string(f"EVALUATION [%s]: {{'model': '%s', {figures}}}", "model_name", "model_name", *values)),
+        _stamped(F.format_string("EVALUATION [%s]: confusion matrix=", "model_name")),
+        F.format_string("[[%d %d]", "tn", "fp"),
+        F.format_string(" [%d %d]]", "fn", "tp"),
+    ]
 
 
 def _no_text() -> Column:

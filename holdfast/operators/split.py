@@ -9,71 +9,93 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.draws import uniform
 from holdfast.functions.numbers import HUGE_INTEGER, whole_quotient
-from holdfast.operators.joins import join_lookup
+from holdfast.operators.joins import fits_broadcast, join_lookup, with_group_values
+from holdfast.operators.ordering import with_preceding
 from holdfast.runtime import materialize, rows_per_task, task_count
 
 SEED = 42
-TEST_SHARE = Fraction(3, 10)
+TEST_SHARE = 0.3
 
 # A row with more than a few copies is spread over the tasks in bundles before they are written out.
 _FEW_COPIES = 16
 _BUNDLE = 2**16
+_STRATUM_BLOCKS = 4096
 
 
-def in_test_side(key: Column, share: Fraction = TEST_SHARE, seed: int = SEED) -> Column:
+def in_test_side(key: Column, share: float = TEST_SHARE, seed: int = SEED) -> Column:
     """Whether a key belongs to the test side. It depends on no other row and needs no shuffle."""
-    return uniform(key, seed, "test side") < float(share)
+    return uniform(key, seed, "test side") < share
 
 
 def stratify(
-    rows: DataFrame, stratum: str, keys: Sequence[str] = (), share: Fraction = TEST_SHARE, seed: int = SEED
+    rows: DataFrame,
+    stratum: str,
+    keys: Sequence[str] = (),
+    share: float = TEST_SHARE,
+    seed: int = SEED,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Add ``is_test``, true for exactly ``ceil(share * n)`` of each group's ``n`` rows.
 
-    Every row draws a lot, and in each stratum the lowest lots win its proportional share of the test
-    rows, rounded down or up. The result depends on neither row order nor partitioning, and it can
-    be read many times without being computed again. ``stratum`` must not be null.
+    Every row draws a lot, from its content or from a ``row_id`` that is unique in its group.
+    In each stratum the lowest lots win its proportional share of the test
+    rows, rounded down or up. The result is materialized and depends on neither row order nor
+    partitioning. ``rows`` are read several times, and ``stratum`` must not be null.
 
     A stratum is never sorted. Its lots are counted in about ``sqrt(n)`` ranges, and only the range in
     which its share runs out is ranked.
     """
     columns, group = rows.columns, [*keys, stratum]
-    drawn = _with_lots(rows, seed)
-    placed = join_lookup(drawn, _last_ranges(drawn, stratum, keys, share), group)
+    numbered, identity = (rows, [*keys, row_id]) if row_id else (_with_copy_numbers(rows), ["_copy", *columns])
+    drawn = numbered.select(*columns, uniform(F.xxhash64(*identity), seed, "lot").alias("_lot"))
+    drawn = drawn.withColumn("_range", F.floor(F.col("_lot") * math.isqrt(rows.count())))
+    placed = join_lookup(drawn, _last_ranges(drawn, stratum, keys, Fraction(str(share))), group)
 
     own_range, last_range = F.col("_range"), F.col("_last_range")
     rank = F.row_number().over(Window.partitionBy(*group, "_range").orderBy("_lot", *columns))
     close_calls = placed.where(own_range == last_range).select(*columns, (rank <= F.col("_places")).alias("is_test"))
     clear_cases = placed.where(own_range != last_range).select(*columns, (own_range < last_range).alias("is_test"))
-    return clear_cases.unionByName(materialize(close_calls))
+    return materialize(clear_cases.unionByName(close_calls))
 
 
-def _with_lots(rows: DataFrame, seed: int) -> DataFrame:
-    """Add ``_lot``, drawn from a row's content, and its ``_range``. Copies are numbered, so each draws its own."""
-    columns, copies, first = rows.columns, F.col("_copies"), F.col("_first")
-    bundles = materialize(rows.groupBy(*columns).agg(F.count("*").alias("_copies"))).withColumn("_first", F.lit(0))
-    total, most_copies = (number or 0 for number in bundles.agg(F.sum(copies), F.max(copies)).first())
-    if most_copies > _FEW_COPIES:
-        bundles = bundles.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_BUNDLE))))
-        tasks = task_count(rows.sparkSession, total / rows_per_task(rows.sparkSession))
-        spread = bundles.where(copies > _FEW_COPIES).repartition(tasks, "_first", *columns)
-        bundles = bundles.where(copies <= _FEW_COPIES).unionByName(materialize(spread))
-    numbered = bundles.withColumn("_copy", F.explode(F.sequence(first, F.least(copies, first + _BUNDLE) - 1)))
-    drawn = numbered.select(*columns, uniform(F.xxhash64("_copy", *columns), seed, "lot").alias("_lot"))
-    return drawn.withColumn("_range", F.floor(F.col("_lot") * math.isqrt(total)))
+def _with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Add ``_copy``, so that each of several equal rows draws its own lot. Only they are shuffled."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1"))
+    numbered = hashed.withColumn("_copy", F.lit(0).cast("long"))
+    copies, most = repeated.agg(F.sum("count"), F.max("count")).first()
+    if copies:
+        few = fits_broadcast(repeated)
+        singles, repeats = (join_lookup(numbered, repeated, ["_hash"], side, few) for side in ("left_anti", "left_semi"))
+        numbered = singles.drop("_hash").unionByName(_numbered_copies(repeats.select(*rows.columns), copies, most))
+    return numbered
+
+
+def _numbered_copies(rows: DataFrame, total: int, most: int) -> DataFrame:
+    """Add ``_copy``, which counts equal rows from 0. There are ``total`` rows, and at ``most`` so many of a kind."""
+    spark, copies, first = rows.sparkSession, F.col("_copies"), F.col("_first")
+    bundles = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    bundles = bundles.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_BUNDLE))))
+    if most > _FEW_COPIES:
+        bundles = bundles.repartition(task_count(spark, total / rows_per_task(spark)), "_first", *rows.columns)
+    numbers = F.explode(F.sequence(first, F.least(copies, first + _BUNDLE) - 1))
+    return materialize(bundles).select(*rows.columns, numbers.alias("_copy"))
 
 
 def _last_ranges(drawn: DataFrame, stratum: str, keys: Sequence[str], share: Fraction) -> DataFrame:
     """Per stratum, the ``_last_range`` that can hold test rows, and how many ``_places`` are left for it."""
     group, size = [*keys, stratum], F.col("count")
-    ranges = drawn.groupBy(*group, "_range").count()
-
-    # These windows run over one row per stratum. Rounding the running total makes the shares add up.
-    strata = Window.partitionBy(*keys)
-    n, so_far = F.sum(size).over(strata), F.sum(size).over(strata.orderBy(stratum)).cast(HUGE_INTEGER)
-    test_rows = whole_quotient(n * share.numerator + share.denominator - 1, F.lit(share.denominator))
-    quota = whole_quotient(so_far * test_rows, n) - whole_quotient((so_far - size) * test_rows, n)
-    quotas = ranges.groupBy(*group).agg(F.sum(size).alias("count")).select(*group, quota.alias("_quota"))
+    ranges = materialize(drawn.groupBy(*group, "_range").count())
+
+    # Rounding the running total over the strata makes their shares add up. There may be very many strata.
+    strata = ranges.groupBy(*group).agg(F.sum(size).alias("count"))
+    block = F.pmod(F.xxhash64(stratum), F.lit(_STRATUM_BLOCKS))
+    strata = with_preceding(strata, keys, [stratum], [block], sums={"_before": size})
+    strata = with_group_values(strata, ranges.groupBy(*keys).agg(F.sum(size).alias("_n")), keys)
+    n, earlier = F.col("_n"), F.col("_before").cast(HUGE_INTEGER)
+    test_rows = whole_quotient(n.cast(HUGE_INTEGER) * share.numerator + share.denominator - 1, F.lit(share.denominator))
+    quota = whole_quotient((earlier + size) * test_rows, n) - whole_quotient(earlier * test_rows, n)
+    quotas = strata.select(*group, quota.alias("_quota"))
 
     before = F.sum(size).over(Window.partitionBy(*group).orderBy("_range")) - size
     reached = ranges.join(quotas, group).withColumn("_places", F.col("_quota") - before).where("_places >= 0")

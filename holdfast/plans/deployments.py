@@ -3,10 +3,15 @@
 A deployment whose data cannot be trained on is recorded with the reason and leaves the others alone.
 """
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.features import CHURNED, FEATURES, STAYED, Preparation, labelled_features, newest_uploads, with_numbers
+from holdfast.functions import log_text
 from holdfast.journal import Run
 from holdfast.models.forest import ForestSettings, fit_forest_per_group
 from holdfast.models.logistic import fit_logistic_per_group
@@ -14,13 +19,22 @@ from holdfast.models.serving import score_forest_per_group, score_logistic_per_g
 from holdfast.operators.cleaning import any_null
 from holdfast.operators.joins import join_lookup
 from holdfast.operators.metrics import evaluate
-from holdfast.operators.split import stratify
+from holdfast.operators.split import SEED, TEST_SHARE, stratify
 from holdfast.plans.preprocessing import check_uploads, refusal_reason
 from holdfast.plans.training import FEWEST_PER_LABEL
 from holdfast.runtime import concurrently, materialize
-from holdfast.sources.schemas import FOREST, LOGISTIC, METRIC_COLUMNS, MODEL_NAMES, NUMERIC_COLUMNS, TEXT_COLUMNS
+from holdfast.sources.schemas import (
+    FOREST,
+    LOGISTIC,
+    METRIC_COLUMNS,
+    MODEL_NAMES,
+    NUMERIC_COLUMNS,
+    SUBSCRIBER_COLUMNS,
+    TEXT_COLUMNS,
+)
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
+from holdfast.trained import FOREST_MODEL, LOGISTIC_MODEL
 
 __all__ = ["logistic_per_deployment", "run_each_deployment"]
 
@@ -42,21 +56,30 @@ def logistic_per_deployment(spark: SparkSession, data_dir: str, output_dir: str
     verdicts = materialize(uploads.groupBy(_KEY).agg((churners + stayers).alias("train_rows"), reason.alias("reason")))
     skipped = workspace.replace("skipped_deployments", verdicts.dropna(subset="reason").drop("train_rows"))
 
-    features = materialize(_features(join_lookup(uploads.where(complete), skipped, [_KEY], "left_anti"), workspace))
+    rows = join_lookup(uploads.where(complete), skipped, [_KEY], "left_anti")
+    preparation = Preparation.fit(rows, [_KEY]).save(workspace, "deployment_")
+    features = materialize(labelled_features(preparation.apply(rows), _KEY))
     models = fit_logistic_per_group(features, _KEY, FEATURES)
     models = workspace.replace("deployment_logistic_models", models)
     return models.join(verdicts, _KEY).select(_KEY, "feature_name", F.exp("weight").alias("odds_ratio"), "train_rows")
 
 
 def run_each_deployment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forest: ForestSettings = ForestSettings(),
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Prepare, split, train and measure both models for every deployment on its newest upload.
 
-    The models replace ``deployment_logistic_models`` and ``deployment_forests``. Metrics are appended
-    to the history, and every deployment's outcome, with the reason of a failure, to ``run_outcomes``.
+    A deployment whose run succeeds gets new models in ``deployment_models``; one whose run fails keeps its
+    earlier ones. Every stage is logged in ``run_log`` and metrics are appended to the history. Every
+    deployment's outcome, with the reason of a failure, goes to ``run_outcomes``.
     """
     run = Run.begin(Workspace.open(spark, output_dir))
+    run.log_each(read_table(spark, data_dir, "subscriber_uploads").select(_KEY).distinct(), F.lit(log_text.RUN_STARTED))
     uploads = _current_rows(spark, data_dir)
     labels = {"churners": F.count_if(F.col("churn") == CHURNED), "stayers": F.count_if(F.col("churn") == STAYED)}
     failed = F.isnotnull("error")
@@ -64,14 +87,22 @@ def run_each_deployment(
         _KEY,
         F.when(failed, "failed").otherwise("success").alias("status"),
         F.when(failed, 0).otherwise(F.col("row_count")).alias("rows_processed"),
+        "row_count",
         "error",
     )
-    outcomes = materialize(outcomes)
+    outcomes = materialize(outcomes).withColumn("duration_sec", F.when(failed, run.seconds()))
+    run.log_each(outcomes, F.format_string(f"{log_text.ROWS_READ}%d cols={len(SUBSCRIBER_COLUMNS)}", "row_count"))
+    passed = outcomes.where(~failed)
+
     trainable = join_lookup(uploads, outcomes.where(failed).select(_KEY), [_KEY], "left_anti")
-    split = materialize(stratify(_features(trainable, run.workspace), "label", [_KEY]))
-    metrics = materialize(evaluate(_train_and_score(split, run.workspace, forest), [_KEY, "model_name"]))
+    preparation = Preparation.fit(trainable, [_KEY])
+    run.log_each(passed, F.lit("PREPROCESSING: numbers filled and scaled, categories encoded"))
+    features = labelled_features(preparation.apply(trainable), _KEY, "record_id")
+    learned = {"fitted_numbers": preparation.numbers, "fitted_codes": preparation.codes}
+    training = DeploymentTraining(run, "deployment_models", forest, test_share, seed)
+    metrics = training.train(features, "record_id", FEATURES, learned)
     run.record_metrics(metrics)
-    run.record_outcomes(outcomes)
+    run.end_each(outcomes)
 
     both_models = outcomes.withColumn("model_name", F.explode(F.lit(list(MODEL_NAMES))))
     return both_models.join(metrics, [_KEY, "model_name"], "left").select(
@@ -85,6 +116,51 @@ def run_each_deployment(
     )
 
 
+@dataclass(frozen=True)
+class DeploymentTraining:
+    """The training stage of a run, for many deployments at once.
+
+    The table ``models`` has a partition per deployment, which holds both its models and what was
+    learned to prepare its rows, so that all of them are replaced together. See :func:`saved_part`.
+    """
+
+    run: Run
+    models: str
+    forest: ForestSettings
+    test_share: float
+    seed: int
+
+    def train(self, rows: DataFrame, row_id: str, features: Sequence[str], learned: Mapping[str, DataFrame]) -> DataFrame:
+        """Split, fit and save, and measure the saved models: a materialized row per deployment and model."""
+        workspace, split = self.run.workspace, stratify(rows, "label", [_KEY], self.test_share, self.seed, row_id)
+        sides = split.groupBy(_KEY).agg(F.count_if(~F.col("is_test")).alias("train"), F.count_if("is_test").alias("test"))
+        self.run.log_each(sides, F.format_string("TRAINING: split complete | train=%d | test=%d", "train", "test"))
+
+        training = split.where("NOT is_test")
+        logistic, forests = concurrently(
+            workspace.spark,
+            lambda: fit_logistic_per_group(training, _KEY, features),
+            lambda: fit_forest_per_group(training, _KEY, features, self.forest),
+        )
+        parts = {LOGISTIC_MODEL: logistic, FOREST_MODEL: forests, **learned}
+        nested = [part.select(_KEY, F.struct(*part.drop(_KEY).columns).alias(name)) for name, part in parts.items()]
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), nested)
+        workspace.replace_partitions(self.models, together.hint("rebalance", _KEY), _KEY)
+        self.run.log_each(sides, F.lit("TRAINING: both models fitted and saved"))
+
+        saved, test = workspace.read(self.models, together.schema), split.where("is_test").withColumnRenamed("label", "actual")
+        by_logistic = score_logistic_per_group(test, saved_part(saved, LOGISTIC_MODEL), _KEY, features)
+        by_forest = score_forest_per_group(test, saved_part(saved, FOREST_MODEL), _KEY, row_id, features)
+        scores = by_logistic.withColumn("model_name", F.lit(LOGISTIC))
+        scores = scores.unionByName(by_forest.withColumn("model_name", F.lit(FOREST)))
+        return materialize(evaluate(scores, [_KEY, "model_name"]))
+
+
+def saved_part(models: DataFrame, part: str) -> DataFrame:
+    """One kind of rows, such as ``forest_model``, of a table that :class:`DeploymentTraining` wrote."""
+    return models.where(F.isnotnull(part)).select(_KEY, f"{part}.*")
+
+
 def _current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(with_numbers(newest_uploads(read_table(spark, data_dir, "subscriber_uploads"))))
 
@@ -97,25 +173,3 @@ def _failure() -> Column:
         F.when(labelled < F.col("row_count"), f"churn is not always {CHURNED} or {STAYED}"),
         F.when(rarest < FEWEST_PER_LABEL, f"a label has fewer than {FEWEST_PER_LABEL} rows"),
     )
-
-
-def _features(rows: DataFrame, workspace: Workspace) -> DataFrame:
-    """Each deployment's features, by its own medians, ranges and codes, which are stored too."""
-    preparation = Preparation.fit(rows, [_KEY]).save(workspace, "deployment_")
-    return labelled_features(preparation.apply(rows), _KEY, "record_id")
-
-
-def _train_and_score(split: DataFrame, workspace: Workspace, forest: ForestSettings) -> DataFrame:
-    """Fit and save both models of each deployment, and score its test rows with the saved ones."""
-    training = split.where("NOT is_test")
-    logistic_models, forests = concurrently(
-        workspace.spark,
-        lambda: workspace.replace("deployment_logistic_models", fit_logistic_per_group(training, _KEY, FEATURES)),
-        lambda: workspace.replace("deployment_forests", fit_forest_per_group(training, _KEY, FEATURES, forest)),
-    )
-    test = split.where("is_test").withColumnRenamed("label", "actual")
-    by_logistic = score_logistic_per_group(test, logistic_models, _KEY, FEATURES)
-    by_forest = score_forest_per_group(test, forests, _KEY, "record_id", FEATURES)
-    return by_logistic.withColumn("model_name", F.lit(LOGISTIC)).unionByName(
-        by_forest.withColumn("model_name", F.lit(FOREST))
-    )

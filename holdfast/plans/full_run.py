@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.journal import Run
 from holdfast.models.forest import ForestSettings
+from holdfast.operators.split import SEED, TEST_SHARE
 from holdfast.plans.encoding import IMPORTANCE_FOREST, explore
 from holdfast.plans.preprocessing import preprocess
 from holdfast.plans.training import train
@@ -29,6 +30,8 @@ def full_churn_run(
     forest: ForestSettings = ForestSettings(),
     importance_forest: ForestSettings = IMPORTANCE_FOREST,
     csv: bool = False,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Run the whole job once, from raw subscribers to saved models, logged metrics and an outcome.
 
@@ -40,12 +43,7 @@ def full_churn_run(
 
     def stages() -> tuple[int, DataFrame]:
         raw = read_subscriber_csv(spark, data_dir) if csv else read_table(spark, data_dir, "subscribers")
-        rows = run.log_ingestion(raw, data_dir)
-        preprocessed = preprocess(raw, run.workspace)
-        run.log(f"PREPROCESSING: table written | shape={_shape(preprocessed)}")
-        encoded = explore(preprocessed, run.workspace, importance_forest)
-        run.log(f"EDA: findings and table written | shape={_shape(encoded)}")
-        return rows, train(encoded, run, forest)
+        return all_stages(raw, data_dir, run, forest, importance_forest, test_share, seed)
 
     outcome = run.attempt(stages)
     if outcome.metrics is None:
@@ -62,5 +60,20 @@ def full_churn_run(
     )
 
 
-def _shape(table: DataFrame) -> tuple[int, int]:
-    return table.count(), len(table.columns)
+def all_stages(
+    raw: DataFrame,
+    source: str,
+    run: Run,
+    forest: ForestSettings,
+    importance_forest: ForestSettings,
+    test_share: float,
+    seed: int,
+) -> tuple[int, DataFrame]:
+    """Take raw subscribers through every stage, logging each. Returns their number and the models' metrics."""
+    rows = run.log_ingestion(raw, source)
+    preprocessed = preprocess(raw, run.workspace)
+    kept = preprocessed.count()
+    run.log(f"PREPROCESSING: table written | shape={kept, len(preprocessed.columns)}")
+    encoded = explore(preprocessed, run.workspace, importance_forest)
+    run.log(f"EDA: findings and table written | shape={kept, len(encoded.columns)}")
+    return rows, train(encoded, run, forest, test_share, seed)

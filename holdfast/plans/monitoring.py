@@ -19,7 +19,7 @@ from holdfast.operators.monitoring import (
 from holdfast.operators.ordering import counter_blocks, latest, with_preceding
 from holdfast.sources.schemas import FOREST, LOGISTIC, METRIC_NAMES, MODEL_NAMES
 from holdfast.sources.tables import read_optional_table, read_table
-from holdfast.sources.workspace import Workspace
+from holdfast.sources.workspace import Workspace, recent_part
 
 __all__ = [
     "latest_model_metrics",
@@ -153,5 +153,5 @@ def tracking_run_records(
     """
     records = tracking_records(read_table(spark, data_dir, "model_metrics"), experiment)
     key = ["experiment", "deployment_id", "row_no"]
-    stored = Workspace.open(spark, output_dir).append_new("tracking_runs", records, key)
+    stored = Workspace.open(spark, output_dir).append_new("tracking_runs", records, key, recent_part("row_no"))
     return stored.where(F.col("experiment") == experiment)

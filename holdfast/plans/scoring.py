@@ -8,11 +8,10 @@ from holdfast.models import rules
 from holdfast.models.forest import ForestSettings
 from holdfast.models.serving import score_forest, score_logistic, with_prediction
 from holdfast.operators.ordering import top_k
-from holdfast.operators.split import SEED
 from holdfast.plans.training import train_and_evaluate
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
-from holdfast.trained import FOREST_MODEL, TrainedModels
+from holdfast.trained import TrainedModels
 
 __all__ = [
     "score_with_saved_logistic",
@@ -20,7 +19,6 @@ __all__ = [
     "score_with_trained_models",
     "top_risk_subscribers",
     "rule_based_risk_score",
-    "simulate_churn_labels",
 ]
 
 
@@ -51,7 +49,7 @@ def score_with_trained_models(
     If nothing has been trained into ``output_dir`` yet, the models are first trained on the subscribers.
     """
     workspace = Workspace.open(spark, output_dir)
-    if not workspace.has(FOREST_MODEL):
+    if not TrainedModels.are_saved(workspace):
         train_and_evaluate(spark, data_dir, workspace.root, forest)
     current = newest_uploads(read_table(spark, data_dir, "subscriber_uploads"))
     scores = TrainedModels.load(workspace).score(current, "record_id", "deployment_id", "customer_id")
@@ -85,17 +83,5 @@ def rule_based_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("probability", rules.risk_probability(F.col("risk_score")))
 
 
-def simulate_churn_labels(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Draw a label for every uploaded row from the risk rules plus noise.
-
-    Real customers with labels of a known origin show whether training recovers a planted signal.
-    """
-    return read_table(spark, data_dir, "subscriber_uploads").select(
-        "record_id",
-        rules.risk_score().alias("risk_score"),
-        rules.simulated_churn(F.col("record_id"), seed).alias("simulated_churn"),
-    )
-
-
 def _store(scores: DataFrame, workspace: Workspace, name: str) -> DataFrame:
     return workspace.replace(name, with_prediction(scores).select("customer_id", "probability", "predicted"))

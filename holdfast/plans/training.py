@@ -2,6 +2,7 @@
 
 import logging
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,9 @@ from holdfast.journal import Run
 from holdfast.models.forest import ForestSettings, feature_importances, fit_forest
 from holdfast.models.logistic import fit_and_score_sparse, fit_logistic
 from holdfast.models.serving import log_odds, score_forest, score_logistic, with_prediction
-from holdfast.operators.encoding import MAX_FLAG_COLUMNS, fit_codes, flags_found, sparse_one_hot, with_flags
+from holdfast.operators.encoding import apply_codes, fit_codes, flag_counts
 from holdfast.operators.metrics import CONFUSION_CELLS, evaluate, roc_area
-from holdfast.operators.split import SEED, in_test_side, stratify
+from holdfast.operators.split import SEED, TEST_SHARE, in_test_side, stratify
 from holdfast.plans.encoding import IMPORTANCE_FOREST, store_encoded
 from holdfast.runtime import concurrently, materialize, small_frame
 from holdfast.sources.schemas import FOREST, LOGISTIC, METRIC_COLUMNS, PREDICTOR_COLUMNS
@@ -58,6 +59,14 @@ class TooFewRowsError(ValueError):
     """A label is too rare to train and test on."""
 
 
+class Split(NamedTuple):
+    """Materialized rows with ``is_test``, and the size of either side."""
+
+    rows: DataFrame
+    train_rows: int
+    test_rows: int
+
+
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Divide the labelled subscribers exactly 70/30, repeatably and keeping the class balance.
 
@@ -66,7 +75,8 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
     """
     labelled = read_table(spark, data_dir, "subscribers").where(F.isnotnull("churn"))
     split = stratify(labelled.select("customer_id", "tenure", "contract", "churn"), "churn", seed=seed)
-    logger.info("split into %d training and %d test rows", *_side_counts(split))
+    sides = split.agg(F.count_if(~F.col("is_test")), F.count_if("is_test")).first()
+    logger.info("split into %d training and %d test rows", *sides)
     return split
 
 
@@ -102,7 +112,7 @@ def logistic_holdout_scores(spark: SparkSession, data_dir: str, output_dir: str
     compared. The weights go to ``holdout_logistic_model``.
     """
     workspace = Workspace.open(spark, output_dir)
-    split = split_features(_features_for("holdout_logistic", data_dir, workspace, "customer_id"))
+    split = split_features(_features_for("holdout_logistic", data_dir, workspace, "customer_id")).rows
     model = workspace.replace("holdout_logistic_model", fit_logistic(_training(split), FEATURES))
     return _holdout_columns(score_logistic(split, model))
 
@@ -116,7 +126,7 @@ def forest_holdout_scores(
     leaves that the row reaches, and the nodes go to ``holdout_forest_model``.
     """
     workspace = Workspace.open(spark, output_dir)
-    split = split_features(_features_for("holdout_forest", data_dir, workspace, "customer_id"))
+    split = split_features(_features_for("holdout_forest", data_dir, workspace, "customer_id")).rows
     model = workspace.replace("holdout_forest_model", fit_forest(_training(split), FEATURES, forest))
     return _holdout_columns(score_forest(split, model))
 
@@ -134,26 +144,36 @@ def forest_feature_importance(
 
 
 def train_and_evaluate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forest: ForestSettings = ForestSettings(),
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Store the encoded subscribers, train both models on 70% of them, and compare them on the rest.
 
     A row per model, with its confusion counts and five metrics on the same test rows. Both models are
-    saved, and the metrics are appended to ``model_metrics``.
+    saved, the metrics are appended to ``model_metrics``, and the run is logged. ``test_share`` and ``seed``
+    decide the split.
     """
-    workspace = Workspace.open(spark, output_dir)
-    return train(store_encoded(read_table(spark, data_dir, "subscribers"), workspace), Run.begin(workspace), forest)
+    run = Run.begin(Workspace.open(spark, output_dir))
+
+    def stages() -> tuple[int, DataFrame]:
+        raw = read_table(spark, data_dir, "subscribers")
+        return run.log_ingestion(raw, data_dir), train(store_encoded(raw, run.workspace), run, forest, test_share, seed)
+
+    return run.attempt(stages).metrics_or_raise()
 
 
-def train(encoded: DataFrame, run: Run, forest: ForestSettings) -> DataFrame:
+def train(encoded: DataFrame, run: Run, forest: ForestSettings, test_share: float, seed: int) -> DataFrame:
     """The training stage: a row of counts and metrics per model, also appended to the run's history.
 
     The workspace's :class:`TrainedModels` are replaced only after both new models have been fitted,
     and it is the saved models that are measured.
     """
     spark, workspace = run.workspace.spark, run.workspace
-    split = split_features(labelled_features(encoded, "customer_id"))
-    train_rows, test_rows = _side_counts(split)
+    split, train_rows, test_rows = split_features(labelled_features(encoded, "customer_id"), test_share, seed)
     run.log(f"TRAINING: split complete | train={train_rows} | test={test_rows}")
 
     logistic_model, forest_model = concurrently(
@@ -168,10 +188,7 @@ def train(encoded: DataFrame, run: Run, forest: ForestSettings) -> DataFrame:
     by_logistic = score_logistic(test, models.logistic).withColumn("model_name", F.lit(LOGISTIC))
     by_forest = score_forest(test, models.forest).withColumn("model_name", F.lit(FOREST))
     metrics = materialize(evaluate(by_logistic.unionByName(by_forest), ["model_name"]))
-    for result in sorted(metrics.collect()):
-        run.log_evaluation(result)
     run.record_metrics(metrics)
-    run.log("MLOPS: metrics appended to the history")
     return metrics.select("model_name", _train_rows(train_rows), "test_rows", *CONFUSION_CELLS, *METRIC_COLUMNS)
 
 
@@ -179,31 +196,25 @@ def train_with_all_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what the nine predictors that the standard features leave out add to the logistic model.
 
     A row each for the ``standard`` features and for ``all``, which add a flag for every category of those
-    predictors but the first. Both are trained and tested on the same split.
+    predictors but the first. Both are trained and tested on the same split, by the same sparse solver,
+    which logs a warning if it does not converge.
     """
     features = build_features(read_table(spark, data_dir, "subscribers"), "customer_id", *_UNUSED_PREDICTORS)
-    split = split_features(features)
+    split, train_rows, _ = split_features(features)
     codes = fit_codes(split, _UNUSED_PREDICTORS)
-    flag_count = codes.where("code > 0").count()
+    coded = apply_codes(split, codes, _UNUSED_PREDICTORS)
 
-    def scored_by(flags: dict[str, tuple[str, str]]) -> DataFrame:
-        rows = with_flags(split, flags).withColumns({name: F.col(name).cast("double") for name in flags})
-        return score_logistic(rows.where("is_test"), fit_logistic(_training(rows), [*FEATURES, *flags]))
+    def scored(feature_set: str, rows: DataFrame, flags: dict[str, int]) -> DataFrame:
+        scores = fit_and_score_sparse(rows, FEATURES, {f"{column}_enc": count for column, count in flags.items()})
+        feature_count = F.lit(len(FEATURES) + sum(flags.values())).alias("feature_count")
+        names = F.lit(feature_set).alias("feature_set"), feature_count
+        return scores.where("is_test").select(*names, F.col("label").alias("actual"), "probability")
 
-    def scored_by_all() -> DataFrame:
-        if flag_count <= MAX_FLAG_COLUMNS:
-            return scored_by(flags_found(codes))
-        rows = sparse_one_hot(split, codes, _UNUSED_PREDICTORS)
-        return fit_and_score_sparse(_training(rows), rows.where("is_test"), FEATURES, flag_count)
-
-    def labelled(scores: DataFrame, feature_set: str, flags: int) -> DataFrame:
-        names = F.lit(feature_set).alias("feature_set"), F.lit(len(FEATURES) + flags).alias("feature_count")
-        return scores.select(*names, F.col("label").alias("actual"), "probability")
-
-    standard, extended = concurrently(spark, partial(scored_by, {}), scored_by_all)
+    standard, extended = concurrently(
+        spark, partial(scored, "standard", split, {}), partial(scored, "all", coded, flag_counts(codes))
+    )
     keys = ["feature_set", "feature_count"]
-    metrics = evaluate(labelled(standard, "standard", 0).unionByName(labelled(extended, "all", flag_count)), keys)
-    train_rows, _ = _side_counts(split)
+    metrics = evaluate(standard.unionByName(extended), keys)
     return metrics.select(*keys, _train_rows(train_rows), "test_rows", "accuracy", "roc_auc")
 
 
@@ -239,13 +250,14 @@ def validate_on_newest_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.withColumn("roc_auc", roc_area(scores, ["model_name"]).select("roc_auc").scalar())
 
 
-def split_features(features: DataFrame) -> DataFrame:
-    """The materialized 70/30 split of labelled features. Fails if a label is too rare."""
-    split = materialize(stratify(features, "label"))
-    rarest = min(label_counts(split))
+def split_features(features: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> Split:
+    """The stratified split of labelled features, 70/30 by default. Fails if a label is too rare."""
+    rows = stratify(features, "label", share=test_share, seed=seed)
+    total, churners, test_rows = rows.agg(F.count("*"), F.count_if(F.col("label") == 1), F.count_if("is_test")).first()
+    rarest = min(churners, total - churners)
     if rarest < FEWEST_PER_LABEL:
         raise TooFewRowsError(f"each label needs at least {FEWEST_PER_LABEL} rows, but one has {rarest}")
-    return split
+    return Split(rows, total - test_rows, test_rows)
 
 
 def _features_for(model: str, data_dir: str, workspace: Workspace, *kept: str) -> DataFrame:
@@ -258,10 +270,6 @@ def _training(split: DataFrame) -> DataFrame:
     return split.where("NOT is_test")
 
 
-def _side_counts(split: DataFrame) -> tuple[int, int]:
-    return tuple(split.agg(F.count_if(~F.col("is_test")), F.count_if("is_test")).first())
-
-
 def _train_rows(count: int) -> Column:
     return F.lit(count).cast("long").alias("train_rows")
 

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from holdfast.journal import Run
 from holdfast.models.forest import ForestSettings
-from holdfast.plans.encoding import store_encoded
-from holdfast.plans.training import train
+from holdfast.operators.split import SEED, TEST_SHARE
+from holdfast.plans.encoding import IMPORTANCE_FOREST
+from holdfast.plans.full_run import all_stages
 from holdfast.sources.schemas import METRIC_COLUMNS, SUBSCRIBER_COLUMNS
 from holdfast.sources.tables import stream_table
 from holdfast.sources.workspace import Workspace
-from holdfast.streaming.runner import for_each_batch
+from holdfast.streaming.runner import for_each_batch, with_ticks
 from holdfast.streaming.uploads import SNAPSHOT, SNAPSHOT_SCHEMA, update_snapshot
 
 __all__ = ["scheduled_refresh_runs"]
@@ -28,11 +29,15 @@ def scheduled_refresh_runs(
     output_dir: str | None = None,
     interval: str | None = None,
     forest: ForestSettings = ForestSettings(),
+    importance_forest: ForestSettings = IMPORTANCE_FOREST,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Retrain and measure both models on the newest upload of all deployments, at every interval.
 
-    Each batch of the upload stream updates the snapshot and starts a run. A failed run is recorded
-    and the schedule goes on. Returns a row per model for the last run, or none if that one failed.
+    Each batch of the upload stream updates the snapshot and starts a run of the whole job, with its
+    profile, quarantine and exploration. A failed run is recorded and the schedule goes on.
+    Returns a row per model for the last run, or none if that one failed.
     """
     workspace = Workspace.open(spark, output_dir)
 
@@ -41,28 +46,21 @@ def scheduled_refresh_runs(
         update_snapshot(workspace, arrived.where(F.isnotnull("record_id")))
         run = Run.begin(workspace, trigger=f"refresh {batch_id}")
         if not run.has_ended():
-            run.attempt(lambda: _retrain(run, forest))
+            run.attempt(lambda: _retrain(run, forest, importance_forest, test_share, seed))
 
-    arrivals = stream_table(spark, data_dir, "subscriber_uploads").unionByName(_ticks(spark), allowMissingColumns=True)
+    arrivals = with_ticks(stream_table(spark, data_dir, "subscriber_uploads"))
     for_each_batch(arrivals, workspace, "refresh", interval, refresh)
     last_run = workspace.read("run_outcomes", "run_no bigint").agg(F.max("run_no")).scalar()
     return workspace.read(_RESULTS, _RESULT_SCHEMA).where(F.col("run_no") == last_run).drop("run_no")
 
 
-def _ticks(spark: SparkSession) -> DataFrame:
-    """An empty row for every trigger, since Spark skips a batch in which nothing has arrived."""
-    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
-    return clock.select(F.lit(None).cast("long").alias("record_id"))
-
-
-def _retrain(run: Run, forest: ForestSettings) -> tuple[int, DataFrame]:
+def _retrain(
+    run: Run, forest: ForestSettings, importance_forest: ForestSettings, test_share: float, seed: int
+) -> tuple[int, DataFrame]:
     workspace = run.workspace
     snapshot = workspace.read(SNAPSHOT, SNAPSHOT_SCHEMA)
     raw = snapshot.select(*SUBSCRIBER_COLUMNS)
-    rows = run.log_ingestion(raw, workspace.path(SNAPSHOT))
-    encoded = store_encoded(raw, workspace)
-    run.log("PREPROCESSING: encoded table written")
-    metrics = train(encoded, run, forest)
+    rows, metrics = all_stages(raw, workspace.path(SNAPSHOT), run, forest, importance_forest, test_share, seed)
     results = metrics.select(
         F.lit(run.number).cast("long").alias("run_no"),
         "model_name",
@@ -72,5 +70,5 @@ def _retrain(run: Run, forest: ForestSettings) -> tuple[int, DataFrame]:
         "test_rows",
         *METRIC_COLUMNS,
     )
-    workspace.append_new(_RESULTS, results, ["run_no", "model_name"])
+    run.append(_RESULTS, results, ["run_no", "model_name"])
     return rows, metrics

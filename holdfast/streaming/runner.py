@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.sources.workspace import Workspace
@@ -30,6 +30,16 @@ def for_each_batch(
     run(stream.writeStream.outputMode("update").foreachBatch(handle), workspace, name, interval)
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream of one row without columns per trigger, since Spark skips a batch in which nothing has arrived."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load().select()
+
+
+def with_ticks(stream: DataFrame) -> DataFrame:
+    """The stream with a row of nulls for every trigger."""
+    return stream.unionByName(ticks(stream.sparkSession), allowMissingColumns=True)
+
+
 def append_to_table(stream: DataFrame, workspace: Workspace, name: str, interval: str | None) -> DataFrame:
     """Append a stream to a table through Spark's file sink, which commits each batch exactly once."""
     run(stream.writeStream.format("parquet").option("path", workspace.path(name)), workspace, name, interval)

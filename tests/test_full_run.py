@@ -2,9 +2,11 @@
 
 import random
 
+import duckdb
 import pytest
 
-from holdfast.plans import logs, monitoring
+from holdfast.definitions import sql_definition
+from holdfast.plans import full_run, logs, monitoring
 from holdfast.plans.full_run import full_churn_run
 from holdfast.sources.schemas import METRIC_COLUMNS, MODEL_NAMES
 from holdfast.sources.synthetic import generate_subscribers
@@ -54,12 +56,54 @@ def test_the_stages_leave_their_tables(spark, small_dir, two_runs):
     }
     for table, definition in stated.items():
         assert_same_rows(stored(spark, folder, table), defined(small_dir, definition))
-    sizes = {"column_types": 21, "fitted_numbers": 4, "top_features": 10, "correlations": 9, "contract_test": 1,
-             "tenure_groups": 4, "chart_charges_histogram": 30, "chart_charges_density": 200, "logistic_model": 15}
+    sizes = {"column_types": 21, "fitted_numbers": 4, "top_features": 10, "models/logistic_model": 15}
     assert {table: stored(spark, folder, table).count() for table in sizes} == sizes
     kept, set_aside = (stored(spark, folder, table).count() for table in ("preprocessed", "quarantine"))
     assert set_aside > 0 and kept + set_aside == query(small_dir, "FROM subscribers").num_rows
-    assert stored(spark, folder, "forest_model").where("node_depth = 0").count() == SMALL_FOREST.trees
+    assert stored(spark, folder, "models/forest_model").where("node_depth = 0").count() == SMALL_FOREST.trees
+
+
+def test_the_findings_are_those_of_the_preprocessed_rows(spark, small_dir, two_runs):
+    rows = defined(small_dir, "preprocess_subscribers")
+    stated = {
+        "correlations": "correlation_matrix",
+        "chart_class_counts": "churn_class_shares",
+        "chart_charges_histogram": "monthly_charges_histogram",
+        "chart_charges_density": "monthly_charges_density",
+        "chart_charges_by_churn": "charges_boxplot_by_churn",
+        "chart_churn_by_contract": "contract_churn_crosstab",
+    }
+    with duckdb.connect() as database:
+        database.from_arrow(rows).select("* REPLACE (total_charges::VARCHAR AS total_charges)").create("subscribers")
+        for table, definition in stated.items():
+            assert_same_rows(stored(spark, two_runs[0], table), database.sql(sql_definition(definition)).to_arrow_table())
+        test = database.sql(sql_definition("chi_square_by_column")).filter("column_name = 'contract'")
+        found = stored(spark, two_runs[0], "contract_test")
+        assert_same_rows(found, test.to_arrow_table().select(found.columns))
+    groups = defined(small_dir, "explore_and_encode").to_pandas().tenure_group.value_counts()
+    assert dict(stored(spark, two_runs[0], "tenure_groups").select("tenure_group", "row_count").collect()) == dict(groups)
+
+
+def test_the_full_sized_models_rank_well(spark, medium_dir):
+    assert [0.77 < row.roc_auc < 0.88 for row in full_churn_run(spark, medium_dir).collect()] == [True, True]
+
+
+def test_very_many_notes_in_the_label_do_not_fail_the_run(spark, tmp_path, out):
+    draw = random.Random(0)
+    rows = [subscriber(draw) for _ in range(300)] + [subscriber(draw, churn=f"note {n}") for n in range(10_001)]
+    assert {row.status for row in run(spark, write_tables(tmp_path, {"subscribers": rows}), out).collect()} == {"success"}
+    assert stored(spark, out, "chart_churn_by_contract").count() == 3 * 10_003
+
+
+def test_a_killed_run_shows_its_last_stage(spark, small_dir, out, monkeypatch):
+    def killed(*_):
+        raise SystemExit
+
+    monkeypatch.setattr(full_run, "explore", killed)
+    with pytest.raises(SystemExit):
+        run(spark, small_dir, out)
+    assert "PREPROCESSING" in stored(spark, out, "run_log").orderBy("line_no").tail(1)[0].line_text
+    assert logs.run_history(spark, out).first().status == "unfinished"
 
 
 def test_the_log_jobs_read_a_runs_own_log(spark, two_runs):

@@ -8,8 +8,7 @@ import pytest
 
 from holdfast.definitions import sql_definition
 from holdfast.features import FEATURES, FLAGS
-from holdfast.operators.encoding import MAX_FLAG_COLUMNS
-from holdfast.plans import deployments, scoring, training
+from holdfast.plans import deployments, logs, scoring, training
 from holdfast.plans.monitoring import latest_model_metrics
 from holdfast.sources.schemas import METRIC_COLUMNS, MODEL_NAMES
 from tests.awkward import subscriber, upload_rows
@@ -108,10 +107,18 @@ def test_each_training_replaces_the_models_and_adds_to_the_history(spark, small_
         assert row.f1_score == pytest.approx(2 * row.tp / (2 * row.tp + row.fp + row.fn), abs=5.001e-5)
         assert row.roc_auc > 0.7
 
+    assert logs.last_run_status(spark, out).first().total_runs_logged == 2
     newest = latest_model_metrics(spark, out)
     assert {row.total_logged_rows for row in newest.collect()} == {4}
     assert_same_rows(newest.select("model_name", *METRIC_COLUMNS), second.select("model_name", *METRIC_COLUMNS))
-    assert stored(spark, out, "logistic_model").count() == len(COEFFICIENTS)
+    assert stored(spark, out, "models/logistic_model").count() == len(COEFFICIENTS)
+
+
+def test_the_split_follows_its_share_and_the_models_rank_well(spark, medium_dir):
+    labelled = defined(medium_dir, "feature_matrix").num_rows
+    for options, tenths in (({}, 3), ({"test_share": 0.5, "seed": 7}, 5)):
+        for row in training.train_and_evaluate(spark, medium_dir, **options).collect():
+            assert row.test_rows == math.ceil(tenths * labelled / 10) and 0.77 < row.roc_auc < 0.88
 
 
 def test_the_unused_predictors_help(spark, medium_dir):
@@ -126,7 +133,7 @@ def test_the_unused_predictors_help(spark, medium_dir):
 
 
 def test_a_predictor_with_very_many_categories_is_used_whole(spark, tmp_path):
-    draw, categories = random.Random(0), MAX_FLAG_COLUMNS + 50
+    draw, categories = random.Random(0), 250
     churn_of = {f"agent {n}": draw.choice(["Yes", "No"]) for n in range(categories)}
     rows = [subscriber(draw, tech_support=agent, churn=churn) for agent, churn in churn_of.items() for _ in range(12)]
     result = training.train_with_all_predictors(spark, write_tables(tmp_path, {"subscribers": rows}))
@@ -143,10 +150,10 @@ def test_trained_models_score_new_rows_even_after_a_failed_training(spark, awkwa
     rows = scores.to_pandas().merge(fitted).merge(flags)
     assert len(rows) == len(newest) == scores.num_rows
 
-    weights = stored(spark, out, "logistic_model").toPandas().set_index("feature_name").weight[COEFFICIENTS]
+    weights = stored(spark, out, "models/logistic_model").toPandas().set_index("feature_name").weight[COEFFICIENTS]
     expected = logistic_probability(weights.to_numpy(), rows[list(FEATURES)].to_numpy(float))
     assert rows.logistic_probability.to_numpy() == pytest.approx(expected)
-    nodes = stored(spark, out, "forest_model").toPandas()
+    nodes = stored(spark, out, "models/forest_model").toPandas()
     assert rows.forest_probability.to_numpy() == pytest.approx([walk(nodes, row) for row in rows.to_dict("records")])
 
     stayers = [subscriber(random.Random(n), churn="No") for n in range(9)]
@@ -190,8 +197,15 @@ def test_failed_deployments_do_not_stop_the_others(spark, awkward_dir, out, as_i
     assert sizes == {1: (150, 105, 45), 2: (30, 21, 9), -9: (4, 2, 2), 2**40: (45, 31, 14)}
     assert (failed.rows_processed == 0).all() and failed[["train_rows", *METRIC_COLUMNS]].isna().all(axis=None)
     assert stored(spark, out, "model_metrics").count() == len(succeeded)
-    for models in ("deployment_forests", "deployment_logistic_models"):
-        assert {row[0] for row in stored(spark, out, models).select("deployment_id").collect()} == set(sizes)
+    for part in ("forest_model", "logistic_model", "fitted_numbers", "fitted_codes"):
+        saved = deployments.saved_part(stored(spark, out, "deployment_models"), part)
+        assert {row.deployment_id for row in saved.collect()} == set(sizes)
+
+    logged = {row.deployment_id: row.status for row in logs.last_run_status(spark, out).collect()}
+    assert logged == dict(zip(result.deployment_id, result.status))
+    assert logs.logged_confusion_matrices(spark, out).count() == len(succeeded)
+    durations = stored(spark, out, "run_outcomes").toPandas().groupby("status").duration_sec.max()
+    assert durations.failed < durations.success
 
 
 def test_deployment_models_hold_up_on_their_test_rows(spark, medium_dir):
