@@ -17,7 +17,7 @@ VERDICT_COLUMNS = ("status", "reason", "bad_line_no", "row_count", "column_count
 
 
 def check_files(lines: DataFrame) -> DataFrame:
-    """Per file: its ``header`` and ``header_line_no``, and the :data:`VERDICT_COLUMNS`.
+    """Per file: its ``header_line_no`` and the :data:`VERDICT_COLUMNS`. Only numbers are aggregated, so no text is sorted.
 
     The first line that is not empty is the header. A file fails for the first reason that applies:
     it is ``empty``, a line has broken ``quoting``, or a record has ``too_many_fields``.
@@ -26,13 +26,12 @@ def check_files(lines: DataFrame) -> DataFrame:
     # Empty lines get width 0 and lines with broken quoting none.
     line_width = F.when(text == "", 0).when(csv_text.is_well_quoted(text), csv_text.field_count(text))
     widths = _trimmed(lines).groupBy("file_id", line_width.alias("width")).agg(
-        F.count("*").alias("lines"), F.min("line_no").alias("first_line"), F.min_by(text, "line_no").alias("first_text")
+        F.count("*").alias("lines"), F.min("line_no").alias("first_line")
     )
     filled_line = F.when(~width.eqNullSafe(0), first_line)
     widths = widths.withColumn("header_width", F.min_by(width, filled_line).over(Window.partitionBy("file_id")))
     header_width = F.col("header_width")
     files = widths.groupBy("file_id", "header_width").agg(
-        F.min_by("first_text", filled_line).alias("header_text"),
         F.min(filled_line).alias("header_line_no"),
         F.min(F.when(width.isNull(), first_line)).alias("broken_line"),
         F.min(F.when(width > header_width, first_line)).alias("long_line"),
@@ -47,7 +46,6 @@ def check_files(lines: DataFrame) -> DataFrame:
     accepted = reason.isNull()
     return files.select(
         "file_id",
-        F.when(accepted, csv_text.split_fields(F.col("header_text"))).alias("header"),
         "header_line_no",
         F.when(accepted, "success").otherwise("failed").alias("status"),
         reason.alias("reason"),
@@ -65,33 +63,53 @@ def with_verdicts(listing: DataFrame, files: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).fillna({"status": "failed"})
 
 
+def read_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``file_id``, ``header_line_no``, ``row_count`` and the ``header`` fields of the accepted ``files``."""
+    wanted = files.where(F.col("status") == "success").select("file_id", "header_line_no", "row_count")
+    found = join_lookup(lines.withColumnRenamed("line_no", "header_line_no"), wanted, ["file_id", "header_line_no"])
+    return _trimmed(found).select(*wanted.columns, csv_text.split_fields(F.col("line_text")).alias("header"))
+
+
+def with_column_indexes(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``indexes``: where each of ``columns`` first stands in the ``header``, from 0, or -1 if it is absent."""
+    keys = F.transform("header", csv_text.header_key)
+    indexes = F.array(*[F.array_position("_keys", csv_text.header_key(F.lit(column))) - 1 for column in columns])
+    return headers.withColumn("_keys", keys).select(*headers.columns, indexes.cast("array<int>").alias("indexes"))
+
+
+def read_fields(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines below the ``header_line_no`` of ``files``, with those files' columns and their own unquoted ``fields``."""
+    text = F.col("line_text")
+    joined = join_lookup(_trimmed(lines).where(text != ""), files, ["file_id"])
+    return joined.where(F.col("line_no") > F.col("header_line_no")).withColumn("fields", csv_text.split_fields(text))
+
+
 def read_records(lines: DataFrame, files: DataFrame, columns: Sequence[str], numbers: Sequence[str] = ()) -> DataFrame:
     """The records of the accepted ``files``, as ``columns`` whatever each file's own order.
 
     Absent columns, missing trailing fields and null tokens become null. ``numbers`` are read as
     doubles; all other fields stay text, untrimmed.
     """
-    keys = F.transform("header", csv_text.header_key)
-    indexes = F.array(*[F.array_position("_keys", csv_text.header_key(F.lit(column))) - 1 for column in columns])
-    layouts = _accepted(files).withColumn("_keys", keys)
-    layouts = layouts.select("file_id", "header_line_no", indexes.cast("array<int>").alias("_indexes"))
-    fields = [F.get("fields", F.get("_indexes", position)).alias(column) for position, column in enumerate(columns)]
-    records = _records(lines, layouts).select("file_id", "line_no", *fields)
-    return records.withColumns({column: parse_decimal(F.col(column)) for column in numbers})
-
-
-def infer_types(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Whether each column of the accepted ``files`` would be read as integer, float or text."""
-    accepted, field = _accepted(files), F.col("field")
-    fields = _records(lines, accepted.select("file_id", "header_line_no")).select(
+    layouts = with_column_indexes(read_headers(lines, files), columns).select("file_id", "header_line_no", "indexes")
+    fields = [F.get("fields", F.get("indexes", position)).alias(column) for position, column in enumerate(columns)]
+    records = read_fields(lines, layouts).select("file_id", "line_no", *fields)
+    # No null token is a decimal, so numbers need no test for them.
+    readers = {column: parse_decimal if column in numbers else csv_text.field_value for column in columns}
+    return records.withColumns({column: read(F.col(column)) for column, read in readers.items()})
+
+
+def infer_types(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Whether each column of the files of :func:`read_headers` would be read as integer, float or text."""
+    field = F.col("field")
+    fields = read_fields(lines, headers.select("file_id", "header_line_no")).select(
         "file_id", F.posexplode("fields").alias("index", "field")
     )
-    found = fields.where(field.isNotNull()).groupBy("file_id", "index").agg(
+    found = fields.where(csv_text.field_value(field).isNotNull()).groupBy("file_id", "index").agg(
         F.count("*").alias("present"),
         F.bool_or(parse_decimal(field).isNull()).alias("any_text"),
         F.bool_and(field.rlike(INTEGER_TEXT)).alias("all_integers"),
     )
-    header = accepted.select("file_id", "row_count", F.posexplode("header").alias("index", "column_name"))
+    header = headers.select("file_id", "row_count", F.posexplode("header").alias("index", "column_name"))
     missing = F.col("row_count") - F.coalesce("present", F.lit(0))
     inferred = (
         F.when((F.col("row_count") == 0) | F.col("any_text"), "text")
@@ -121,15 +139,3 @@ def file_shapes(lines: DataFrame) -> DataFrame:
 
 def _trimmed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_text", csv_text.trim_line(F.col("line_text")))
-
-
-def _accepted(files: DataFrame) -> DataFrame:
-    return files.where(F.col("status") == "success")
-
-
-def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines below the headers of ``files``, with their ``fields``, in which null tokens are null."""
-    text = F.col("line_text")
-    joined = join_lookup(_trimmed(lines).where(text != ""), files, ["file_id"])
-    fields = F.transform(csv_text.split_fields(text), csv_text.field_value)
-    return joined.where(F.col("line_no") > F.col("header_line_no")).withColumn("fields", fields)

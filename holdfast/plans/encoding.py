@@ -18,13 +18,12 @@ from holdfast.features import (
 )
 from holdfast.models.forest import ForestSettings, feature_importances
 from holdfast.operators import association, distributions
-from holdfast.operators.csv_records import check_files, with_verdicts
 from holdfast.operators.encoding import apply_codes, bin_counts, fit_codes, sparse_one_hot, with_flags
 from holdfast.plans.preprocessing import preprocess_quietly
 from holdfast.runtime import concurrently
 from holdfast.sources.schemas import CATEGORY_COLUMNS
 from holdfast.sources.tables import describe_stored_table, read_table
-from holdfast.sources.text_files import list_files, read_lines, write_csv
+from holdfast.sources.text_files import describe_csv, write_csv
 from holdfast.sources.workspace import Workspace
 
 __all__ = [
@@ -40,7 +39,7 @@ IMPORTANCE_FOREST = ForestSettings(trees=200)
 
 _CODED_WITH_LABEL = (*CODED_COLUMNS, "churn")
 # After scaling, the longest tenure is taken to be the last edge.
-_SCALED_TENURE_GROUPS = TENURE_GROUPS.divided_by(TENURE_GROUPS.edges[-1])
+SCALED_TENURE_GROUPS = TENURE_GROUPS.divided_by(TENURE_GROUPS.edges[-1])
 
 
 def explore_and_encode(
@@ -68,7 +67,7 @@ def explore(preprocessed: DataFrame, workspace: Workspace, forest: ForestSetting
         "top_features": lambda: feature_importances(features, FEATURES, forest).where("in_top_ten"),
         "correlations": lambda: association.correlations(preprocessed, SCALED_COLUMNS),
         "contract_test": lambda: association.chi_square(preprocessed, "contract", "churn"),
-        "tenure_groups": lambda: bin_counts(preprocessed, "tenure", _SCALED_TENURE_GROUPS, "tenure_group"),
+        "tenure_groups": lambda: bin_counts(preprocessed, "tenure", SCALED_TENURE_GROUPS, "tenure_group"),
         "chart_class_counts": lambda: distributions.value_shares(preprocessed, "churn", "class_share"),
         "chart_charges_histogram": lambda: distributions.histogram(preprocessed, "monthly_charges"),
         "chart_charges_density": lambda: distributions.density_curve(preprocessed, "monthly_charges", "charge"),
@@ -105,8 +104,9 @@ def export_encoded_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     workspace = Workspace.open(spark, output_dir)
     folder = workspace.folder("encoded_csv")
-    write_csv(_encode_raw(read_table(spark, data_dir, "subscribers"), workspace), folder, "overwrite")
-    manifest = with_verdicts(list_files(spark, folder), check_files(read_lines(spark, folder)))
+    encoded = _encode_raw(read_table(spark, data_dir, "subscribers"), workspace)
+    write_csv(encoded, folder, "overwrite")
+    manifest = describe_csv(spark, folder, encoded.schema)
     return manifest.select("object_key", "modified_at", "size_bytes", "status", "row_count", "column_count")
 
 
@@ -140,7 +140,7 @@ def one_hot_encode_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _encode(preprocessed: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the tenure group and four codes, and replace three columns by seven flags."""
-    binned = preprocessed.withColumn("tenure_group", _SCALED_TENURE_GROUPS.label_of(F.col("tenure")))
+    binned = preprocessed.withColumn("tenure_group", SCALED_TENURE_GROUPS.label_of(F.col("tenure")))
     return with_flags(apply_codes(binned, codes, _CODED_WITH_LABEL), FLAGS).drop(*FLAGGED_COLUMNS)
 
 

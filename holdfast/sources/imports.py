@@ -4,27 +4,36 @@ Importing them again adds only what is new. For a log or a metrics history that
 those already imported, so these files must only ever grow.
 """
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import functions as F
 
+from holdfast.operators.log_records import LINE_KEY
 from holdfast.sources.schemas import SCHEMAS
-from holdfast.sources.text_files import list_files, read_lines, read_log, read_metrics_csv
-from holdfast.sources.workspace import Workspace
+from holdfast.sources.text_files import list_files, read_csv_lines, read_log, read_metrics_csv
+from holdfast.sources.workspace import Workspace, recent_part
 
 
 def import_exports(tables: Workspace, location: str, deployment_id: int) -> None:
-    """Add the CSV exports at a path or pattern to ``raw_lines`` and ``raw_files``."""
+    """Add the new CSV exports at a path or pattern to ``raw_lines``, a partition each, and to ``raw_files``."""
     listing = list_files(tables.spark, location).withColumn("deployment_id", F.lit(deployment_id).cast("long"))
+    # Spark itself keeps the listing on this machine, so collecting its new part costs no more.
+    new = listing.join(tables.read("raw_files", SCHEMAS["raw_files"]), "file_id", "left_anti").toArrow()
+    if not len(new):
+        return
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in new["object_key"].to_pylist()]
     # Lines come first, since a stream loads a file as soon as it is listed.
-    tables.append_new("raw_lines", read_lines(tables.spark, location), ["file_id", "line_no"])
-    tables.append_new("raw_files", listing.select(*SCHEMAS["raw_files"].names), ["file_id"])
+    tables.replace_partitions("raw_lines", read_csv_lines(tables.spark, paths), "file_id")
+    tables.append("raw_files", listing.where(F.col("file_id").isin(new["file_id"].to_pylist())).select(*SCHEMAS["raw_files"].names))
 
 
 def import_log(tables: Workspace, location: str, deployment_id: int) -> None:
     """Add the lines of a log file to ``run_log``."""
-    tables.append_new("run_log", read_log(tables.spark, location, deployment_id), ["deployment_id", "line_no"])
+    tables.append_new("run_log", read_log(tables.spark, location, deployment_id), LINE_KEY, recent_part("line_no"))
 
 
 def import_metrics(tables: Workspace, location: str, deployment_id: int) -> None:
     """Add the rows of a CSV metrics history to ``model_metrics``."""
     history = read_metrics_csv(tables.spark, location, deployment_id)
-    tables.append_new("model_metrics", history, ["deployment_id", "row_no"])
+    tables.append_new("model_metrics", history, ["deployment_id", "row_no"], recent_part("row_no"))

@@ -4,13 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from holdfast.functions.times import as_utc, parse_iso_time
 from holdfast.operators.csv_records import check_files, read_records
+from holdfast.operators.joins import join_lookup
 from holdfast.operators.ordering import with_preceding
 from holdfast.runtime import materialize
 from holdfast.sources.schemas import METRIC_NAMES, STORED_NUMBER_COLUMNS, SUBSCRIBER_COLUMNS
 
+# Without a bound, two stray quotes would gather half a file in one task.
+MAX_RECORD_LINES = 100_000
+
+_LINE = ("file_id", "line_no", "line_text")
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 class MalformedFileError(ValueError):
     """A CSV file cannot be read without guessing."""
@@ -31,19 +39,32 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
     A large file is read in pieces by many tasks; a line's number counts the pieces before its own.
     """
-    pieces = spark.read.text(location, lineSep="\n").select(
-        _file_id(),
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
-    numbered = with_preceding(pieces, ["file_id"], ["position"], [F.col("piece")], sums={"before": F.lit(1)})
-    return numbered.select("file_id", (F.col("before") + 1).alias("line_no"), "line_text")
+    return _numbered_lines(spark, location).select(*_LINE)
+
+
+def read_csv_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """Like :func:`read_lines`, but a quoted field that holds line feeds stays in the line where its record begins.
+
+    Such a record reaches from one line with an odd number of quotes to the next, so counting those
+    lines finds it without reading a file in one task. A quote that is not closed within
+    :data:`MAX_RECORD_LINES` is left as it is, and gets its file refused.
+    """
+    text = F.col("line_text")
+    odd = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2
+    lines = materialize(_numbered_lines(spark, location, odd_before=odd))
+    is_part = (F.col("odd_before") % 2 == 1) | (odd == 1)
+    parts, record = lines.where(is_part).withColumn("record", F.shiftright("odd_before", 1)), ["file_id", "record"]
+    closed = parts.groupBy(*record).agg(((F.sum(odd) == 2) & (F.count("*") <= MAX_RECORD_LINES)).alias("is_closed"))
+    parts = join_lookup(parts, closed, record)
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"], "\n")
+    joined = parts.where("is_closed").groupBy(*record).agg(F.min("line_no").alias("line_no"), whole.alias("line_text"))
+    single = lines.where(~is_part).select(*_LINE).unionByName(parts.where("NOT is_closed").select(*_LINE))
+    return single.unionByName(joined.select(*_LINE))
 
 
 def read_csv(spark: SparkSession, location: str, columns: Sequence[str], numbers: Sequence[str] = ()) -> DataFrame:
     """``file_id``, ``line_no`` and ``columns`` of the CSV files at a path or pattern. Fails if any is malformed."""
-    lines = materialize(read_lines(spark, location))
+    lines = read_csv_lines(spark, location)
     files = materialize(check_files(lines))
     refused = files.where(F.col("status") == "failed").join(list_files(spark, location), "file_id").first()
     if refused:
@@ -79,9 +100,38 @@ def read_metrics_csv(spark: SparkSession, location: str, deployment_id: int) ->
 
 def write_csv(rows: DataFrame, location: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV files that have headers, RFC 4180 quoting and untrimmed text."""
-    rows.write.mode(mode).csv(
-        location, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    rows.write.mode(mode).csv(location, **_CSV_OPTIONS)
+
+
+def describe_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """:func:`list_files` for what :func:`write_csv` wrote, with ``status``, ``row_count`` and ``column_count``.
+
+    Every file is parsed where it lies, and has ``failed`` if a record does not fit ``schema``.
+    """
+    with_errors = StructType(list(schema)).add("_corrupt_record", "string")
+    records = spark.read.csv(location, with_errors, multiLine=True, enforceSchema=False, **_CSV_OPTIONS)
+    # Asking about every column makes the reader parse them all.
+    fits = F.isnull("_corrupt_record") & (F.array_size(F.array_compact(F.array(*map(F.isnull, schema.names)))) == len(schema))
+    shapes = records.groupBy(_file_id()).agg(F.count("*").alias("records"), F.bool_and(fits).alias("fits"))
+    files = list_files(spark, location).join(shapes, "file_id", "left").fillna({"records": 0, "fits": True})
+    verdict = {
+        "status": F.when(F.col("fits"), "success").otherwise("failed"),
+        "row_count": F.when(F.col("fits"), F.col("records")),
+        "column_count": F.when(F.col("fits"), len(schema)),
+    }
+    return files.withColumns(verdict).drop("records", "fits")
+
+
+def _numbered_lines(spark: SparkSession, location: str | list[str], **sums: Column) -> DataFrame:
+    """The lines with their numbers, and with ``sums`` over the earlier lines of their file."""
+    pieces = spark.read.text(location, lineSep="\n").select(
+        _file_id(),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
     )
+    numbered = with_preceding(pieces, ["file_id"], ["position"], [F.col("piece")], sums={"before": F.lit(1), **sums})
+    return numbered.select("file_id", (F.col("before") + 1).alias("line_no"), "line_text", *sums)
 
 
 def _require_one_file(spark: SparkSession, location: str) -> None:

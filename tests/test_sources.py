@@ -2,22 +2,32 @@
 
 import inspect
 import os
+import random
 from datetime import datetime
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from holdfast import cli
 from holdfast.catalog import all_jobs
+from holdfast.models.rules import risk_score
 from holdfast.plans.encoding import export_encoded_csv
 from holdfast.plans.ingestion import latest_file_summary
 from holdfast.plans.logs import last_run_status
-from holdfast.plans.scoring import simulate_churn_labels
 from holdfast.sources.schemas import SCHEMAS, STORED_NUMBER_COLUMNS
 from holdfast.sources.synthetic import SHARES, generate_subscribers
-from holdfast.sources.text_files import MalformedFileError, list_files, read_log, read_subscriber_csv, write_csv
-from tests.support import all_pairs_area, assert_same_rows, defined, query, settings, stored
+from holdfast.sources.text_files import (
+    MalformedFileError,
+    describe_csv,
+    list_files,
+    read_log,
+    read_subscriber_csv,
+    write_csv,
+)
+from tests.awkward import subscriber
+from tests.support import all_pairs_area, assert_same_rows, defined, settings, stored, write_tables
 
 
 def test_lines_keep_their_number_when_a_file_is_read_in_pieces(spark, tmp_path):
@@ -37,7 +47,7 @@ def test_several_files_are_not_taken_for_one_log(spark, tmp_path):
 
 def test_csv_round_trip(spark, tmp_path):
     tenure = F.col("tenure")
-    tricky = F.when(tenure % 9 == 0, ' Voucher, "gift" \\ é ').when(tenure > 5, F.col("payment_method"))
+    tricky = F.when(tenure % 9 == 0, ' Voucher,\n"gift"\r\n\n \\ é ').when(tenure > 5, F.col("payment_method"))
     subscribers = generate_subscribers(spark, 500).withColumn("payment_method", tricky)
     folder = str(tmp_path / "exports (é)")
     write_csv(subscribers, folder)
@@ -64,6 +74,20 @@ def test_the_encoded_export_holds_the_encoded_table(spark, small_dir, out):
     assert_same_rows(duckdb.read_csv(f"{out}/encoded_csv/*.csv", header=True, dtype=types).to_arrow_table(), expected)
 
 
+def test_the_manifest_counts_records_with_line_feeds_once(spark, tmp_path, out):
+    rows = [subscriber(random.Random(n), customer_id=f'C{n}\n"second" line') for n in range(9)]
+    manifest = export_encoded_csv(spark, write_tables(tmp_path, {"subscribers": rows}), out)
+    assert manifest.select("status", "row_count", "column_count").collect() == [("success", 9, 30)]
+
+
+def test_a_damaged_export_is_reported(spark, tmp_path):
+    # The second file is corrupted on purpose.
+    (tmp_path / "a.csv").write_text("id,n\nC1,1\n")
+    (tmp_path / "b.csv").write_text("id,n\nC1,1\nC2,many\n")
+    manifest = describe_csv(spark, str(tmp_path), StructType.fromDDL("id string, n int")).orderBy("object_key")
+    assert manifest.select("status", "row_count").collect() == [("success", 1), ("failed", None)]
+
+
 def test_importing_grown_files_adds_only_what_is_new(spark, tmp_path, out, as_if_huge):
     def grow_and_import(kind, text):
         with open(tmp_path / kind, "a", newline="") as file:
@@ -105,10 +129,9 @@ def test_generated_subscribers_follow_their_recipe(spark):
     assert_same_rows(generate_subscribers(spark, 100), generated.where("customer_id < 'C10100'"))
 
 
-def test_simulated_labels_follow_the_risk_score(spark, medium_dir):
-    labels = simulate_churn_labels(spark, medium_dir).toPandas()
-    assert labels.record_id.nunique() == len(labels) == query(medium_dir, "FROM subscriber_uploads").num_rows
-    churned = labels.simulated_churn == "Yes"
+def test_generated_labels_follow_the_risk_score(spark):
+    labels = generate_subscribers(spark, 40_000).select("churn", risk_score().alias("risk_score")).toPandas()
+    churned = labels.churn == "Yes"
     assert churned[labels.risk_score == 0.35].mean() == pytest.approx(0.5, abs=0.04)
     assert all_pairs_area(churned[:4000], labels.risk_score[:4000]) > 0.75
 
