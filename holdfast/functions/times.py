@@ -24,11 +24,6 @@ def as_utc(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(_EPOCH))
 
 
-def as_instant(utc: Column) -> Column:
-    """UTC wall-clock time as a zoned timestamp."""
-    return F.timestamp_micros((seconds_between(time_literal(_EPOCH), utc) * 1_000_000).cast("long"))
-
-
 def parse_iso_time(text: Column) -> Column:
     """An ISO 8601 time as UTC, which one without an offset is taken to be; null if it is unreadable."""
     converted = as_utc(text.try_cast("timestamp"))

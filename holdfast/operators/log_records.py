@@ -7,7 +7,7 @@ function drops the lines and the text it has no use for before anything is shuff
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions import log_text
@@ -39,6 +39,16 @@ def stamped_lines(log: DataFrame, *beginnings: str) -> DataFrame:
     )
 
 
+def newest_stamps(log: DataFrame, count: int) -> DataFrame:
+    """The numbers of each deployment's ``count`` latest stamped lines, with their ``recency`` from 1.
+
+    Copies of a line share a dense rank, so each task can cut its lines to the limit before any is shuffled.
+    """
+    newest_first = Window.partitionBy("deployment_id").orderBy(F.desc("ts"), F.desc("line_no"))
+    ranked = stamped_lines(log).select(*LINE_KEY, F.dense_rank().over(newest_first).alias("recency"))
+    return ranked.where(F.col("recency") <= count).distinct()
+
+
 def look_back(lines: DataFrame, **wanted: Column) -> DataFrame:
     """Each parsed line once, with the greatest value of each expression on the deployment's earlier lines."""
     return _with_earlier(materialize(lines.distinct()), **wanted)

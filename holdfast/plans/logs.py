@@ -10,11 +10,10 @@ from holdfast.operators import log_records
 from holdfast.operators.joins import join_lookup, with_total
 from holdfast.operators.log_records import LINE_KEY, RUN_MARKERS, look_back, stamped_lines
 from holdfast.operators.monitoring import run_samples
-from holdfast.operators.ordering import top_k
 from holdfast.runtime import concurrently, materialize
 from holdfast.sources.schemas import METRIC_NAMES
 from holdfast.sources.tables import read_optional_table, read_table
-from holdfast.sources.workspace import Workspace, hash_part
+from holdfast.sources.workspace import Workspace, recent_part
 
 __all__ = [
     "last_run_status",
@@ -53,9 +52,8 @@ def recent_log_events(spark: SparkSession, data_dir: str, count: int = 50) -> Da
     The events are chosen by their times alone. Their lines are then looked for from the earliest chosen
     one on, which is normally just the tail of the log.
     """
-    log, newest_first = _log(spark, data_dir), [F.desc("ts"), F.desc("line_no")]
-    stamps = stamped_lines(log).drop("message").distinct()
-    chosen = materialize(top_k(stamps, ["deployment_id"], newest_first, count, "recency").drop("ts"))
+    log = _log(spark, data_dir)
+    chosen = materialize(log_records.newest_stamps(log, count))
     earliest = chosen.groupBy("deployment_id").agg(F.min("line_no").alias("earliest"))
     tail = join_lookup(log, earliest, ["deployment_id"]).where(F.col("line_no") >= F.col("earliest")).drop("earliest")
     records = chosen.select("deployment_id", F.col("line_no").alias("record_no"))
@@ -91,7 +89,7 @@ def run_history(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Rebuild every run from the log, those that never ended included, and upsert them into ``runs``.
 
     A run reaches from its start to the first end before the next start. One without an end, as after a
-    crash, is ``unfinished`` until a longer log shows otherwise.
+    crash, is ``unfinished`` until a longer log shows otherwise. Only new and changed runs are written.
     """
     workspace = Workspace.open(spark, output_dir)
     runs = log_records.runs(_log(spark, data_dir)).select(
@@ -103,7 +101,8 @@ def run_history(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         F.col("rows_text").try_cast("long").alias("rows_read"),
         "error",
     )
-    workspace.upsert("runs", runs, _RUN_KEY, hash_part("deployment_id"))
+    changed = runs.subtract(workspace.read("runs", runs.schema)) if workspace.has("runs") else runs
+    workspace.upsert("runs", changed, _RUN_KEY, recent_part("start_line_no"))
     return workspace.read("runs", runs.schema)
 
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.csv_records import check_files, read_records, with_verdicts
-from holdfast.operators.joins import join_lookup
 from holdfast.runtime import materialize
 from holdfast.sources.schemas import STORED_NUMBER_COLUMNS, SUBSCRIBER_COLUMNS
-from holdfast.sources.tables import read_table, stream_table
+from holdfast.sources.tables import read_lines_of, stream_table
 from holdfast.sources.workspace import Workspace
 from holdfast.streaming.runner import for_each_batch
 
@@ -28,12 +27,10 @@ def stream_ingest_files(
 
     def load(listing: DataFrame, batch_id: int) -> None:
         listing = materialize(listing)
-        lowest, highest = listing.agg(F.min("file_id"), F.max("file_id")).first()
-        if lowest is None:
+        if listing.isEmpty():
             return
-        # The range lets the scan skip the lines of files that were loaded long ago.
-        lines = read_table(spark, data_dir, "raw_lines").where(F.col("file_id").between(lowest, highest))
-        files = materialize(check_files(join_lookup(lines, listing.select("file_id"), ["file_id"], "left_semi")))
+        lines = read_lines_of(spark, data_dir, listing)
+        files = materialize(check_files(lines))
         records = read_records(lines, files, SUBSCRIBER_COLUMNS, STORED_NUMBER_COLUMNS)
         for name, rows in (("loaded_subscribers", records), ("loaded_files", with_verdicts(listing, files))):
             workspace.replace_partitions(name, rows.withColumn("batch_id", F.lit(batch_id)), "batch_id")

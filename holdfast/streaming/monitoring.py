@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import as_instant, as_utc
+from holdfast.functions.numbers import finite
 from holdfast.operators import metrics
 from holdfast.operators.joins import join_lookup
 from holdfast.operators.log_records import LINE_KEY, end_lines, last_status
-from holdfast.operators.monitoring import SERIES_KEY, merge_period_totals, period_totals, with_finite_metrics
+from holdfast.operators.monitoring import PERIOD, SERIES_KEY, merge_period_totals, period_totals, with_finite_metrics
 from holdfast.operators.ordering import latest
 from holdfast.plans.evaluation import EVALUATION_KEY
 from holdfast.plans.monitoring import MODEL_KEY
-from holdfast.runtime import materialize
+from holdfast.runtime import materialize, small_frame
 from holdfast.sources.tables import stream_table
-from holdfast.sources.workspace import Workspace, hash_part
-from holdfast.streaming.runner import append_to_table, for_each_batch, keep_table_current
+from holdfast.sources.workspace import Workspace, hash_part, recent_part
+from holdfast.streaming.runner import for_each_batch, keep_table_current
 
 __all__ = [
     "stream_dashboard_timeseries",
@@ -55,14 +55,43 @@ def stream_closed_periods(
 ) -> DataFrame:
     """Append each two-minute period to ``closed_periods`` once, when it can no longer change.
 
-    A period closes when a sample ``patience`` after its end has been seen; what comes later still is
-    ignored. This is the feed for alerts and archives, which must never see a figure revised.
+    This is the feed for alerts and archives, which must never see a figure revised. A period closes
+    when its own deployment has one that begins ``patience`` after its end, so one wrong clock leaves
+    all other deployments alone. A sample that comes for a closed period, or has no finite value, goes
+    to ``refused_samples``. Returns all periods, the open ones too, with ``is_closed``.
     """
+    workspace, name = Workspace.open(spark, output_dir), "closed_periods"
     samples = stream_table(spark, data_dir, "metric_samples")
-    # Watermarks need a zoned time. Counting from the epoch keeps the session's zone out of it.
-    samples = samples.withColumn("ts", as_instant(F.col("ts"))).withWatermark("ts", patience)
-    totals = period_totals(samples).withColumn("period_start", as_utc(F.col("period_start")))
-    return append_to_table(totals, Workspace.open(spark, output_dir), "closed_periods", interval)
+    schema, day = period_totals(samples).schema, F.col("period_start").cast("date")
+    waited = F.lit(PERIOD).cast("interval") + F.lit(patience).cast("interval")
+    is_closed = F.coalesce(F.col("period_start") + waited <= F.col("newest"), F.lit(False))
+
+    def by_clock(rows: DataFrame, periods: DataFrame) -> DataFrame:
+        clocks = periods.groupBy("deployment_id").agg(F.max("period_start").alias("newest"))
+        return join_lookup(rows, clocks, ["deployment_id"], "left")
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        state = workspace.published("open_periods")
+        if state.read("progress", "batch_id bigint").first() == (batch_id,):
+            return
+        still_open = state.read("periods", schema)
+        arrived = materialize(by_clock(batch.withColumn("period_start", F.window("ts", PERIOD)["start"]), still_open))
+        reason = F.when(finite(F.col("metric_value")).isNull(), "not finite").when(is_closed, "period closed")
+        refused = arrived.groupBy(*batch.columns, reason.alias("reason"), F.lit(batch_id).alias("batch_id"))
+        refused = refused.agg(F.count("*").alias("copies")).dropna(subset="reason")
+        workspace.append_new("refused_samples", refused, [*batch.columns, "batch_id"], F.shiftright("batch_id", 10))
+
+        periods = materialize(merge_period_totals(still_open.unionByName(period_totals(arrived.where(reason.isNull())))))
+        judged = by_clock(periods, periods)
+        workspace.append_new(name, judged.where(is_closed).select(*schema.names), SERIES_KEY, F.trunc(day, "week"))
+        # Published last and at once, so a stop before it only repeats appends that add nothing twice.
+        with workspace.replacing("open_periods") as staged:
+            staged.replace("periods", judged.where(~is_closed).select(*schema.names))
+            staged.replace("progress", small_frame(spark, [(batch_id,)], "batch_id bigint"))
+
+    for_each_batch(samples, workspace, name, interval, advance)
+    closed = workspace.read(name, schema).withColumn("is_closed", F.lit(True))
+    return closed.unionByName(workspace.published("open_periods").read("periods", schema).withColumn("is_closed", F.lit(False)))
 
 
 def stream_latest_model_metrics(
@@ -85,7 +114,7 @@ def stream_run_status(
     """Keep each deployment's last run status in ``run_status``, reading every log line only once.
 
     The numbers of the end lines seen so far are kept in ``counted_end_lines``, so that a copy is
-    recognised however late it comes.
+    recognised however late it comes. A batch reads and rewrites only the blocks that its own lines fall in.
     """
     workspace, name = Workspace.open(spark, output_dir), "run_status"
     log = stream_table(spark, data_dir, "run_log")
@@ -94,14 +123,11 @@ def stream_run_status(
         return latest(statuses, ["deployment_id"], ["line_no"], total_runs_logged=F.sum("total_runs_logged"))
 
     def update(lines: DataFrame, batch_id: int) -> None:
-        counted = workspace.read("counted_end_lines", "deployment_id bigint, line_no bigint, batch_id bigint")
-        new = materialize(end_lines(lines))
-        if batch_id:
-            # The stored numbers far outnumber a batch's, so they are searched where they lie.
-            copies = join_lookup(counted.where(F.col("batch_id") < batch_id), new.select(*LINE_KEY), LINE_KEY)
-            new = materialize(new.join(copies, list(LINE_KEY), "left_anti"))
-        numbers = new.select(*LINE_KEY, F.lit(batch_id).alias("batch_id"))
-        workspace.replace_partitions("counted_end_lines", numbers, "batch_id")
+        ends = materialize(end_lines(lines))
+        numbers, part = ends.select(*LINE_KEY, F.lit(batch_id).cast("long").alias("batch_id")), recent_part("line_no")
+        counted = workspace.read_beside("counted_end_lines", numbers, part).where(F.col("batch_id") < batch_id)
+        new = materialize(ends.join(counted, list(LINE_KEY), "left_anti")) if batch_id else ends
+        workspace.upsert("counted_end_lines", numbers.join(new, list(LINE_KEY), "left_semi"), LINE_KEY, part, batch_id)
         workspace.upsert(name, last_status(new), ["deployment_id"], hash_part("deployment_id"), batch_id, combine)
 
     for_each_batch(log, workspace, name, interval, update)

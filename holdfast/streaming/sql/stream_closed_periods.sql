@@ -1,6 +1,4 @@
--- For samples that are read in one batch, or none of which is more than three days late.
--- A watermark starts at 1970, so anything earlier is late from the beginning.
-WITH samples AS (FROM metric_samples WHERE ts >= TIMESTAMP '1970-01-01')
+-- For samples that are read in one batch, or none of which comes after its period has closed.
+WITH samples AS (FROM metric_samples)
+SELECT *, period_start + INTERVAL 120 SECOND + INTERVAL 3 DAY <= max(period_start) OVER (PARTITION BY deployment_id) AS is_closed
 FROM {{period_totals}}
-WHERE period_start + INTERVAL 120 SECOND
-   <= (SELECT max(ts) - INTERVAL 3 DAY FROM metric_samples WHERE isfinite(metric_value))

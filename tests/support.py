@@ -45,6 +45,27 @@ def write_tables(folder, tables) -> str:
     return str(folder)
 
 
+def forget_last_commit(output_dir):
+    """Leave things as a stop does after a batch was written but before Spark noted it as done."""
+    (commits,) = Path(output_dir).glob("progress/*/commits")
+    last = max(int(file.name) for file in commits.glob("[0-9]*"))
+    for file in (commits / str(last), commits / f".{last}.crc"):
+        file.unlink(missing_ok=True)
+
+
+@contextmanager
+def unreadable(table):
+    """Spoil a table's present files for a while, to show that a job neither reads nor rewrites them."""
+    contents = {file: file.read_bytes() for file in Path(table).rglob("part-*")}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)
+
+
 def query(data_dir, sql) -> pa.Table:
     """Run DuckDB SQL over the input tables under ``data_dir``."""
     with duckdb.connect() as database:

@@ -53,7 +53,8 @@ def test_times_ignore_the_session_zone(spark):
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         moment = times.time_literal(in_the_gap)
         hour_before = times.time_literal(in_the_gap.replace(hour=1))
-        row = spark.range(1).select(times.as_utc(times.as_instant(moment)), times.seconds_between(hour_before, moment))
+        instant = F.lit(f"{in_the_gap}Z").cast("timestamp")
+        row = spark.range(1).select(times.as_utc(instant), times.seconds_between(hour_before, moment))
         assert tuple(row.first()) == (in_the_gap, 3600)
 
 

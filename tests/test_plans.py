@@ -6,6 +6,8 @@ import pytest
 
 from holdfast.catalog import all_jobs
 from holdfast.features import newest_uploads
+from holdfast.operators.csv_records import check_files
+from holdfast.operators.log_records import newest_stamps
 from holdfast.operators.split import stratify
 from holdfast.sources.tables import read_table
 from tests.support import assert_same_rows
@@ -72,6 +74,16 @@ def test_a_top_list_is_cut_before_the_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("top_risk_subscribers")
 
 
+def test_recent_events_are_cut_before_the_only_shuffle(spark, small_dir, plan_of):
+    plan = plan_of(newest_stamps(read_table(spark, small_dir, "run_log"), 50))
+    assert shuffles(plan) == 1 and plan.index("50, Partial") < plan.index(") Exchange\n")
+
+
+def test_files_are_checked_without_sorting_their_text(spark, small_dir, plan_of):
+    plan = plan_of(check_files(read_table(spark, small_dir, "raw_lines")))
+    assert "SortAggregate" not in plan and "line_text" not in plan[plan.index(") Exchange\n") :]
+
+
 def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, small_dir, plan_of, as_if_huge):
     plan = plan_of(newest_uploads(read_table(spark, small_dir, "subscriber_uploads")))
     assert "SortMergeJoin" in plan and shuffles(plan) == 2

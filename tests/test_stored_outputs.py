@@ -53,6 +53,19 @@ def test_a_longer_log_finishes_the_unfinished_run(spark, tmp_path, out):
     write_tables(data_dir, lines((4, "COMPLETED"), (5, "STARTED")))
     assert statuses(data_dir) == [(1, "failed"), (3, "success"), (5, "unfinished")]
 
+    before = set(Path(out, "runs.parquet").rglob("part-*"))
+    write_tables(data_dir, lines((10**6, "STARTED")))
+    assert statuses(data_dir)[-1] == (10**6, "unfinished")
+    assert before < set(Path(out, "runs.parquet").rglob("part-*"))
+
+
+def test_an_evaluation_stores_its_confusion_matrices_and_its_time(spark, awkward_dir, out):
+    began = utc_now()
+    evaluation.evaluate_and_log_metrics(spark, awkward_dir, out)
+    matrices = stored(spark, out, "confusion_matrices")
+    assert_same_rows(matrices, defined(awkward_dir, "confusion_ratios").select(matrices.columns))
+    assert all(began <= row.logged_at <= utc_now() for row in stored(spark, out, "evaluation_history").collect())
+
 
 def test_every_log_line_is_in_a_record_or_set_aside(spark, awkward_dir, out):
     in_records = sum(row.line_count for row in logs.parse_run_log(spark, awkward_dir, out).collect())

@@ -11,11 +11,11 @@ import pytest
 from holdfast.catalog import all_jobs
 from holdfast.plans.logs import last_run_status
 from holdfast.sources.workspace import Workspace
-from holdfast.streaming.monitoring import stream_closed_periods, stream_dashboard_timeseries
+from holdfast.streaming.monitoring import stream_closed_periods, stream_dashboard_timeseries, stream_run_status
 from holdfast.streaming.refresh import scheduled_refresh_runs
 from holdfast.streaming.uploads import stream_current_snapshot
 from tests.awkward import START, awkward_tables, subscriber, upload_rows
-from tests.support import SMALL_FOREST, assert_same_rows, defined, stored, write_tables
+from tests.support import SMALL_FOREST, assert_same_rows, defined, forget_last_commit, stored, unreadable, write_tables
 
 STREAMED_TABLES = {
     "stream_ingest_files": "raw_files",
@@ -29,16 +29,8 @@ STREAMED_TABLES = {
 }
 
 
-def forget_last_commit(output_dir):
-    """Leave things as a stop does after a batch was written but before Spark noted it as done."""
-    (commits,) = Path(output_dir).glob("progress/*/commits")
-    last = max(int(file.name) for file in commits.glob("[0-9]*"))
-    for file in (commits / str(last), commits / f".{last}.crc"):
-        file.unlink(missing_ok=True)
-
-
-def samples_at(*seconds):
-    sample = {"deployment_id": 1, "received_at": START, "metric_name": "run_success", "metric_value": 1.0}
+def samples_at(*seconds, deployment_id=1):
+    sample = {"deployment_id": deployment_id, "received_at": START, "metric_name": "run_success", "metric_value": 1.0}
     return {"metric_samples": [sample | {"ts": START + timedelta(seconds=offset)} for offset in seconds]}
 
 
@@ -98,13 +90,44 @@ def test_only_deployments_with_a_newer_upload_are_rewritten(spark, tmp_path, out
 def test_a_closed_period_is_never_revised(spark, tmp_path, out):
     def arrive(*seconds):
         data_dir = write_tables(tmp_path / "data", samples_at(*seconds))
-        periods = stream_closed_periods(spark, data_dir, out, patience="10 minutes").collect()
+        periods = stream_closed_periods(spark, data_dir, out, patience="10 minutes").where("is_closed").collect()
         return {(row.period_start - START).seconds: row.sample_count for row in periods}
 
     assert arrive(0, 119, 240, 800) == {0: 2}
     assert arrive(1, 241, 2000) == {0: 2, 240: 2, 720: 1}
 
 
+def test_one_wrong_clock_costs_no_deployment_a_sample(spark, tmp_path, out):
+    data_dir, year = str(tmp_path / "data"), 365 * 86_400
+    for in_order, from_wrong_clock in (([0], [year]), (range(120, 12_001, 120), [5, 5]), ([12_001], [year + 1])):
+        write_tables(data_dir, samples_at(*in_order))
+        write_tables(data_dir, samples_at(*from_wrong_clock, deployment_id=2))
+        stream_closed_periods(spark, data_dir, out, patience="10 minutes")
+        forget_last_commit(out)
+    periods = stream_closed_periods(spark, data_dir, out, patience="10 minutes")
+    counted = {tuple(row[:2]): row[2] for row in periods.groupBy("deployment_id", "is_closed").sum("sample_count").collect()}
+    assert counted == {(1, True): 95, (1, False): 7, (2, False): 2}
+    refused = stored(spark, out, "refused_samples").select("deployment_id", "copies", "reason")
+    assert refused.collect() == [(2, 2, "period closed")]
+
+
+def test_a_few_new_log_lines_leave_the_older_numbers_untouched(spark, tmp_path, out):
+    def arrive(*numbers):
+        lines = [{"deployment_id": 1, "line_no": n, "line_text": "PIPELINE RUN COMPLETED"} for n in numbers]
+        return stream_run_status(spark, write_tables(tmp_path / "data", {"run_log": lines}), out).first()
+
+    assert arrive(1, 2).total_runs_logged == 2
+    with unreadable(Path(out, "counted_end_lines.parquet")):
+        assert arrive(10**9).total_runs_logged == 3
+    assert arrive(2, 10**9).total_runs_logged == 3
+
+
+def test_the_refreshed_models_rank_well_and_incomplete_rows_leave_a_trace(spark, medium_dir, out):
+    rows = scheduled_refresh_runs(spark, medium_dir, out).collect()
+    assert [0.70 < row.roc_auc < 0.88 for row in rows] == [True, True]
+    assert sum(stored(spark, out, table).count() for table in ("preprocessed", "quarantine")) == rows[0].rows_processed
+
+
 def test_the_refresh_survives_a_failed_run_and_a_restart(spark, tmp_path, out):
     def refresh(*uploads):
         data_dir = write_tables(tmp_path / "data", {"subscriber_uploads": [row for rows in uploads for row in rows]})
