@@ -14,7 +14,7 @@ from holdfast.operators.joins import with_group_values
 from holdfast.operators.quantiles import column_quantiles
 from holdfast.runtime import materialize
 
-_FITTED = {"min_value": 0.0, "median_value": 0.5, "max_value": 1.0}
+FITTED_POINTS = {"min_value": 0.0, "median_value": 0.5, "max_value": 1.0}
 
 
 class IncompleteDataError(ValueError):
@@ -36,9 +36,11 @@ def any_null(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"`{column}` IS NULL" for column in columns))
 
 
-def fit_numbers(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def fit_numbers(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), sizes: DataFrame | None = None
+) -> DataFrame:
     """The exact median and the range of each double column: a row per group and column with values."""
-    return materialize(column_quantiles(rows, columns, _FITTED, keys))
+    return materialize(column_quantiles(rows, columns, FITTED_POINTS, keys, sizes))
 
 
 def require_values(fitted: DataFrame, columns: Sequence[str]) -> None:
@@ -78,7 +80,7 @@ def fill_and_scale(
 def verified_complete(rows: DataFrame) -> DataFrame:
     """The same rows, but the job that reads them fails at the first one that holds a null.
 
-    The check travels with the rows into their write, so it costs no pass of its own.
+    The check travels with the rows into their staged write, so it costs no pass of its own.
     """
     complaint = F.concat(F.lit("values are still missing in: "), F.array_join(null_columns(rows.columns), ", "))
     return rows.where(F.assert_true(~any_null(rows.columns), complaint).isNull())

@@ -4,9 +4,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
 
-from holdfast.operators.quantiles import approximate_quartiles, column_quantiles
+from holdfast.operators.quantiles import approximate_quartiles, column_quantiles, exact_quantiles, value_counts
 from holdfast.runtime import small_frame
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -42,31 +41,34 @@ def column_types(rows: DataFrame) -> DataFrame:
     return small_frame(rows.sparkSession, listed, "column_position int, column_name string, data_type string")
 
 
-def number_columns(rows: DataFrame) -> list[str]:
-    """The columns that a model can read as they are: numbers and flags."""
-    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType | BooleanType)]
-
-
 def missing_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns that hold nulls, with their number and their share of all rows."""
-    counted = per_column(rows, columns, present=F.count, row_count=lambda _: F.count("*"))
-    missing = F.col("row_count") - F.col("present")
-    return counted.where(missing > 0).select(
-        "column_name", missing.alias("missing_count"), (missing / F.col("row_count")).alias("missing_share")
-    )
+    return missing_from(per_column(rows, columns, value_count=F.count, row_count=lambda _: F.count("*")), F.col("row_count"))
 
 
-def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of double columns."""
-    moments = per_column(
-        rows, columns, value_count=F.count, mean_value=F.avg, std_value=F.stddev_samp, min_value=F.min, max_value=F.max
-    )
-    quartiles = column_quantiles(rows, columns, QUARTILES).drop("value_count")
-    return moments.join(quartiles, "column_name", "left").select(
-        "column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
+def missing_from(summary: DataFrame, row_count: Column) -> DataFrame:
+    """:func:`missing_counts`, from a summary that has each column's ``value_count``."""
+    missing = row_count - F.col("value_count")
+    return summary.where(missing > 0).select(
+        "column_name", missing.alias("missing_count"), (missing / row_count).alias("missing_share")
     )
 
 
+def describe_numbers(rows: DataFrame, columns: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of double columns.
+
+    All come from one pass that counts the values, unless ``counts`` already has ``column_name``, ``value`` and ``copies``.
+    """
+    key, value, copies = ["column_name"], F.col("value"), F.col("copies")
+    counts = (value_counts(melt(rows, columns), key, "value") if counts is None else counts).dropna(subset="value")
+    means = counts.groupBy(*key).agg((F.sum(value * copies) / F.sum(copies)).alias("mean_value"))
+    variance = F.try_divide(F.sum(copies * F.pow(value - F.col("mean_value"), 2)), F.sum(copies) - 1)
+    moments = counts.join(F.broadcast(means), key).groupBy(*key, "mean_value").agg(F.sqrt(variance).alias("std_value"))
+    points = exact_quantiles(counts, key, {"min_value": 0.0, **QUARTILES, "max_value": 1.0})
+    summary = column_names(rows, columns).join(points.join(moments, key), key, "left").fillna({"value_count": 0})
+    return summary.select("column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
+
+
 def describe_numbers_approximately(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like :func:`describe_numbers`, in a single pass, with quartiles from a sketch."""
     summary = per_column(
@@ -80,13 +82,18 @@ def describe_numbers_approximately(rows: DataFrame, columns: Sequence[str]) -> D
 def describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, exact distinct count and most frequent value; ties go to the smallest value."""
     counts = melt(rows, columns).dropna(subset="value").groupBy("column_name", "value").count()
-    summary = counts.groupBy("column_name").agg(
+    summary = summarise_text_counts(counts, ["column_name"])
+    return column_names(rows, columns).join(summary, "column_name", "left").fillna(0, ["value_count", "distinct_count"])
+
+
+def summarise_text_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The figures of :func:`describe_text` per group, from the ``count`` of each of its ``value``."""
+    return counts.groupBy(*keys).agg(
         F.sum("count").alias("value_count"),
         F.count("*").alias("distinct_count"),
         F.min(F.struct(-F.col("count"), "value"))["value"].alias("top_value"),
         F.max("count").alias("top_count"),
     )
-    return column_names(rows, columns).join(summary, "column_name", "left").fillna(0, ["value_count", "distinct_count"])
 
 
 def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that make subscriber rows complete: setting aside, filling, scaling and merging."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.features import CODED_COLUMNS, SCALED_COLUMNS, Preparation, complete_rows, with_numbers
 from holdfast.operators import profile
 from holdfast.operators.cleaning import (
+    FITTED_POINTS,
     any_null,
     completeness,
     fill_and_scale,
@@ -16,10 +18,10 @@ from holdfast.operators.cleaning import (
     require_values,
     verified_complete,
 )
-from holdfast.operators.joins import join_lookup
+from holdfast.operators.joins import fits_broadcast, join_lookup
 from holdfast.operators.ordering import top_k
-from holdfast.operators.quantiles import APPROXIMATE_ACCURACY
-from holdfast.runtime import concurrently
+from holdfast.operators.quantiles import APPROXIMATE_ACCURACY, column_quantiles, exact_quantiles
+from holdfast.runtime import concurrently, materialize, small_frame
 from holdfast.sources.schemas import (
     NUMERIC_COLUMNS,
     STORED_NUMBER_COLUMNS,
@@ -59,28 +61,44 @@ def preprocess(raw: DataFrame, workspace: Workspace) -> DataFrame:
     Before anything is changed, the raw rows are described in ``column_types``, ``numeric_summary``,
     ``text_summary`` and ``missing_values``. Rows with missing text go to ``quarantine``, and the
     medians and ranges of the others to ``fitted_numbers``.
+
+    The raw rows are read four times: to count the numbers, to count the texts, and for the two tables of rows.
     """
-    numbers = with_numbers(raw)
-    set_aside = raw.where(any_null(TEXT_COLUMNS)).withColumn("missing_columns", null_columns(TEXT_COLUMNS))
-    preprocessed, *_ = concurrently(
+    key, is_complete = ["column_name"], ~any_null(TEXT_COLUMNS)
+    numbers = profile.melt(with_numbers(raw).withColumn("is_complete", is_complete), NUMERIC_COLUMNS, ["is_complete"])
+    counts = numbers.groupBy(*key, "value").agg(F.count("*").alias("copies"), F.count_if("is_complete").alias("kept"))
+    set_aside = raw.where(~is_complete).withColumn("missing_columns", null_columns(TEXT_COLUMNS))
+    counts, texts, *_ = concurrently(
         workspace.spark,
-        lambda: preprocess_quietly(raw, workspace),
-        lambda: workspace.replace("numeric_summary", profile.describe_numbers(numbers, STORED_NUMBER_COLUMNS)),
+        partial(materialize, counts),
         lambda: workspace.replace("text_summary", profile.describe_text(raw, STRING_COLUMNS)),
-        lambda: workspace.replace("missing_values", profile.missing_counts(numbers, SUBSCRIBER_COLUMNS)),
         lambda: workspace.replace("column_types", profile.column_types(raw)),
         lambda: workspace.replace("quarantine", set_aside),
     )
-    return workspace.replace("preprocessed", preprocessed)
+    kept = counts.where("kept > 0").select(*key, "value", F.col("kept").alias("copies"))
+    present = counts.groupBy(*key).agg(F.sum(F.when(F.isnull("value"), 0).otherwise(F.col("copies"))).alias("value_count"))
+    present = present.unionByName(texts.where(F.col("column_name").isin(*TEXT_COLUMNS)).select(*present.columns))
+    row_count = counts.where(F.col("column_name") == NUMERIC_COLUMNS[0]).agg(F.sum("copies")).scalar()
+    preprocessed, *_ = concurrently(
+        workspace.spark,
+        lambda: workspace.replace("preprocessed", _filled(raw, exact_quantiles(kept, key, FITTED_POINTS), workspace)),
+        lambda: workspace.replace("numeric_summary", profile.describe_numbers(raw, STORED_NUMBER_COLUMNS, counts.drop("kept"))),
+        lambda: workspace.replace("missing_values", profile.missing_from(present, row_count)),
+    )
+    return preprocessed
 
 
 def preprocess_quietly(raw: DataFrame, workspace: Workspace) -> DataFrame:
     """The rows of the preprocessing stage, verified to hold no null. Only ``fitted_numbers`` is stored."""
-    rows = complete_rows(raw)
-    fitted = fit_numbers(rows, NUMERIC_COLUMNS)
+    return _filled(raw, column_quantiles(complete_rows(raw), NUMERIC_COLUMNS, FITTED_POINTS), workspace)
+
+
+def _filled(raw: DataFrame, fitted: DataFrame, workspace: Workspace) -> DataFrame:
+    # There is a row per column, and once they are collected no step needs a job to read them.
+    fitted = small_frame(workspace.spark, fitted.collect(), fitted.schema)
     require_values(fitted, NUMERIC_COLUMNS)
-    workspace.replace("fitted_numbers", fitted)
-    return verified_complete(fill_and_scale(rows, fitted, NUMERIC_COLUMNS, SCALED_COLUMNS))
+    workspace.replace("fitted_numbers", fitted.coalesce(1))
+    return verified_complete(fill_and_scale(complete_rows(raw), fitted, NUMERIC_COLUMNS, SCALED_COLUMNS))
 
 
 def check_uploads(uploads: DataFrame, **totals: Column) -> DataFrame:
@@ -117,13 +135,14 @@ def preprocess_each_upload(spark: SparkSession, data_dir: str, output_dir: str |
     """
     workspace = Workspace.open(spark, output_dir)
     uploads = with_numbers(read_table(spark, data_dir, "subscriber_uploads").drop("received_at"))
-    refusals = check_uploads(uploads).where("NOT passed").select(*UPLOAD_KEY, refusal_reason().alias("reason"))
-    refused, fitted = concurrently(
+    gate = materialize(check_uploads(uploads))
+    refusals = gate.where("NOT passed").select(*UPLOAD_KEY, refusal_reason().alias("reason"))
+    accepted = join_lookup(uploads, refusals.drop("reason"), UPLOAD_KEY, "left_anti", fits_broadcast(refusals))
+    fitted, _ = concurrently(
         spark,
+        lambda: fit_numbers(accepted, NUMERIC_COLUMNS, UPLOAD_KEY, gate.where("passed")),
         lambda: workspace.replace("refused_uploads", refusals),
-        lambda: fit_numbers(uploads, NUMERIC_COLUMNS, UPLOAD_KEY),
     )
-    accepted = join_lookup(uploads, refused.select(*UPLOAD_KEY), UPLOAD_KEY, "left_anti")
     scaled = fill_and_scale(accepted, fitted, NUMERIC_COLUMNS, SCALED_COLUMNS, UPLOAD_KEY)
     return workspace.replace("preprocessed_uploads", verified_complete(scaled.select(*uploads.columns)))
 
