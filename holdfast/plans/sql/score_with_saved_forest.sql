@@ -1,13 +1,2 @@
-WITH RECURSIVE raw AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * FROM subscribers),
-inputs AS MATERIALIZED (FROM {{feature_values}} SEMI JOIN saved_forest USING (feature_name)),
-walk(row_id, node_id) AS (
-    SELECT row_id, node_id FROM raw, saved_forest WHERE node_depth = 0
-    UNION ALL
-    SELECT row_id,
-           if(coalesce(if(contains(feature_name, '='), coalesce(x, 0), x) <= threshold, missing_left), left_id, right_id)
-    FROM walk JOIN saved_forest USING (node_id) LEFT JOIN inputs USING (row_id, feature_name)
-    WHERE NOT is_leaf
-)
-SELECT customer_id, avg(churn_share) AS probability, (probability > 0.5)::INT AS predicted
-FROM walk JOIN saved_forest USING (node_id) JOIN raw USING (row_id)
-WHERE is_leaf GROUP BY row_id, customer_id
+WITH raw AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * FROM subscribers)
+SELECT customer_id, probability, (probability > 0.5)::INT AS predicted FROM {{forest_scores}}
