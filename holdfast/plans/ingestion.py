@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.file_features import PreparedFiles
 from holdfast.operators.csv_records import (
     VERDICT_COLUMNS,
     check_files,
     file_shapes,
     infer_types,
+    read_headers,
     read_records,
     with_verdicts,
 )
 from holdfast.operators.joins import join_lookup
 from holdfast.operators.ordering import latest
-from holdfast.runtime import materialize
+from holdfast.runtime import concurrently, materialize
 from holdfast.sources.schemas import STORED_NUMBER_COLUMNS, SUBSCRIBER_COLUMNS
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
 
-__all__ = ["ingest_raw_csv", "ingest_file_report", "infer_column_types", "latest_file_summary"]
+__all__ = ["ingest_raw_csv", "ingest_file_report", "infer_column_types", "latest_file_summary", "features_by_type"]
 
 
 def ingest_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,7 +56,7 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     pandas. Refused files have no rows.
     """
     lines = read_table(spark, data_dir, "raw_lines")
-    return infer_types(lines, materialize(check_files(lines)))
+    return infer_types(lines, materialize(read_headers(lines, check_files(lines))))
 
 
 def latest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +70,24 @@ def latest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = join_lookup(read_table(spark, data_dir, "raw_lines"), newest.select("file_id"), ["file_id"], "left_semi")
     shape = ["size_bytes", "row_count", "column_count"]
     return newest.join(file_shapes(lines), "file_id", "left").fillna(0, shape).select(*newest.columns, *shape)
+
+
+def features_by_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn every raw file into features chosen by its own column types, so that extra numeric columns are used.
+
+    There is a row per record and feature; see :mod:`holdfast.file_features` for the recipe. Replaces
+    ``file_features``, and lists the files that give no rows with their reason in ``refused_files``.
+    """
+    workspace, lines = Workspace.open(spark, output_dir), read_table(spark, data_dir, "raw_lines")
+    files = materialize(check_files(lines))
+    prepared = PreparedFiles.of(lines, files)
+    unreadable = files.where(F.col("status") == "failed").select("file_id", "reason")
+    values = prepared.records.select("file_id", "line_no", "label", F.posexplode("features").alias("index", "feature_value"))
+    named = join_lookup(values.withColumn("feature_no", F.col("index") + 1), prepared.feature_names, ["file_id", "feature_no"])
+    features = named.select("file_id", "line_no", "feature_no", "feature_name", "feature_value", "label")
+    stored, _ = concurrently(
+        spark,
+        lambda: workspace.replace("file_features", features),
+        lambda: workspace.replace("refused_files", unreadable.unionByName(prepared.refused)),
+    )
+    return stored
