@@ -40,7 +40,7 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Write the pages as a WARC archive to the folder ``archive``, and list its records as read back."""
     folder = Workspace.open(spark, output_dir).folder("archive")
     write_archive(read_table(spark, data_dir, "pages"), folder)
-    return read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file_name")
+    return read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

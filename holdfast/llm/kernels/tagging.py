@@ -15,7 +15,7 @@ from holdfast.llm.kernels.text import DIGIT, Characters, slices
 _PREFIX_LENGTHS = range(3, 9)
 _RIDGE = 0.05
 _PRIOR_BIAS = -6.0
-_CUE_PRECISION = 0.85
+_CUE_PRECISION = 0.8
 _CUE_TEXTS = 2
 _CUE_SEARCHES = 2
 _COUNTS_PER_TEXT = 4
@@ -24,7 +24,7 @@ _COUNTS_PER_TEXT = 4
 class Tokens(NamedTuple):
     """The runs of letters and digits of some texts, with offsets in characters of their own text.
 
-    ``word`` points to a column of ``features``: hashes of the lower-case word and of its prefixes,
+    ``word`` points to a column of ``features``: hashes of the lower-case word and of its proper prefixes,
     through which a stem is known again with an ending that training never saw. 0 stands for none.
     """
 
@@ -45,7 +45,7 @@ class Tokens(NamedTuple):
             word, example = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
             example[word] = np.arange(len(word))
             low, high = starts[example], ends[example]
-            prefixes = [hash_spans(low, np.minimum(low + n, high)) * (low + n <= high) for n in _PREFIX_LENGTHS]
+            prefixes = [hash_spans(low, np.minimum(low + n, high)) * (low + n < high) for n in _PREFIX_LENGTHS]
             base = characters.bounds[text]
             columns = np.array([first_text + text, starts - base, ends - base, words + word], np.int32)
             parts.append(cls(*columns, np.stack([mix(encoded.dictionary.to_numpy()), *prefixes])))

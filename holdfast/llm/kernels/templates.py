@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from holdfast.llm.kernels.arrays import SpanHasher, bounds_of, group_bounds, lists, mix
-from holdfast.llm.kernels.text import DIGIT, SPACE, UPPER, Characters
+from holdfast.llm.kernels.text import DIGIT, UPPER, Characters
 
 WORD, NUMBER, NAME, UNIT, PRONOUN = range(5)
 
@@ -21,9 +21,6 @@ class _Tokens(NamedTuple):
     kind: np.ndarray
     value: np.ndarray
 
-    def where(self, keep: np.ndarray) -> "_Tokens":
-        return _Tokens(*(column[keep] for column in self))
-
 
 class Templates:
     """Cuts texts into windows of ``width`` tokens. Case, punctuation and white space are ignored.
@@ -77,8 +74,9 @@ class Templates:
         kind[listed], value[listed] = self._kinds[entry[listed]], self._meanings[entry[listed]]
         # "Mary Ann" fills one slot, as "Tom" does.
         follows_name = (np.roll(kind, 1) == NAME) & (np.roll(tokens.end, 1) + 1 == tokens.start)
-        continues_name = follows_name & (kind == NAME) & (characters.kinds[tokens.start - 1] == SPACE)
-        return tokens._replace(kind=kind, value=value).where(~continues_name)
+        continues_name = follows_name & (kind == NAME) & (characters.folded[tokens.start - 1] == ord(" "))
+        first, last = ~continues_name, ~np.roll(continues_name, -1)
+        return _Tokens(tokens.start[first], tokens.end[last], kind[first], value[first])
 
 
 def sieve_bits(hashes: np.ndarray) -> np.ndarray:

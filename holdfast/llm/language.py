@@ -7,6 +7,7 @@ language whose prototype has the greatest cosine with its profile.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -110,15 +111,19 @@ class LanguageModel:
         Only the text is used, and a tie goes to the first language. A text that is null or has no
         letter is ``und`` with score 0, and so is every text if no language was learned.
         """
+        unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
         if not self.languages:
-            return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-        nearest = with_measures(docs, self._nearest, "lang_pred string, score double", _SLICE_BYTES)
-        otherwise = {"lang_pred": UNDETERMINED, "score": 0.0}
-        return nearest.withColumns({name: F.when(_has_letter(), F.col(name)).otherwise(value) for name, value in otherwise.items()})
-
-    def _nearest(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        cosines = (self.encoder.profiles(texts) @ self.prototypes.T).round(9)
-        return {"lang_pred": pa.array(self.languages).take(cosines.argmax(axis=1)), "score": cosines.max(axis=1).clip(0, 1)}
+            return docs.withColumns(unknown)
+        measure = partial(_nearest, self.encoder, self.languages, self.prototypes)
+        nearest = with_measures(docs, measure, "lang_pred string, score double", _SLICE_BYTES)
+        return nearest.withColumns({name: F.when(_has_letter(), F.col(name)).otherwise(value) for name, value in unknown.items()})
+
+
+def _nearest(
+    encoder: Encoder, languages: tuple[str, ...], prototypes: np.ndarray, texts: pa.Array
+) -> dict[str, np.ndarray | pa.Array]:
+    cosines = (encoder.profiles(texts) @ prototypes.T).round(9)
+    return {"lang_pred": pa.array(languages).take(cosines.argmax(axis=1)), "score": cosines.max(axis=1).clip(0, 1)}
 
 
 def _has_letter() -> Column:

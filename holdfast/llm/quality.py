@@ -130,19 +130,20 @@ class QualityModel:
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``score``, the probability of prose, and ``kept``. A null text or one without words scores 0."""
-        scored = with_measures(docs, lambda texts: {"score": self._scores(texts)}, "score double")
+        scored = with_measures(docs, partial(_scores, self.labels, self.weights, "score"), "score double")
         return scored.withColumn("kept", scored.score >= threshold)
 
     def drop_junk(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that :meth:`score` marks as kept, unchanged."""
         name = spare_name()
-        scored = with_measures(docs, lambda texts: {name: self._scores(texts)}, f"{name} double")
+        scored = with_measures(docs, partial(_scores, self.labels, self.weights, name), f"{name} double")
         return scored.where(scored[name] >= threshold).drop(name)
 
-    def _scores(self, texts: pa.Array) -> np.ndarray:
-        words = Words(texts)
-        evidence = words.totals(self.weights[words.features(_BUCKETS)].sum(axis=0))
-        return sigmoid(self.labels.prior_log_odds + evidence / (words.n_words + _NEUTRAL_WORDS)) * (words.n_words > 0)
+
+def _scores(labels: LabelModel, weights: np.ndarray, name: str, texts: pa.Array) -> dict[str, np.ndarray]:
+    words = Words(texts)
+    evidence = words.totals(weights[words.features(_BUCKETS)].sum(axis=0))
+    return {name: sigmoid(labels.prior_log_odds + evidence / (words.n_words + _NEUTRAL_WORDS)) * (words.n_words > 0)}
 
 
 def _ballots(labellers: Sequence[Labeller], texts: pa.Array) -> dict[str, np.ndarray]:

@@ -1,6 +1,7 @@
 """Finding toxic spans with a linear-chain conditional random field, and scoring documents by them."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from holdfast.llm.sampling import collect_sample, distinct_texts, sample_per_lab
 
 # Until labels say otherwise, a document is toxic if its worst token more likely is than not.
 _PRIOR_WEIGHTS = np.array([-4.0, 8.0, 0.0, 0.0])
-_RIDGE = 0.1
+_RIDGE = 0.02
 
 
 @dataclass(frozen=True)
@@ -56,21 +57,22 @@ class ToxicityModel:
         worst token. Only the text is used. A null or empty text has no spans and scores as a clean one.
         """
         spans = "toxic_spans array<struct<start: int, end: int, probability: double>>"
-        return with_measures(docs, self._measure, f"score double, {spans}")
-
-    def _measure(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        tokens = Tokens.of(texts)
-        marginals = self.tagger.marginals(tokens)
-        toxic = np.flatnonzero(marginals > 0.5)
-        opens = (np.diff(toxic, prepend=-2) > 1) | ~tokens.follows[toxic]
-        first, last = toxic[opens], toxic[np.roll(opens, -1)]
-        worst = np.maximum.reduceat(marginals[toxic], np.flatnonzero(opens))
-        spans = structs(start=tokens.start[first], end=tokens.end[last], probability=worst)
-        return {
-            # The last digits depend on which texts share a batch.
-            "score": sigmoid(self.weights @ _summary(tokens, marginals, len(texts))).round(9),
-            "toxic_spans": lists(np.searchsorted(tokens.text[first], np.arange(len(texts) + 1)), spans),
-        }
+        return with_measures(docs, partial(_measure, self.tagger, self.weights), f"score double, {spans}")
+
+
+def _measure(tagger: Tagger, weights: np.ndarray, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    tokens = Tokens.of(texts)
+    marginals = tagger.marginals(tokens)
+    toxic = np.flatnonzero(marginals > 0.5)
+    opens = (np.diff(toxic, prepend=-2) > 1) | ~tokens.follows[toxic]
+    first, last = toxic[opens], toxic[np.roll(opens, -1)]
+    worst = np.maximum.reduceat(marginals[toxic], np.flatnonzero(opens))
+    spans = structs(start=tokens.start[first], end=tokens.end[last], probability=worst)
+    return {
+        # The last digits depend on which texts share a batch.
+        "score": sigmoid(weights @ _summary(tokens, marginals, len(texts))).round(9),
+        "toxic_spans": lists(np.searchsorted(tokens.text[first], np.arange(len(texts) + 1)), spans),
+    }
 
 
 def _summary(tokens: Tokens, marginals: np.ndarray, n_texts: int) -> np.ndarray:

@@ -31,7 +31,7 @@ from holdfast.llm.storage import open_folder
 from holdfast.llm.warc_format import Page, Payload, decode, encode
 from holdfast.operators.joins import join_lookup
 from holdfast.runtime import materialize, task_count
-from holdfast.sources.tables import exists
+from holdfast.sources.tables import exists, rename
 
 MANIFEST = "manifest"
 MANIFEST_SCHEMA = "shard int, file_no int, file_name string, n_records long, n_bytes long, sha256 string"
@@ -92,7 +92,7 @@ def write_archive(pages: DataFrame, folder: str, layout: ArchiveLayout = Archive
     staged = f"_{MANIFEST}-{uuid.uuid4().hex}"
     write = partial(_write_shards, folder, layout, to_arrow_schema(StructType.fromDDL(MANIFEST_SCHEMA)))
     in_order.drop("key").mapInArrow(write, MANIFEST_SCHEMA).hint("rebalance").write.json(f"{folder}/{staged}")
-    _rename(spark, f"{folder}/{staged}", f"{folder}/{MANIFEST}")
+    rename(spark, f"{folder}/{staged}", f"{folder}/{MANIFEST}")
     return read_manifest(spark, folder)
 
 
@@ -136,12 +136,6 @@ def _shard(spark: SparkSession, cuts: list[bytes]) -> Column:
     return F.arrow_udf(locate, "int")("key")
 
 
-def _rename(spark: SparkSession, source: str, target: str) -> None:
-    source, target = (spark._jvm.org.apache.hadoop.fs.Path(path) for path in (source, target))
-    if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, target):
-        raise OSError(f"could not rename {source} to {target}")
-
-
 def _write_shards(
     folder: str, layout: ArchiveLayout, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,9 @@
 import random
 import re
 from collections import Counter
+from pathlib import Path
+
+import duckdb
 
 from holdfast.llm.tables import SCHEMAS
 from holdfast.runtime import small_frame
@@ -72,3 +75,23 @@ def write_corpus(spark, folder, **tables):
     for name, schema in SCHEMAS.items():
         small_frame(spark, tables.get(name, []), schema).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
+
+
+def query(folder, sql):
+    """Run DuckDB SQL over the corpus tables of a folder."""
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            table = Path(folder, f"{name}.parquet")
+            database.sql(f"CREATE VIEW {name} AS FROM '{table / '*.parquet' if table.is_dir() else table}'")
+        return database.sql(sql).to_arrow_table()
+
+
+def junk(seed):
+    """Prose spoiled in one of four ways."""
+    words = prose(seed, 80).split()
+    return [
+        " ".join(word + "#$%&*"[len(word) % 5] * 3 for word in words),
+        " | ".join(word for word in words if len(word) > 4),
+        " ".join(word for word in words[:5] for _ in range(16)),
+        " ".join(word.upper() + "!!" for word in words[:20] * 4),
+    ][seed % 4]
