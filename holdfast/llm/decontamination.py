@@ -43,7 +43,8 @@ ENGLISH = tuple(
     for entry in entries.split()
 )
 
-_WINDOW = "verbatim boolean, hash long, bits long, position long, n_tokens long, start long, end long, slots array<long>"
+_WINDOW = """verbatim boolean, hash long, bits long, position long, n_tokens long,
+    start long, end long, slots array<long>"""
 # 16 MiB. With more windows than suit this size, the filter only lets more through to the join.
 _MOST_SIEVE_WORDS = 2**21
 
@@ -117,7 +118,8 @@ def _windows(docs: DataFrame, templates: Templates, sieve: Broadcast | None) ->
 
 def _sieve(windows: DataFrame) -> np.ndarray:
     sieve = np.zeros(min(2 ** (2 * windows.count()).bit_length(), _MOST_SIEVE_WORDS), np.int64)
-    words = windows.groupBy(F.pmod("hash", F.lit(len(sieve))).alias("word")).agg(F.bit_or("bits").alias("bits")).toArrow()
+    word = F.pmod("hash", F.lit(len(sieve))).alias("word")
+    words = windows.groupBy(word).agg(F.bit_or("bits").alias("bits")).toArrow()
     sieve[words["word"].to_numpy()] = words["bits"].to_numpy()
     return sieve.view(np.uint64)
 

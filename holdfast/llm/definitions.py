@@ -10,7 +10,8 @@ WITH texts AS MATERIALIZED (
 ),
 words AS (SELECT row_no, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts),
 windows AS (
-    SELECT row_no, place, list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) AS run
+    SELECT row_no, place,
+           list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) AS run
     FROM words
 ),
 repeated AS (FROM windows WHERE len(run) = 8 QUALIFY count(*) OVER (PARTITION BY row_no, run) > 1),
@@ -30,7 +31,9 @@ WITH payloads AS (
 )
 SELECT page_id, payload_bytes,
        array_to_string([
-           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + (('0x' || substr(hex, place // 4 * 5 + 1, 5))::INT >> (15 - place % 4 * 5) & 31)]
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               1 + (('0x' || substr(hex, place // 4 * 5 + 1, 5))::INT >> (15 - place % 4 * 5) & 31)
+           ]
            FOR place IN range(32)
        ], '') AS payload_digest,
        if(page_id = response_id, 'response', 'revisit') AS record_type, nullif(response_id, page_id) AS refers_to

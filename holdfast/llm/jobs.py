@@ -16,6 +16,18 @@ from holdfast.llm.warc import read_archive, write_archive
 from holdfast.operators.joins import join_lookup
 from holdfast.sources.workspace import Workspace
 
+__all__ = [
+    "line_rule_verdicts",
+    "archive_pages",
+    "source_mix",
+    "benchmark_leaks",
+    "toxicity_scores",
+    "predicted_languages",
+    "quality_scores",
+    "simhash_groups",
+    "repeated_strings",
+]
+
 # Half as many words again as the corpus has, and no document more than twice.
 TRAINING_MIX = Recipe(weights=(5, 2, 1), total_share=1.5, max_repeats=2)
 
@@ -65,13 +77,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("label"))
     scored = ToxicityModel.fit(join_lookup(docs, labels, ["doc_id"])).score(docs)
-    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", "held_out", "score", predicted, "toxic_spans")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language as its text suggests, learned from the documents that are not held out."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", is_held_out())
-    return LanguageModel.fit(docs.where(~F.col("held_out"))).predict(docs).select("doc_id", "held_out", "lang_pred", "score")
+    model = LanguageModel.fit(docs.where(~F.col("held_out")))
+    return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ def _failed_keywords(value: Column, schema: Column, members: Column, elements: C
         "enum": ~F.exists(_keyword(schema, "enum", _ELEMENTS), lambda option: F.to_json(option) == text),
         "required": (F.array_size(missing) > 0) & (kind == "object"),
     }
-    sizes = {"number": number, "string": F.length(F.try_variant_get(value, "$", "string")), "array": F.array_size(elements)}
+    length = F.length(F.try_variant_get(value, "$", "string"))
+    sizes = {"number": number, "string": length, "array": F.array_size(elements)}
     for name, (least, greatest) in BOUNDS.items():
         failed[least] = (_keyword(schema, least, "double") > sizes[name]) & (kind == name)
         failed[greatest] = (_keyword(schema, greatest, "double") < sizes[name]) & (kind == name)

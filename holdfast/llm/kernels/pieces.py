@@ -26,7 +26,8 @@ class Buffer:
 
     def cut(self, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, size and anchor hash of each piece of the texts between ``bounds``."""
-        found = [self._anchor_runs(low, min(low + _STRIDE, bounds[-1]), length) for low in range(0, bounds[-1], _STRIDE)]
+        lows = range(0, bounds[-1], _STRIDE)
+        found = [self._anchor_runs(low, min(low + _STRIDE, bounds[-1]), length) for low in lows]
         starts, anchors = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
         ends = np.append(starts[1:], bounds[-1]) + length - 1
         text = np.searchsorted(bounds[1:-1], anchors, side="right")

@@ -54,6 +54,7 @@ class Templates:
             text, inside = np.searchsorted(bounds[1:], first, side="right"), first[:, None] + np.arange(self.width)
             usable = (first + self.width <= bounds[text + 1]) & (2 * is_slot[inside].sum(axis=1) <= self.width)
             first, text, inside = first[usable], text[usable], inside[usable]
+            slots = is_slot[inside]
             columns = {
                 "verbatim": np.full(len(first), is_verbatim),
                 "hash": hashes[first].view(np.int64),
@@ -62,7 +63,7 @@ class Templates:
                 "n_tokens": np.diff(bounds)[text],
                 "start": tokens.start[first] - characters.bounds[text],
                 "end": tokens.end[first + self.width - 1] - characters.bounds[text],
-                "slots": lists(bounds_of(is_slot[inside].sum(axis=1)), tokens.value.view(np.int64)[inside[is_slot[inside]]]),
+                "slots": lists(bounds_of(slots.sum(axis=1)), tokens.value.view(np.int64)[inside[slots]]),
             }
             yield text, columns
 

@@ -49,7 +49,8 @@ class Encoder:
         square root of its count, so that a word said over and over does not drown the rest.
         """
         letters, text = _letters(texts)
-        places = [slice(place, max(len(letters) - self.gram_letters + 1, 0) + place) for place in range(self.gram_letters)]
+        n_grams = max(len(letters) - self.gram_letters + 1, 0)
+        places = [slice(place, place + n_grams) for place in range(self.gram_letters)]
         keys = np.zeros(len(letters[places[0]]), np.uint64)
         for place in places:
             keys = (keys + letters[place]) * ODD_CONSTANT
@@ -116,7 +117,9 @@ class LanguageModel:
             return docs.withColumns(unknown)
         measure = partial(_nearest, self.encoder, self.languages, self.prototypes)
         nearest = with_measures(docs, measure, "lang_pred string, score double", _SLICE_BYTES)
-        return nearest.withColumns({name: F.when(_has_letter(), F.col(name)).otherwise(value) for name, value in unknown.items()})
+        return nearest.withColumns(
+            {name: F.when(_has_letter(), F.col(name)).otherwise(value) for name, value in unknown.items()}
+        )
 
 
 def _nearest(

@@ -9,7 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.documents import document_key, with_findings, with_measures
-from holdfast.llm.kernels.arrays import SpanHasher, bounds_of, lists, mix, occurrences, row_numbers, structs, true_runs, unpack
+from holdfast.llm.kernels.arrays import (
+    SpanHasher,
+    bounds_of,
+    lists,
+    mix,
+    occurrences,
+    row_numbers,
+    structs,
+    true_runs,
+    unpack,
+)
 from holdfast.llm.kernels.text import DIGIT, SPACE, Characters, split_words
 from holdfast.operators.joins import join_lookup
 from holdfast.runtime import materialize
@@ -45,7 +55,8 @@ def with_text_counts(docs: DataFrame, min_words: int = 20, max_repeat_percent: i
     ``n_repeat_words``, the words in any run of eight that occurs twice or more in the text.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    return with_measures(docs, _counts, _COUNTS).withColumn("base_failed", (F.col("n_words") < min_words) | too_repetitive)
+    counted = with_measures(docs, _counts, _COUNTS)
+    return counted.withColumn("base_failed", (F.col("n_words") < min_words) | too_repetitive)
 
 
 def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLimits = LineLimits()) -> DataFrame:

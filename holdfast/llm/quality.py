@@ -150,7 +150,8 @@ def _ballots(labellers: Sequence[Labeller], texts: pa.Array) -> dict[str, np.nda
     """All votes on a text as the digits of one number in base 3."""
     words = Words(texts)
     measures = words.measures()
-    return {"ballot": sum(labeller.votes(measures, words.n_words) * 3**place for place, labeller in enumerate(labellers))}
+    votes = [labeller.votes(measures, words.n_words) for labeller in labellers]
+    return {"ballot": 3 ** np.arange(len(votes)) @ np.array(votes)}
 
 
 def _fit_scorer(sample: pa.Table, labels: LabelModel) -> np.ndarray:

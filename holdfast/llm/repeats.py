@@ -68,19 +68,22 @@ def remove_repeats(
     total_bytes, repeated_bytes = _measure(docs)
     if repeated_bytes > block_bytes:
         # All repeats of a row would fall into one block, so it is cut once and joined back.
-        once = remove_repeats(docs.select("doc_id", "text").distinct(), min_length, block_bytes, crowded_above, scratch_dir)
+        distinct = docs.select("doc_id", "text").distinct()
+        once = remove_repeats(distinct, min_length, block_bytes, crowded_above, scratch_dir)
         return with_findings(docs, once.select(document_key().alias("key"), *result.names), document_key())
 
     parts = max(math.ceil(total_bytes / block_bytes), 2 * spark.sparkContext.defaultParallelism)
     search = _Search(min_length, parts, crowded_above, scratch_dir or shared_folder(spark))
     others = [column.alias(f"other_{place}") for place, column in enumerate(columns_of(docs.drop("doc_id", "text")))]
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *others)
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
     lot = F.xxhash64(document_key())
     blocks = rows.withColumns({"lot": lot, "block": F.pmod(lot, F.lit(parts))}).groupBy("block")
 
     anchors = blocks.applyInArrow(lambda block: search.count_anchors(block), _messages("anchors", "counts"))
     standings = _in_shards(anchors, search.judge_anchors, _messages("standings"))
-    pieces = _in_blocks(blocks, standings, search.send_pieces, _messages("starts", "sizes", "owners", "bytes", "copies"))
+    pieces = _in_blocks(
+        blocks, standings, search.send_pieces, _messages("starts", "sizes", "owners", "bytes", "copies")
+    )
     repeats = _in_shards(pieces, search.find_repeats, _messages("starts", "masks", "copies"))
     cut = _in_blocks(blocks, repeats, search.cut_out, StructType([*rows.schema, *result]))
     named = cut.toDF("doc_id", "text", *docs.drop("doc_id", "text").columns, *result.names)
@@ -232,7 +235,9 @@ class _Search:
         """A shard in the upper half and a key in the lower. Anchors that collide only send needless pieces."""
         return hashes % np.uint64(self.shards << 32)
 
-    def _earliest_owners(self, text: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _earliest_owners(
+        self, text: np.ndarray, sizes: np.ndarray, owners: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Where each string's windows begin, and for every window the least owner of a string that holds it."""
         starts, window_bounds = bounds_of(sizes)[:-1], bounds_of(sizes - self.length + 1)
         with private_folder(self.scratch_dir) as folder:

@@ -120,7 +120,7 @@ def _divide_large_tries(members: DataFrame, max_distance: int, max_trie_size: in
             return reduce(DataFrame.unionByName, finished, members)
         finished.append(join_lookup(members, large, ["mask", "trie"], "left_anti"))
         # How many masks there can be follows from the number of bits, not from the data.
-        masks = [(row.mask, _wider_masks(row.mask, max_distance, 1)) for row in large.select("mask").distinct().collect()]
+        masks = [(mask, _wider_masks(mask, max_distance, 1)) for (mask,) in large.select("mask").distinct().collect()]
         wider = join_lookup(large, small_frame(members.sparkSession, masks, "mask long, wider array<long>"), ["mask"])
         divided = join_lookup(members, wider, ["mask", "trie"]).select(F.explode("wider").alias("mask"), "fingerprint")
         members = materialize(divided.distinct())

@@ -42,7 +42,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     schemas = materialize(tools.groupBy("tool").agg(F.max("schema").alias("schema")))
     depth = nesting(schemas.select(F.try_parse_json("schema").alias("schema")))
 
-    tool_rows = join_lookup(join_lookup(rows.where(is_call | is_result), links, ["link"], "left"), schemas, ["tool"], "left")
+    tool_rows = join_lookup(rows.where(is_call | is_result), links, ["link"], "left")
+    tool_rows = join_lookup(tool_rows, schemas, ["tool"], "left")
     parsed = {"value": F.when(is_call, F.try_parse_json("arguments")), "schema": F.try_parse_json("schema")}
     tool_rows = tool_rows.withColumns(parsed)
     is_first_call, is_first_result = (F.col("stamp").eqNullSafe(F.col(first)) for first in ("call", "result"))
@@ -56,7 +57,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         "no call": is_result & F.col("call").isNull(),
         "duplicate result": is_result & F.col("result").isNotNull() & ~is_first_result,
     }
-    invalid = F.when(F.col("value").isNotNull(), violations(F.col("value"), F.col("schema"), depth)).otherwise(F.array())
+    invalid = F.when(F.isnull("value"), F.array()).otherwise(violations(F.col("value"), F.col("schema"), depth))
     problems = F.concat(F.array_compact(F.array(*(F.when(test, name) for name, test in faults.items()))), invalid)
     turn = F.when(is_result & F.col("call").isNotNull(), F.col("call.turn")).otherwise(F.col("turn"))
     tool_json = F.struct(
@@ -84,7 +85,8 @@ def format_conversations(messages: DataFrame, tools: DataFrame, max_messages: in
     long = messages.groupBy(F.struct("conv_id").alias("conversation")).count().where(F.col("count") > max_messages)
     places = join_lookup(linked, long, ["conversation"], "left_semi").select("conversation", "place").distinct()
     numbered = with_row_numbers(places, places.columns, "number")
-    numbered = join_lookup(numbered, numbered.groupBy("conversation").agg(F.min("number").alias("first")), ["conversation"])
+    firsts = numbered.groupBy("conversation").agg(F.min("number").alias("first"))
+    numbered = join_lookup(numbered, firsts, ["conversation"])
     parts = numbered.select(*places.columns, F.expr(f"(number - first) div {max_messages:d}").alias("part"))
 
     in_parts = join_lookup(linked, parts, places.columns, "left").fillna({"part": 0})
@@ -106,7 +108,8 @@ def format_conversations(messages: DataFrame, tools: DataFrame, max_messages: in
 
 def _with_identity(messages: DataFrame) -> DataFrame:
     """Add the ``link`` that calls and results share, and a ``stamp`` that orders messages by turn and content."""
-    rows = messages.select(*MESSAGE_COLUMNS).withColumn("after", F.sort_array(F.array_distinct(F.array_compact("after"))))
+    after = F.sort_array(F.array_distinct(F.array_compact("after")))
+    rows = messages.select(*MESSAGE_COLUMNS).withColumn("after", after)
     content = F.xxhash64(*(F.xxhash64(name) for name in MESSAGE_COLUMNS)).alias("content")
     stamp = F.struct(F.isnull("turn").alias("is_last"), "turn", content)
     return rows.withColumns({"link": F.struct("conv_id", "call_id"), "stamp": stamp})
@@ -127,12 +130,12 @@ def _links(rows: DataFrame) -> DataFrame:
     waves = _waves(needs.where(needed_turn == own_turn).select("link", "needed"))
 
     calls = calls.join(waves.withColumn("waits", F.lit(True)), "link", "left").join(in_vain, "link", "left")
-    calls = calls.select("link", "call", "waits_in_vain", F.when(F.col("waits"), F.col("wave")).otherwise(0).alias("wave"))
+    calls = calls.withColumn("wave", F.when(F.col("waits"), F.col("wave")).otherwise(0)).drop("after", "waits")
     return calls.join(results.hint("shuffle_hash"), "link", "full")
 
 
 def _waves(waiting: DataFrame) -> DataFrame:
-    """Kahn's topological sort, for all turns at once: each ``link`` with the pass that frees it, or null if none does."""
+    """Kahn's topological sort for all turns at once: each ``link`` with the pass that frees it, null if none does."""
     found = []
     while True:
         calls = materialize(waiting.select("link").distinct())
@@ -158,4 +161,5 @@ def _place(turn: Column, wave: Column) -> Column:
 
 def _described(rows: DataFrame, place: Column, fields: Column, problems: Column) -> DataFrame:
     json = F.to_json(fields, _JSON_OPTIONS)
-    return rows.select("conv_id", "role", "call_id", place.alias("place"), json.alias("json"), problems.alias("problems"))
+    described = place.alias("place"), json.alias("json"), problems.alias("problems")
+    return rows.select("conv_id", "role", "call_id", *described)

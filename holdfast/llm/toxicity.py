@@ -27,7 +27,9 @@ class ToxicityModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: DataFrame, spans: str | None = None, sample_bytes: int = 2**21, seed: int = 42) -> "ToxicityModel":
+    def fit(
+        cls, labelled: DataFrame, spans: str | None = None, sample_bytes: int = 2**21, seed: int = 42
+    ) -> "ToxicityModel":
         """Learn from ``text`` and ``label`` (1 for toxic, else 0), using ``sample_bytes`` of either class.
 
         ``spans`` may name a column of annotations like those that :meth:`score` returns. Without it,
@@ -35,7 +37,8 @@ class ToxicityModel:
         text or label are ignored and copies count once. Without toxic examples nothing is toxic.
         """
         known = labelled.where(F.col("text").isNotNull() & F.col("label").isNotNull())
-        known = known.select("text", (F.col("label") == 1).alias("label"), *([F.col(spans).alias("spans")] if spans else []))
+        annotations = [F.col(spans).alias("spans")] if spans else []
+        known = known.select("text", (F.col("label") == 1).alias("label"), *annotations)
         texts = distinct_texts(known, *known.drop("text").columns)
         sample = collect_sample(sample_per_label(known, texts, sample_bytes, seed))
         tokens, is_toxic = Tokens.of(sample["text"].combine_chunks()), sample["label"].to_numpy()

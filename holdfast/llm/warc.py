@@ -84,7 +84,8 @@ def write_archive(pages: DataFrame, folder: str, layout: ArchiveLayout = Archive
 
     is_stored = F.col("original").isNull() | (F.col("page") == F.col("original"))
     index = join_lookup(index, originals, ["sha1", "size"], "left")
-    cuts = _cuts(index.select("key", (F.when(is_stored, F.col("size")).otherwise(0) + _HEADER_BYTES).alias("bytes")), layout)
+    record_bytes = F.when(is_stored, F.col("size")).otherwise(0) + _HEADER_BYTES
+    cuts = _cuts(index.select("key", record_bytes.alias("bytes")), layout)
     records = join_lookup(records, originals, ["sha1", "size"], "left")
     records = records.withColumns({"content": F.when(is_stored, F.col("content")), "shard": _shard(spark, cuts)})
     in_order = records.repartitionById(len(cuts) + 1, "shard").sortWithinPartitions("shard", "key", "page", "sha1")
@@ -139,7 +140,7 @@ def _shard(spark: SparkSession, cuts: list[bytes]) -> Column:
 def _write_shards(
     folder: str, layout: ArchiveLayout, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for first in range(0, len(batch), 256) for row in batch.slice(first, 256).to_pylist())
+    rows = (row for table in map(pa.table, batches) for few in table.to_batches(256) for row in few.to_pylist())
     for shard, own in groupby(rows, itemgetter("shard")):
         for file_no, members in groupby(_rolled(_members(own, layout), layout.file_bytes), itemgetter(0)):
             entry = _write_file(folder, f"pages-{shard:06d}-{file_no:04d}", map(itemgetter(1), members))

@@ -79,7 +79,8 @@ def decode(stream: BinaryIO) -> Iterator[dict]:
         is_response = fields["WARC-Type"] == "response"
         digested = {"WARC-Block-Digest": block} | ({"WARC-Payload-Digest": payload} if is_response else {})
         is_whole = version.strip().decode() == VERSION and stream.read(len(_BLANK_LINE)) == _BLANK_LINE
-        if not is_whole or any(fields[name] != _labelled(hashlib.sha1(data).digest()) for name, data in digested.items()):
+        digests_hold = all(fields[name] == _labelled(hashlib.sha1(data).digest()) for name, data in digested.items())
+        if not (is_whole and digests_hold):
             raise ValueError(f"record {fields['WARC-Record-ID']} is damaged")
         yield {
             "page_id": _number(fields.get("Page-ID")),

@@ -64,5 +64,6 @@ def test_the_job_finds_what_a_search_for_thirteen_words_finds(spark, medium_dir)
         return set(zip(*(words[skip:] for skip in range(13))))
 
     wanted = set().union(*(runs(row.text) for row in read_table(spark, medium_dir, "benchmark").collect()))
-    expected = {row.doc_id: bool(runs(row.text) & wanted) for row in read_table(spark, medium_dir, "documents").collect()}
+    docs = read_table(spark, medium_dir, "documents").collect()
+    expected = {row.doc_id: bool(runs(row.text) & wanted) for row in docs}
     assert dict(jobs.benchmark_leaks(spark, medium_dir).select("doc_id", "contaminated").collect()) == expected

@@ -58,6 +58,7 @@ def test_odd_rows_and_a_flood_of_mislabelled_copies(spark):
 
 
 def test_the_job_names_the_language_of_held_out_documents(spark, medium_dir):
-    rows = jobs.predicted_languages(spark, medium_dir).join(read_table(spark, medium_dir, "documents"), "doc_id").toPandas()
+    docs = read_table(spark, medium_dir, "documents")
+    rows = jobs.predicted_languages(spark, medium_dir).join(docs, "doc_id").toPandas()
     assert list(rows.held_out) == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in rows.doc_id]
     assert (rows.lang_pred == rows.lang)[rows.held_out].mean() > 0.98

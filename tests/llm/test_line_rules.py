@@ -14,7 +14,8 @@ SCHEMA = "doc_id long, text string, source string"
 
 def test_counts_of_realistic_and_odd_texts(spark, small_dir, tmp_path):
     eight = "a b c d e f g h"
-    texts = [f"{eight} x {eight}", f"{eight[:-2]} x {eight[:-2]}", "a " * 9, "a\n \n \na\na \na\r\na", "<é> #1 & 50%|*$"]
+    texts = [f"{eight} x {eight}", f"{eight[:-2]} x {eight[:-2]}", "a " * 9]
+    texts += ["a\n \n \na\na \na\r\na", "<é> #1 & 50%|*$"]
     odd = write_corpus(spark, tmp_path, documents=[(*row, None, None, None) for row in with_odd_rows(texts)])
     for folder in (small_dir, odd):
         expected, verdicts = query(folder, TEXT_COUNTS_SQL), jobs.line_rule_verdicts(spark, folder).toArrow()

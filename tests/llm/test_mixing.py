@@ -61,7 +61,8 @@ def test_the_mix_is_what_the_report_says_whatever_the_layout(spark, rows):
 
 
 def test_duels_keep_each_chance_and_the_total():
-    size, chance, draw = np.array([1, 5, 20, 7, 3, 50]), np.array([0.1, 0.9, 0.5, 0.3, 0.7, 0.2]), np.random.default_rng(0)
+    size, chance = np.array([1, 5, 20, 7, 3, 50]), np.array([0.1, 0.9, 0.5, 0.3, 0.7, 0.2])
+    draw = np.random.default_rng(0)
     nodes = (pa.table({"size": size, "chance": chance, "lot": draw.integers(0, 2**62, 6)}) for _ in range(3000))
     outcomes = np.array([mixing._duels(node).sort_by("size")["chance"].to_numpy() for node in nodes])
     assert outcomes.mean(axis=0) == pytest.approx(chance[np.argsort(size)], abs=0.03)

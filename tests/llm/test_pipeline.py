@@ -1,5 +1,8 @@
 """Each stage of the pipeline takes effect on planted cases, and all jobs bear empty and all-null tables."""
 
+import runpy
+import sys
+
 import pytest
 
 import corpus_pipeline
@@ -8,18 +11,6 @@ from holdfast.llm.tables import read_table
 from tests.llm.corpus import assert_passed_through, junk, prose, with_clashing_columns, with_odd_rows, write_corpus
 from tests.support import stored
 
-JOBS = [
-    jobs.line_rule_verdicts,
-    jobs.archive_pages,
-    jobs.source_mix,
-    jobs.benchmark_leaks,
-    jobs.toxicity_scores,
-    jobs.predicted_languages,
-    jobs.quality_scores,
-    jobs.simhash_groups,
-    jobs.repeated_strings,
-]
-
 
 def as_documents(rows):
     return [(doc_id, text, "xx", f"source {(doc_id or 0) % 2}", text and len(text) or None) for doc_id, text in rows]
@@ -33,13 +24,15 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def null_dir(spark, tmp_path_factory):
     widths = {"documents": 5, "pages": 3, "labels": 3, "benchmark": 2}
-    return write_corpus(spark, tmp_path_factory.mktemp("nulls"), **{name: [(None,) * n] * 2 for name, n in widths.items()})
+    tables = {name: [(None,) * width] * 2 for name, width in widths.items()}
+    return write_corpus(spark, tmp_path_factory.mktemp("nulls"), **tables)
 
 
 def test_every_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path, out):
     texts, shared, item = [prose(seed, 300) for seed in range(60)], prose("shared", 60), prose("item", 30)
     texts += [junk(seed) for seed in range(8)]
-    texts += [texts[0], texts[1].lower(), f"{prose(100)} {shared}", f"{prose(101)}\n{shared}", shared, f"{prose(102)} {item}"]
+    texts += [texts[0], texts[1].lower()]
+    texts += [f"{prose(100)} {shared}", f"{prose(101)}\n{shared}", shared, f"{prose(102)} {item}"]
     folder = write_corpus(spark, tmp_path / "data", documents=as_documents(enumerate(texts)), benchmark=[(1, item)])
     mixed = corpus_pipeline.run(spark, folder, out).toPandas()
 
@@ -48,7 +41,7 @@ def test_every_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp
         docs, remaining = stored(spark, out, name), remaining - removed
         assert docs.dtypes == columns and sorted(row.doc_id for row in docs.collect()) == sorted(remaining)
     expected = {doc_id: texts[doc_id] for doc_id in remaining} | {71: f"{prose(101)}\n"}
-    assert {row.doc_id: (row.text, row.n_chars) for row in docs.collect()} == {n: (t, len(t)) for n, t in expected.items()}
+    assert all((row.text, row.n_chars) == (expected[row.doc_id], len(row.text)) for row in docs.collect())
     assert set(mixed.doc_id) <= remaining and mixed.groupby("doc_id").size().max() == 2
     words = sum(len(text.split()) for text in expected.values())
     assert mixed.text.str.split().str.len().sum() == pytest.approx(1.5 * words, abs=150)
@@ -68,6 +61,12 @@ def test_an_empty_corpus_gives_an_empty_mix(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).isEmpty()
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", jobs.__all__)
 def test_every_job_reports_on_every_row_of_empty_and_null_tables(spark, empty_dir, null_dir, job):
-    assert [len(job(spark, folder).collect()) for folder in (empty_dir, null_dir)] == [0, 2]
+    assert [len(getattr(jobs, job)(spark, folder).collect()) for folder in (empty_dir, null_dir)] == [0, 2]
+
+
+def test_a_job_runs_from_the_command_line(spark, null_dir, out, monkeypatch):
+    monkeypatch.setattr(sys, "argv", ["", "predicted_languages", null_dir, out])
+    runpy.run_module("holdfast.llm")
+    assert [row.lang_pred for row in spark.read.parquet(out).collect()] == ["und", "und"]

@@ -34,7 +34,8 @@ def brute_force(rows, length):
 
 
 def found(result):
-    return Counter((row.doc_id, tuple(map(tuple, row.removed_spans)), bytes(row.kept_bytes)) for row in result.collect())
+    rows = result.collect()
+    return Counter((row.doc_id, tuple(map(tuple, row.removed_spans)), bytes(row.kept_bytes)) for row in rows)
 
 
 @pytest.mark.parametrize("seed", range(10))

@@ -83,12 +83,14 @@ def test_components_of_long_paths_and_a_star(spark):
     shuffled = random.Random(1).sample(range(1000, 1100), 100)
     links = [*zip(range(63), range(1, 64)), *zip(shuffled, shuffled[1:]), *((2500, leaf) for leaf in range(2000, 2300))]
     expected = {node: node // 1000 * 1000 for link in links for node in link if node % 1000}
-    assert bag(connected_components(small_frame(spark, links + [(5, 5)], "a long, b long"))) == Counter(expected.items())
+    roots = connected_components(small_frame(spark, [*links, (5, 5)], "a long, b long"))
+    assert bag(roots) == Counter(expected.items())
 
 
 def test_groups_of_copies_and_odd_rows(spark, rows):
     groups = near_duplicate_groups(with_clashing_columns(documents(spark, rows))).collect()
-    assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups) == Counter(brute_force(rows))
+    unsigned = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups]
+    assert Counter(unsigned) == Counter(brute_force(rows))
 
 
 def test_exactly_one_row_of_each_group_stays(spark, rows):

@@ -13,7 +13,8 @@ from holdfast.llm.tool_calls import CALL, RESULT, format_conversations, link_too
 from holdfast.runtime import small_frame
 from tests.llm.corpus import with_clashing_columns
 
-MESSAGES = "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string, after array<string>"
+MESSAGES = """conv_id long, turn long, role string, text string,
+    call_id string, tool string, arguments string, after array<string>"""
 STOP = {"type": "object", "required": ["city"], "properties": {"city": {"type": "string", "minLength": 2}}}
 ROUTE = {
     "type": "object",
@@ -52,7 +53,8 @@ def test_every_keyword_is_checked_at_every_level(spark):
         '{"seats": 0, "note": "long"}': ["$.note: maxLength", "$.seats: minimum"],
         '{"seats": 10, "pets": true}': ["$.pets: not allowed", "$.seats: maximum"],
         '{"stops": [{}, {"city": "A"}]}': ["$.stops[0]: required", "$.stops[1].city: minLength"],
-        '{"stops": [null, {"city": "Au"}, {"city": null}]}': ["$.stops: maxItems", "$.stops[0]: type", "$.stops[2].city: type"],
+        '{"stops": [null, {"city": "Au"}, {"city": "Ax"}]}': ["$.stops: maxItems", "$.stops[0]: type"],
+        '{"stops": [{"city": null}]}': ["$.stops[0].city: type"],
         "[1]": ["$: type"],
     }
     rows = small_frame(spark, [(text, json.dumps(ROUTE)) for text in expected], "text string, schema string")
@@ -123,3 +125,7 @@ def test_whatever_cannot_be_linked_is_reported_and_kept(spark, tools):
         "7 c: arguments are not JSON",
         "8 a: $.seats: minimum",
     ]
+
+
+def test_no_messages_and_no_tools_give_no_rows(spark, tools):
+    assert format_conversations(small_frame(spark, [], MESSAGES), tools.limit(0)).isEmpty()

@@ -12,7 +12,15 @@ from holdfast.llm.kernels.chain import forward_backward
 from holdfast.llm.tables import read_table
 from holdfast.llm.toxicity import ToxicityModel
 from holdfast.runtime import small_frame
-from tests.llm.corpus import assert_passed_through, bag, documents, prose, with_clashing_columns, with_odd_rows, write_corpus
+from tests.llm.corpus import (
+    assert_passed_through,
+    bag,
+    documents,
+    prose,
+    with_clashing_columns,
+    with_odd_rows,
+    write_corpus,
+)
 from tests.support import all_pairs_area
 
 INSULT = re.compile(r"(?:snarx\w+|yüzzy)(?: (?:snarx\w+|yüzzy))*")
@@ -49,7 +57,8 @@ def test_a_very_long_chain_stays_finite():
 
 @pytest.mark.parametrize("spans", [None, "marks"])
 def test_held_out_insults_are_located_whether_texts_or_spans_were_labelled(spark, spans):
-    examples = [(abusive(n), 1) for n in range(60)] + [(prose(n), 0) for n in range(100, 300)] + [(None, 1), ("x", None)]
+    examples = [(abusive(n), 1) for n in range(60)] + [(prose(n), 0) for n in range(100, 300)]
+    examples += [(None, 1), ("x", None)]
     schema = "text string, label int, marks array<struct<start: int, end: int>>"
     model = ToxicityModel.fit(small_frame(spark, [(*row, spans_of(row[0])) for row in examples], schema), spans)
 
@@ -65,9 +74,11 @@ def test_held_out_insults_are_located_whether_texts_or_spans_were_labelled(spark
 
 def test_the_job_ranks_held_out_documents_and_never_sees_their_labels(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.1")
-    scores, labels = jobs.toxicity_scores(spark, folder).drop("toxic_spans").toPandas(), read_table(spark, folder, "labels")
+    scores = jobs.toxicity_scores(spark, folder).drop("toxic_spans").toPandas()
+    labels = read_table(spark, folder, "labels")
     held_out = scores[scores.held_out].merge(labels.toPandas())
-    assert (held_out.predicted == held_out.toxic).mean() > 0.97 and all_pairs_area(held_out.toxic, held_out.score) > 0.95
+    assert (held_out.predicted == held_out.toxic).mean() > 0.97
+    assert all_pairs_area(held_out.toxic, held_out.score) > 0.95
 
     rows = [(n, abusive(n) if n % 4 == 0 else prose(n), None, None, None) for n in range(80)]
     hidden = set(scores.doc_id[scores.held_out])
