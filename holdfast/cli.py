@@ -17,7 +17,13 @@ from holdfast.sources.workspace import Workspace
 from holdfast.streaming.runner import SERVICE_INTERVAL
 
 # Options that are handed to a job as the parameter of the same name.
-_JOB_OPTIONS = {"output_dir": "--output", "interval": "--every", "csv": "--from-csv", "test_share": "--test-share", "seed": "--seed"}
+_JOB_OPTIONS = {
+    "output_dir": "--output",
+    "interval": "--every",
+    "csv": "--from-csv",
+    "test_share": "--test-share",
+    "seed": "--seed",
+}
 _IMPORTS = {"exports": import_exports, "log": import_log, "metrics": import_metrics}
 
 
@@ -79,7 +85,9 @@ def _parser() -> argparse.ArgumentParser:
         const=SERVICE_INTERVAL,
         help=f"keep a streaming job running at this interval ({SERVICE_INTERVAL} if none is given)",
     )
-    run.add_argument("--from-csv", dest="csv", action="store_const", const=True, help="full_churn_run: data_dir holds CSV exports")
+    run.add_argument(
+        "--from-csv", dest="csv", action="store_true", default=None, help="full_churn_run: data_dir holds CSV exports"
+    )
     run.add_argument("--test-share", type=float, help="jobs that train: the share of rows to test on")
     run.add_argument("--seed", type=int, help="jobs that train or split: the seed of the split")
 

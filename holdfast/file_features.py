@@ -80,7 +80,8 @@ def _columns(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """``role`` is the subscriber column that a column stands for, if any."""
     typed = infer_types(lines, headers).join(headers.select("file_id", "indexes", "row_count"), "file_id")
     known = F.array_position("indexes", F.col("column_position") - 1)
-    typed, role = typed.withColumn("role", F.get(F.lit(list(SUBSCRIBER_COLUMNS)), (known - 1).cast("int"))), F.col("role")
+    typed = typed.withColumn("role", F.get(F.lit(list(SUBSCRIBER_COLUMNS)), (known - 1).cast("int")))
+    role = F.col("role")
     may_be_numeric = role.isNull() | ~role.isin("customer_id", *_CATEGORIES)
     is_numeric = role.eqNullSafe("total_charges") | (may_be_numeric & (F.col("inferred_type") != "text"))
     described = typed.withColumns({"name": F.coalesce(role, "column_name"), "is_numeric": is_numeric})
@@ -120,7 +121,9 @@ def _recipes(columns: DataFrame, codes: DataFrame) -> DataFrame:
     )
     number = F.struct("column_position", "name", "role", "median_value", "min_value", "max_value")
     numbers = F.sort_array(F.collect_list(F.when(is_numeric, number)))
-    flags = [F.max(F.when(F.col("column_name") == name, F.col("code"))).alias(f"{name}_flags") for name in FLAGGED_COLUMNS]
+    flags = [
+        F.max(F.when(F.col("column_name") == name, F.col("code"))).alias(f"{name}_flags") for name in FLAGGED_COLUMNS
+    ]
     recipes = columns.groupBy("file_id").agg(reason.alias("reason"), numbers.alias("numbers"))
     return recipes.join(codes.groupBy("file_id").agg(*flags), "file_id", "left")
 
@@ -137,7 +140,8 @@ def _with_features(records: DataFrame) -> DataFrame:
         return F.concat(F.array_repeat(zero, code - 1), one, F.array_repeat(zero, F.col(f"{name}_flags") - code))
 
     coded = F.array(*[F.col(f"{name}_enc").cast("double") for name in CODED_COLUMNS])
-    scaled = {name: F.element_at("values", F.array_position("numbers.role", name).cast("int")) for name in SCALED_COLUMNS}
+    places = {name: F.array_position("numbers.role", name).cast("int") for name in SCALED_COLUMNS}
+    scaled = {name: F.element_at("values", place) for name, place in places.items()}
     return records.withColumn("values", F.transform("numbers", prepared)).select(
         "file_id",
         "line_no",
@@ -158,6 +162,7 @@ def _feature_names(recipes: DataFrame, codes: DataFrame) -> DataFrame:
     for name in FLAGGED_COLUMNS:
         starts.append(F.struct(F.lit(name).alias("column_name"), before.alias("before")))
         before += F.col(f"{name}_flags")
-    flags = codes.where("code > 0").join(recipes.select("file_id", F.inline(F.array(*starts))), ["file_id", "column_name"])
+    offsets = recipes.select("file_id", F.inline(F.array(*starts)))
+    flags = codes.where("code > 0").join(offsets, ["file_id", "column_name"])
     feature_no, name = F.col("before") + F.col("code"), F.concat_ws("=", "column_name", "category")
     return named.unionByName(flags.select("file_id", feature_no.alias("feature_no"), name.alias("feature_name")))

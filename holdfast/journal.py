@@ -56,7 +56,7 @@ class Outcome:
 
 @dataclass
 class Run:
-    """One numbered run in a workspace. Every line of its log is stored at once, so a killed run shows its last stage."""
+    """One numbered run in a workspace. Each log line is stored at once, so a killed run shows its last stage."""
 
     workspace: Workspace
     number: int
@@ -77,7 +77,7 @@ class Run:
         return run
 
     def append(self, name: str, rows: DataFrame, keys: Sequence[str], part: Column | None = None) -> None:
-        """Add this run's rows to a history, by default partitioned by ``run_no``. Only a repeated attempt reads any of it."""
+        """Add this run's rows to a history, by default partitioned by ``run_no``. Only a repeated attempt reads it."""
         part = F.floor(F.col("run_no") / _RUNS_PER_PART) if part is None else part
         if self.is_repeated:
             self.workspace.append_new(name, rows, keys, part)
@@ -142,13 +142,13 @@ class Run:
         return rows
 
     def record_metrics(self, metrics: DataFrame) -> None:
-        """Log each deployment's and model's evaluation, and append it to the history, the samples and the tracking table."""
+        """Log each model's evaluation, and append it to the history, the samples and the tracking table."""
         if "deployment_id" not in metrics.columns:
             metrics = metrics.withColumn("deployment_id", F.lit(POOLED).cast("long"))
         model_no = F.array_position(F.lit(list(MODEL_NAMES)), F.col("model_name"))
         row_no = (self.number - 1) * len(MODEL_NAMES) + model_no
         report = _evaluation_lines()
-        lines = metrics.select("deployment_id", "model_name", F.posexplode(F.array(*report)).alias("offset", "line_text"))
+        lines = metrics.select("*", F.posexplode(F.array(*report)).alias("offset", "line_text"))
         lines = lines.withColumn("line_no", (model_no - 1) * len(report) + F.col("offset"))
         history = metrics.select(
             "deployment_id", row_no.alias("row_no"), time_literal(utc_now()).alias("ts"), "model_name", *METRIC_COLUMNS
@@ -198,15 +198,17 @@ class Run:
 
 
 def _stamped(message: Column, level: Column | None = None) -> Column:
-    return F.format_string(log_text.format_line(utc_now(), "%s", "%s"), F.lit("INFO") if level is None else level, message)
+    level = F.lit("INFO") if level is None else level
+    return F.format_string(log_text.format_line(utc_now(), "%s", "%s"), level, message)
 
 
 def _evaluation_lines() -> list[Column]:
     """A model's metrics as a printed dictionary, and its confusion matrix as a printed array."""
     figures = ", ".join(f"'{name}': %s" for name in METRIC_NAMES.values())
     values = [F.coalesce(F.col(column).cast("string"), F.lit("nan")) for column in METRIC_COLUMNS]
+    printed = F.format_string(f"{{'model': '%s', {figures}}}", "model_name", *values)
     return [
-        _stamped(F.format_string(f"EVALUATION [%s]: {{'model': '%s', {figures}}}", "model_name", "model_name", *values)),
+        _stamped(F.format_string("EVALUATION [%s]: %s", "model_name", printed)),
         _stamped(F.format_string("EVALUATION [%s]: confusion matrix=", "model_name")),
         F.format_string("[[%d %d]", "tn", "fp"),
         F.format_string(" [%d %d]]", "fn", "tp"),

@@ -66,7 +66,8 @@ def feature_importances(rows: DataFrame, features: Sequence[str], settings: Fore
 
 def importances_per_group(rows: DataFrame, key: str, features: Sequence[str], settings: ForestSettings) -> DataFrame:
     """``key``, ``feature_name`` and ``importance`` of the features that each group's forest splits on."""
-    return _importances(_grow(Cells.of(rows, features, [key]), features, settings), features).withColumnRenamed("key", key)
+    grown = _grow(Cells.of(rows, features, [key]), features, settings)
+    return _importances(grown, features).withColumnRenamed("key", key)
 
 
 def _importances(grown: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -104,19 +105,21 @@ def _grow(cells: Cells, features: Sequence[str], settings: ForestSettings) -> Da
     spark, steps, size = cells.counts.sparkSession, _Steps(tuple(features), settings), F.col("cells")
     key = F.col(cells.keys[0]) if cells.keys else F.lit(0).cast("long")
     counts = cells.counts.select(key.alias("key"), *features, "rows", "churners")
-    varying = F.array_compact(F.array(*[F.when(F.min(name) < F.max(name), index) for index, name in enumerate(features)]))
+    if_varying = [F.when(F.min(name) < F.max(name), index) for index, name in enumerate(features)]
+    varying = F.array_compact(F.array(*if_varying))
     groups = materialize(counts.groupBy("key").agg(F.count("*").alias("cells"), varying.alias("varying")))
     is_small, bundles = size <= min(BUNDLE_CELLS, rows_per_task(spark)), F.ceil(size / BUNDLE_CELLS)
     small_cells, large_bundles = groups.agg(F.sum(F.when(is_small, size)), F.sum(F.when(~is_small, bundles))).first()
     few = not cells.keys or fits_broadcast(groups)
     counts = join_lookup(counts, groups, ["key"], small=few)
     # Constant features are left out of the hash, so that adding one changes nothing.
-    content = F.xxhash64(*[F.when(F.array_contains("varying", index), F.col(name)) for index, name in enumerate(features)])
+    content = F.xxhash64(*[F.when(F.array_contains("varying", n), F.col(name)) for n, name in enumerate(features)])
     counts = counts.withColumn("bundle", F.pmod(content, bundles))
 
     most = min(settings.trees, _MOST_TASKS_PER_GROUP)
     shares = F.least(F.ceil(size * settings.trees / _PAIRS_PER_TASK), F.lit(most))
-    copies = counts.where(is_small).withColumn("shares", shares).withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    every_share = F.explode(F.sequence(F.lit(0), shares - 1))
+    copies = counts.where(is_small).select("*", shares.alias("shares"), every_share.alias("share"))
     tasks = task_count(spark, (small_cells or 0) * settings.trees / _PAIRS_PER_TASK)
     # Neighbouring task numbers keep the shares of one group apart.
     copies = copies.withColumn("task", F.pmod(F.hash("key") + F.col("share"), F.lit(tasks)).cast("int"))

@@ -67,7 +67,7 @@ def fit_logistic_per_group(
 def fit_and_score_sparse(
     split: DataFrame, features: Sequence[str], flag_counts: Mapping[str, int], max_iterations: int = MAX_ITERATIONS
 ) -> DataFrame:
-    """Add ``probability`` and ``converged`` to a stored or materialized ``split``, by a fit on the rows not ``is_test``.
+    """Add ``probability`` and ``converged`` to a stored or materialized ``split``, by a fit on its training rows.
 
     Beside the ``features``, the model has a flag for every positive value of each column of codes in
     ``flag_counts``, which gives its greatest code. Rows are sparse vectors, so there may be any number of flags.

@@ -58,7 +58,9 @@ def _code_flags(preparation: Preparation) -> dict[str, list[str]]:
     """For each coded feature, the flags of its categories in the order of their codes."""
     codes = preparation.codes.where(F.col("column_name").isin(*CODED_COLUMNS))
     rows = sorted(collect_bounded(codes, MAX_WEIGHTS, "categories"), key=lambda row: row.code)
-    return {f"{name}_enc": [f"{name}={row.category}" for row in rows if row.column_name == name] for name in CODED_COLUMNS}
+    return {
+        f"{name}_enc": [f"{name}={row.category}" for row in rows if row.column_name == name] for name in CODED_COLUMNS
+    }
 
 
 def _raw_nodes(
@@ -67,7 +69,8 @@ def _raw_nodes(
     """Copy a tree level by level, tracking the codes that can reach each node so that no flag is asked twice."""
     by_id, tree_id = {node["node_id"]: node for node in tree}, tree[0]["tree_id"] + 1
     (root,) = (node for node in tree if node["node_depth"] == 0)
-    waiting, node_id = deque([(root, 0, {name: range(len(flags)) for name, flags in code_flags.items()})]), tree_id * _NODES_PER_TREE
+    all_codes = {name: range(len(flags)) for name, flags in code_flags.items()}
+    waiting, node_id = deque([(root, 0, all_codes)]), tree_id * _NODES_PER_TREE
     while waiting:
         node, depth, possible = waiting.popleft()
         name, threshold = node["feature_name"], node["threshold"]
@@ -86,5 +89,6 @@ def _raw_nodes(
         children = [node_id, node_id] if node["is_leaf"] else [node_id + len(waiting) + 1, node_id + len(waiting) + 2]
         if not node["is_leaf"]:
             waiting += [(child, depth + 1, reachable) for child, reachable in (left, right)]
-        yield node | test | {"node_id": node_id, "tree_id": tree_id, "node_depth": depth, "left_id": children[0], "right_id": children[1]}
+        place = {"node_id": node_id, "tree_id": tree_id, "node_depth": depth}
+        yield node | test | place | {"left_id": children[0], "right_id": children[1]}
         node_id += 1

@@ -73,7 +73,8 @@ class Sample:
         """Move the entries to the children of their nodes, dropping those that sit in leaves."""
         splits = level.feature >= 0
         kept = np.flatnonzero(splits.take(self.node))
-        node, self.cell, self.weight, self.hits = (each.take(kept) for each in (self.node, self.cell, self.weight, self.hits))
+        entries = self.node, self.cell, self.weight, self.hits
+        node, self.cell, self.weight, self.hits = (each.take(kept) for each in entries)
         own_bin = self.bins.take(self.cell * self.bins.shape[1] + level.feature.take(node))
         self.node = 2 * (np.cumsum(splits) - 1).take(node) + (own_bin > level.last_left_bin.take(node))
 

@@ -17,7 +17,7 @@ VERDICT_COLUMNS = ("status", "reason", "bad_line_no", "row_count", "column_count
 
 
 def check_files(lines: DataFrame) -> DataFrame:
-    """Per file: its ``header_line_no`` and the :data:`VERDICT_COLUMNS`. Only numbers are aggregated, so no text is sorted.
+    """Per file: its ``header_line_no`` and the :data:`VERDICT_COLUMNS`, from an aggregation of numbers alone.
 
     The first line that is not empty is the header. A file fails for the first reason that applies:
     it is ``empty``, a line has broken ``quoting``, or a record has ``too_many_fields``.
@@ -78,7 +78,7 @@ def with_column_indexes(headers: DataFrame, columns: Sequence[str]) -> DataFrame
 
 
 def read_fields(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines below the ``header_line_no`` of ``files``, with those files' columns and their own unquoted ``fields``."""
+    """The lines below the ``header_line_no`` of ``files``, with those files' columns and their own ``fields``."""
     text = F.col("line_text")
     joined = join_lookup(_trimmed(lines).where(text != ""), files, ["file_id"])
     return joined.where(F.col("line_no") > F.col("header_line_no")).withColumn("fields", csv_text.split_fields(text))

@@ -73,7 +73,8 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType | BinaryType):
         return word + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(kind, ArrayType):
-        return F.coalesce(F.aggregate(value, word, lambda size, item: size + _value_bytes(item, kind.elementType)), word)
+        items = F.aggregate(value, word, lambda size, item: size + _value_bytes(item, kind.elementType))
+        return F.coalesce(items, word)
     if isinstance(kind, StructType):
         return sum((_value_bytes(value[field.name], field.dataType) for field in kind), word)
     return word

@@ -43,7 +43,8 @@ def column_types(rows: DataFrame) -> DataFrame:
 
 def missing_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns that hold nulls, with their number and their share of all rows."""
-    return missing_from(per_column(rows, columns, value_count=F.count, row_count=lambda _: F.count("*")), F.col("row_count"))
+    counted = per_column(rows, columns, value_count=F.count, row_count=lambda _: F.count("*"))
+    return missing_from(counted, F.col("row_count"))
 
 
 def missing_from(summary: DataFrame, row_count: Column) -> DataFrame:
@@ -54,18 +55,20 @@ def missing_from(summary: DataFrame, row_count: Column) -> DataFrame:
     )
 
 
-def describe_numbers(rows: DataFrame, columns: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of double columns.
+def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of double columns, from one pass."""
+    return describe_counts(value_counts(melt(rows, columns), ["column_name"], "value"), columns)
 
-    All come from one pass that counts the values, unless ``counts`` already has ``column_name``, ``value`` and ``copies``.
-    """
+
+def describe_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`describe_numbers`, from the :func:`value_counts` by ``column_name``."""
     key, value, copies = ["column_name"], F.col("value"), F.col("copies")
-    counts = (value_counts(melt(rows, columns), key, "value") if counts is None else counts).dropna(subset="value")
+    counts = counts.select(*key, value, copies).dropna(subset="value")
     means = counts.groupBy(*key).agg((F.sum(value * copies) / F.sum(copies)).alias("mean_value"))
     variance = F.try_divide(F.sum(copies * F.pow(value - F.col("mean_value"), 2)), F.sum(copies) - 1)
     moments = counts.join(F.broadcast(means), key).groupBy(*key, "mean_value").agg(F.sqrt(variance).alias("std_value"))
     points = exact_quantiles(counts, key, {"min_value": 0.0, **QUARTILES, "max_value": 1.0})
-    summary = column_names(rows, columns).join(points.join(moments, key), key, "left").fillna({"value_count": 0})
+    summary = column_names(counts, columns).join(points.join(moments, key), key, "left").fillna({"value_count": 0})
     return summary.select("column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
 

@@ -128,9 +128,11 @@ def _narrowed(counts: DataFrame, keys: Sequence[str], wanted: Column) -> DataFra
         if largest_group(counts, keys) <= rows_per_task(counts.sparkSession):
             break
         placed = counts.withColumn("_cell", value_cell(F.col("value"), resolution))
-        cells = materialize(_with_ranks(placed.groupBy(*keys, "_cell").agg(*_merged()), keys).withColumn("_wanted", wanted))
+        cells = placed.groupBy(*keys, "_cell").agg(*_merged())
+        cells = materialize(_with_ranks(cells, keys).withColumn("_wanted", wanted))
         kept = join_lookup(placed, cells.where("_wanted").select(*keys, "_cell"), [*keys, "_cell"], "left_semi")
-        counts = materialize(kept.select(*counts.columns).unionByName(cells.where("NOT _wanted").select(*counts.columns)))
+        merged = cells.where("NOT _wanted").select(*counts.columns)
+        counts = materialize(kept.select(*counts.columns).unionByName(merged))
     return counts
 
 

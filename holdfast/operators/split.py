@@ -66,7 +66,7 @@ def _with_copy_numbers(rows: DataFrame) -> DataFrame:
     copies, most = repeated.agg(F.sum("count"), F.max("count")).first()
     if copies:
         few = fits_broadcast(repeated)
-        singles, repeats = (join_lookup(numbered, repeated, ["_hash"], side, few) for side in ("left_anti", "left_semi"))
+        singles, repeats = (join_lookup(numbered, repeated, ["_hash"], how, few) for how in ("left_anti", "left_semi"))
         numbered = singles.drop("_hash").unionByName(_numbered_copies(repeats.select(*rows.columns), copies, most))
     return numbered
 

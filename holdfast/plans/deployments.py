@@ -130,10 +130,13 @@ class DeploymentTraining:
     test_share: float
     seed: int
 
-    def train(self, rows: DataFrame, row_id: str, features: Sequence[str], learned: Mapping[str, DataFrame]) -> DataFrame:
+    def train(
+        self, rows: DataFrame, row_id: str, features: Sequence[str], learned: Mapping[str, DataFrame]
+    ) -> DataFrame:
         """Split, fit and save, and measure the saved models: a materialized row per deployment and model."""
         workspace, split = self.run.workspace, stratify(rows, "label", [_KEY], self.test_share, self.seed, row_id)
-        sides = split.groupBy(_KEY).agg(F.count_if(~F.col("is_test")).alias("train"), F.count_if("is_test").alias("test"))
+        is_test = F.col("is_test")
+        sides = split.groupBy(_KEY).agg(F.count_if(~is_test).alias("train"), F.count_if(is_test).alias("test"))
         self.run.log_each(sides, F.format_string("TRAINING: split complete | train=%d | test=%d", "train", "test"))
 
         training = split.where("NOT is_test")
@@ -148,7 +151,8 @@ class DeploymentTraining:
         workspace.replace_partitions(self.models, together.hint("rebalance", _KEY), _KEY)
         self.run.log_each(sides, F.lit("TRAINING: both models fitted and saved"))
 
-        saved, test = workspace.read(self.models, together.schema), split.where("is_test").withColumnRenamed("label", "actual")
+        saved = workspace.read(self.models, together.schema)
+        test = split.where(is_test).withColumnRenamed("label", "actual")
         by_logistic = score_logistic_per_group(test, saved_part(saved, LOGISTIC_MODEL), _KEY, features)
         by_forest = score_forest_per_group(test, saved_part(saved, FOREST_MODEL), _KEY, row_id, features)
         scores = by_logistic.withColumn("model_name", F.lit(LOGISTIC))

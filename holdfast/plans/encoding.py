@@ -107,7 +107,7 @@ def export_encoded_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     encoded = _encode_raw(read_table(spark, data_dir, "subscribers"), workspace)
     write_csv(encoded, folder, "overwrite")
     manifest = describe_csv(spark, folder, encoded.schema)
-    return manifest.select("object_key", "modified_at", "size_bytes", "status", "row_count", "column_count")
+    return manifest.select("object_key", "modified_at", "size_bytes", "status", "row_count", "column_count", "checksum")
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def profile_reports(prepared: PreparedFiles) -> Reports:
     names, numbers, texts = columns.select(*_COLUMN, "name"), cells.where("is_numeric"), cells.where("NOT is_numeric")
 
     def numeric_summary() -> DataFrame:
-        moments = numbers.groupBy(*_COLUMN).agg(F.avg("number").alias("mean_value"), F.stddev_samp("number").alias("std_value"))
+        mean, deviation = F.avg("number").alias("mean_value"), F.stddev_samp("number").alias("std_value")
+        moments = numbers.groupBy(*_COLUMN).agg(mean, deviation)
         points = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
         quartiles = column_quantiles(numbers, ["number"], points, _COLUMN, columns).drop("column_name")
         return names.join(moments, _COLUMN).join(quartiles, _COLUMN, "left")
@@ -79,5 +80,6 @@ def _densities(records: DataFrame) -> DataFrame:
     points = values.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(CURVE_POINTS - 1))))
     charge = F.col("point_no") / (CURVE_POINTS - 1)
     distance = (charge - F.col("monthly_charges")) / F.col("bandwidth")
-    height = F.col("count") * F.exp(-distance * distance / 2) / (F.col("n") * F.col("bandwidth") * math.sqrt(2 * math.pi))
+    kernel = F.exp(-distance * distance / 2) / math.sqrt(2 * math.pi)
+    height = F.col("count") * kernel / (F.col("n") * F.col("bandwidth"))
     return points.groupBy("file_id", "point_no", charge.alias("charge")).agg(F.sum(height).alias("density"))

@@ -76,13 +76,14 @@ def preprocess(raw: DataFrame, workspace: Workspace) -> DataFrame:
         lambda: workspace.replace("quarantine", set_aside),
     )
     kept = counts.where("kept > 0").select(*key, "value", F.col("kept").alias("copies"))
-    present = counts.groupBy(*key).agg(F.sum(F.when(F.isnull("value"), 0).otherwise(F.col("copies"))).alias("value_count"))
+    with_value = F.when(F.isnull("value"), 0).otherwise(F.col("copies"))
+    present = counts.groupBy(*key).agg(F.sum(with_value).alias("value_count"))
     present = present.unionByName(texts.where(F.col("column_name").isin(*TEXT_COLUMNS)).select(*present.columns))
     row_count = counts.where(F.col("column_name") == NUMERIC_COLUMNS[0]).agg(F.sum("copies")).scalar()
     preprocessed, *_ = concurrently(
         workspace.spark,
         lambda: workspace.replace("preprocessed", _filled(raw, exact_quantiles(kept, key, FITTED_POINTS), workspace)),
-        lambda: workspace.replace("numeric_summary", profile.describe_numbers(raw, STORED_NUMBER_COLUMNS, counts.drop("kept"))),
+        lambda: workspace.replace("numeric_summary", profile.describe_counts(counts, STORED_NUMBER_COLUMNS)),
         lambda: workspace.replace("missing_values", profile.missing_from(present, row_count)),
     )
     return preprocessed

@@ -59,7 +59,8 @@ def publish_forest_model(
     """
     steps = partial(fit_forest, settings=forest), forest_for_raw_rows, score_forest
     nodes = _publish(Workspace.open(spark, output_dir), "saved_forest", data_dir, test_share, seed, *steps)
-    return nodes.groupBy("tree_id").agg(F.sort_array(F.collect_list(F.struct(*nodes.drop("tree_id").columns))).alias("nodes"))
+    node = F.struct(*nodes.drop("tree_id").columns)
+    return nodes.groupBy("tree_id").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
 
 
 def evaluate_models_in_service(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,12 +73,16 @@ def evaluate_models_in_service(spark: SparkSession, data_dir: str, output_dir: s
     for name, score, table in ((LOGISTIC, score_logistic, "saved_logistic"), (FOREST, score_forest, "saved_forest")):
         rows = score(rows, read_table(spark, data_dir, table)).withColumn(name, F.round("probability", 9))
     scores = materialize(rows.select(*UPLOAD_KEY, churned().cast("int").alias("actual"), *MODEL_NAMES))
-    scores, key = scores.unpivot([*UPLOAD_KEY, "actual"], MODEL_NAMES, "model_name", "probability"), [*UPLOAD_KEY, "model_name"]
+    scores = scores.unpivot([*UPLOAD_KEY, "actual"], MODEL_NAMES, "model_name", "probability")
+    key = [*UPLOAD_KEY, "model_name"]
     means = scores.groupBy(*key).agg(
-        F.count("*").alias("labelled_rows"), F.avg("actual").alias("churn_rate"), F.avg("probability").alias("mean_probability")
+        F.count("*").alias("labelled_rows"),
+        F.avg("actual").alias("churn_rate"),
+        F.avg("probability").alias("mean_probability"),
     )
     results = materialize(means.join(evaluate(scores, key).select(*key, *METRIC_COLUMNS), key))
-    Workspace.open(spark, output_dir).append("service_metrics", results.withColumn("logged_at", time_literal(utc_now())))
+    stamped = results.withColumn("logged_at", time_literal(utc_now()))
+    Workspace.open(spark, output_dir).append("service_metrics", stamped)
     return results
 
 

@@ -25,7 +25,7 @@ def import_exports(tables: Workspace, location: str, deployment_id: int) -> None
     paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in new["object_key"].to_pylist()]
     # Lines come first, since a stream loads a file as soon as it is listed.
     tables.replace_partitions("raw_lines", read_csv_lines(tables.spark, paths), "file_id")
-    tables.append("raw_files", listing.where(F.col("file_id").isin(new["file_id"].to_pylist())).select(*SCHEMAS["raw_files"].names))
+    tables.append("raw_files", tables.spark.createDataFrame(new, listing.schema).select(*SCHEMAS["raw_files"].names))
 
 
 def import_log(tables: Workspace, location: str, deployment_id: int) -> None:

@@ -104,15 +104,15 @@ def write_csv(rows: DataFrame, location: str, mode: str = "errorifexists") -> No
 
 
 def describe_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """:func:`list_files` for what :func:`write_csv` wrote, with ``status``, ``row_count`` and ``column_count``.
+    """:func:`list_files` for what :func:`write_csv` wrote, with ``status``, shape and a ``checksum`` of the values.
 
     Every file is parsed where it lies, and has ``failed`` if a record does not fit ``schema``.
     """
     with_errors = StructType(list(schema)).add("_corrupt_record", "string")
     records = spark.read.csv(location, with_errors, multiLine=True, enforceSchema=False, **_CSV_OPTIONS)
-    # Asking about every column makes the reader parse them all.
-    fits = F.isnull("_corrupt_record") & (F.array_size(F.array_compact(F.array(*map(F.isnull, schema.names)))) == len(schema))
-    shapes = records.groupBy(_file_id()).agg(F.count("*").alias("records"), F.bool_and(fits).alias("fits"))
+    checksum = F.sum(F.hash(*schema.names)).alias("checksum")
+    fits = F.bool_and(F.isnull("_corrupt_record")).alias("fits")
+    shapes = materialize(records.groupBy(_file_id()).agg(F.count("*").alias("records"), fits, checksum))
     files = list_files(spark, location).join(shapes, "file_id", "left").fillna({"records": 0, "fits": True})
     verdict = {
         "status": F.when(F.col("fits"), "success").otherwise("failed"),

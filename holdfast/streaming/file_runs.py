@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,9 @@ from holdfast.streaming.runner import for_each_batch, ticks, with_ticks
 __all__ = ["scheduled_file_runs"]
 
 _KEY = "deployment_id"
-_METRICS = ", ".join(["deployment_id bigint, model_name string, test_rows bigint", *(f"{name} double" for name in METRIC_COLUMNS)])
+_METRICS = ", ".join(
+    ["deployment_id bigint, model_name string, test_rows bigint"] + [f"{name} double" for name in METRIC_COLUMNS]
+)
 _RESULT = ", ".join(
     ["deployment_id bigint, model_name string, file_id bigint, status string, failed_stage string"]
     + ["rows_processed bigint, feature_count int, train_rows bigint, test_rows bigint"]
@@ -71,7 +74,8 @@ def scheduled_file_runs(
             for deployment_id, location in exports.items():
                 import_exports(workspace, location, deployment_id)
             listed = workspace.read("raw_files", SCHEMAS["raw_files"])
-        workspace.upsert("newest_files", newest(listed.dropna(subset="file_id")), [_KEY], hash_part(_KEY), batch_id, newest)
+        offered = newest(listed.dropna(subset="file_id"))
+        workspace.upsert("newest_files", offered, [_KEY], hash_part(_KEY), batch_id, newest)
         run = Run.begin(workspace, trigger=f"files {batch_id}")
         if workspace.has("newest_files") and not run.has_ended():
             stages = _Stages(run, workspace.read("newest_files", SCHEMAS["raw_files"]))
@@ -83,6 +87,14 @@ def scheduled_file_runs(
     return workspace.read("file_run_results", _RESULT)
 
 
+class _Wave(NamedTuple):
+    """Deployments of similar width, their rows with a column per feature, and those columns' names."""
+
+    members: DataFrame
+    rows: DataFrame
+    features: list[str]
+
+
 @dataclass
 class _Stages:
     """One run. ``deployments`` has a row for each, which gains a ``failed_stage`` when it drops out."""
@@ -93,7 +105,8 @@ class _Stages:
     def run_all(self, lines_dir: str, importance_forest: ForestSettings, training: DeploymentTraining) -> None:
         run, spark = self.run, self.run.workspace.spark
         unknown = {"failed_stage": "string", "error": "string", "duration_sec": "double"}
-        self.deployments = self.deployments.withColumns({name: F.lit(None).cast(kind) for name, kind in unknown.items()})
+        nulls = {name: F.lit(None).cast(kind) for name, kind in unknown.items()}
+        self.deployments = self.deployments.withColumns(nulls)
         self._log(F.lit(log_text.RUN_STARTED))
         prepared, records = self._prepare(*self._ingest(read_lines_of(spark, lines_dir, self.deployments)))
         self._store(exploration_reports(records))
@@ -124,13 +137,15 @@ class _Stages:
         prepared, workspace = PreparedFiles.of(lines, files), self.run.workspace
         self._store(profile_reports(prepared))
         widths = prepared.feature_names.groupBy("file_id").agg(F.max("feature_no").alias("feature_count"))
-        self._judge("preparation", self.deployments.join(prepared.refused, "file_id", "left").join(widths, "file_id", "left"))
+        verdicts = self.deployments.join(prepared.refused, "file_id", "left")
+        self._judge("preparation", verdicts.join(widths, "file_id", "left"))
         records = materialize(self._of_running(prepared.records).hint("rebalance", _KEY))
         tables = {
             "deployment_preprocessed": records.drop("features", "label"),
             "deployment_encoded": records.select(_KEY, "file_id", "line_no", "features", "label"),
         }
-        concurrently(workspace.spark, *[partial(workspace.replace_partitions, *table, _KEY) for table in tables.items()])
+        writes = [partial(workspace.replace_partitions, name, rows, _KEY) for name, rows in tables.items()]
+        concurrently(workspace.spark, *writes)
         self._log(F.format_string("PREPROCESSING: tables written | shape=(%d, %d)", "row_count", "feature_count"))
         return prepared, records
 
@@ -140,17 +155,14 @@ class _Stages:
         verdicts = records.groupBy("file_id", "label").count().groupBy("file_id").agg(reason.alias("reason"))
         self._judge("training", self.deployments.join(verdicts, "file_id", "left"))
 
-    def _waves(self, records: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, list[str]]]:
-        """Deployments of similar width, their rows with a column per feature, and those columns' names.
-
-        A narrower file is padded with zeros, which neither model takes any notice of.
-        """
+    def _waves(self, records: DataFrame) -> Iterator[_Wave]:
+        """A file that is narrower than its wave is padded with zeros, which neither model takes any notice of."""
         wave = F.ceil(F.log2(F.greatest("feature_count", F.lit(_USUAL_WIDTH))))
         for number, width in self._running().groupBy(wave).agg(F.max("feature_count")).collect():
             members = self._running().where(wave == number).select(_KEY)
-            features = {f"feature_{index + 1}": F.coalesce(F.get("features", index), F.lit(0.0)) for index in range(width)}
+            features = {f"feature_{n + 1}": F.coalesce(F.get("features", n), F.lit(0.0)) for n in range(width)}
             rows = join_lookup(records, members, [_KEY], "left_semi").withColumns(features)
-            yield members, rows.select(_KEY, "line_no", *features, "label"), list(features)
+            yield _Wave(members, rows.select(_KEY, "line_no", *features, "label"), list(features))
 
     def _end(self, metrics: DataFrame) -> None:
         succeeded = F.isnull("failed_stage")
@@ -162,14 +174,16 @@ class _Stages:
         outcomes = self.deployments.withColumns(figures)
         both_models = outcomes.withColumn("model_name", F.explode(F.lit(list(MODEL_NAMES))))
         results = both_models.join(metrics, [_KEY, "model_name"], "left")
-        self.run.workspace.replace("file_run_results", results.withColumn("train_rows", F.expr("rows_processed - test_rows")))
+        results = results.withColumn("train_rows", F.col("rows_processed") - F.col("test_rows"))
+        self.run.workspace.replace("file_run_results", results)
         self.run.end_each(outcomes)
 
     def _judge(self, stage: str, deployments: DataFrame) -> None:
         """Let those of ``deployments`` drop out at ``stage`` that are still running and have a ``reason``."""
         fails = F.isnull("failed_stage") & F.isnotnull("reason")
         ending = {"failed_stage": F.lit(stage), "error": F.col("reason"), "duration_sec": F.lit(self.run.seconds())}
-        judged = deployments.withColumns({name: F.when(fails, value).otherwise(F.col(name)) for name, value in ending.items()})
+        changes = {name: F.when(fails, value).otherwise(F.col(name)) for name, value in ending.items()}
+        judged = deployments.withColumns(changes)
         self.deployments = materialize(judged.drop("reason"))
 
     def _running(self) -> DataFrame:
@@ -183,12 +197,14 @@ class _Stages:
 
     def _store(self, reports: Reports) -> None:
         def store(name: str) -> None:
-            self.run.workspace.replace_partitions(f"file_{name}", reports[name]().withColumn("run_no", F.lit(self.run.number)), "run_no")
+            rows = reports[name]().withColumn("run_no", F.lit(self.run.number))
+            self.run.workspace.replace_partitions(f"file_{name}", rows, "run_no")
 
         concurrently(self.run.workspace.spark, *[partial(store, name) for name in reports])
 
 
-def _importances(waves: list[tuple[DataFrame, DataFrame, list[str]]], names: DataFrame, forest: ForestSettings) -> DataFrame:
-    found = reduce(DataFrame.unionByName, [importances_per_group(rows, _KEY, features, forest) for _, rows, features in waves])
-    numbered = found.select(_KEY, F.substring_index("feature_name", "_", -1).cast("int").alias("feature_no"), "importance")
+def _importances(waves: list[_Wave], names: DataFrame, forest: ForestSettings) -> DataFrame:
+    found = [importances_per_group(wave.rows, _KEY, wave.features, forest) for wave in waves]
+    feature_no = F.substring_index("feature_name", "_", -1).cast("int").alias("feature_no")
+    numbered = reduce(DataFrame.unionByName, found).select(_KEY, feature_no, "importance")
     return names.join(numbered, [_KEY, "feature_no"], "left").fillna({"importance": 0.0})

@@ -81,7 +81,8 @@ def stream_closed_periods(
         refused = refused.agg(F.count("*").alias("copies")).dropna(subset="reason")
         workspace.append_new("refused_samples", refused, [*batch.columns, "batch_id"], F.shiftright("batch_id", 10))
 
-        periods = materialize(merge_period_totals(still_open.unionByName(period_totals(arrived.where(reason.isNull())))))
+        accepted = period_totals(arrived.where(reason.isNull()))
+        periods = materialize(merge_period_totals(still_open.unionByName(accepted)))
         judged = by_clock(periods, periods)
         workspace.append_new(name, judged.where(is_closed).select(*schema.names), SERIES_KEY, F.trunc(day, "week"))
         # Published last and at once, so a stop before it only repeats appends that add nothing twice.
@@ -91,7 +92,8 @@ def stream_closed_periods(
 
     for_each_batch(samples, workspace, name, interval, advance)
     closed = workspace.read(name, schema).withColumn("is_closed", F.lit(True))
-    return closed.unionByName(workspace.published("open_periods").read("periods", schema).withColumn("is_closed", F.lit(False)))
+    others = workspace.published("open_periods").read("periods", schema).withColumn("is_closed", F.lit(False))
+    return closed.unionByName(others)
 
 
 def stream_latest_model_metrics(

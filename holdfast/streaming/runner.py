@@ -32,7 +32,7 @@ def for_each_batch(
 
 def ticks(spark: SparkSession) -> DataFrame:
     """A stream of one row without columns per trigger, since Spark skips a batch in which nothing has arrived."""
-    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load().select()
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load().select()
 
 
 def with_ticks(stream: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ def test_features_follow_each_files_columns(spark, tmp_path, out, as_if_huge):
 
 def test_every_deployment_runs_on_its_newest_file(spark, medium_dir, out):
     result = scheduled_file_runs(spark, medium_dir, out).toPandas()
-    newest = query(medium_dir, "SELECT max_by(file_id, (modified_at, file_id)) AS id FROM raw_files GROUP BY deployment_id")
+    by_time = "SELECT max_by(file_id, (modified_at, file_id)) AS id FROM raw_files GROUP BY deployment_id"
+    newest = query(medium_dir, by_time)
     assert sorted(result.file_id) == sorted(newest["id"].to_pylist() * 2)
     readable = defined(medium_dir, "ingest_file_report").to_pandas().set_index("file_id").status == "success"
     features = dict(list(defined(medium_dir, "features_by_type").to_pandas().groupby("file_id")))
@@ -107,7 +108,7 @@ def test_real_files_a_bad_export_and_a_restart(spark, tmp_path, out):
     assert [row.failed_stage for row in second] == ["training", "preparation"]
     assert_same_rows(saved_part(stored(spark, out, "deployment_file_models"), "forest_model"), models)
     assert stored(spark, out, "file_incomplete_rows").where("missing_columns = array('gender')").count() == 9
-    assert {(row.status, row.total_runs_logged) for row in logs.last_run_status(spark, out).collect()} == {("failed", 2)}
+    assert logs.last_run_status(spark, out).select("status", "total_runs_logged").collect() == [("failed", 2)] * 2
     assert stored(spark, out, "model_metrics").count() == 4
 
 
@@ -120,7 +121,8 @@ def assert_findings(spark, out, file_id, rows):
     assert list(described) == pytest.approx(list(rows["Support Calls"].describe()))
     assert report("text_summary").set_index("name").top_value["payment_method"] == 'By "post",\nmonthly'
     assert dict(report("chart_class_counts").set_index("churn").row_count) == dict(rows.churn.value_counts())
-    assert report("correlations").tenure_with_monthly_charges[0] == pytest.approx(rows.tenure.corr(rows.monthly_charges))
+    correlation = report("correlations").tenure_with_monthly_charges[0]
+    assert correlation == pytest.approx(rows.tenure.corr(rows.monthly_charges))
     assert report("chart_charges_histogram").row_count.sum() == len(rows)
     assert report("chart_charges_density").density.mean() == pytest.approx(0.92, abs=0.05)
     assert report("feature_importances").set_index("feature_name").importance.idxmax() == "Support Calls"

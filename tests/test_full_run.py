@@ -76,12 +76,14 @@ def test_the_findings_are_those_of_the_preprocessed_rows(spark, small_dir, two_r
     with duckdb.connect() as database:
         database.from_arrow(rows).select("* REPLACE (total_charges::VARCHAR AS total_charges)").create("subscribers")
         for table, definition in stated.items():
-            assert_same_rows(stored(spark, two_runs[0], table), database.sql(sql_definition(definition)).to_arrow_table())
+            expected = database.sql(sql_definition(definition)).to_arrow_table()
+            assert_same_rows(stored(spark, two_runs[0], table), expected)
         test = database.sql(sql_definition("chi_square_by_column")).filter("column_name = 'contract'")
         found = stored(spark, two_runs[0], "contract_test")
         assert_same_rows(found, test.to_arrow_table().select(found.columns))
     groups = defined(small_dir, "explore_and_encode").to_pandas().tenure_group.value_counts()
-    assert dict(stored(spark, two_runs[0], "tenure_groups").select("tenure_group", "row_count").collect()) == dict(groups)
+    counted = stored(spark, two_runs[0], "tenure_groups").select("tenure_group", "row_count")
+    assert dict(counted.collect()) == dict(groups)
 
 
 def test_the_full_sized_models_rank_well(spark, medium_dir):
@@ -91,7 +93,8 @@ def test_the_full_sized_models_rank_well(spark, medium_dir):
 def test_very_many_notes_in_the_label_do_not_fail_the_run(spark, tmp_path, out):
     draw = random.Random(0)
     rows = [subscriber(draw) for _ in range(300)] + [subscriber(draw, churn=f"note {n}") for n in range(10_001)]
-    assert {row.status for row in run(spark, write_tables(tmp_path, {"subscribers": rows}), out).collect()} == {"success"}
+    result = run(spark, write_tables(tmp_path, {"subscribers": rows}), out)
+    assert {row.status for row in result.collect()} == {"success"}
     assert stored(spark, out, "chart_churn_by_contract").count() == 3 * 10_003
 
 

@@ -45,7 +45,7 @@ def test_published_trees_are_trees_over_raw_columns(published):
 
 def test_a_table_that_scores_otherwise_is_not_published(spark, small_dir, published, monkeypatch):
     faithful = service.logistic_for_raw_rows
-    monkeypatch.setattr(service, "logistic_for_raw_rows", lambda *parts: faithful(*parts).where("feature_name <> 'tenure'"))
+    monkeypatch.setattr(service, "logistic_for_raw_rows", lambda *parts: faithful(*parts).where("weight > 0"))
     with pytest.raises(service.UnfaithfulModelError):
         service.publish_logistic_model(spark, small_dir, published[0])
     assert_same_rows(stored(spark, published[0], "saved_logistic"), published[1])

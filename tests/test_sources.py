@@ -18,6 +18,7 @@ from holdfast.plans.ingestion import latest_file_summary
 from holdfast.plans.logs import last_run_status
 from holdfast.sources.schemas import SCHEMAS, STORED_NUMBER_COLUMNS
 from holdfast.sources.synthetic import SHARES, generate_subscribers
+from holdfast.sources.tables import read_table
 from holdfast.sources.text_files import (
     MalformedFileError,
     describe_csv,
@@ -27,7 +28,7 @@ from holdfast.sources.text_files import (
     write_csv,
 )
 from tests.awkward import subscriber
-from tests.support import all_pairs_area, assert_same_rows, defined, settings, stored, write_tables
+from tests.support import all_pairs_area, assert_same_rows, defined, settings, write_tables
 
 
 def test_lines_keep_their_number_when_a_file_is_read_in_pieces(spark, tmp_path):
@@ -103,7 +104,7 @@ def test_importing_grown_files_adds_only_what_is_new(spark, tmp_path, out, as_if
     header = "timestamp,model,accuracy,precision,recall,f1_score,roc_auc\r\n"
     grow_and_import("metrics", f"{header}2024-05-01T12:02:08.250000+02:00,RandomForest,0.8,0.7,0.6,0.65,nan\r\n")
     grow_and_import("metrics", "2024-05-01T10:04:00,RandomForest,0.9\r\n")
-    assert sorted(stored(spark, out, "model_metrics").collect()) == [
+    assert sorted(read_table(spark, out, "model_metrics").collect()) == [
         (7, 2, datetime(2024, 5, 1, 10, 2, 8, 250000), "RandomForest", 0.8, 0.7, 0.6, 0.65, None),
         (7, 3, datetime(2024, 5, 1, 10, 4), "RandomForest", 0.9, None, None, None, None),
     ]

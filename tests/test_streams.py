@@ -105,7 +105,8 @@ def test_one_wrong_clock_costs_no_deployment_a_sample(spark, tmp_path, out):
         stream_closed_periods(spark, data_dir, out, patience="10 minutes")
         forget_last_commit(out)
     periods = stream_closed_periods(spark, data_dir, out, patience="10 minutes")
-    counted = {tuple(row[:2]): row[2] for row in periods.groupBy("deployment_id", "is_closed").sum("sample_count").collect()}
+    totals = periods.groupBy("deployment_id", "is_closed").sum("sample_count")
+    counted = {tuple(row[:2]): row[2] for row in totals.collect()}
     assert counted == {(1, True): 95, (1, False): 7, (2, False): 2}
     refused = stored(spark, out, "refused_samples").select("deployment_id", "copies", "reason")
     assert refused.collect() == [(2, 2, "period closed")]
