@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions import csv_text
 from holdfast.functions.numbers import INTEGER_TEXT, parse_decimal
-from holdfast.operators.joins import join_lookup
+from holdfast.operators.joins import fits_broadcast, join_lookup
 
 VERDICT_COLUMNS = ("status", "reason", "bad_line_no", "row_count", "column_count", "short_rows")
 
@@ -64,9 +64,10 @@ def with_verdicts(listing: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def read_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """``file_id``, ``header_line_no``, ``row_count`` and the ``header`` fields of the accepted ``files``."""
+    """``file_id``, ``header_line_no``, ``row_count`` and the ``header`` fields of the accepted, stored ``files``."""
     wanted = files.where(F.col("status") == "success").select("file_id", "header_line_no", "row_count")
-    found = join_lookup(lines.withColumnRenamed("line_no", "header_line_no"), wanted, ["file_id", "header_line_no"])
+    numbered = lines.withColumnRenamed("line_no", "header_line_no")
+    found = join_lookup(numbered, wanted, ["file_id", "header_line_no"], small=fits_broadcast(wanted))
     return _trimmed(found).select(*wanted.columns, csv_text.split_fields(F.col("line_text")).alias("header"))
 
 

@@ -37,38 +37,33 @@ def stratify(
 ) -> DataFrame:
     """Add ``is_test``, true for exactly ``ceil(share * n)`` of each group's ``n`` rows.
 
-    Every row draws a lot, from its content or from a ``row_id`` that is unique in its group.
-    In each stratum the lowest lots win its proportional share of the test
-    rows, rounded down or up. The result is materialized and depends on neither row order nor
-    partitioning. ``rows`` are read several times, and ``stratum`` must not be null.
+    Every row draws a lot, from its content or from a ``row_id`` that is unique in its group. In each
+    stratum the lowest lots win its proportional share of the test rows, rounded down or up. The result
+    is materialized and depends on neither row order nor partitioning. ``stratum`` must not be null.
 
-    A stratum is never sorted. Its lots are counted in about ``sqrt(n)`` ranges, and only the range in
-    which its share runs out is ranked.
+    Only hashes and repeated rows are shuffled, and a stratum is never sorted. Its lots are counted in
+    about ``sqrt(n)`` ranges, and only the range in which its share runs out is ranked.
     """
-    columns, group = rows.columns, [*keys, stratum]
-    numbered, identity = (rows, [*keys, row_id]) if row_id else (_with_copy_numbers(rows), ["_copy", *columns])
-    drawn = numbered.select(*columns, uniform(F.xxhash64(*identity), seed, "lot").alias("_lot"))
-    drawn = drawn.withColumn("_range", F.floor(F.col("_lot") * math.isqrt(rows.count())))
-    placed = join_lookup(drawn, _last_ranges(drawn, stratum, keys, Fraction(str(share))), group)
-
-    own_range, last_range = F.col("_range"), F.col("_last_range")
-    rank = F.row_number().over(Window.partitionBy(*group, "_range").orderBy("_lot", *columns))
-    close_calls = placed.where(own_range == last_range).select(*columns, (rank <= F.col("_places")).alias("is_test"))
-    clear_cases = placed.where(own_range != last_range).select(*columns, (own_range < last_range).alias("is_test"))
-    return materialize(clear_cases.unionByName(close_calls))
-
-
-def _with_copy_numbers(rows: DataFrame) -> DataFrame:
-    """Add ``_copy``, so that each of several equal rows draws its own lot. Only they are shuffled."""
-    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
-    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1"))
-    numbered = hashed.withColumn("_copy", F.lit(0).cast("long"))
-    copies, most = repeated.agg(F.sum("count"), F.max("count")).first()
+    group, count, lot = [*keys, stratum], F.col("count"), F.xxhash64(F.lit(seed), "_hash")
+    hashed = rows.withColumn("_hash", F.xxhash64(*([*keys, row_id] if row_id else rows.columns)))
+    hashes = materialize(hashed.groupBy(*group, "_hash").count())
+    total, copies, most = hashes.agg(F.sum(count), F.sum(F.when(count > 1, count)), F.max(count)).first()
     if copies:
+        # Each of several equal rows draws a lot of its own.
+        repeated, identity = hashes.where(count > 1), [*group, "_hash"]
         few = fits_broadcast(repeated)
-        singles, repeats = (join_lookup(numbered, repeated, ["_hash"], how, few) for how in ("left_anti", "left_semi"))
-        numbered = singles.drop("_hash").unionByName(_numbered_copies(repeats.select(*rows.columns), copies, most))
-    return numbered
+        singles, repeats = (join_lookup(hashed, repeated, identity, how, few) for how in ("left_anti", "left_semi"))
+        repeats = _numbered_copies(repeats.select(*rows.columns), copies, most)
+        repeats = repeats.select(*rows.columns, F.xxhash64("_copy", *rows.columns).alias("_hash"))
+        hashed = singles.unionByName(repeats)
+        hashes = hashes.where(count == 1).select(*identity).unionByName(repeats.select(*identity))
+
+    lots = hashes.select(*group, lot.alias("_lot"), F.floor(lot / 2.0**64 * math.isqrt(total or 0)).alias("_range"))
+    close_calls = join_lookup(lots, _last_ranges(lots, stratum, keys, Fraction(str(share))), [*group, "_range"])
+    ranked = close_calls.withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy("_lot")))
+    cutoffs = ranked.where(F.col("_rank") == F.col("_places")).select(*group, F.col("_lot").alias("_cutoff"))
+    is_test = F.coalesce(lot <= F.col("_cutoff"), F.lit(False)).alias("is_test")
+    return materialize(join_lookup(hashed, cutoffs, group, "left").select(*rows.columns, is_test))
 
 
 def _numbered_copies(rows: DataFrame, total: int, most: int) -> DataFrame:
@@ -82,10 +77,10 @@ def _numbered_copies(rows: DataFrame, total: int, most: int) -> DataFrame:
     return materialize(bundles).select(*rows.columns, numbers.alias("_copy"))
 
 
-def _last_ranges(drawn: DataFrame, stratum: str, keys: Sequence[str], share: Fraction) -> DataFrame:
-    """Per stratum, the ``_last_range`` that can hold test rows, and how many ``_places`` are left for it."""
+def _last_ranges(lots: DataFrame, stratum: str, keys: Sequence[str], share: Fraction) -> DataFrame:
+    """Per stratum, the last ``_range`` that holds test rows, and how many ``_places`` are left for it."""
     group, size = [*keys, stratum], F.col("count")
-    ranges = materialize(drawn.groupBy(*group, "_range").count())
+    ranges = materialize(lots.groupBy(*group, "_range").count())
 
     # Rounding the running total over the strata makes their shares add up. There may be very many strata.
     strata = ranges.groupBy(*group).agg(F.sum(size).alias("count"))
@@ -98,5 +93,5 @@ def _last_ranges(drawn: DataFrame, stratum: str, keys: Sequence[str], share: Fra
     quotas = strata.select(*group, quota.alias("_quota"))
 
     before = F.sum(size).over(Window.partitionBy(*group).orderBy("_range")) - size
-    reached = ranges.join(quotas, group).withColumn("_places", F.col("_quota") - before).where("_places >= 0")
-    return reached.groupBy(*group).agg(F.max("_range").alias("_last_range"), F.min("_places").alias("_places"))
+    reached = ranges.join(quotas, group).withColumn("_places", F.col("_quota") - before).where("_places > 0")
+    return reached.groupBy(*group).agg(F.max("_range").alias("_range"), F.min("_places").alias("_places"))

@@ -56,7 +56,7 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     pandas. Refused files have no rows.
     """
     lines = read_table(spark, data_dir, "raw_lines")
-    return infer_types(lines, materialize(read_headers(lines, check_files(lines))))
+    return infer_types(lines, materialize(read_headers(lines, materialize(check_files(lines)))))
 
 
 def latest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
