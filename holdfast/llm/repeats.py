@@ -37,6 +37,7 @@ from holdfast.runtime import shared_folder
 
 _RESULT = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary, kept_text string"
 _ROW_OVERHEAD_BYTES = 64
+_CODEC = "zstd"
 
 _UNIQUE, _SHARED, _CROWDED = range(3)
 _COPY = np.dtype([("start", "<u4"), ("original", "<u4"), ("size", "u1")])
@@ -196,14 +197,14 @@ class _Search:
             starts=pack(bounds, starts.astype(np.uint32)),
             sizes=pack(bounds, sizes.astype(np.uint8)),
             owners=pack(bounds, block.owners(starts)),
-            bytes=pack(bounds_of(sizes)[bounds], block.buffer.gather(starts, sizes)),
+            bytes=_compressed(bounds_of(sizes)[bounds], block.buffer.gather(starts, sizes)),
             copies=pack(np.linspace(0, len(copies), len(bounds), dtype=int), copies),
         )
 
     def find_repeats(self, messages: pa.Table) -> pa.Table:
         bounds, owners = unpack(messages["owners"], np.int64)
         sizes = unpack(messages["sizes"], np.uint8)[1].astype(np.int64)
-        buffer, starts = Buffer(unpack(messages["bytes"], np.uint8)[1]), bounds_of(sizes)[:-1]
+        buffer, starts = Buffer(_decompressed(bounds_of(sizes)[bounds], messages["bytes"])), bounds_of(sizes)[:-1]
         distinct, string = np.unique(buffer.first_equal(starts, sizes), return_inverse=True)
         first_owners = owners[distinct]
         np.minimum.at(first_owners, string, owners)
@@ -271,3 +272,13 @@ def _fold(buffer: Buffer, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.nda
     first = buffer.first_equal(starts, sizes)
     is_copy = first != np.arange(len(first))
     return ~is_copy, np.rec.fromarrays([starts[is_copy], starts[first[is_copy]], sizes[is_copy]], dtype=_COPY)
+
+
+def _compressed(bounds: np.ndarray, text: np.ndarray) -> pa.Array:
+    """The pieces are most of all that is shuffled, and Spark's default codec does little for text."""
+    return pa.array([pa.compress(part, _CODEC, asbytes=True) for part in np.split(text, bounds[1:])[:-1]], pa.binary())
+
+
+def _decompressed(bounds: np.ndarray, column: pa.ChunkedArray) -> np.ndarray:
+    parts = [pa.decompress(part, size, _CODEC) for part, size in zip(column.to_pylist(), np.diff(bounds).tolist())]
+    return np.frombuffer(b"".join(parts), np.uint8)
