@@ -33,7 +33,7 @@ from holdfast.llm.kernels.arrays import bounds_of, group_bounds, lists, pack, st
 from holdfast.llm.kernels.bwt import sort_suffixes
 from holdfast.llm.kernels.pieces import WINDOW_LENGTHS, Buffer, covered_spans, single_windows
 from holdfast.llm.storage import private_folder
-from holdfast.runtime import shared_folder
+from holdfast.runtime import shared_folder, task_count
 
 _RESULT = "removed_spans array<struct<start: long, end: long>>, kept_bytes binary, kept_text string"
 _ROW_OVERHEAD_BYTES = 64
@@ -81,11 +81,11 @@ def remove_repeats(
     blocks = rows.withColumns({"lot": lot, "block": F.pmod(lot, F.lit(parts))}).groupBy("block")
 
     anchors = blocks.applyInArrow(lambda block: search.count_anchors(block), _messages("anchors", "counts"))
-    standings = _in_shards(anchors, search.judge_anchors, _messages("standings"))
+    standings = _in_shards(anchors, parts, search.judge_anchors, _messages("standings"))
     pieces = _in_blocks(
         blocks, standings, search.send_pieces, _messages("starts", "sizes", "owners", "bytes", "copies")
     )
-    repeats = _in_shards(pieces, search.find_repeats, _messages("starts", "masks", "copies"))
+    repeats = _in_shards(pieces, parts, search.find_repeats, _messages("starts", "masks", "copies"))
     cut = _in_blocks(blocks, repeats, search.cut_out, StructType([*rows.schema, *result]))
     named = cut.toDF("doc_id", "text", *docs.drop("doc_id", "text").columns, *result.names)
     return named.select(*columns_of(docs), *result.names)
@@ -101,11 +101,13 @@ def _measure(docs: DataFrame) -> tuple[int, int]:
 
 def _messages(*payloads: str) -> str:
     """The schema of what blocks and shards send each other: a row per pair, with packed arrays."""
-    return ", ".join(["block long", "shard long", *(f"{name} binary" for name in payloads)])
+    return ", ".join(["block long", "shard int", *(f"{name} binary" for name in payloads)])
 
 
-def _in_shards(messages: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
-    return messages.groupBy("shard").applyInArrow(lambda received: step(received), schema)
+def _in_shards(messages: DataFrame, shards: int, step: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """Shards are dealt to tasks in turn; by hash, some tasks would get several times their share."""
+    dealt = messages.repartitionById(task_count(messages.sparkSession, shards), "shard")
+    return dealt.groupBy("shard").applyInArrow(lambda received: step(received), schema)
 
 
 def _in_blocks(
@@ -130,7 +132,7 @@ class _Block:
     def messages(self, shards: np.ndarray, **payloads: pa.Array) -> pa.Table:
         """A row for each shard that this block has something for."""
         block = self.docs["block"].take(np.zeros(len(shards), int))
-        return pa.table({"block": block, "shard": shards.astype(np.int64), **payloads})
+        return pa.table({"block": block, "shard": shards.astype(np.int32), **payloads})
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The bytes of each document outside the sorted, disjoint spans."""
