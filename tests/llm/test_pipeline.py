@@ -9,7 +9,7 @@ import corpus_pipeline
 from holdfast.llm import jobs
 from holdfast.llm.tables import read_table
 from tests.llm.corpus import assert_passed_through, junk, prose, with_clashing_columns, with_odd_rows, write_corpus
-from tests.support import stored
+from tests.support import assert_same_rows, lose_executors, stored
 
 
 def as_documents(rows):
@@ -66,6 +66,14 @@ def test_every_job_reports_on_every_row_of_empty_and_null_tables(spark, empty_di
     assert [len(getattr(jobs, job)(spark, folder).collect()) for folder in (empty_dir, null_dir)] == [0, 2]
 
 
+@pytest.mark.parametrize("job", ["source_mix", "simhash_groups", "repeated_strings"])
+def test_a_result_outlives_all_that_executors_held(spark, small_dir, job):
+    result = getattr(jobs, job)(spark, small_dir)
+    before = result.toArrow()
+    lose_executors(spark)
+    assert_same_rows(result, before)
+
+
 def test_a_job_runs_from_the_command_line(spark, null_dir, out, monkeypatch):
     monkeypatch.setattr(sys, "argv", ["", "predicted_languages", null_dir, out])
     runpy.run_module("holdfast.llm")
