@@ -50,6 +50,8 @@ def minimise(
 
         gradient = terms[better, 1 : size + 1] + shrinkage[better]
         hessian = terms[better, size + 1 :].reshape(-1, size, size) + np.diag(penalised)
+        # A huge constant feature would otherwise make the system singular to the last digit.
+        hessian *= 1 + _ROUNDING_SLACK * np.eye(size)
         accepted[better], best[better] = trial[better], objective[better]
         step[better] = np.linalg.solve(hessian, gradient[..., None])[..., 0]
         converged |= better & (np.abs(step).max(axis=1) < _LAST_STEP)

@@ -11,14 +11,15 @@ from holdfast.runtime import broadcast_bytes, materialize, rows_per_task
 # With this many of the most frequent keys kept out of the shuffle, no other key can hold more
 # than a ten-thousandth of the rows.
 HOT_KEYS = 10_000
+# If their lookup rows are larger than this, the join is left to Spark's own splitting of skewed partitions.
+HOT_BYTES = 64 * 2**20
 
 _WORD_BYTES = 8
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure a stored or materialized table against the broadcast limit."""
-    measured = lookup.agg(F.sum(_value_bytes(F.struct("*"), lookup.schema))).first()[0] or 0
-    return measured <= broadcast_bytes(lookup.sparkSession)
+    return _table_bytes(lookup) <= broadcast_bytes(lookup.sparkSession)
 
 
 def join_lookup(
@@ -44,12 +45,12 @@ def join_lookup(
     frequent = rows.groupBy(key_hash.alias("_hot_key")).count()
     frequent = frequent.where(F.col("count") > rows_per_task(rows.sparkSession))
     hot = materialize(frequent.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot_key"))
-    if hot.isEmpty():
-        return rows.join(lookup, keys, how)
 
     def by_heat(table: DataFrame, side: str) -> DataFrame:
         return table.join(F.broadcast(hot), key_hash == hot["_hot_key"], side)
 
+    if hot.isEmpty() or _table_bytes(by_heat(lookup, "left_semi")) > HOT_BYTES:
+        return rows.join(lookup, keys, how)
     hot_rows = by_heat(rows, "left_semi").join(F.broadcast(by_heat(lookup, "left_semi")), keys, how)
     return hot_rows.unionByName(by_heat(rows, "left_anti").join(lookup, keys, how))
 
@@ -68,6 +69,10 @@ def with_total(rows: DataFrame, column: str, name: str) -> DataFrame:
     return rows.withColumn(name, rows.agg(F.sum(column)).scalar())
 
 
+def _table_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(_value_bytes(F.struct("*"), rows.schema))).first()[0] or 0
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     word = F.lit(_WORD_BYTES).cast("long")
     if isinstance(kind, StringType | BinaryType):

@@ -66,6 +66,14 @@ def unreadable(table):
         file.write_bytes(content)
 
 
+def lose_executors(spark):
+    """Discard all shuffle output and cached blocks, as if every executor had been lost."""
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs().keySet()):
+        executor.blockManager().master().removeRdd(cached, True)
+
+
 def query(data_dir, sql) -> pa.Table:
     """Run DuckDB SQL over the input tables under ``data_dir``."""
     with duckdb.connect() as database:

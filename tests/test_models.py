@@ -77,6 +77,14 @@ def test_newton_copes_with_separable_rows_and_wild_scales():
     assert converged.all() and np.abs(gradient).max() < 1e-8
 
 
+def test_a_huge_constant_feature_does_not_break_the_fit():
+    signal, labels = feature_arrays(planted(200, 1), ["signal"])
+    features = np.column_stack([signal, np.full(200, 2.0**60)])
+    weights, _ = newton.minimise(lambda trial: newton.loss_terms(features, labels, trial[0])[None], 1, 3, 100)
+    expected = logistic_probability(brute_force_logistic(signal, labels), signal)
+    assert logistic_probability(weights[0], features) == pytest.approx(expected, abs=1e-6)
+
+
 def test_waves_bring_each_large_groups_rows_once(spark, grouped, as_if_huge):
     groups = SizedGroups.of(spark.createDataFrame(grouped), "group")
     assert [(keys, rows.count()) for keys, rows in groups.waves(1)] == [([2], 400), ([2**40], 300)]

@@ -10,7 +10,7 @@ from holdfast.operators.csv_records import check_files
 from holdfast.operators.log_records import newest_stamps
 from holdfast.operators.split import stratify
 from holdfast.sources.tables import read_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, lose_executors
 
 
 @pytest.fixture
@@ -93,8 +93,5 @@ def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, small_dir, plan_of, a
 def test_a_result_outlives_all_that_executors_held(spark, small_dir, job):
     result = all_jobs()[job](spark, small_dir)
     before = result.toArrow()
-    executor = spark._jvm.org.apache.spark.SparkEnv.get()
-    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
-    for cached in list(spark._jsc.getPersistentRDDs().keySet()):
-        executor.blockManager().master().removeRdd(cached, True)
+    lose_executors(spark)
     assert_same_rows(result, before)
