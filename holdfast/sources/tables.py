@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
+def matches_a_file(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything lies at a path that may hold wildcards."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location))
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     old, new = (spark._jvm.org.apache.hadoop.fs.Path(path) for path in (source, target))

@@ -1,5 +1,6 @@
 """Running the whole job on a schedule for every deployment, straight from its newest raw CSV file."""
 
+import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -23,12 +24,14 @@ from holdfast.plans.training import FEWEST_PER_LABEL
 from holdfast.runtime import concurrently, materialize, small_frame
 from holdfast.sources.imports import import_exports
 from holdfast.sources.schemas import METRIC_COLUMNS, MODEL_NAMES, SCHEMAS
-from holdfast.sources.tables import read_lines_of, stream_table
+from holdfast.sources.tables import matches_a_file, read_lines_of, stream_table
 from holdfast.sources.workspace import Workspace, hash_part
 from holdfast.streaming.runner import for_each_batch, ticks, with_ticks
 
 __all__ = ["scheduled_file_runs"]
 
+logger = logging.getLogger(__name__)
+
 _KEY = "deployment_id"
 _METRICS = ", ".join(
     ["deployment_id bigint, model_name string, test_rows bigint"] + [f"{name} double" for name in METRIC_COLUMNS]
@@ -72,7 +75,8 @@ def scheduled_file_runs(
     def run_all(listed: DataFrame, batch_id: int) -> None:
         if exports:
             for deployment_id, location in exports.items():
-                import_exports(workspace, location, deployment_id)
+                if matches_a_file(spark, location):
+                    import_exports(workspace, location, deployment_id)
             listed = workspace.read("raw_files", SCHEMAS["raw_files"])
         offered = newest(listed.dropna(subset="file_id"))
         workspace.upsert("newest_files", offered, [_KEY], hash_part(_KEY), batch_id, newest)
@@ -101,15 +105,27 @@ class _Stages:
 
     run: Run
     deployments: DataFrame
+    _stage: str = "ingestion"
 
     def run_all(self, lines_dir: str, importance_forest: ForestSettings, training: DeploymentTraining) -> None:
-        run, spark = self.run, self.run.workspace.spark
-        unknown = {"failed_stage": "string", "error": "string", "duration_sec": "double"}
-        nulls = {name: F.lit(None).cast(kind) for name, kind in unknown.items()}
-        self.deployments = self.deployments.withColumns(nulls)
+        """An error that no single file is to blame for ends the run of all that are still going, and is not raised."""
+        spark = self.run.workspace.spark
+        self.deployments = _with_nulls(self.deployments, "failed_stage string, error string, duration_sec double")
         self._log(F.lit(log_text.RUN_STARTED))
-        prepared, records = self._prepare(*self._ingest(read_lines_of(spark, lines_dir, self.deployments)))
+        try:
+            metrics = self._measure(read_lines_of(spark, lines_dir, self.deployments), importance_forest, training)
+        except Exception as failure:
+            logger.exception("run %d failed in %s", self.run.number, self._stage)
+            self._judge(self.deployments.withColumn("reason", F.lit(str(failure))))
+            metrics = small_frame(spark, [], _METRICS)
+        self._end(metrics)
+
+    def _measure(self, lines: DataFrame, importance_forest: ForestSettings, training: DeploymentTraining) -> DataFrame:
+        files = self._ingest(lines)
+        self._stage = "preparation"
+        prepared, records = self._prepare(lines, files)
         self._store(exploration_reports(records))
+        self._stage = "training"
         self._require_two_labels(records)
         waves, names = list(self._waves(records)), self._of_running(prepared.feature_names)
         self._store({"feature_importances": partial(_importances, waves, names, importance_forest)} if waves else {})
@@ -118,27 +134,27 @@ class _Stages:
         learned = {"feature_names": names} | {
             name: self._of_running(table) for name, table in (("columns", prepared.columns), ("codes", prepared.codes))
         }
-        metrics = small_frame(spark, [], _METRICS)
+        metrics = small_frame(lines.sparkSession, [], _METRICS)
         for members, rows, features in waves:
             own = {name: table.join(members, _KEY, "left_semi") for name, table in learned.items()}
             metrics = metrics.unionByName(training.train(rows, "line_no", features, own), allowMissingColumns=True)
         if waves:
-            run.record_metrics(metrics)
-        self._end(metrics)
+            self.run.record_metrics(metrics)
+        return metrics
 
-    def _ingest(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _ingest(self, lines: DataFrame) -> DataFrame:
         files = materialize(check_files(lines))
-        self._judge("ingestion", with_verdicts(self.deployments, files).drop("status"))
+        self._judge(with_verdicts(self.deployments, files).drop("status"))
         shape = f"{log_text.ROWS_READ}%d cols=%d | source=%s"
         self._log(F.format_string(shape, "row_count", "column_count", F.translate("object_key", "\n", " ")))
-        return lines, files
+        return files
 
     def _prepare(self, lines: DataFrame, files: DataFrame) -> tuple[PreparedFiles, DataFrame]:
         prepared, workspace = PreparedFiles.of(lines, files), self.run.workspace
         self._store(profile_reports(prepared))
         widths = prepared.feature_names.groupBy("file_id").agg(F.max("feature_no").alias("feature_count"))
         verdicts = self.deployments.join(prepared.refused, "file_id", "left")
-        self._judge("preparation", verdicts.join(widths, "file_id", "left"))
+        self._judge(verdicts.join(widths, "file_id", "left"))
         records = materialize(self._of_running(prepared.records).hint("rebalance", _KEY))
         tables = {
             "deployment_preprocessed": records.drop("features", "label"),
@@ -153,7 +169,7 @@ class _Stages:
         is_usable = (F.count("*") == 2) & (F.min("count") >= FEWEST_PER_LABEL)
         reason = F.when(~is_usable, f"churn must have two values, each in at least {FEWEST_PER_LABEL} records")
         verdicts = records.groupBy("file_id", "label").count().groupBy("file_id").agg(reason.alias("reason"))
-        self._judge("training", self.deployments.join(verdicts, "file_id", "left"))
+        self._judge(self.deployments.join(verdicts, "file_id", "left"))
 
     def _waves(self, records: DataFrame) -> Iterator[_Wave]:
         """A file that is narrower than its wave is padded with zeros, which neither model takes any notice of."""
@@ -171,17 +187,18 @@ class _Stages:
             "rows_processed": F.when(succeeded, F.col("row_count")).otherwise(0),
             "feature_count": F.when(succeeded, F.col("feature_count")),
         }
-        outcomes = self.deployments.withColumns(figures)
+        outcomes = _with_nulls(self.deployments, "row_count bigint, feature_count int").withColumns(figures)
         both_models = outcomes.withColumn("model_name", F.explode(F.lit(list(MODEL_NAMES))))
         results = both_models.join(metrics, [_KEY, "model_name"], "left")
         results = results.withColumn("train_rows", F.col("rows_processed") - F.col("test_rows"))
         self.run.workspace.replace("file_run_results", results)
         self.run.end_each(outcomes)
 
-    def _judge(self, stage: str, deployments: DataFrame) -> None:
-        """Let those of ``deployments`` drop out at ``stage`` that are still running and have a ``reason``."""
+    def _judge(self, deployments: DataFrame) -> None:
+        """Let those of ``deployments`` drop out at this stage that are still running and have a ``reason``."""
         fails = F.isnull("failed_stage") & F.isnotnull("reason")
-        ending = {"failed_stage": F.lit(stage), "error": F.col("reason"), "duration_sec": F.lit(self.run.seconds())}
+        stage, seconds = F.lit(self._stage), F.lit(self.run.seconds())
+        ending = {"failed_stage": stage, "error": F.col("reason"), "duration_sec": seconds}
         changes = {name: F.when(fails, value).otherwise(F.col(name)) for name, value in ending.items()}
         judged = deployments.withColumns(changes)
         self.deployments = materialize(judged.drop("reason"))
@@ -203,6 +220,11 @@ class _Stages:
         concurrently(self.run.workspace.spark, *[partial(store, name) for name in reports])
 
 
+def _with_nulls(rows: DataFrame, schema: str) -> DataFrame:
+    """Add those columns of ``schema`` that the rows do not have yet."""
+    return rows.unionByName(small_frame(rows.sparkSession, [], schema), allowMissingColumns=True)
+
+
 def _importances(waves: list[_Wave], names: DataFrame, forest: ForestSettings) -> DataFrame:
     found = [importances_per_group(wave.rows, _KEY, wave.features, forest) for wave in waves]
     feature_no = F.substring_index("feature_name", "_", -1).cast("int").alias("feature_no")

@@ -14,7 +14,7 @@ from holdfast.plans.deployments import saved_part
 from holdfast.plans.ingestion import features_by_type
 from holdfast.sources.schemas import METRIC_COLUMNS
 from holdfast.streaming.file_runs import scheduled_file_runs
-from tests.awkward import subscriber
+from tests.awkward import START, subscriber
 from tests.support import SMALL_FOREST, assert_same_rows, defined, forget_last_commit, query, stored, write_tables
 
 
@@ -86,7 +86,7 @@ def test_every_deployment_runs_on_its_newest_file(spark, medium_dir, out):
 
 
 def test_real_files_a_bad_export_and_a_restart(spark, tmp_path, out):
-    exports = {deployment_id: str(tmp_path / f"{deployment_id}-*.csv") for deployment_id in (1, 2)}
+    exports = {deployment_id: str(tmp_path / f"{deployment_id}-*.csv") for deployment_id in (1, 2, 3)}
 
     def run(second, **files):
         for name, rows in files.items():
@@ -112,6 +112,13 @@ def test_real_files_a_bad_export_and_a_restart(spark, tmp_path, out):
     assert stored(spark, out, "model_metrics").count() == 4
 
 
+def test_an_error_beyond_any_one_file_fails_the_run_but_not_the_schedule(spark, tmp_path, out):
+    listing = [{"file_id": 1, "deployment_id": 1, "object_key": "a.csv", "modified_at": START}]
+    result = scheduled_file_runs(spark, write_tables(tmp_path, {"raw_files": listing}), out)
+    assert result.select("status", "failed_stage", "rows_processed").collect() == [("failed", "ingestion", 0)] * 2
+    assert "raw_lines" in logs.run_history(spark, out).first().error
+
+
 def assert_findings(spark, out, file_id, rows):
     def report(name):
         return stored(spark, out, f"file_{name}").where(f"file_id = {file_id}").toPandas()
