@@ -27,51 +27,67 @@ def nesting(schemas: DataFrame) -> int:
     return max(depth, 0)
 
 
-def violations(value: Column, schema: Column, depth: int, path: Column | None = None) -> Column:
+def violations(value: Column, schema: Column, depth: int) -> Column:
     """An array with a text like ``$.stops[2]: type`` for each keyword that fails, down to ``depth`` levels."""
-    path = F.lit("$") if path is None else path
-    members = F.coalesce(F.try_variant_get(value, "$", _MEMBERS), F.create_map())
-    elements = F.coalesce(F.try_variant_get(value, "$", _ELEMENTS), F.array())
-    failed = _failed_keywords(value, schema, members, elements)
-    own = F.array_compact(F.array(*(F.when(test, F.concat(path, F.lit(f": {name}"))) for name, test in failed.items())))
-    if not depth:
-        return own
+    return _violations_of_all(F.array(_node(F.lit("$"), value, schema)), depth)
 
-    def child(step: Column, inner_value: Column, inner_schema: Column) -> Column:
-        return F.struct(F.concat(path, step).alias("path"), inner_value.alias("value"), inner_schema.alias("schema"))
+
+def _node(path: Column, value: Column, schema: Column) -> Column:
+    """A value with its schema, and with its JSON type worked out once for all keywords."""
+    types = F.create_map(*(F.lit(part) for pair in _TYPE_BY_FIRST_CHARACTER.items() for part in pair))
+    kind = F.coalesce(F.try_element_at(types, F.substring(F.to_json(value), 1, 1)), F.lit("number"))
+    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"), kind.alias("kind"))
+
+
+def _violations_of_all(nodes: Column, depth: int) -> Column:
+    def of_one(node: Column) -> Column:
+        named = [F.when(test, F.concat(node["path"], F.lit(f": {name}"))) for name, test in _failures(node).items()]
+        own = F.array_compact(F.array(*named))
+        return F.concat(own, _violations_of_all(_children(node), depth - 1)) if depth else own
+
+    return F.flatten(F.transform(nodes, of_one))
+
+
+def _children(node: Column) -> Column:
+    path, value, schema = node["path"], node["value"], node["schema"]
 
     def member(entry: Column) -> Column:
         listed = F.try_element_at(_keyword(schema, "properties", _MEMBERS), entry["key"])
-        inner_schema = F.coalesce(listed, _keyword(schema, "additionalProperties"))
-        return child(F.concat(F.lit("."), entry["key"]), entry["value"], inner_schema)
+        own_schema = F.coalesce(listed, _keyword(schema, "additionalProperties"))
+        return _node(F.concat_ws(".", path, entry["key"]), entry["value"], own_schema)
 
     def element(item: Column, place: Column) -> Column:
-        return child(F.format_string("[%d]", place), item, _keyword(schema, "items"))
+        return _node(F.concat(path, F.lit("["), place.cast("string"), F.lit("]")), item, _keyword(schema, "items"))
 
-    children = F.concat(F.transform(F.map_entries(members), member), F.transform(elements, element))
-    deeper = F.transform(children, lambda each: violations(each["value"], each["schema"], depth - 1, each["path"]))
-    return F.concat(own, F.flatten(deeper))
+    return (
+        F.when(node["kind"] == "object", F.transform(F.map_entries(value.try_cast(_MEMBERS)), member))
+        .when(node["kind"] == "array", F.transform(value.try_cast(_ELEMENTS), element))
+        .otherwise(F.array())
+    )
 
 
-def _failed_keywords(value: Column, schema: Column, members: Column, elements: Column) -> dict[str, Column]:
-    text, number = F.to_json(value), F.try_variant_get(value, "$", "double")
-    types = F.create_map(*(F.lit(part) for pair in _TYPE_BY_FIRST_CHARACTER.items() for part in pair))
-    kind = F.coalesce(F.try_element_at(types, F.substring(text, 1, 1)), F.lit("number"))
+def _failures(node: Column) -> dict[str, Column]:
+    """For each keyword, a test that is true if the node's schema has it and its value fails it."""
+    value, schema, kind = node["value"], node["schema"], node["kind"]
+    number = value.try_cast("double")
+
+    def is_of_type(name: Column) -> Column:
+        return (name == kind) | ((name == "integer") & (kind == "number") & (number % 1 == 0))
+
     allowed = F.coalesce(_keyword(schema, "type", "array<string>"), F.array(_keyword(schema, "type", "string")))
-    is_whole = F.array_contains(allowed, "integer") & (kind == "number") & (number % 1 == 0)
-    missing = F.array_except(_keyword(schema, "required", "array<string>"), F.map_keys(members))
-    failed = {
-        "not allowed": ~F.try_variant_get(schema, "$", "boolean"),
-        "type": ~(F.array_contains(allowed, kind) | is_whole),
-        "enum": ~F.exists(_keyword(schema, "enum", _ELEMENTS), lambda option: F.to_json(option) == text),
-        "required": (F.array_size(missing) > 0) & (kind == "object"),
+    missing = F.array_except(_keyword(schema, "required", "array<string>"), F.map_keys(value.try_cast(_MEMBERS)))
+    failures = {
+        "not allowed": ~schema.try_cast("boolean"),
+        "type": ~F.exists(allowed, is_of_type),
+        "enum": ~F.exists(_keyword(schema, "enum", _ELEMENTS), lambda option: F.to_json(option) == F.to_json(value)),
+        "required": (kind == "object") & (F.array_size(missing) > 0),
     }
-    length = F.length(F.try_variant_get(value, "$", "string"))
-    sizes = {"number": number, "string": length, "array": F.array_size(elements)}
-    for name, (least, greatest) in BOUNDS.items():
-        failed[least] = (_keyword(schema, least, "double") > sizes[name]) & (kind == name)
-        failed[greatest] = (_keyword(schema, greatest, "double") < sizes[name]) & (kind == name)
-    return failed
+    length, count = F.length(value.try_cast("string")), F.array_size(value.try_cast(_ELEMENTS))
+    for name, size in (("number", number), ("string", length), ("array", count)):
+        least, greatest = BOUNDS[name]
+        failures[least] = (kind == name) & (_keyword(schema, least, "double") > size)
+        failures[greatest] = (kind == name) & (_keyword(schema, greatest, "double") < size)
+    return failures
 
 
 def _keyword(schema: Column, name: str, kind: str = "variant") -> Column:
