@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.draws import uniform
 from holdfast.functions.numbers import HUGE_INTEGER, whole_quotient
-from holdfast.operators.joins import fits_broadcast, join_lookup, with_group_values
+from holdfast.operators.joins import fits_broadcast, join_lookup
 from holdfast.operators.ordering import with_preceding
 from holdfast.runtime import materialize, rows_per_task, task_count
 
@@ -45,7 +45,7 @@ def stratify(
     about ``sqrt(n)`` ranges, and only the range in which its share runs out is ranked.
     """
     group, count, lot = [*keys, stratum], F.col("count"), F.xxhash64(F.lit(seed), "_hash")
-    hashed = rows.withColumn("_hash", F.xxhash64(*([*keys, row_id] if row_id else rows.columns)))
+    hashed = rows.withColumn("_hash", _row_hash([*keys, row_id] if row_id else rows.columns))
     hashes = materialize(hashed.groupBy(*group, "_hash").count())
     total, copies, most = hashes.agg(F.sum(count), F.sum(F.when(count > 1, count)), F.max(count)).first()
     if copies:
@@ -54,16 +54,25 @@ def stratify(
         few = fits_broadcast(repeated)
         singles, repeats = (join_lookup(hashed, repeated, identity, how, few) for how in ("left_anti", "left_semi"))
         repeats = _numbered_copies(repeats.select(*rows.columns), copies, most)
-        repeats = repeats.select(*rows.columns, F.xxhash64("_copy", *rows.columns).alias("_hash"))
+        repeats = repeats.select(*rows.columns, _row_hash(["_copy", *rows.columns]).alias("_hash"))
         hashed = singles.unionByName(repeats)
         hashes = hashes.where(count == 1).select(*identity).unionByName(repeats.select(*identity))
 
     lots = hashes.select(*group, lot.alias("_lot"), F.floor(lot / 2.0**64 * math.isqrt(total or 0)).alias("_range"))
-    close_calls = join_lookup(lots, _last_ranges(lots, stratum, keys, Fraction(str(share))), [*group, "_range"])
+    ranges = materialize(lots.groupBy(*group, "_range").count())
+    # Both lookups below have one row per stratum, so they fit wherever the ranges do.
+    few = fits_broadcast(ranges) or None
+    last_ranges = _last_ranges(ranges, stratum, keys, Fraction(str(share)), total or 0)
+    close_calls = join_lookup(lots, last_ranges, [*group, "_range"], small=few)
     ranked = close_calls.withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy("_lot")))
     cutoffs = ranked.where(F.col("_rank") == F.col("_places")).select(*group, F.col("_lot").alias("_cutoff"))
     is_test = F.coalesce(lot <= F.col("_cutoff"), F.lit(False)).alias("is_test")
-    return materialize(join_lookup(hashed, cutoffs, group, "left").select(*rows.columns, is_test))
+    return materialize(join_lookup(hashed, cutoffs, group, "left", few).select(*rows.columns, is_test))
+
+
+def _row_hash(columns: Sequence[str]) -> Column:
+    """Each value is hashed first, since one hash of them all would not see which of them are null."""
+    return F.xxhash64(*map(F.xxhash64, columns))
 
 
 def _numbered_copies(rows: DataFrame, total: int, most: int) -> DataFrame:
@@ -77,17 +86,17 @@ def _numbered_copies(rows: DataFrame, total: int, most: int) -> DataFrame:
     return materialize(bundles).select(*rows.columns, numbers.alias("_copy"))
 
 
-def _last_ranges(lots: DataFrame, stratum: str, keys: Sequence[str], share: Fraction) -> DataFrame:
+def _last_ranges(ranges: DataFrame, stratum: str, keys: Sequence[str], share: Fraction, total: int) -> DataFrame:
     """Per stratum, the last ``_range`` that holds test rows, and how many ``_places`` are left for it."""
     group, size = [*keys, stratum], F.col("count")
-    ranges = materialize(lots.groupBy(*group, "_range").count())
 
     # Rounding the running total over the strata makes their shares add up. There may be very many strata.
     strata = ranges.groupBy(*group).agg(F.sum(size).alias("count"))
     block = F.pmod(F.xxhash64(stratum), F.lit(_STRATUM_BLOCKS))
     strata = with_preceding(strata, keys, [stratum], [block], sums={"_before": size})
-    strata = with_group_values(strata, ranges.groupBy(*keys).agg(F.sum(size).alias("_n")), keys)
-    n, earlier = F.col("_n"), F.col("_before").cast(HUGE_INTEGER)
+    if keys:
+        strata = strata.join(ranges.groupBy(*keys).agg(F.sum(size).alias("_n")), list(keys))
+    n, earlier = F.col("_n") if keys else F.lit(total), F.col("_before").cast(HUGE_INTEGER)
     test_rows = whole_quotient(n.cast(HUGE_INTEGER) * share.numerator + share.denominator - 1, F.lit(share.denominator))
     quota = whole_quotient((earlier + size) * test_rows, n) - whole_quotient(earlier * test_rows, n)
     quotas = strata.select(*group, quota.alias("_quota"))

@@ -68,23 +68,18 @@ def preprocess(raw: DataFrame, workspace: Workspace) -> DataFrame:
     numbers = profile.melt(with_numbers(raw).withColumn("is_complete", is_complete), NUMERIC_COLUMNS, ["is_complete"])
     counts = numbers.groupBy(*key, "value").agg(F.count("*").alias("copies"), F.count_if("is_complete").alias("kept"))
     set_aside = raw.where(~is_complete).withColumn("missing_columns", null_columns(TEXT_COLUMNS))
-    counts, texts, *_ = concurrently(
+    counts, *_ = concurrently(
         workspace.spark,
         partial(materialize, counts),
-        lambda: workspace.replace("text_summary", profile.describe_text(raw, STRING_COLUMNS)),
-        lambda: workspace.replace("column_types", profile.column_types(raw)),
+        lambda: workspace.replace("column_types", profile.column_types(raw).coalesce(1)),
         lambda: workspace.replace("quarantine", set_aside),
     )
     kept = counts.where("kept > 0").select(*key, "value", F.col("kept").alias("copies"))
-    with_value = F.when(F.isnull("value"), 0).otherwise(F.col("copies"))
-    present = counts.groupBy(*key).agg(F.sum(with_value).alias("value_count"))
-    present = present.unionByName(texts.where(F.col("column_name").isin(*TEXT_COLUMNS)).select(*present.columns))
-    row_count = counts.where(F.col("column_name") == NUMERIC_COLUMNS[0]).agg(F.sum("copies")).scalar()
     preprocessed, *_ = concurrently(
         workspace.spark,
         lambda: workspace.replace("preprocessed", _filled(raw, exact_quantiles(kept, key, FITTED_POINTS), workspace)),
         lambda: workspace.replace("numeric_summary", profile.describe_counts(counts, STORED_NUMBER_COLUMNS)),
-        lambda: workspace.replace("missing_values", profile.missing_from(present, row_count)),
+        partial(_store_text_and_missing, raw, counts, workspace),
     )
     return preprocessed
 
@@ -94,6 +89,16 @@ def preprocess_quietly(raw: DataFrame, workspace: Workspace) -> DataFrame:
     return _filled(raw, column_quantiles(complete_rows(raw), NUMERIC_COLUMNS, FITTED_POINTS), workspace)
 
 
+def _store_text_and_missing(raw: DataFrame, number_counts: DataFrame, workspace: Workspace) -> None:
+    """What is missing follows from what the two counting passes found present."""
+    texts = workspace.replace("text_summary", profile.describe_text(raw, STRING_COLUMNS))
+    with_value = F.when(F.isnull("value"), 0).otherwise(F.col("copies"))
+    present = number_counts.groupBy("column_name").agg(F.sum(with_value).alias("value_count"))
+    present = present.unionByName(texts.where(F.col("column_name").isin(*TEXT_COLUMNS)).select(*present.columns))
+    row_count = number_counts.where(F.col("column_name") == NUMERIC_COLUMNS[0]).agg(F.sum("copies")).scalar()
+    workspace.replace("missing_values", profile.missing_from(present, row_count))
+
+
 def _filled(raw: DataFrame, fitted: DataFrame, workspace: Workspace) -> DataFrame:
     # There is a row per column, and once they are collected no step needs a job to read them.
     fitted = small_frame(workspace.spark, fitted.collect(), fitted.schema)

@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,20 +22,20 @@ def table_path(folder: str, name: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, on whichever file system it names."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    system, location = _located(spark, path)
+    return system.exists(location)
 
 
 def matches_a_file(spark: SparkSession, pattern: str) -> bool:
     """Whether anything lies at a path that may hold wildcards."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return bool(location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location))
+    system, location = _located(spark, pattern)
+    return bool(system.globStatus(location))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
-    old, new = (spark._jvm.org.apache.hadoop.fs.Path(path) for path in (source, target))
-    if exists(spark, target) or not old.getFileSystem(spark._jsc.hadoopConfiguration()).rename(old, new):
+    (system, old), (_, new) = _located(spark, source), _located(spark, target)
+    if system.exists(new) or not system.rename(old, new):
         raise OSError(f"could not rename {source} to {target}")
 
 
@@ -94,3 +95,9 @@ def describe_stored_table(spark: SparkSession, path: str) -> DataFrame:
         "file_size_bytes",
         "last_modified",
     )
+
+
+def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for ``path``."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
