@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from holdfast.llm.documents import document_key, with_findings
 from holdfast.llm.kernels.templates import NUMBER, PRONOUN, UNIT, WORD, Templates
 from holdfast.llm.kernels.text import slices
-from holdfast.operators.joins import fits_broadcast
+from holdfast.operators.joins import fits_broadcast, join_lookup
 from holdfast.runtime import materialize
 
 # English words that fill slots. Spellings joined by "/" mean the same.
@@ -43,7 +43,7 @@ ENGLISH = tuple(
     for entry in entries.split()
 )
 
-_WINDOW = """verbatim boolean, hash long, bits long, position long, n_tokens long,
+_WINDOW = """verbatim boolean, hash long, bits long, position long, width long, n_tokens long,
     start long, end long, slots array<long>"""
 # 16 MiB. With more windows than suit this size, the filter only lets more through to the join.
 _MOST_SIEVE_WORDS = 2**21
@@ -57,12 +57,21 @@ class LeakRules:
     ``min_share`` of them. The slots' consistency is the number of different values on the side that
     has fewer, divided by the number of different pairs of values: 1 for a one-to-one renaming.
     ``min_consistency`` leaves room for numbers that coincide by chance.
+
+    An item that is shorter than a window must be found whole and as written, and needs
+    ``min_item_tokens`` to be told from a common phrase.
+
+    A window that more than ``max_holders`` items hold, as in an instruction, is *common*. Of items with
+    the same common windows the shortest stands for all, and the others are reported only where a window
+    of their own is found too.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_share: float = 0.8
     min_consistency: float = 0.8
+    min_item_tokens: int = 6
+    max_holders: int = 10
     vocabulary: Sequence[tuple[int, Sequence[str]]] = ENGLISH
 
 
@@ -71,8 +80,8 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
     A leak has the ``item_id``, the ``start`` and exclusive ``end`` in characters, the ``share`` of
     the item that was found, and whether it was found ``verbatim``. Texts and items that are null or
-    shorter than a window match nothing, and so does an empty benchmark. Items with a null or a
-    reused id are searched for like any other.
+    have fewer than ``min_item_tokens`` match nothing, and so does an empty benchmark. Items with a
+    null or a reused id are searched for like any other.
     """
     leak = F.struct("item_id", "start", "end", "share", "verbatim")
     findings = _leaks(docs, benchmark, rules).groupBy("key").agg(F.array_sort(F.collect_set(leak)).alias("leaks"))
@@ -88,11 +97,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     templates = Templates(rules.window, rules.vocabulary)
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
-    wanted = materialize(_windows(items, templates, None))
-    offered = _windows(docs, templates, docs.sparkSession.sparkContext.broadcast(_sieve(wanted))).distinct()
+    wanted = _windows(items, templates, None, range(rules.min_item_tokens, rules.window))
+    wanted = materialize(wanted.where(F.col("width") == F.least("n_tokens", F.lit(rules.window))))
+    counts = dict(wanted.groupBy("width").count().collect())
+    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(wanted, sum(counts.values())))
+    offered = _windows(docs, templates, sieve, sorted(counts.keys() - {rules.window})).distinct()
 
-    wanted = wanted.select("verbatim", "hash", F.struct("key", "position", "n_tokens", "slots").alias("item"))
-    matches = offered.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, ["verbatim", "hash"])
+    matches = _matches(offered, wanted, rules.max_holders)
     occurrences = _occurrences(matches, rules.window).withColumn("share", F.col("covered") / F.col("n_tokens"))
     is_enough = (F.col("covered") >= rules.min_tokens) | (F.col("share") >= rules.min_share)
     leaks = occurrences.where(is_enough & (_consistency(F.col("pairs")) >= rules.min_consistency))
@@ -104,11 +115,46 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     return leaks.withColumn("item_id", F.col("item_key.doc_id"))
 
 
-def _windows(docs: DataFrame, templates: Templates, sieve: Broadcast | None) -> DataFrame:
+def _matches(offered: DataFrame, wanted: DataFrame, max_holders: int) -> DataFrame:
+    """The ``offered`` windows, each with the ``item`` of an equal window that is ``wanted``."""
+    window = ["verbatim", "hash"]
+
+    def as_items(windows: DataFrame) -> DataFrame:
+        items = windows.select(*window, F.struct("key", "position", "n_tokens", "slots").alias("item"))
+        return F.broadcast(items) if fits_broadcast(items) else items
+
+    holders = wanted.groupBy(*window).agg(F.count_distinct("key").alias("holders"))
+    common = holders.where(F.col("holders") > max_holders).drop("holders")
+    if common.isEmpty():
+        return offered.join(as_items(wanted), window)
+
+    # Joined as they are, the copies of a passage would pair each of their items with each of its documents.
+    copies = materialize(_copies_of_passages(join_lookup(wanted, common, window, "left_semi")))
+    offered = materialize(offered)
+    direct = offered.join(as_items(wanted.join(copies, ["key", "verbatim", "position"], "left_anti")), window)
+    suspects = direct.select("key", F.col("item.key").alias("item_key")).distinct()
+    asked = suspects.join(as_items(copies), F.col("item_key") == F.col("item.key")).drop("item_key")
+    return direct.unionByName(offered.join(asked, ["key", *window]))
+
+
+def _copies_of_passages(windows: DataFrame) -> DataFrame:
+    """Of items whose ``windows`` agree in content, spacing and repeated slots, the windows of all but the shortest."""
+    in_order = F.sort_array(F.collect_list(F.struct("position", "hash", "slots"))).alias("windows")
+    items = windows.groupBy("key", "verbatim", "n_tokens").agg(in_order, F.min("position").alias("first"))
+    items = items.withColumn("slots", F.flatten("windows.slots"))
+    spacing = F.transform("windows.position", lambda position: position - F.col("first"))
+    repeats = F.transform("slots", lambda slot: F.array_position("slots", slot))
+    items = items.withColumn("passage", F.xxhash64("verbatim", "windows.hash", spacing, repeats))
+    shortest = items.groupBy("passage").agg(F.min_by("key", F.struct("n_tokens", "key")).alias("shortest"))
+    others = join_lookup(items, shortest, ["passage"]).where(F.col("key") != F.col("shortest"))
+    return windows.join(others.select("key", "verbatim"), ["key", "verbatim"], "left_semi")
+
+
+def _windows(docs: DataFrame, templates: Templates, sieve: Broadcast | None, short_widths: Sequence[int]) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices(batch["text"]):
-                for text, columns in templates.windows(texts, sieve and sieve.value):
+                for text, columns in templates.windows(texts, sieve and sieve.value, short_widths):
                     if len(text):
                         yield pa.record_batch({"key": batch["key"].take(first + text), **columns})
 
@@ -116,8 +162,8 @@ def _windows(docs: DataFrame, templates: Templates, sieve: Broadcast | None) ->
     return texts.mapInArrow(cut, StructType([texts.schema["key"], *StructType.fromDDL(_WINDOW)]))
 
 
-def _sieve(windows: DataFrame) -> np.ndarray:
-    sieve = np.zeros(min(2 ** (2 * windows.count()).bit_length(), _MOST_SIEVE_WORDS), np.int64)
+def _sieve(windows: DataFrame, count: int) -> np.ndarray:
+    sieve = np.zeros(min(2 ** (2 * count).bit_length(), _MOST_SIEVE_WORDS), np.int64)
     word = F.pmod("hash", F.lit(len(sieve))).alias("word")
     words = windows.groupBy(word).agg(F.bit_or("bits").alias("bits")).toArrow()
     sieve[words["word"].to_numpy()] = words["bits"].to_numpy()
@@ -131,7 +177,7 @@ def _occurrences(matches: DataFrame, window: int) -> DataFrame:
     is_elsewhere = F.abs(F.col("shift") - F.lag("shift").over(by_shift)) > window
     numbered = matches.withColumn("is_elsewhere", is_elsewhere)
     numbered = numbered.withColumn("occurrence", F.count_if("is_elsewhere").over(by_shift))
-    tokens = F.sequence("item.position", F.col("item.position") + window - 1)
+    tokens = F.sequence("item.position", F.col("item.position") + F.col("width") - 1)
     pairs = F.zip_with("item.slots", "slots", lambda asked, found: F.struct(asked.alias("asked"), found.alias("found")))
     return numbered.groupBy("key", "item_key", "verbatim", "occurrence", "item.n_tokens").agg(
         F.min("start").alias("start"),

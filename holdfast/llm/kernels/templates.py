@@ -36,23 +36,26 @@ class Templates:
         kinds, spellings, meanings = zip(*entries)
         self._kinds, self._spellings, self._meanings = np.array(kinds), _hashes(spellings), _hashes(meanings)
 
-    def windows(self, texts: pa.Array, sieve: np.ndarray | None) -> Iterator[tuple[np.ndarray, dict]]:
-        """The windows as written and then as templates, each with the numbers of their texts.
+    def windows(
+        self, texts: pa.Array, sieve: np.ndarray | None, short_widths: Sequence[int] = ()
+    ) -> Iterator[tuple[np.ndarray, dict]]:
+        """The windows as written, also in ``short_widths``, and as templates, each with the numbers of their texts.
 
         Only windows that pass ``sieve``, a Bloom filter of :func:`sieve_bits`, are described. A
         template needs at least half its tokens to be plain words, or it would fit any table of numbers.
         """
         characters = Characters(texts)
         written = _split(characters)
-        for is_verbatim, tokens in ((True, written), (False, self._typed(characters, written))):
+        as_written = [(True, written, width) for width in (*short_widths, self.width)]
+        for is_verbatim, tokens, width in (*as_written, (False, self._typed(characters, written), self.width)):
             is_slot = tokens.kind != WORD
-            first = np.arange(len(is_slot) - self.width + 1)
-            hashes = SpanHasher(np.where(is_slot, _PLACEHOLDERS[tokens.kind], tokens.value))(first, first + self.width)
+            first = np.arange(len(is_slot) - width + 1)
+            hashes = SpanHasher(np.where(is_slot, _PLACEHOLDERS[tokens.kind], tokens.value))(first, first + width)
             if sieve is not None:
                 first = np.flatnonzero(sieve_bits(hashes) & ~sieve[hashes.view(np.int64) & len(sieve) - 1] == 0)
             bounds = np.searchsorted(tokens.start, characters.bounds)
-            text, inside = np.searchsorted(bounds[1:], first, side="right"), first[:, None] + np.arange(self.width)
-            usable = (first + self.width <= bounds[text + 1]) & (2 * is_slot[inside].sum(axis=1) <= self.width)
+            text, inside = np.searchsorted(bounds[1:], first, side="right"), first[:, None] + np.arange(width)
+            usable = (first + width <= bounds[text + 1]) & (2 * is_slot[inside].sum(axis=1) <= width)
             first, text, inside = first[usable], text[usable], inside[usable]
             slots = is_slot[inside]
             columns = {
@@ -60,9 +63,10 @@ class Templates:
                 "hash": hashes[first].view(np.int64),
                 "bits": sieve_bits(hashes[first]).view(np.int64),
                 "position": first - bounds[text],
+                "width": np.full(len(first), width),
                 "n_tokens": np.diff(bounds)[text],
                 "start": tokens.start[first] - characters.bounds[text],
-                "end": tokens.end[first + self.width - 1] - characters.bounds[text],
+                "end": tokens.end[first + width - 1] - characters.bounds[text],
                 "slots": lists(bounds_of(slots.sum(axis=1)), tokens.value.view(np.int64)[inside[slots]]),
             }
             yield text, columns

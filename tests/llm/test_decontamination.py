@@ -5,7 +5,7 @@ import re
 import pytest
 
 from holdfast.llm import jobs
-from holdfast.llm.decontamination import drop_contaminated, mark_contaminated
+from holdfast.llm.decontamination import LeakRules, drop_contaminated, mark_contaminated
 from holdfast.llm.tables import read_table
 from holdfast.runtime import small_frame
 from tests.llm.corpus import assert_passed_through, bag, documents, prose, with_clashing_columns, with_odd_rows
@@ -58,6 +58,37 @@ def test_dropping_works_without_any_broadcast(planted, as_if_huge):
     assert bag(drop_contaminated(docs, benchmark.limit(0))) == bag(docs)
 
 
+def leaks_by_document(spark, texts, items, rules=LeakRules()):
+    benchmark = small_frame(spark, enumerate(items), "item_id long, text string")
+    marked = mark_contaminated(documents(spark, enumerate(texts)), benchmark, rules)
+    return [row.leaks for row in sorted(marked.collect())]
+
+
+def test_a_short_item_is_found_only_whole_and_as_written(spark):
+    items = ["Who first climbed the Grey Needle?", "Which metal melts at exactly 29 degrees?", "What is it for?"]
+    planted = [*items, "who first climbed the grey", "Which metal melts at exactly 30 degrees?"]
+    texts = [*(f"{prose(seed)} {text} {prose(-seed)}" for seed, text in enumerate(planted)), items[0].upper()]
+    found = leaks_by_document(spark, texts, items)
+    assert [[leak.item_id for leak in leaks] for leaks in found] == [[0], [1], [], [], [], [0]]
+    assert (texts[1][found[1][0].start : found[1][0].end], found[1][0].share) == (items[1][:-1], 1.0)
+
+
+def test_an_instruction_of_many_items_is_not_paired_with_each_and_changes_no_verdict(spark):
+    instruction = prose("instruction", 25)
+    items = [f"{instruction} {prose(f'question {number}', 20 + number)}" for number in range(40)]
+    items += [TEMPLATE.format("Ann", number, "km", "Bob", 99, "km", "km", "Bob", "Ann") for number in range(15)]
+    planted = [instruction, items[7], items[9].removeprefix(instruction), RENAMED, items[50], INCONSISTENT, ""]
+    texts = [f"{prose(seed)} {text} {prose(-seed)}" for seed, text in enumerate(planted)]
+    found = leaks_by_document(spark, texts, items)
+    of_all_pairs = leaks_by_document(spark, texts, items, LeakRules(max_holders=len(items)))
+    # As a template the instruction has two variants: a name follows it, as in item 0, or a word, as in item 8.
+    assert [{leak.item_id for leak in leaks} for leaks in found[:4]] == [{0, 8}, {0, 7, 8}, {9}, {40}]
+    assert [[leak.item_id for leak in found[row] if leak.share == 1 and leak.verbatim] for row in (1, 4)] == [[7], [50]]
+    assert len({leak.item_id for leak in of_all_pairs[0]}) == 40
+    for leaks, all_leaks in zip(found, of_all_pairs, strict=True):
+        assert bool(leaks) == bool(all_leaks) and set(leaks) <= set(all_leaks)
+
+
 def test_the_job_finds_what_a_search_for_thirteen_words_finds(spark, medium_dir):
     def runs(text):
         words = re.findall(r"\w+", text.lower())
