@@ -13,7 +13,6 @@ from holdfast.llm.simhash import near_duplicate_groups
 from holdfast.llm.tables import read_table
 from holdfast.llm.toxicity import ToxicityModel
 from holdfast.llm.warc import read_archive, write_archive
-from holdfast.operators.joins import join_lookup
 from holdfast.sources.workspace import Workspace
 
 __all__ = [
@@ -39,7 +38,8 @@ def is_held_out() -> Column:
 
 def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and lost boilerplate. It is ``kept`` unless it fails the base rules or is depleted."""
-    judged = with_text_counts(remove_frequent_lines(read_table(spark, data_dir, "documents")))
+    # Counted first, the texts need not pass through the join that brings the verdicts.
+    judged = remove_frequent_lines(with_text_counts(read_table(spark, data_dir, "documents")))
     return judged.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
         (~F.col("base_failed") & ~F.col("depleted")).alias("kept"),
@@ -76,7 +76,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", is_held_out().alias("held_out"))
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    scored = ToxicityModel.fit(join_lookup(docs, labels, ["doc_id"])).score(docs)
+    scored = ToxicityModel.fit(docs, labels=labels).score(docs)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", "held_out", "score", predicted, "toxic_spans")
 

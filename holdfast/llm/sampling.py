@@ -13,10 +13,15 @@ _LEAST_BYTES = 64
 _SPARE_TEXTS = 50
 
 
-def distinct_texts(docs: DataFrame, *columns: str) -> DataFrame:
-    """``text_hash``, ``size`` and ``columns`` once for each text, so that a group of copies has one voice."""
+def hashed_texts(docs: DataFrame, *columns: str) -> DataFrame:
+    """``text_hash``, ``size`` and ``columns`` of every row: all that is needed to draw a sample."""
     size = F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES)).alias("size")
-    return materialize(docs.select(F.xxhash64("text").alias("text_hash"), size, *columns).distinct())
+    return docs.select(F.xxhash64("text").alias("text_hash"), size, *columns)
+
+
+def distinct_texts(docs: DataFrame, *columns: str) -> DataFrame:
+    """The :func:`hashed_texts` once for each text, so that a group of copies has one voice."""
+    return materialize(hashed_texts(docs, *columns).distinct())
 
 
 def sample_per_label(docs: DataFrame, texts: DataFrame, max_bytes: int, seed: int) -> DataFrame:

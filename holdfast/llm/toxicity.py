@@ -12,7 +12,9 @@ from holdfast.llm.documents import with_measures
 from holdfast.llm.kernels.arrays import lists, structs
 from holdfast.llm.kernels.optimize import log_loss, minimize, sigmoid
 from holdfast.llm.kernels.tagging import Tagger, Tokens, tags_from_text_labels
-from holdfast.llm.sampling import collect_sample, distinct_texts, sample_per_label
+from holdfast.llm.sampling import collect_sample, hashed_texts, sample_per_label
+from holdfast.operators.joins import join_lookup
+from holdfast.runtime import materialize
 
 # Until labels say otherwise, a document is toxic if its worst token more likely is than not.
 _PRIOR_WEIGHTS = np.array([-4.0, 8.0, 0.0, 0.0])
@@ -28,19 +30,24 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, spans: str | None = None, sample_bytes: int = 2**21, seed: int = 42
+        cls,
+        docs: DataFrame,
+        spans: str | None = None,
+        sample_bytes: int = 2**21,
+        seed: int = 42,
+        labels: DataFrame | None = None,
     ) -> "ToxicityModel":
         """Learn from ``text`` and ``label`` (1 for toxic, else 0), using ``sample_bytes`` of either class.
 
         ``spans`` may name a column of annotations like those that :meth:`score` returns. Without it,
         tokens are labelled by the words and stems that set the toxic texts apart. Rows with a null
         text or label are ignored and copies count once. Without toxic examples nothing is toxic.
+
+        If ``labels`` is given, with one row per ``doc_id``, label and spans are read from there. Only
+        hashes are then joined to it, whereas joining it to the documents first would shuffle all texts.
         """
-        known = labelled.where(F.col("text").isNotNull() & F.col("label").isNotNull())
-        annotations = [F.col(spans).alias("spans")] if spans else []
-        known = known.select("text", (F.col("label") == 1).alias("label"), *annotations)
-        texts = distinct_texts(known, *known.drop("text").columns)
-        sample = collect_sample(sample_per_label(known, texts, sample_bytes, seed))
+        docs = docs.where(F.col("text").isNotNull())
+        sample = collect_sample(sample_per_label(docs, _labelled_texts(docs, labels, spans), sample_bytes, seed))
         tokens, is_toxic = Tokens.of(sample["text"].combine_chunks()), sample["label"].to_numpy()
         tags = _tags_from_spans(tokens, sample["spans"]) if spans else tags_from_text_labels(tokens, is_toxic)
         tagger = Tagger.fit(tokens, tags)
@@ -63,6 +70,17 @@ class ToxicityModel:
         return with_measures(docs, partial(_measure, self.tagger, self.weights), f"score double, {spans}")
 
 
+def _labelled_texts(docs: DataFrame, labels: DataFrame | None, spans: str | None) -> DataFrame:
+    """``text_hash``, ``size``, a boolean ``label`` and any ``spans``, once for each labelled text."""
+    annotations = [spans] if spans else []
+    if labels is None:
+        texts = hashed_texts(docs, "label", *annotations)
+    else:
+        texts = join_lookup(hashed_texts(docs, "doc_id"), labels.select("doc_id", "label", *annotations), ["doc_id"])
+    known = (F.col("label") == 1).alias("label"), *(F.col(name).alias("spans") for name in annotations)
+    return materialize(texts.where(F.col("label").isNotNull()).select("text_hash", "size", *known).distinct())
+
+
 def _measure(tagger: Tagger, weights: np.ndarray, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
     tokens = Tokens.of(texts)
     marginals = tagger.marginals(tokens)

@@ -1,5 +1,6 @@
 """Each stage of the pipeline takes effect on planted cases, and all jobs bear empty and all-null tables."""
 
+import re
 import runpy
 import sys
 
@@ -74,6 +75,13 @@ def test_a_result_outlives_all_that_executors_held(spark, small_dir, job):
     assert_same_rows(result, before)
 
 
+@pytest.mark.parametrize("job", sorted(set(jobs.__all__) - {"archive_pages", "repeated_strings"}))
+def test_a_report_shuffles_no_text_even_if_nothing_can_be_broadcast(spark, small_dir, as_if_huge, capsys, job):
+    getattr(jobs, job)(spark, small_dir).explain("formatted")
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*$", capsys.readouterr().out, re.MULTILINE)
+    assert not [columns for columns in shuffled if re.search(r"\btext#", columns)]
+
+
 def test_a_job_runs_from_the_command_line(spark, null_dir, out, monkeypatch):
     monkeypatch.setattr(sys, "argv", ["", "predicted_languages", null_dir, out])
     runpy.run_module("holdfast.llm")
