@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.json_schema import nesting, violations
 from holdfast.llm.rows import with_row_numbers
-from holdfast.operators.joins import join_lookup
+from holdfast.operators.joins import fits_broadcast, join_lookup
 from holdfast.runtime import materialize
 
 CALL, RESULT = "tool_call", "tool_result"
 MESSAGE_COLUMNS = ("conv_id", "turn", "role", "text", "call_id", "tool", "arguments", "after")
 
 _JSON_OPTIONS = {"ignoreNullFields": "true"}
+# A turn with more dependencies than this is sorted across tasks instead of inside a row, with the same result.
+_DEPENDENCIES_PER_ROW = 128
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -82,14 +84,8 @@ def format_conversations(messages: DataFrame, tools: DataFrame, max_messages: in
     that no row and no task grows with it. Repeated rows count once, and no rows give no rows.
     """
     linked = link_tool_calls(messages, tools).withColumn("conversation", F.struct("conv_id"))
-    long = messages.groupBy(F.struct("conv_id").alias("conversation")).count().where(F.col("count") > max_messages)
-    places = join_lookup(linked, long, ["conversation"], "left_semi").select("conversation", "place").distinct()
-    numbered = with_row_numbers(places, places.columns, "number")
-    firsts = numbered.groupBy("conversation").agg(F.min("number").alias("first"))
-    numbered = join_lookup(numbered, firsts, ["conversation"])
-    parts = numbered.select(*places.columns, F.expr(f"(number - first) div {max_messages:d}").alias("part"))
-
-    in_parts = join_lookup(linked, parts, places.columns, "left").fillna({"part": 0})
+    long = messages.groupBy("conv_id").count().where(F.col("count") > max_messages)
+    in_parts = _with_parts(linked, materialize(long.select(F.struct("conv_id").alias("conversation"))), max_messages)
     message = F.struct("place", "role", "call_id", "json", "problems")
     gathered = in_parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(message)).alias("messages"))
 
@@ -106,13 +102,30 @@ def format_conversations(messages: DataFrame, tools: DataFrame, max_messages: in
     )
 
 
+def _with_parts(linked: DataFrame, long: DataFrame, max_messages: int) -> DataFrame:
+    """Add each message's ``part``. Only the messages of the ``long`` conversations are numbered for that."""
+    if long.isEmpty():
+        return linked.withColumn("part", F.lit(0).cast("long"))
+    places = join_lookup(linked, long, ["conversation"], "left_semi", fits_broadcast(long))
+    places = places.select("conversation", "place").distinct()
+    numbered = with_row_numbers(places, places.columns, "number")
+    firsts = numbered.groupBy("conversation").agg(F.min("number").alias("first"))
+    numbered = join_lookup(numbered, firsts, ["conversation"])
+    parts = numbered.select(*places.columns, F.expr(f"(number - first) div {max_messages:d}").alias("part"))
+    return join_lookup(linked, parts, places.columns, "left").fillna({"part": 0})
+
+
 def _with_identity(messages: DataFrame) -> DataFrame:
     """Add the ``link`` that calls and results share, and a ``stamp`` that orders messages by turn and content."""
     after = F.sort_array(F.array_distinct(F.array_compact("after")))
     rows = messages.select(*MESSAGE_COLUMNS).withColumn("after", after)
     content = F.xxhash64(*(F.xxhash64(name) for name in MESSAGE_COLUMNS)).alias("content")
     stamp = F.struct(F.isnull("turn").alias("is_last"), "turn", content)
-    return rows.withColumns({"link": F.struct("conv_id", "call_id"), "stamp": stamp})
+    return rows.withColumns({"link": _link("call_id"), "stamp": stamp})
+
+
+def _link(call_id: str) -> Column:
+    return F.struct("conv_id", F.col(call_id).alias("call_id"))
 
 
 def _links(rows: DataFrame) -> DataFrame:
@@ -121,22 +134,59 @@ def _links(rows: DataFrame) -> DataFrame:
     calls = materialize(rows.where(F.col("role") == CALL).groupBy("link").agg(first).select("link", "first.*"))
     results = rows.where(F.col("role") == RESULT).groupBy("link").agg(F.min("stamp").alias("result"))
 
-    needs = calls.select("link", "call", F.explode("after").alias("call_id"))
-    needs = needs.withColumn("needed", F.struct("link.conv_id", "call_id"))
-    needs = materialize(join_lookup(needs, calls.drop("after").toDF("needed", "needed_call"), ["needed"], "left"))
-    own_turn, needed_turn = (F.col(stamp).dropFields("content") for stamp in ("call", "needed_call"))
-    in_vain = needs.where(F.col("needed_call").isNull() | (needed_turn > own_turn))
-    in_vain = in_vain.select("link", F.lit(True).alias("waits_in_vain")).distinct()
-    waves = _waves(needs.where(needed_turn == own_turn).select("link", "needed"))
+    needs = materialize(_open_needs(calls))
+    in_vain = needs.where("waits_in_vain").select(_link("call_id").alias("link"), "waits_in_vain").distinct()
+    waves = _waves(needs.where("NOT waits_in_vain"))
 
     calls = calls.join(waves.withColumn("waits", F.lit(True)), "link", "left").join(in_vain, "link", "left")
     calls = calls.withColumn("wave", F.when(F.col("waits"), F.col("wave")).otherwise(0)).drop("after", "waits")
     return calls.join(results.hint("shuffle_hash"), "link", "full")
 
 
+def _open_needs(calls: DataFrame) -> DataFrame:
+    """Each call with each ``needed_id`` that no earlier turn has. It ``waits_in_vain`` unless its own turn has it."""
+    needs = calls.select("link.*", "call", F.explode("after").alias("needed_id"))
+    known = calls.drop("after").toDF("needed", "needed_call")
+    needs = join_lookup(needs.withColumn("needed", _link("needed_id")), known, ["needed"], "left", fits_broadcast(known))
+    own_turn, needed_turn = (F.col(stamp).dropFields("content") for stamp in ("call", "needed_call"))
+    in_vain = F.col("needed_call").isNull() | (needed_turn > own_turn)
+    needs = needs.where(in_vain | (needed_turn == own_turn))
+    return needs.select("conv_id", "call.turn", "call_id", "needed_id", in_vain.alias("waits_in_vain"))
+
+
 def _waves(waiting: DataFrame) -> DataFrame:
-    """Kahn's topological sort for all turns at once: each ``link`` with the pass that frees it, null if none does."""
-    found = []
+    """Kahn's topological sort of every turn: each ``link`` with the ``wave`` that frees it, null if none does."""
+    own_turn = F.struct("conv_id", "turn").alias("own_turn")
+    sizes = waiting.groupBy("conv_id", "turn").count()
+    large = materialize(sizes.where(F.col("count") > _DEPENDENCIES_PER_ROW).select(own_turn))
+    if large.isEmpty():
+        return _waves_inside_rows(waiting)
+    waiting, few = waiting.select("*", own_turn), fits_broadcast(large)
+    of_small, of_large = (join_lookup(waiting, large, ["own_turn"], how, few) for how in ("left_anti", "left_semi"))
+    return _waves_inside_rows(of_small).unionByName(_waves_across_tasks(of_large))
+
+
+def _waves_inside_rows(waiting: DataFrame) -> DataFrame:
+    """One shuffle, however long the chains are."""
+
+    def free_next_wave(state: Column, _: Column) -> Column:
+        blocked = state["waiting"]["call_id"]
+        remaining = F.filter(state["waiting"], lambda need: F.array_contains(blocked, need["needed_id"]))
+        waves = F.array_append(state["waves"], F.array_except(blocked, remaining["call_id"]))
+        return F.struct(remaining.alias("waiting"), waves.alias("waves"))
+
+    turns = waiting.groupBy("conv_id", "turn").agg(F.collect_list(F.struct("call_id", "needed_id")).alias("waiting"))
+    start = F.struct("waiting", F.array().cast("array<array<string>>").alias("waves"))
+    ended = turns.select("conv_id", F.inline(F.array(F.aggregate("waiting", start, free_next_wave))))
+    stuck_then_freed = F.array_prepend("waves", F.array_distinct("waiting.call_id"))
+    waves = ended.select("conv_id", F.posexplode(stuck_then_freed).alias("wave", "call_ids"))
+    calls = waves.withColumn("call_id", F.explode("call_ids"))
+    return calls.select(_link("call_id").alias("link"), F.nullifzero("wave").alias("wave"))
+
+
+def _waves_across_tasks(waiting: DataFrame) -> DataFrame:
+    """One pass per wave, however many calls a turn has."""
+    found, waiting = [], waiting.select(_link("call_id").alias("link"), _link("needed_id").alias("needed"))
     while True:
         calls = materialize(waiting.select("link").distinct())
         waiting = materialize(join_lookup(waiting, calls.toDF("needed"), ["needed"], "left_semi"))

@@ -8,10 +8,11 @@ from graphlib import TopologicalSorter
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.llm import tool_calls
 from holdfast.llm.json_schema import nesting, violations
 from holdfast.llm.tool_calls import CALL, RESULT, format_conversations, link_tool_calls
 from holdfast.runtime import small_frame
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import bag, with_clashing_columns
 
 MESSAGES = """conv_id long, turn long, role string, text string,
     call_id string, tool string, arguments string, after array<string>"""
@@ -96,6 +97,29 @@ def test_a_long_conversation_is_sorted_topologically_across_its_parts(spark, too
     assert [(message["role"], message["call_id"]) for part in parts for message in json.loads(part.json)] == expected
 
 
+def test_turns_are_sorted_alike_inside_a_row_and_across_tasks(spark, tools, monkeypatch):
+    draw, names = random.Random(1), "abcde"
+    turns = [(conv_id, turn) for conv_id in (None, *range(20)) for turn in (None, 1)]
+    rows = [
+        call(conv_id, turn, f"{name}{turn}", *(f"{other}{turn}" for other in draw.sample(names, draw.randint(0, 2))))
+        for conv_id, turn in turns
+        for name in names
+    ]
+    messages = small_frame(spark, rows, MESSAGES)
+    inside_rows = bag(link_tool_calls(messages, tools), "conv_id", "place")
+    assert {place.wave for _, place in inside_rows} >= {None, 0, 1, 2, 3}
+    monkeypatch.setattr(tool_calls, "_DEPENDENCIES_PER_ROW", 3)
+    assert bag(link_tool_calls(messages, tools), "conv_id", "place") == inside_rows
+
+
+def test_a_long_chain_and_a_very_wide_turn(spark, tools):
+    chain = [call(1, 0, "0"), *(call(1, 0, str(step + 1), str(step)) for step in range(120))]
+    fan = [call(2, 0, "hub"), *(call(2, 0, str(spoke), "hub") for spoke in range(2000))]
+    waves = bag(link_tool_calls(small_frame(spark, chain + fan, MESSAGES), tools), "conv_id", "call_id", "place.wave")
+    expected = {(1, str(step), step) for step in range(121)} | {(2, str(spoke), 1) for spoke in range(2000)}
+    assert set(waves) == expected | {(2, "hub", 0)}
+
+
 def test_whatever_cannot_be_linked_is_reported_and_kept(spark, tools):
     def answered(conv_id, *calls):
         return [*calls, *(result(conv_id, 9, row[4]) for row in calls)]
