@@ -38,13 +38,40 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     null or no JSON, such as those with a key twice, are kept as ``raw_arguments``. If calls or results
     share an id the first counts; a null id links nothing. Null is a ``conv_id`` like any other.
     """
-    rows = _with_identity(messages)
+    return _linked(messages, _links(messages), tools)
+
+
+def format_conversations(messages: DataFrame, tools: DataFrame, max_messages: int = 1000) -> DataFrame:
+    """Each conversation as a canonical ``json`` array of its messages, in the order of :func:`link_tool_calls`.
+
+    The other columns are ``conv_id``, ``part``, ``n_messages``, ``n_calls`` and the ``problems``, each
+    with its call's id. A conversation of more than ``max_messages`` continues in further parts, so
+    that no row and no task grows with it. Repeated rows count once, and no rows give no rows.
+    """
+    links = _links(messages)
+    in_parts = _with_parts(_linked(messages, links, tools), messages, links, max_messages)
+    message = F.struct("place", "role", "call_id", "json", "problems")
+    gathered = in_parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(message)).alias("messages"))
+
+    def named(each: Column) -> Column:
+        return F.transform(each["problems"], lambda problem: F.concat_ws(": ", each["call_id"], problem))
+
+    return gathered.select(
+        "conv_id",
+        "part",
+        F.array_size("messages").alias("n_messages"),
+        F.array_size(F.filter("messages.role", lambda role: role == CALL)).alias("n_calls"),
+        F.flatten(F.transform("messages", named)).alias("problems"),
+        F.concat(F.lit("["), F.array_join("messages.json", ","), F.lit("]")).alias("json"),
+    )
+
+
+def _linked(messages: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
+    tool_rows, plain_rows = _placed(messages, links)
     is_call, is_result = F.col("role").eqNullSafe(CALL), F.col("role").eqNullSafe(RESULT)
-    links = _links(rows.where(F.col("call_id").isNotNull()))
     schemas = materialize(tools.groupBy("tool").agg(F.max("schema").alias("schema")))
     depth = nesting(schemas.select(F.try_parse_json("schema").alias("schema")))
 
-    tool_rows = join_lookup(rows.where(is_call | is_result), links, ["link"], "left")
     tool_rows = join_lookup(tool_rows, schemas, ["tool"], "left")
     parsed = {"value": F.when(is_call, F.try_parse_json("arguments")), "schema": F.try_parse_json("schema")}
     tool_rows = tool_rows.withColumns(parsed)
@@ -61,7 +88,6 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     }
     invalid = F.when(F.isnull("value"), F.array()).otherwise(violations(F.col("value"), F.col("schema"), depth))
     problems = F.concat(F.array_compact(F.array(*(F.when(test, name) for name, test in faults.items()))), invalid)
-    turn = F.when(is_result & F.col("call").isNotNull(), F.col("call.turn")).otherwise(F.col("turn"))
     tool_json = F.struct(
         F.when(is_call & (F.array_size("after") > 0), F.col("after")).alias("after"),
         F.col("value").alias("arguments"),
@@ -72,47 +98,35 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         F.when(is_call, F.col("tool")).alias("tool"),
     )
     plain_json = F.struct(F.col("text").alias("content"), "role")
-    plain = _described(rows.where(~is_call & ~is_result), _place(F.col("turn"), F.lit(-1)), plain_json, F.array())
-    return _described(tool_rows, _place(turn, F.col("wave")), tool_json, problems).unionByName(plain)
-
-
-def format_conversations(messages: DataFrame, tools: DataFrame, max_messages: int = 1000) -> DataFrame:
-    """Each conversation as a canonical ``json`` array of its messages, in the order of :func:`link_tool_calls`.
-
-    The other columns are ``conv_id``, ``part``, ``n_messages``, ``n_calls`` and the ``problems``, each
-    with its call's id. A conversation of more than ``max_messages`` continues in further parts, so
-    that no row and no task grows with it. Repeated rows count once, and no rows give no rows.
-    """
-    linked = link_tool_calls(messages, tools).withColumn("conversation", F.struct("conv_id"))
-    long = messages.groupBy("conv_id").count().where(F.col("count") > max_messages)
-    in_parts = _with_parts(linked, materialize(long.select(F.struct("conv_id").alias("conversation"))), max_messages)
-    message = F.struct("place", "role", "call_id", "json", "problems")
-    gathered = in_parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(message)).alias("messages"))
+    return _described(tool_rows, tool_json, problems).unionByName(_described(plain_rows, plain_json, F.array()))
 
-    def named(each: Column) -> Column:
-        return F.transform(each["problems"], lambda problem: F.concat_ws(": ", each["call_id"], problem))
 
-    return gathered.select(
-        "conv_id",
-        "part",
-        F.array_size("messages").alias("n_messages"),
-        F.array_size(F.filter("messages.role", lambda role: role == CALL)).alias("n_calls"),
-        F.flatten(F.transform("messages", named)).alias("problems"),
-        F.concat(F.lit("["), F.array_join("messages.json", ","), F.lit("]")).alias("json"),
+def _placed(messages: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The calls and results with their ``links``, and the plain messages. All have their ``place``."""
+    rows, is_tool_use = _with_identity(messages), F.coalesce(F.col("role").isin(CALL, RESULT), F.lit(False))
+    tool_rows = join_lookup(rows.where(is_tool_use), links, ["link"], "left", fits_broadcast(links))
+    turn = F.when((F.col("role") == RESULT) & F.col("call").isNotNull(), F.col("call.turn")).otherwise(F.col("turn"))
+    return (
+        tool_rows.withColumn("place", _place(turn, F.col("wave"))),
+        rows.where(~is_tool_use).withColumn("place", _place(F.col("turn"), F.lit(-1))),
     )
 
 
-def _with_parts(linked: DataFrame, long: DataFrame, max_messages: int) -> DataFrame:
-    """Add each message's ``part``. Only the messages of the ``long`` conversations are numbered for that."""
+def _with_parts(linked: DataFrame, messages: DataFrame, links: DataFrame, max_messages: int) -> DataFrame:
+    """Add each message's ``part``. Only the messages of long conversations are placed and numbered for that."""
+    conversation = F.struct("conv_id").alias("conversation")
+    long = materialize(messages.groupBy("conv_id").count().where(F.col("count") > max_messages).select(conversation))
     if long.isEmpty():
         return linked.withColumn("part", F.lit(0).cast("long"))
-    places = join_lookup(linked, long, ["conversation"], "left_semi", fits_broadcast(long))
-    places = places.select("conversation", "place").distinct()
+    messages = messages.select(*MESSAGE_COLUMNS, conversation)
+    of_long = join_lookup(messages, long, ["conversation"], "left_semi", fits_broadcast(long))
+    tool_places, plain_places = (rows.select(conversation, "place") for rows in _placed(of_long, links))
+    places = tool_places.union(plain_places).distinct()
     numbered = with_row_numbers(places, places.columns, "number")
     firsts = numbered.groupBy("conversation").agg(F.min("number").alias("first"))
     numbered = join_lookup(numbered, firsts, ["conversation"])
     parts = numbered.select(*places.columns, F.expr(f"(number - first) div {max_messages:d}").alias("part"))
-    return join_lookup(linked, parts, places.columns, "left").fillna({"part": 0})
+    return join_lookup(linked.select("*", conversation), parts, places.columns, "left").fillna({"part": 0})
 
 
 def _with_identity(messages: DataFrame) -> DataFrame:
@@ -128,8 +142,9 @@ def _link(call_id: str) -> Column:
     return F.struct("conv_id", F.col(call_id).alias("call_id"))
 
 
-def _links(rows: DataFrame) -> DataFrame:
+def _links(messages: DataFrame) -> DataFrame:
     """Per ``link``: the stamps of its first ``call`` and ``result``, the call's ``wave``, and ``waits_in_vain``."""
+    rows = _with_identity(messages).where(F.col("call_id").isNotNull())
     first = F.min(F.struct(F.col("stamp").alias("call"), "after")).alias("first")
     calls = materialize(rows.where(F.col("role") == CALL).groupBy("link").agg(first).select("link", "first.*"))
     results = rows.where(F.col("role") == RESULT).groupBy("link").agg(F.min("stamp").alias("result"))
@@ -140,14 +155,14 @@ def _links(rows: DataFrame) -> DataFrame:
 
     calls = calls.join(waves.withColumn("waits", F.lit(True)), "link", "left").join(in_vain, "link", "left")
     calls = calls.withColumn("wave", F.when(F.col("waits"), F.col("wave")).otherwise(0)).drop("after", "waits")
-    return calls.join(results.hint("shuffle_hash"), "link", "full")
+    return materialize(calls.join(results.hint("shuffle_hash"), "link", "full"))
 
 
 def _open_needs(calls: DataFrame) -> DataFrame:
     """Each call with each ``needed_id`` that no earlier turn has. It ``waits_in_vain`` unless its own turn has it."""
     needs = calls.select("link.*", "call", F.explode("after").alias("needed_id"))
-    known = calls.drop("after").toDF("needed", "needed_call")
-    needs = join_lookup(needs.withColumn("needed", _link("needed_id")), known, ["needed"], "left", fits_broadcast(known))
+    needs, known = needs.withColumn("needed", _link("needed_id")), calls.drop("after").toDF("needed", "needed_call")
+    needs = join_lookup(needs, known, ["needed"], "left", fits_broadcast(known))
     own_turn, needed_turn = (F.col(stamp).dropFields("content") for stamp in ("call", "needed_call"))
     in_vain = F.col("needed_call").isNull() | (needed_turn > own_turn)
     needs = needs.where(in_vain | (needed_turn == own_turn))
@@ -209,7 +224,6 @@ def _place(turn: Column, wave: Column) -> Column:
     return F.struct(*(part.alias(name) for name, part in parts.items()))
 
 
-def _described(rows: DataFrame, place: Column, fields: Column, problems: Column) -> DataFrame:
+def _described(rows: DataFrame, fields: Column, problems: Column) -> DataFrame:
     json = F.to_json(fields, _JSON_OPTIONS)
-    described = place.alias("place"), json.alias("json"), problems.alias("problems")
-    return rows.select("conv_id", "role", "call_id", *described)
+    return rows.select("conv_id", "role", "call_id", "place", json.alias("json"), problems.alias("problems"))
