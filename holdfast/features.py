@@ -126,6 +126,11 @@ def build_features(raw: DataFrame, *kept: str) -> DataFrame:
     return labelled_features(Preparation.fit(rows).apply(rows), *kept)
 
 
+def label_totals() -> list[Column]:
+    """The aggregates that count the rows with label 0 and with label 1."""
+    return [F.count_if(F.col("label") == label) for label in (0, 1)]
+
+
 def label_counts(features: DataFrame) -> tuple[int, int]:
     """The numbers of rows with label 0 and with label 1."""
-    return tuple(features.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first())
+    return tuple(features.agg(*label_totals()).first())

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from holdfast.models.cells import BINS, Cells
 from holdfast.models.trees import Grower, Nodes, Sample
 from holdfast.operators.joins import fits_broadcast, join_lookup
-from holdfast.runtime import materialize, rows_per_task, small_frame, task_count
+from holdfast.runtime import materialize, materialize_with, rows_per_task, small_frame, task_count
 
 # A bundle's cells share a stream of random numbers, so this is part of the method, not a setting.
 BUNDLE_CELLS = 2**18
@@ -107,9 +107,10 @@ def _grow(cells: Cells, features: Sequence[str], settings: ForestSettings) -> Da
     counts = cells.counts.select(key.alias("key"), *features, "rows", "churners")
     if_varying = [F.when(F.min(name) < F.max(name), index) for index, name in enumerate(features)]
     varying = F.array_compact(F.array(*if_varying))
-    groups = materialize(counts.groupBy("key").agg(F.count("*").alias("cells"), varying.alias("varying")))
+    groups = counts.groupBy("key").agg(F.count("*").alias("cells"), varying.alias("varying"))
     is_small, bundles = size <= min(BUNDLE_CELLS, rows_per_task(spark)), F.ceil(size / BUNDLE_CELLS)
-    small_cells, large_bundles = groups.agg(F.sum(F.when(is_small, size)), F.sum(F.when(~is_small, bundles))).first()
+    work = F.sum(F.when(is_small, size)), F.sum(F.when(~is_small, bundles))
+    groups, (small_cells, large_bundles) = materialize_with(groups, *work)
     few = not cells.keys or fits_broadcast(groups)
     counts = join_lookup(counts, groups, ["key"], small=few)
     # Constant features are left out of the hash, so that adding one changes nothing.

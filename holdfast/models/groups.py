@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import fits_broadcast, join_lookup
+from holdfast.operators.joins import join_lookup, measured
 from holdfast.runtime import materialize, rows_per_task
 
 _FEW_GROUPS = 16
@@ -26,10 +26,10 @@ class SizedGroups:
 
         Only the keys of large groups are collected: at most one for every task's worth of rows.
         """
-        sizes = materialize(rows.groupBy(key).agg(F.count("*").alias("group_rows")))
+        sizes, _, few = measured(rows.groupBy(key).agg(F.count("*").alias("group_rows")))
         is_large = F.col("group_rows") > rows_per_task(rows.sparkSession)
         large_keys = sorted(row[key] for row in sizes.where(is_large).collect())
-        rows = join_lookup(rows, sizes, [key], small=fits_broadcast(sizes))
+        rows = join_lookup(rows, sizes, [key], small=few)
         return cls(key, rows.where(~is_large), rows.where(is_large), large_keys)
 
     def waves(self, size: int) -> list[tuple[list[int], DataFrame]]:

@@ -1,12 +1,13 @@
 """Joining a large table to a lookup table when a few keys may hold most of its rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from holdfast.runtime import broadcast_bytes, materialize, rows_per_task
+from holdfast.runtime import broadcast_bytes, materialize, materialize_with, rows_per_task
 
 # With this many of the most frequent keys kept out of the shuffle, no other key can hold more
 # than a ten-thousandth of the rows.
@@ -17,6 +18,25 @@ HOT_BYTES = 64 * 2**20
 _WORD_BYTES = 8
 
 
+class Measured(NamedTuple):
+    """A materialized table, the number of its rows, and whether it is ``small`` enough to broadcast."""
+
+    rows: DataFrame
+    row_count: int
+    small: bool
+
+
+def measured(rows: DataFrame) -> Measured:
+    """Materialize a table and measure it in the same pass."""
+    stored, (row_count, size) = materialize_with(rows, F.count("*"), F.sum(row_bytes(rows)))
+    return Measured(stored, row_count, (size or 0) <= broadcast_bytes(rows.sparkSession))
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About the size that each row has in a broadcast."""
+    return _value_bytes(F.struct("*"), rows.schema)
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure a stored or materialized table against the broadcast limit."""
     return _table_bytes(lookup) <= broadcast_bytes(lookup.sparkSession)
@@ -27,7 +47,7 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key, never gathering a hot key in a task.
 
-    The lookup is materialized and measured, unless ``small`` brings the verdict of
+    The lookup is :func:`measured`, unless ``small`` brings that verdict or the one of
     :func:`fits_broadcast` along. A small one is broadcast. Otherwise the rows of the most frequent
     keys stay where they are and meet a broadcast of just their lookup rows, and only the remaining
     rows are shuffled; ``rows`` are then read up to three times. ``how`` is ``inner``, ``left``,
@@ -35,8 +55,7 @@ def join_lookup(
     """
     keys = list(keys)
     if small is None:
-        lookup = materialize(lookup)
-        small = fits_broadcast(lookup)
+        lookup, _, small = measured(lookup)
     if small:
         return rows.join(F.broadcast(lookup), keys, how)
 
@@ -44,12 +63,12 @@ def join_lookup(
     key_hash = F.xxhash64(*keys)
     frequent = rows.groupBy(key_hash.alias("_hot_key")).count()
     frequent = frequent.where(F.col("count") > rows_per_task(rows.sparkSession))
-    hot = materialize(frequent.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot_key"))
+    hot, hot_keys, _ = measured(frequent.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot_key"))
 
     def by_heat(table: DataFrame, side: str) -> DataFrame:
         return table.join(F.broadcast(hot), key_hash == hot["_hot_key"], side)
 
-    if hot.isEmpty() or _table_bytes(by_heat(lookup, "left_semi")) > HOT_BYTES:
+    if not hot_keys or _table_bytes(by_heat(lookup, "left_semi")) > HOT_BYTES:
         return rows.join(lookup, keys, how)
     hot_rows = by_heat(rows, "left_semi").join(F.broadcast(by_heat(lookup, "left_semi")), keys, how)
     return hot_rows.unionByName(by_heat(rows, "left_anti").join(lookup, keys, how))
@@ -70,7 +89,7 @@ def with_total(rows: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def _table_bytes(rows: DataFrame) -> int:
-    return rows.agg(F.sum(_value_bytes(F.struct("*"), rows.schema))).first()[0] or 0
+    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:

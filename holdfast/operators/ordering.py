@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.runtime import materialize, rows_per_task
+from holdfast.runtime import materialize, materialize_with, rows_per_task
 
 
 def counter_blocks(counter: str) -> list[Column]:
@@ -81,13 +81,13 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
     """Number each group's rows from 0 by a column of any type that has no ties."""
-    rows = materialize(rows)
+    rows, (row_count,) = materialize_with(rows, F.count("*"))
     limit = rows_per_task(rows.sparkSession)
     one = {name: F.lit(1)}
-    if largest_group(rows, keys) <= limit:
+    if row_count <= limit or largest_group(rows, keys) <= limit:
         return with_preceding(rows, keys, [order], [], sums=one)
     # Range boundaries come from a sample, so the ranges are frozen before they are read twice.
-    ranges = rows.repartitionByRange(math.ceil(rows.count() / limit), *keys, order)
+    ranges = rows.repartitionByRange(math.ceil(row_count / limit), *keys, order)
     ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     return with_preceding(ranges, keys, [order], [F.col("_range")], sums=one).drop("_range")
 

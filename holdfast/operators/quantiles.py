@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import value_cell
-from holdfast.operators.joins import fits_broadcast, join_lookup
+from holdfast.operators.joins import join_lookup, measured
 from holdfast.operators.ordering import largest_group
 from holdfast.runtime import materialize, rows_per_task
 
@@ -58,10 +58,9 @@ def column_quantiles(
         return by_counting(rows)
     if sizes is None:
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
-    large = materialize(sizes.where(F.col("row_count") > rows_per_task(rows.sparkSession)).select(*keys))
-    if large.isEmpty():
+    large, n_large, few = measured(sizes.where(F.col("row_count") > rows_per_task(rows.sparkSession)).select(*keys))
+    if not n_large:
         return by_sorting(rows)
-    few = fits_broadcast(large)
     small_rows, large_rows = (join_lookup(rows, large, keys, side, few) for side in ("left_anti", "left_semi"))
     return by_sorting(small_rows).unionByName(by_counting(large_rows))
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.draws import uniform
 from holdfast.functions.numbers import HUGE_INTEGER, whole_quotient
-from holdfast.operators.joins import fits_broadcast, join_lookup
+from holdfast.operators.joins import join_lookup, measured, row_bytes
 from holdfast.operators.ordering import with_preceding
-from holdfast.runtime import materialize, rows_per_task, task_count
+from holdfast.runtime import broadcast_bytes, materialize, materialize_with, rows_per_task, task_count
 
 SEED = 42
 TEST_SHARE = 0.3
@@ -46,12 +46,13 @@ def stratify(
     """
     group, count, lot = [*keys, stratum], F.col("count"), F.xxhash64(F.lit(seed), "_hash")
     hashed = rows.withColumn("_hash", _row_hash([*keys, row_id] if row_id else rows.columns))
-    hashes = materialize(hashed.groupBy(*group, "_hash").count())
-    total, copies, most = hashes.agg(F.sum(count), F.sum(F.when(count > 1, count)), F.max(count)).first()
+    hashes = hashed.groupBy(*group, "_hash").count()
+    of_repeated = (F.sum(F.when(count > 1, amount)) for amount in (count, row_bytes(hashes)))
+    hashes, (total, most, copies, repeated_bytes) = materialize_with(hashes, F.sum(count), F.max(count), *of_repeated)
     if copies:
         # Each of several equal rows draws a lot of its own.
         repeated, identity = hashes.where(count > 1), [*group, "_hash"]
-        few = fits_broadcast(repeated)
+        few = repeated_bytes <= broadcast_bytes(rows.sparkSession)
         singles, repeats = (join_lookup(hashed, repeated, identity, how, few) for how in ("left_anti", "left_semi"))
         repeats = _numbered_copies(repeats.select(*rows.columns), copies, most)
         repeats = repeats.select(*rows.columns, _row_hash(["_copy", *rows.columns]).alias("_hash"))
@@ -59,9 +60,12 @@ def stratify(
         hashes = hashes.where(count == 1).select(*identity).unionByName(repeats.select(*identity))
 
     lots = hashes.select(*group, lot.alias("_lot"), F.floor(lot / 2.0**64 * math.isqrt(total or 0)).alias("_range"))
-    ranges = materialize(lots.groupBy(*group, "_range").count())
+    ranges, range_count, ranges_fit = measured(lots.groupBy(*group, "_range").count())
+    if range_count <= rows_per_task(rows.sparkSession):
+        # In one partition, the many small steps on these counts need no shuffle.
+        ranges = ranges.coalesce(1)
     # Both lookups below have one row per stratum, so they fit wherever the ranges do.
-    few = fits_broadcast(ranges) or None
+    few = ranges_fit or None
     last_ranges = _last_ranges(ranges, stratum, keys, Fraction(str(share)), total or 0)
     close_calls = join_lookup(lots, last_ranges, [*group, "_range"], small=few)
     ranked = close_calls.withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy("_lot")))

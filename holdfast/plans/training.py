@@ -17,6 +17,7 @@ from holdfast.features import (
     complete_rows,
     has_label,
     label_counts,
+    label_totals,
     labelled_features,
     mark_newest,
 )
@@ -29,7 +30,7 @@ from holdfast.operators.encoding import apply_codes, fit_codes, flag_counts
 from holdfast.operators.metrics import CONFUSION_CELLS, evaluate, roc_area
 from holdfast.operators.split import SEED, TEST_SHARE, in_test_side, stratify
 from holdfast.plans.encoding import IMPORTANCE_FOREST, store_encoded
-from holdfast.runtime import concurrently, materialize, small_frame
+from holdfast.runtime import concurrently, materialize, materialize_with, small_frame
 from holdfast.sources.schemas import FOREST, LOGISTIC, METRIC_COLUMNS, PREDICTOR_COLUMNS
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
@@ -97,8 +98,7 @@ def logistic_fit(spark: SparkSession, data_dir: str, output_dir: str | None = No
     is nothing to fit, and there are no rows.
     """
     workspace = Workspace.open(spark, output_dir)
-    features = materialize(_features_for("full_logistic", data_dir, workspace))
-    counts = label_counts(features)
+    features, counts = materialize_with(_features_for("full_logistic", data_dir, workspace), *label_totals())
     if not all(counts):
         return small_frame(spark, [], "feature_name string, odds_ratio double, train_rows bigint")
     model = workspace.replace("full_logistic_model", fit_logistic(features, FEATURES))

@@ -10,7 +10,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -74,6 +74,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize`, and the values of some aggregates over all rows, which so cost no pass of their own.
+
+    The tasks that store the rows take the ``totals``, and each counts once however often it is tried.
+    """
+    observation, named = Observation(), {f"total_{place}": total for place, total in enumerate(totals)}
+    stored = materialize(rows.observe(observation, *(total.alias(name) for name, total in named.items())))
+    values = observation.get
+    return stored, [values[name] for name in named]
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that is small by its nature, and fail rather than cut it if it is not."""
     collected = rows.limit(limit + 1).collect()

@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import association, cleaning, distributions, profile
 from holdfast.operators.encoding import Bins, apply_codes, fit_codes, flag_counts
-from holdfast.operators.joins import join_lookup
+from holdfast.operators.joins import fits_broadcast, join_lookup, measured
 from holdfast.operators.metrics import estimate_roc_area, evaluate, roc_area
 from holdfast.operators.ordering import counter_blocks, number_rows, with_preceding
 from holdfast.operators.quantiles import column_quantiles, equal_count_edges, exact_quantiles, value_counts
-from holdfast.runtime import ROWS_PER_TASK_SETTING, collect_bounded, small_frame
+from holdfast.runtime import (
+    BROADCAST_BYTES_SETTING,
+    ROWS_PER_TASK_SETTING,
+    collect_bounded,
+    materialize_with,
+    small_frame,
+)
 from tests.support import all_pairs_area, assert_same_rows, settings
 
 
@@ -30,6 +36,31 @@ def test_a_lookup_too_large_to_broadcast_joins_like_any_other(spark, as_if_huge,
     assert_same_rows(join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
+def test_totals_are_taken_by_the_job_that_stores_the_rows(spark):
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    rows, totals = materialize_with(spark.range(0, 100, numPartitions=4), F.count("*"), F.sum("id"), F.max("id"))
+    assert len(set(tracker.getJobIdsForGroup()) - earlier) <= 1
+    assert totals == [100, 4950, 99]
+    assert_same_rows(rows, spark.range(100))
+
+
+def test_a_table_is_measured_as_empty_whenever_spark_finds_that_out(spark):
+    numbers = spark.range(50)
+    none = numbers.where("id % 2 = 3")
+    for rows in (numbers.limit(0), doubles(spark, []), none, none.distinct(), none.distinct().join(numbers, "id")):
+        stored, row_count, small = measured(rows)
+        assert (stored.collect(), row_count, small) == ([], 0, True)
+
+
+@pytest.mark.parametrize("limit, fits", [(3000, False), (4000, True)])
+def test_nested_values_count_towards_the_broadcast_limit(spark, limit, fits):
+    listed = [(["x" * 1000, None], {"bytes": b"y" * 2000}), (None, None)]
+    rows = small_frame(spark, listed, "`a.b` array<string>, inner struct<bytes: binary>")
+    with settings(spark, {BROADCAST_BYTES_SETTING: str(limit)}):
+        assert measured(rows)[1:] == (2, fits) and fits_broadcast(rows) == fits
+
+
 def test_rows_of_a_hot_key_stay_spread_over_tasks(spark, as_if_huge):
     half_hot = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
     rows = spark.range(0, 4000, numPartitions=4).withColumn("id", half_hot)
