@@ -1,94 +1,212 @@
 """Checking JSON values against JSON Schemas with Spark's variant functions; both may differ from row to row.
 
-The keywords understood are ``type``, ``enum``, ``required``, ``properties``, ``additionalProperties``,
-``items`` and the bounds in :data:`BOUNDS`. Others are ignored, as the standard does with unknown ones.
+The schemas are first searched for the keywords that they use at each level, and the expression that
+checks the values holds only those. A keyword of :data:`UNCHECKED` is reported wherever it applies, so
+that no value passes because a rule was skipped. Annotations such as ``description`` and ``format`` and
+unknown keywords are ignored, as in the standard. A ``$ref`` must point into its own schema, and a
+``pattern`` is read as a Java regular expression; if it is none, or the pointer leads nowhere, the value fails.
 """
 
+from collections.abc import Callable, Sequence, Set
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The keywords for the least and the greatest size of each type.
-BOUNDS = {"number": ("minimum", "maximum"), "string": ("minLength", "maxLength"), "array": ("minItems", "maxItems")}
+from holdfast.runtime import materialize_with
 
+# A property, an alternative and a reference each take a level.
+MAX_LEVELS = 16
+# The keywords for the least and the greatest size of each type.
+BOUNDS = {
+    "number": ("minimum", "maximum"),
+    "string": ("minLength", "maxLength"),
+    "array": ("minItems", "maxItems"),
+    "object": ("minProperties", "maxProperties"),
+}
+# The keywords that count how many of their schemas a value fits, each with the test of that count.
+CHOICES = {"anyOf": lambda fits: fits > 0, "oneOf": lambda fits: fits == 1, "not": lambda fits: fits == 0}
+# The standard's other keywords that restrict values: those that are checked, and those that are not.
+CHECKED = """type enum const required exclusiveMinimum exclusiveMaximum multipleOf pattern uniqueItems
+    properties additionalProperties prefixItems items allOf $ref""".split()
+UNCHECKED = """if contains patternProperties propertyNames dependencies dependentRequired dependentSchemas
+    additionalItems unevaluatedItems unevaluatedProperties $dynamicRef $recursiveRef""".split()
+
+_KEYWORDS = [*CHECKED, *CHOICES, *(name for pair in BOUNDS.values() for name in pair), *UNCHECKED]
 _TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 _MEMBERS = "map<string, variant>"
 _ELEMENTS = "array<variant>"
 
 
-def nesting(schemas: DataFrame) -> int:
-    """How many levels of values inside values the deepest of the variants in column ``schema`` describes."""
-    schema, depth = F.col("schema"), -1
+def outline(schemas: DataFrame, max_levels: int = MAX_LEVELS) -> list[set[str]]:
+    """The keywords that the JSON texts in column ``schema`` use, for each level of schemas inside schemas.
+
+    A schema that refers to itself has no last level. What lies below ``max_levels`` is reported as ``too deep``.
+    """
+    schema, root, levels = F.try_parse_json("schema"), F.try_parse_json("root"), []
+    usage = [F.bool_or(F.array_contains("names", name)) for name in _KEYWORDS]
     inner = F.concat(
         F.map_values(F.coalesce(_keyword(schema, "properties", _MEMBERS), F.create_map())),
-        F.array(_keyword(schema, "additionalProperties"), _keyword(schema, "items")),
+        *(_applied(schema, name, root) for name in ("additionalProperties", "items", "allOf", "$ref", *CHOICES)),
+        _leading_items(schema),
     )
-    while not (schemas := schemas.where(schema.isNotNull())).isEmpty():
-        schemas, depth = schemas.select(F.explode(inner).alias("schema")), depth + 1
-    return max(depth, 0)
-
-
-def violations(value: Column, schema: Column, depth: int) -> Column:
-    """An array with a text like ``$.stops[2]: type`` for each keyword that fails, down to ``depth`` levels."""
-    return _violations_of_all(F.array(_node(F.lit("$"), value, schema)), depth)
-
-
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    """A value with its schema, and with its JSON type worked out once for all keywords."""
+    schemas = schemas.select("schema", F.col("schema").alias("root"))
+    while len(levels) < max_levels:
+        named = schemas.where(schema.isNotNull()).distinct().withColumn("names", F.json_object_keys("schema"))
+        named = named.withColumn("inner", F.transform(F.array_compact(inner), lambda each: F.to_json(each)))
+        schemas, (deeper, *is_used) = materialize_with(named, F.sum(F.array_size("inner")), *usage)
+        levels.append({name for name, used in zip(_KEYWORDS, is_used) if used})
+        if not deeper:
+            break
+        schemas = schemas.select(F.explode("inner").alias("schema"), "root")
+    return levels
+
+
+def violations(value: Column, schema: Column, levels: Sequence[Set[str]]) -> Column:
+    """An array with a text like ``$.stops[2]: type`` for each failing keyword; ``levels`` is the :func:`outline`."""
+    return _with(_node(F.lit("$"), value, schema), lambda node: _violations(node, schema, levels))
+
+
+def _violations(node: Column, root: Column, levels: Sequence[Set[str]]) -> Column:
+    def named(failures: dict[str, Column]) -> Column:
+        texts = [F.when(test, F.concat(node["path"], F.lit(f": {name}"))) for name, test in failures.items()]
+        return F.array_compact(F.array(*texts))
+
+    if not levels:
+        return named({"too deep": node["schema"].isNotNull()})
+    used, *deeper = levels
+    failures = {name: test for name, test in _failures(node, root).items() if name in used}
+    failures |= {f"{name} is not checked": _has(node["schema"], name) for name in UNCHECKED if name in used}
+    own = named({"not allowed": ~node["schema"].try_cast("boolean"), **failures})
+    children = _children(node, root, used)
+    if not children:
+        return own
+
+    def judged(child: Column) -> Column:
+        return F.struct(child["via"].alias("via"), _violations(child, root, deeper).alias("found"))
+
+    def merged(outcomes: Column) -> Column:
+        def fails(name: str) -> Column:
+            fitting = F.filter(outcomes, lambda each: (each["via"] == name) & (F.array_size(each["found"]) == 0))
+            return _has(node["schema"], name) & ~CHOICES[name](F.array_size(fitting))
+
+        def passed_up(outcome: Column) -> Column:
+            """An alternative may fail, but not go unchecked."""
+            is_binding = ~outcome["via"].isin(*CHOICES)
+            return F.filter(outcome["found"], lambda text: is_binding | text.rlike("(too deep|not checked)$"))
+
+        choices = named({name: fails(name) for name in CHOICES if name in used})
+        return F.concat(choices, F.flatten(F.transform(outcomes, passed_up)))
+
+    outcomes = F.transform(F.concat(*children), judged)
+    return F.concat(own, _with(outcomes, merged) if used & CHOICES.keys() else F.flatten(outcomes["found"]))
+
+
+def _node(path: Column, value: Column, schema: Column, via: str = "") -> Column:
+    """A value with its JSON type, its schema, and the keyword ``via`` which that applies to the same value again."""
     types = F.create_map(*(F.lit(part) for pair in _TYPE_BY_FIRST_CHARACTER.items() for part in pair))
     kind = F.coalesce(F.try_element_at(types, F.substring(F.to_json(value), 1, 1)), F.lit("number"))
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"), kind.alias("kind"))
-
-
-def _violations_of_all(nodes: Column, depth: int) -> Column:
-    def of_one(node: Column) -> Column:
-        named = [F.when(test, F.concat(node["path"], F.lit(f": {name}"))) for name, test in _failures(node).items()]
-        own = F.array_compact(F.array(*named))
-        return F.concat(own, _violations_of_all(_children(node), depth - 1)) if depth else own
-
-    return F.flatten(F.transform(nodes, of_one))
+    fields = {"path": path, "value": value, "schema": schema, "kind": kind, "via": F.lit(via)}
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
-def _children(node: Column) -> Column:
+def _children(node: Column, root: Column, used: Set[str]) -> list[Column]:
+    """Arrays of the next level's nodes: the value under further schemas, its members and its elements."""
     path, value, schema = node["path"], node["value"], node["schema"]
 
+    def again(name: str) -> Column:
+        return F.transform(_applied(schema, name, root), lambda other: _node(path, value, other, name))
+
     def member(entry: Column) -> Column:
         listed = F.try_element_at(_keyword(schema, "properties", _MEMBERS), entry["key"])
         own_schema = F.coalesce(listed, _keyword(schema, "additionalProperties"))
         return _node(F.concat_ws(".", path, entry["key"]), entry["value"], own_schema)
 
     def element(item: Column, place: Column) -> Column:
-        return _node(F.concat(path, F.lit("["), place.cast("string"), F.lit("]")), item, _keyword(schema, "items"))
+        own_schema = F.coalesce(F.get(_leading_items(schema), place), _keyword(schema, "items"))
+        return _node(F.concat(path, F.lit("["), place.cast("string"), F.lit("]")), item, own_schema)
 
-    return (
-        F.when(node["kind"] == "object", F.transform(F.map_entries(value.try_cast(_MEMBERS)), member))
-        .when(node["kind"] == "array", F.transform(value.try_cast(_ELEMENTS), element))
-        .otherwise(F.array())
-    )
+    def if_of_type(kind: str, nodes: Column) -> Column:
+        return F.when(node["kind"] == kind, nodes).otherwise(F.array())
+
+    children = [again(name) for name in ("allOf", "$ref", *CHOICES) if name in used]
+    if used & {"properties", "additionalProperties"}:
+        children.append(if_of_type("object", F.transform(F.map_entries(value.try_cast(_MEMBERS)), member)))
+    if used & {"prefixItems", "items"}:
+        children.append(if_of_type("array", F.transform(value.try_cast(_ELEMENTS), element)))
+    return children
 
 
-def _failures(node: Column) -> dict[str, Column]:
+def _failures(node: Column, root: Column) -> dict[str, Column]:
     """For each keyword, a test that is true if the node's schema has it and its value fails it."""
     value, schema, kind = node["value"], node["schema"], node["kind"]
-    number = value.try_cast("double")
+    number, text = value.try_cast("double"), value.try_cast("string")
+    elements, names = value.try_cast(_ELEMENTS), F.map_keys(value.try_cast(_MEMBERS))
 
     def is_of_type(name: Column) -> Column:
         return (name == kind) | ((name == "integer") & (kind == "number") & (number % 1 == 0))
 
     allowed = F.coalesce(_keyword(schema, "type", "array<string>"), F.array(_keyword(schema, "type", "string")))
-    missing = F.array_except(_keyword(schema, "required", "array<string>"), F.map_keys(value.try_cast(_MEMBERS)))
+    # Decimals go first, since 0.3 is no multiple of 0.1 among doubles.
+    rests = [F.try_mod(value.try_cast(to), _keyword(schema, "multipleOf", to)) for to in ("decimal(38, 18)", "double")]
+    # Matching with a broken pattern would end the job. Compiling it first gives null instead.
+    pattern = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), _keyword(schema, "pattern", "string"))
+    different = F.array_distinct(F.transform(elements, _comparable))
     failures = {
-        "not allowed": ~schema.try_cast("boolean"),
         "type": ~F.exists(allowed, is_of_type),
-        "enum": ~F.exists(_keyword(schema, "enum", _ELEMENTS), lambda option: F.to_json(option) == F.to_json(value)),
-        "required": (kind == "object") & (F.array_size(missing) > 0),
+        "enum": ~F.array_contains(F.transform(_keyword(schema, "enum", _ELEMENTS), _comparable), _comparable(value)),
+        "const": _comparable(_keyword(schema, "const")) != _comparable(value),
+        "required": (kind == "object") & (F.array_size(F.array_except(_required(schema), names)) > 0),
+        "exclusiveMinimum": (kind == "number") & (number <= _keyword(schema, "exclusiveMinimum", "double")),
+        "exclusiveMaximum": (kind == "number") & (number >= _keyword(schema, "exclusiveMaximum", "double")),
+        "multipleOf": (kind == "number") & (F.coalesce(*rests) != 0),
+        "pattern": (kind == "string") & _has(schema, "pattern") & ~F.rlike(text, pattern).eqNullSafe(True),
+        "uniqueItems": _keyword(schema, "uniqueItems", "boolean") & (F.array_size(different) < F.array_size(elements)),
+        "$ref": _has(schema, "$ref") & _referred(schema, root).isNull(),
     }
-    length, count = F.length(value.try_cast("string")), F.array_size(value.try_cast(_ELEMENTS))
-    for name, size in (("number", number), ("string", length), ("array", count)):
-        least, greatest = BOUNDS[name]
-        failures[least] = (kind == name) & (_keyword(schema, least, "double") > size)
-        failures[greatest] = (kind == name) & (_keyword(schema, greatest, "double") < size)
+    sizes = {"number": number, "string": F.length(text), "array": F.array_size(elements), "object": F.array_size(names)}
+    for name, (least, greatest) in BOUNDS.items():
+        failures[least] = (kind == name) & (_keyword(schema, least, "double") > sizes[name])
+        failures[greatest] = (kind == name) & (_keyword(schema, greatest, "double") < sizes[name])
     return failures
 
 
+def _applied(schema: Column, name: str, root: Column) -> Column:
+    """The schemas that a keyword brings in, as an array that is empty without it."""
+    if name in ("allOf", "anyOf", "oneOf"):
+        return F.coalesce(_keyword(schema, name, _ELEMENTS), F.array())
+    return F.array_compact(F.array(_referred(schema, root) if name == "$ref" else _keyword(schema, name)))
+
+
+def _referred(schema: Column, root: Column) -> Column:
+    """What a ``$ref`` such as ``#/$defs/Stop`` points to in ``root``, or null."""
+    pointer = F.try_url_decode(F.replace(_keyword(schema, "$ref", "string"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(F.regexp_replace(pointer, "/([^/]+)", '["$1"]'), r'\["(\d{1,9})"\]', "[$1]")
+    path = F.replace(F.replace(F.overlay(path, F.lit("$"), 1), F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+    return F.try_variant_get(root, F.when(pointer.rlike(r'\A#(/[^/"?]+)*\z'), path), "variant")
+
+
+def _leading_items(schema: Column) -> Column:
+    """The schemas of an array's first elements, which drafts before 2020 list under ``items``."""
+    return F.coalesce(_keyword(schema, "prefixItems", _ELEMENTS), _keyword(schema, "items", _ELEMENTS), F.array())
+
+
+def _required(schema: Column) -> Column:
+    return _keyword(schema, "required", "array<string>")
+
+
+def _comparable(value: Column) -> Column:
+    """A value as text with sorted keys. A whole number that was written with an exponent loses its ``.0``."""
+    return F.regexp_replace(F.to_json(value), r"\.0\z", "")
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _has(schema: Column, name: str) -> Column:
+    return _keyword(schema, name).isNotNull()
+
+
 def _keyword(schema: Column, name: str, kind: str = "variant") -> Column:
-    return F.try_variant_get(schema, f"$.{name}", kind)
+    return F.try_variant_get(schema, f'$["{name}"]', kind)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.json_schema import nesting, violations
+from holdfast.llm.json_schema import MAX_LEVELS, outline, violations
 from holdfast.llm.rows import with_row_numbers
 from holdfast.operators.joins import fits_broadcast, join_lookup
 from holdfast.runtime import materialize
@@ -24,10 +24,11 @@ _JSON_OPTIONS = {"ignoreNullFields": "true"}
 _DEPENDENCIES_PER_ROW = 128
 
 
-def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
+def link_tool_calls(messages: DataFrame, tools: DataFrame, schema_levels: int = MAX_LEVELS) -> DataFrame:
     """For every message: ``conv_id``, ``role``, ``call_id``, its ``place``, its ``json`` and its ``problems``.
 
-    ``tools`` has a row per ``tool`` with the JSON Schema of its arguments in ``schema``.
+    ``tools`` has a row per ``tool`` with the JSON Schema of its arguments in ``schema``; see
+    :mod:`holdfast.llm.json_schema` for the keywords. Arguments that reach below ``schema_levels`` are reported.
 
     Sorting by ``place`` orders a conversation: by turn, null last; within a turn plain messages, then
     the calls that wait for none of that turn, their results, the calls that waited for these, and so
@@ -38,10 +39,12 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     null or no JSON, such as those with a key twice, are kept as ``raw_arguments``. If calls or results
     share an id the first counts; a null id links nothing. Null is a ``conv_id`` like any other.
     """
-    return _linked(messages, _links(messages), tools)
+    return _linked(messages, _links(messages), tools, schema_levels)
 
 
-def format_conversations(messages: DataFrame, tools: DataFrame, max_messages: int = 1000) -> DataFrame:
+def format_conversations(
+    messages: DataFrame, tools: DataFrame, max_messages: int = 1000, schema_levels: int = MAX_LEVELS
+) -> DataFrame:
     """Each conversation as a canonical ``json`` array of its messages, in the order of :func:`link_tool_calls`.
 
     The other columns are ``conv_id``, ``part``, ``n_messages``, ``n_calls`` and the ``problems``, each
@@ -49,7 +52,7 @@ def format_conversations(messages: DataFrame, tools: DataFrame, max_messages: in
     that no row and no task grows with it. Repeated rows count once, and no rows give no rows.
     """
     links = _links(messages)
-    in_parts = _with_parts(_linked(messages, links, tools), messages, links, max_messages)
+    in_parts = _with_parts(_linked(messages, links, tools, schema_levels), messages, links, max_messages)
     message = F.struct("place", "role", "call_id", "json", "problems")
     gathered = in_parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(message)).alias("messages"))
 
@@ -66,11 +69,11 @@ def format_conversations(messages: DataFrame, tools: DataFrame, max_messages: in
     )
 
 
-def _linked(messages: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
+def _linked(messages: DataFrame, links: DataFrame, tools: DataFrame, schema_levels: int) -> DataFrame:
     tool_rows, plain_rows = _placed(messages, links)
     is_call, is_result = F.col("role").eqNullSafe(CALL), F.col("role").eqNullSafe(RESULT)
     schemas = materialize(tools.groupBy("tool").agg(F.max("schema").alias("schema")))
-    depth = nesting(schemas.select(F.try_parse_json("schema").alias("schema")))
+    levels = outline(schemas, schema_levels)
 
     tool_rows = join_lookup(tool_rows, schemas, ["tool"], "left")
     parsed = {"value": F.when(is_call, F.try_parse_json("arguments")), "schema": F.try_parse_json("schema")}
@@ -86,7 +89,7 @@ def _linked(messages: DataFrame, links: DataFrame, tools: DataFrame) -> DataFram
         "no call": is_result & F.col("call").isNull(),
         "duplicate result": is_result & F.col("result").isNotNull() & ~is_first_result,
     }
-    invalid = F.when(F.isnull("value"), F.array()).otherwise(violations(F.col("value"), F.col("schema"), depth))
+    invalid = F.when(F.isnull("value"), F.array()).otherwise(violations(F.col("value"), F.col("schema"), levels))
     problems = F.concat(F.array_compact(F.array(*(F.when(test, name) for name, test in faults.items()))), invalid)
     tool_json = F.struct(
         F.when(is_call & (F.array_size("after") > 0), F.col("after")).alias("after"),

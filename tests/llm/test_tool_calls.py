@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.llm import tool_calls
-from holdfast.llm.json_schema import nesting, violations
+from holdfast.llm.json_schema import outline, violations
 from holdfast.llm.tool_calls import CALL, RESULT, format_conversations, link_tool_calls
 from holdfast.runtime import small_frame
 from tests.llm.corpus import bag, with_clashing_columns
@@ -46,6 +46,14 @@ def tools(spark):
     return small_frame(spark, [("any", "{}"), ("route", json.dumps(ROUTE)), (None, None)], "tool string, schema string")
 
 
+def checked(spark, cases, **limits):
+    """The outline of the (schema, JSON text, ...) cases, and each case's schema and text with its violations."""
+    rows = small_frame(spark, [(json.dumps(schema), text) for schema, text, *_ in cases], "schema string, text string")
+    levels = outline(rows, **limits)
+    found = rows.select(violations(F.parse_json("text"), F.parse_json("schema"), levels)).collect()
+    return levels, [(schema, text, problems) for (schema, text, *_), (problems,) in zip(cases, found, strict=True)]
+
+
 def test_every_keyword_is_checked_at_every_level(spark):
     expected = {
         '{"seats": 2.0, "mode": null, "note": null, "stops": [{"city": "Åre", "x": 1}]}': [],
@@ -58,10 +66,63 @@ def test_every_keyword_is_checked_at_every_level(spark):
         '{"stops": [{"city": null}]}': ["$.stops[0].city: type"],
         "[1]": ["$: type"],
     }
-    rows = small_frame(spark, [(text, json.dumps(ROUTE)) for text in expected], "text string, schema string")
-    rows = rows.withColumn("schema", F.parse_json("schema"))
-    assert nesting(rows) == 3
-    assert dict(rows.select("text", violations(F.parse_json("text"), F.col("schema"), 3)).collect()) == expected
+    levels, found = checked(spark, [(ROUTE, text) for text in expected])
+    assert len(levels) == 4 and levels[-1] == {"type", "minLength"}
+    assert {text: problems for _, text, problems in found} == expected
+
+
+def test_each_rule_accepts_one_value_and_refuses_another(spark):
+    rules = [
+        ("const", {"a": 1, "b": [None]}, '{"b": [null], "a": 1.0}', '{"a": 1}'),
+        ("const", None, "null", "0"),
+        ("enum", [100], "1e2", '"100"'),
+        ("exclusiveMinimum", 0, "0.001", "0"),
+        ("exclusiveMaximum", 5, '"7"', "5"),
+        ("multipleOf", 0.1, "0.3", "0.35"),
+        ("pattern", "^[A-Z]{3}$", '"OSL"', '"Oslo"'),
+        ("pattern", "(broken", "7", '"any text"'),
+        ("uniqueItems", True, '[1, "1", true]', '[{"a": 1, "b": 2}, {"b": 2, "a": 1}]'),
+        ("minProperties", 1, "[]", "{}"),
+        ("maxProperties", 1, '{"a": 1}', '{"a": 1, "b": null}'),
+        ("anyOf", [{"type": "null"}, STOP], '{"city": "Au"}', '{"city": "A"}'),
+        ("oneOf", [{"type": "integer"}, {"minimum": 2}], "2.5", "3"),
+        ("not", {"type": "string"}, "1", '"1"'),
+    ]
+    cases = [({name: rule}, sound, []) for name, rule, sound, _ in rules]
+    cases += [({name: rule}, faulty, [f"$: {name}"]) for name, rule, _, faulty in rules]
+    assert checked(spark, cases)[1] == cases
+
+
+def test_references_are_followed_and_no_rule_is_skipped_in_silence(spark):
+    pair, faulty = [{"type": "integer"}, {"type": "string"}], ["$[1]: type"]
+    escaped = {"$defs": {"a/b c": {"allOf": [STOP]}}, "$ref": "#/$defs/a~1b%20c/allOf/0"}
+    chain = {"type": "object", "properties": {"next": {"$ref": "#"}}}
+    cases = [
+        ({"prefixItems": pair, "items": False}, "[1, 2, 3]", [*faulty, "$[2]: not allowed"]),
+        ({"items": pair}, "[1, 2, 3]", faulty),
+        ({"allOf": [{"minimum": 2}, {"multipleOf": 2}]}, "1", ["$: minimum", "$: multipleOf"]),
+        (escaped, '{"city": 1}', ["$.city: type"]),
+        *(({"$ref": pointer}, "1", ["$: $ref"]) for pointer in ("#/nowhere", "other.json", '#/"?', "#/%")),
+        (chain, '{"next": {}}', []),
+        (chain, '{"next": 1}', ["$.next: type"]),
+        (chain, '{"next": {"next": {}}}', ["$.next.next: too deep"]),
+        ({"not": {"contains": {}}, "format": "date", "made up": 1}, "[]", ["$: contains is not checked"]),
+    ]
+    assert checked(spark, cases, max_levels=4)[1] == cases
+
+
+def test_calls_are_checked_against_a_schema_that_refers_to_itself(spark):
+    optional_step = {"anyOf": [{"$ref": "#/$defs/Step"}, {"type": "null"}]}
+    step = {"type": "object", "properties": {"code": {"pattern": "^[A-Z]+$"}, "then": optional_step}}
+    schema = json.dumps({"$defs": {"Step": step}, "$ref": "#/$defs/Step"})
+    expected = {
+        '{"code": "A", "then": {"code": "B", "then": null}}': [],
+        '{"code": "a", "then": {"code": "b"}}': ["c: $.code: pattern", "c: $.then: anyOf"],
+    }
+    rows = [row for n, text in enumerate(expected) for row in (call(n, 0, "c", arguments=text), result(n, 0, "c"))]
+    tools = small_frame(spark, [("any", schema)], "tool string, schema string")
+    formatted = format_conversations(small_frame(spark, rows, MESSAGES), tools)
+    assert [row.problems for row in sorted(formatted.collect())] == list(expected.values())
 
 
 def test_the_json_is_canonical_and_made_without_python(spark, tools, capsys):
