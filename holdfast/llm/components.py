@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import fits_broadcast, join_lookup
-from holdfast.runtime import materialize
+from holdfast.operators.joins import join_lookup, measured
+from holdfast.runtime import materialize_with
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,20 +15,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     of its ends (Liu and Tarjan, "Simple concurrent labeling algorithms", 2019). The links never become
     more, paths halve, and a node with very many links is only ever aggregated or looked up.
     """
-    edges = materialize(_edges(links, *map(F.col, links.columns), moved=F.lit(True)))
-    while not edges.where("moved").isEmpty():
-        parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")))
-        small = fits_broadcast(parents)
+    edges, n_moved = _edges(links, *map(F.col, links.columns), moved=F.lit(True))
+    while n_moved:
+        parents, _, small = measured(edges.groupBy("high").agg(F.min("low").alias("parent")))
         for end in ("high", "low"):
             edges = join_lookup(edges, parents.toDF(end, f"{end}_parent"), [end], "left", small)
         is_to_parent = F.col("low") == F.col("high_parent")
         one = F.when(is_to_parent, F.col("high")).otherwise(F.col("high_parent"))
         moved = ~is_to_parent | F.col("low_parent").isNotNull()
-        edges = materialize(_edges(edges, one, F.coalesce("low_parent", "low"), moved))
+        edges, n_moved = _edges(edges, one, F.coalesce("low_parent", "low"), moved)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _edges(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
+def _edges(rows: DataFrame, one: Column, other: Column, moved: Column) -> tuple[DataFrame, int]:
+    """The distinct links between different nodes, materialized, and how many of them have moved."""
     ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     edges = rows.where(one != other).select(*ends, moved.alias("moved"))
-    return edges.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+    distinct = edges.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+    stored, (n_moved,) = materialize_with(distinct, F.count_if("moved"))
+    return stored, n_moved

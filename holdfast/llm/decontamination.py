@@ -9,6 +9,7 @@ the document. A Bloom filter of bounded size keeps nearly all other windows out
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from holdfast.llm.documents import document_key, with_findings
 from holdfast.llm.kernels.templates import NUMBER, PRONOUN, UNIT, WORD, Templates
 from holdfast.llm.kernels.text import slices
 from holdfast.operators.joins import fits_broadcast, join_lookup
-from holdfast.runtime import materialize
+from holdfast.runtime import materialize, materialize_with
 
 # English words that fill slots. Spellings joined by "/" mean the same.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -97,11 +98,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     templates = Templates(rules.window, rules.vocabulary)
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
-    wanted = _windows(items, templates, None, range(rules.min_item_tokens, rules.window))
-    wanted = materialize(wanted.where(F.col("width") == F.least("n_tokens", F.lit(rules.window))))
-    counts = dict(wanted.groupBy("width").count().collect())
-    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(wanted, sum(counts.values())))
-    offered = _windows(docs, templates, sieve, sorted(counts.keys() - {rules.window})).distinct()
+    width, short_widths = F.col("width"), range(rules.min_item_tokens, rules.window)
+    wanted = _windows(items, templates, None, short_widths).where(width == F.least("n_tokens", F.lit(rules.window)))
+    of_each_width = (F.count_if(width == short) for short in short_widths)
+    wanted, (count, *short_counts) = materialize_with(wanted, F.count("*"), *of_each_width)
+    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(wanted, count))
+    offered = _windows(docs, templates, sieve, list(compress(short_widths, short_counts))).distinct()
 
     matches = _matches(offered, wanted, rules.max_holders)
     occurrences = _occurrences(matches, rules.window).withColumn("share", F.col("covered") / F.col("n_tokens"))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from holdfast.llm.kernels.arrays import structs
 from holdfast.llm.kernels.text import SLICE_BYTES, slices
 from holdfast.operators.joins import join_lookup
-from holdfast.runtime import materialize
+from holdfast.runtime import materialize_with
 
 Measure = Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]]
 
@@ -67,10 +67,10 @@ def one_row_each(docs: DataFrame, chosen: DataFrame, key: Column) -> DataFrame:
     the rows of repeated keys are ranked, and the one whose values come first as text is returned.
     """
     n_rows, place = spare_name(), spare_name()
-    chosen = materialize(chosen.withColumnRenamed("n_rows", n_rows))
     is_repeated = F.col(n_rows) > 1
+    chosen, (n_repeated,) = materialize_with(chosen.withColumnRenamed("n_rows", n_rows), F.count_if(is_repeated))
     rows = with_findings(docs, chosen.where(~is_repeated), key, "inner")
-    if not chosen.where(is_repeated).isEmpty():
+    if n_repeated:
         repeats = with_findings(docs, chosen.where(is_repeated), key, "inner")
         in_order = Window.partitionBy(key).orderBy(F.struct(*columns_of(repeats)).cast("string"))
         rows = rows.union(repeats.withColumn(place, F.row_number().over(in_order)).where(F.col(place) == 1).drop(place))

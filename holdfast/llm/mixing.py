@@ -21,7 +21,7 @@ from holdfast.llm.documents import document_key, one_row_each, spare_name, word_
 from holdfast.llm.kernels.arrays import mix
 from holdfast.llm.rows import repeat_rows, with_row_numbers
 from holdfast.operators.joins import join_lookup
-from holdfast.runtime import materialize, small_frame
+from holdfast.runtime import materialize, materialize_with, small_frame
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,8 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     sized = docs.select(document_key("source").alias("key"), "source", word_count(F.col("text")).alias("size"))
     documents = materialize(sized.groupBy("key", "source", "size").agg(F.count("*").alias("n_rows")))
     totals = F.sum(F.col("size") * F.col("n_rows")).alias("source_size"), F.count("*").alias("n_documents")
-    sources = materialize(_with_weights(documents.groupBy("source").agg(*totals), recipe.weights))
+    sources = _with_weights(documents.groupBy("source").agg(*totals), recipe.weights)
+    sources, (most_per_source,) = materialize_with(sources, F.max("n_documents"))
 
     null_safe = F.struct("source")
     targets = _with_targets(sources, recipe).withColumn("of", null_safe).drop("source", "weight")
@@ -81,7 +82,7 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     due = F.when(F.col("size") > 0, F.col("target") / F.col("source_size") * F.col("n_rows")).otherwise(0.0)
     lot = F.xxhash64(F.lit(recipe.seed), "key")
     documents = documents.withColumns({"copies": F.floor(due), "chance": due % 1, "lot": lot})
-    settled = _tournament(documents, _greatest(sources, "n_documents"), recipe.fan_in)
+    settled = _tournament(documents, most_per_source or 0, recipe.fan_in)
     return settled.withColumn("copies", F.col("copies") + (F.col("chance") >= 0.5).cast("long"))
 
 

@@ -23,8 +23,8 @@ from holdfast.llm.documents import document_key, one_row_each, with_measures
 from holdfast.llm.kernels.arrays import group_bounds, ranges, unpack
 from holdfast.llm.kernels.text import split_words
 from holdfast.llm.kernels.trie import Tries
-from holdfast.operators.joins import join_lookup
-from holdfast.runtime import materialize, small_frame, task_count
+from holdfast.operators.joins import join_lookup, measured
+from holdfast.runtime import materialize, materialize_with, small_frame, task_count
 
 BITS = 64
 HASH_SEED = 42
@@ -74,8 +74,7 @@ def hamming_components(fingerprints: DataFrame, max_distance: int, max_trie_size
     if not 0 <= max_distance < BITS // 4:
         raise ValueError(f"max_distance must lie between 0 and {BITS // 4 - 1}")
     spark = fingerprints.sparkSession
-    distinct = materialize(fingerprints.select("fingerprint").distinct())
-    count = distinct.count()
+    distinct, (count,) = materialize_with(fingerprints.select("fingerprint").distinct(), F.count("*"))
     masks = _first_masks(count, max_distance)
     batches = max(math.ceil(count * len(masks) / max_trie_size), 4 * spark.sparkContext.defaultParallelism)
     spread = distinct.repartition(task_count(spark, batches / 16), "fingerprint")
@@ -115,10 +114,10 @@ def _divide_large_tries(members: DataFrame, max_distance: int, max_trie_size: in
     while True:
         members = members.withColumn("trie", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
         sizes = members.groupBy("mask", "trie").count()
-        large = materialize(sizes.where(F.col("count") > max_trie_size).drop("count"))
-        if large.isEmpty():
+        large, n_large, few = measured(sizes.where(F.col("count") > max_trie_size).drop("count"))
+        if not n_large:
             return reduce(DataFrame.unionByName, finished, members)
-        finished.append(join_lookup(members, large, ["mask", "trie"], "left_anti"))
+        finished.append(join_lookup(members, large, ["mask", "trie"], "left_anti", few))
         # How many masks there can be follows from the number of bits, not from the data.
         masks = [(mask, _wider_masks(mask, max_distance, 1)) for (mask,) in large.select("mask").distinct().collect()]
         wider = join_lookup(large, small_frame(members.sparkSession, masks, "mask long, wider array<long>"), ["mask"])

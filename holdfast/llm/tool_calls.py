@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.json_schema import MAX_LEVELS, outline, violations
 from holdfast.llm.rows import with_row_numbers
-from holdfast.operators.joins import fits_broadcast, join_lookup
+from holdfast.operators.joins import Measured, fits_broadcast, join_lookup, measured
 from holdfast.runtime import materialize
 
 CALL, RESULT = "tool_call", "tool_result"
@@ -69,13 +69,13 @@ def format_conversations(
     )
 
 
-def _linked(messages: DataFrame, links: DataFrame, tools: DataFrame, schema_levels: int) -> DataFrame:
+def _linked(messages: DataFrame, links: Measured, tools: DataFrame, schema_levels: int) -> DataFrame:
     tool_rows, plain_rows = _placed(messages, links)
     is_call, is_result = F.col("role").eqNullSafe(CALL), F.col("role").eqNullSafe(RESULT)
-    schemas = materialize(tools.groupBy("tool").agg(F.max("schema").alias("schema")))
+    schemas, _, few = measured(tools.groupBy("tool").agg(F.max("schema").alias("schema")))
     levels = outline(schemas, schema_levels)
 
-    tool_rows = join_lookup(tool_rows, schemas, ["tool"], "left")
+    tool_rows = join_lookup(tool_rows, schemas, ["tool"], "left", few)
     parsed = {"value": F.when(is_call, F.try_parse_json("arguments")), "schema": F.try_parse_json("schema")}
     tool_rows = tool_rows.withColumns(parsed)
     is_first_call, is_first_result = (F.col("stamp").eqNullSafe(F.col(first)) for first in ("call", "result"))
@@ -104,10 +104,10 @@ def _linked(messages: DataFrame, links: DataFrame, tools: DataFrame, schema_leve
     return _described(tool_rows, tool_json, problems).unionByName(_described(plain_rows, plain_json, F.array()))
 
 
-def _placed(messages: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _placed(messages: DataFrame, links: Measured) -> tuple[DataFrame, DataFrame]:
     """The calls and results with their ``links``, and the plain messages. All have their ``place``."""
     rows, is_tool_use = _with_identity(messages), F.coalesce(F.col("role").isin(CALL, RESULT), F.lit(False))
-    tool_rows = join_lookup(rows.where(is_tool_use), links, ["link"], "left", fits_broadcast(links))
+    tool_rows = join_lookup(rows.where(is_tool_use), links.rows, ["link"], "left", links.small)
     turn = F.when((F.col("role") == RESULT) & F.col("call").isNotNull(), F.col("call.turn")).otherwise(F.col("turn"))
     return (
         tool_rows.withColumn("place", _place(turn, F.col("wave"))),
@@ -115,14 +115,14 @@ def _placed(messages: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame
     )
 
 
-def _with_parts(linked: DataFrame, messages: DataFrame, links: DataFrame, max_messages: int) -> DataFrame:
+def _with_parts(linked: DataFrame, messages: DataFrame, links: Measured, max_messages: int) -> DataFrame:
     """Add each message's ``part``. Only the messages of long conversations are placed and numbered for that."""
     conversation = F.struct("conv_id").alias("conversation")
-    long = materialize(messages.groupBy("conv_id").count().where(F.col("count") > max_messages).select(conversation))
-    if long.isEmpty():
+    long = measured(messages.groupBy("conv_id").count().where(F.col("count") > max_messages).select(conversation))
+    if not long.row_count:
         return linked.withColumn("part", F.lit(0).cast("long"))
     messages = messages.select(*MESSAGE_COLUMNS, conversation)
-    of_long = join_lookup(messages, long, ["conversation"], "left_semi", fits_broadcast(long))
+    of_long = join_lookup(messages, long.rows, ["conversation"], "left_semi", long.small)
     tool_places, plain_places = (rows.select(conversation, "place") for rows in _placed(of_long, links))
     places = tool_places.union(plain_places).distinct()
     numbered = with_row_numbers(places, places.columns, "number")
@@ -145,7 +145,7 @@ def _link(call_id: str) -> Column:
     return F.struct("conv_id", F.col(call_id).alias("call_id"))
 
 
-def _links(messages: DataFrame) -> DataFrame:
+def _links(messages: DataFrame) -> Measured:
     """Per ``link``: the stamps of its first ``call`` and ``result``, the call's ``wave``, and ``waits_in_vain``."""
     rows = _with_identity(messages).where(F.col("call_id").isNotNull())
     first = F.min(F.struct(F.col("stamp").alias("call"), "after")).alias("first")
@@ -158,7 +158,7 @@ def _links(messages: DataFrame) -> DataFrame:
 
     calls = calls.join(waves.withColumn("waits", F.lit(True)), "link", "left").join(in_vain, "link", "left")
     calls = calls.withColumn("wave", F.when(F.col("waits"), F.col("wave")).otherwise(0)).drop("after", "waits")
-    return materialize(calls.join(results.hint("shuffle_hash"), "link", "full"))
+    return measured(calls.join(results.hint("shuffle_hash"), "link", "full"))
 
 
 def _open_needs(calls: DataFrame) -> DataFrame:
@@ -176,10 +176,10 @@ def _waves(waiting: DataFrame) -> DataFrame:
     """Kahn's topological sort of every turn: each ``link`` with the ``wave`` that frees it, null if none does."""
     own_turn = F.struct("conv_id", "turn").alias("own_turn")
     sizes = waiting.groupBy("conv_id", "turn").count()
-    large = materialize(sizes.where(F.col("count") > _DEPENDENCIES_PER_ROW).select(own_turn))
-    if large.isEmpty():
+    large, n_large, few = measured(sizes.where(F.col("count") > _DEPENDENCIES_PER_ROW).select(own_turn))
+    if not n_large:
         return _waves_inside_rows(waiting)
-    waiting, few = waiting.select("*", own_turn), fits_broadcast(large)
+    waiting = waiting.select("*", own_turn)
     of_small, of_large = (join_lookup(waiting, large, ["own_turn"], how, few) for how in ("left_anti", "left_semi"))
     return _waves_inside_rows(of_small).unionByName(_waves_across_tasks(of_large))
 
