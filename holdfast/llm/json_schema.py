@@ -35,12 +35,17 @@ _KEYWORDS = [*CHECKED, *CHOICES, *(name for pair in BOUNDS.values() for name in
 _TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 _MEMBERS = "map<string, variant>"
 _ELEMENTS = "array<variant>"
+_NODES = "array<struct<path: string, value: variant, schema: variant, kind: string, via: string>>"
+# Spark resolves nested lambdas one at a time and by default gives up after 100 rounds. A level takes up to 8.
+_ROUNDS_SETTING = "spark.sql.analyzer.maxIterations"
+_ROUNDS_PER_LEVEL = 10
 
 
 def outline(schemas: DataFrame, max_levels: int = MAX_LEVELS) -> list[set[str]]:
     """The keywords that the JSON texts in column ``schema`` use, for each level of schemas inside schemas.
 
     A schema that refers to itself has no last level. What lies below ``max_levels`` is reported as ``too deep``.
+    If the levels need more rounds of analysis than the session allows, its limit is raised.
     """
     schema, root, levels = F.try_parse_json("schema"), F.try_parse_json("root"), []
     usage = [F.bool_or(F.array_contains("names", name)) for name in _KEYWORDS]
@@ -58,6 +63,9 @@ def outline(schemas: DataFrame, max_levels: int = MAX_LEVELS) -> list[set[str]]:
         if not deeper:
             break
         schemas = schemas.select(F.explode("inner").alias("schema"), "root")
+    conf, rounds = schemas.sparkSession.conf, _ROUNDS_PER_LEVEL * (len(levels) + 2)
+    if rounds > int(conf.get(_ROUNDS_SETTING)):
+        conf.set(_ROUNDS_SETTING, rounds)
     return levels
 
 
@@ -126,7 +134,7 @@ def _children(node: Column, root: Column, used: Set[str]) -> list[Column]:
         return _node(F.concat(path, F.lit("["), place.cast("string"), F.lit("]")), item, own_schema)
 
     def if_of_type(kind: str, nodes: Column) -> Column:
-        return F.when(node["kind"] == kind, nodes).otherwise(F.array())
+        return F.when(node["kind"] == kind, nodes).otherwise(_empty(_NODES))
 
     children = [again(name) for name in ("allOf", "$ref", *CHOICES) if name in used]
     if used & {"properties", "additionalProperties"}:
@@ -173,7 +181,7 @@ def _failures(node: Column, root: Column) -> dict[str, Column]:
 def _applied(schema: Column, name: str, root: Column) -> Column:
     """The schemas that a keyword brings in, as an array that is empty without it."""
     if name in ("allOf", "anyOf", "oneOf"):
-        return F.coalesce(_keyword(schema, name, _ELEMENTS), F.array())
+        return F.coalesce(_keyword(schema, name, _ELEMENTS), _empty(_ELEMENTS))
     return F.array_compact(F.array(_referred(schema, root) if name == "$ref" else _keyword(schema, name)))
 
 
@@ -187,7 +195,12 @@ def _referred(schema: Column, root: Column) -> Column:
 
 def _leading_items(schema: Column) -> Column:
     """The schemas of an array's first elements, which drafts before 2020 list under ``items``."""
-    return F.coalesce(_keyword(schema, "prefixItems", _ELEMENTS), _keyword(schema, "items", _ELEMENTS), F.array())
+    return F.coalesce(*(_keyword(schema, name, _ELEMENTS) for name in ("prefixItems", "items")), _empty(_ELEMENTS))
+
+
+def _empty(kind: str) -> Column:
+    """Without its type, an empty array would cost one of the analyzer's limited rounds at every level."""
+    return F.array().cast(kind)
 
 
 def _required(schema: Column) -> Column:
