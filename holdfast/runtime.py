@@ -10,7 +10,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -77,12 +77,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_with(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
     """:func:`materialize`, and the values of some aggregates over all rows, which so cost no pass of their own.
 
-    The tasks that store the rows take the ``totals``, and each counts once however often it is tried.
+    The ``totals`` must be numbers or booleans. The tasks that store the rows take them, and each task
+    counts once however often it is tried.
     """
-    observation, named = Observation(), {f"total_{place}": total for place, total in enumerate(totals)}
-    stored = materialize(rows.observe(observation, *(total.alias(name) for name, total in named.items())))
-    values = observation.get
-    return stored, [values[name] for name in named]
+    # An ``Observation`` would leave the session unserialisable, and with it the MLlib models that refer to it.
+    observed = rows.observe("totals", *(total.alias(f"total_{place}") for place, total in enumerate(totals)))
+    stored = materialize(observed)
+    values = observed._jdf.queryExecution().observedMetrics().apply("totals")
+    return stored, [values.get(place) for place in range(len(totals))]
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -13,7 +13,7 @@ from holdfast.models import forest, newton, serving, trees
 from holdfast.models.cells import BINS, Cells
 from holdfast.models.groups import SizedGroups
 from holdfast.models.logistic import INTERCEPT, fit_and_score_sparse, fit_logistic, fit_logistic_per_group
-from holdfast.runtime import ROWS_PER_TASK_SETTING
+from holdfast.runtime import ROWS_PER_TASK_SETTING, materialize_with
 from tests.support import (
     SMALL_FOREST,
     all_pairs_area,
@@ -65,6 +65,12 @@ def test_logistic_fit_is_the_exact_minimiser_and_agrees_with_mllib(spark):
     assert weights_of(model) == pytest.approx([mllib.intercept, *mllib.coefficients], abs=1e-4)
 
 
+def test_mllib_models_still_score_after_the_session_has_taken_totals(spark):
+    table, (row_count,) = materialize_with(spark.createDataFrame(planted(50, 0)), F.count("*"))
+    vectors = VectorAssembler(inputCols=NAMES, outputCol="features").transform(table)
+    assert len(LogisticRegression(maxIter=2).fit(vectors).transform(vectors).collect()) == row_count == 50
+
+
 def test_running_out_of_iterations_is_reported(spark):
     assert not fit_logistic(spark.createDataFrame(planted(100, 0)), NAMES, max_iterations=2).first().converged
 
