@@ -57,7 +57,8 @@ class LeakRules:
     Matching windows of ``window`` tokens must cover ``min_tokens`` of the item's tokens, or
     ``min_share`` of them. The slots' consistency is the number of different values on the side that
     has fewer, divided by the number of different pairs of values: 1 for a one-to-one renaming.
-    ``min_consistency`` leaves room for numbers that coincide by chance.
+    ``min_consistency`` leaves room for numbers that coincide by chance. The covered tokens must include
+    half a window of plain words, however far apart, or a template would fit any table of numbers.
 
     An item that is shorter than a window must be found whole and as written, and needs
     ``min_item_tokens`` to be told from a common phrase.
@@ -108,6 +109,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     matches = _matches(offered, wanted, rules.max_holders)
     occurrences = _occurrences(matches, rules.window).withColumn("share", F.col("covered") / F.col("n_tokens"))
     is_enough = (F.col("covered") >= rules.min_tokens) | (F.col("share") >= rules.min_share)
+    is_enough &= F.col("words") >= F.floor(F.least("n_tokens", F.lit(rules.window)) / 2)
     leaks = occurrences.where(is_enough & (_consistency(F.col("pairs")) >= rules.min_consistency))
 
     # A verbatim leak also matches as a template, and is reported once.
@@ -181,10 +183,13 @@ def _occurrences(matches: DataFrame, window: int) -> DataFrame:
     numbered = numbered.withColumn("occurrence", F.count_if("is_elsewhere").over(by_shift))
     tokens = F.sequence("item.position", F.col("item.position") + F.col("width") - 1)
     pairs = F.zip_with("item.slots", "slots", lambda asked, found: F.struct(asked.alias("asked"), found.alias("found")))
+    pairs = F.filter(pairs, lambda pair: pair["asked"] != 0)
+    words = F.filter(tokens, lambda _, place: F.get("slots", place) == 0)
     return numbered.groupBy("key", "item_key", "verbatim", "occurrence", "item.n_tokens").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.array_size(F.array_distinct(F.flatten(F.collect_set(tokens)))).alias("covered"),
+        F.array_size(F.array_distinct(F.flatten(F.collect_set(words)))).alias("words"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
     )
 

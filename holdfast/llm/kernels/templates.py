@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from holdfast.llm.kernels.arrays import SpanHasher, bounds_of, group_bounds, lists, mix
+from holdfast.llm.kernels.arrays import SpanHasher, group_bounds, lists, mix
 from holdfast.llm.kernels.text import DIGIT, UPPER, Characters
 
 WORD, NUMBER, NAME, UNIT, PRONOUN = range(5)
@@ -41,8 +41,9 @@ class Templates:
     ) -> Iterator[tuple[np.ndarray, dict]]:
         """The windows as written, also in ``short_widths``, and as templates, each with the numbers of their texts.
 
-        Only windows that pass ``sieve``, a Bloom filter of :func:`sieve_bits`, are described. A
-        template needs at least half its tokens to be plain words, or it would fit any table of numbers.
+        Only windows that pass ``sieve``, a Bloom filter of :func:`sieve_bits`, are described. ``slots``
+        has a value for each token, 0 for a plain word. A text in which none of these windows has a
+        plain word, such as a table of numbers, gives none.
         """
         characters = Characters(texts)
         written = _split(characters)
@@ -55,9 +56,10 @@ class Templates:
                 first = np.flatnonzero(sieve_bits(hashes) & ~sieve[hashes.view(np.int64) & len(sieve) - 1] == 0)
             bounds = np.searchsorted(tokens.start, characters.bounds)
             text, inside = np.searchsorted(bounds[1:], first, side="right"), first[:, None] + np.arange(width)
-            usable = (first + width <= bounds[text + 1]) & (2 * is_slot[inside].sum(axis=1) <= width)
+            usable = first + width <= bounds[text + 1]
+            usable &= np.isin(text, text[usable & ~is_slot[inside].all(axis=1)])
             first, text, inside = first[usable], text[usable], inside[usable]
-            slots = is_slot[inside]
+            slots = np.where(is_slot[inside], tokens.value.view(np.int64)[inside], 0)
             columns = {
                 "verbatim": np.full(len(first), is_verbatim),
                 "hash": hashes[first].view(np.int64),
@@ -67,7 +69,7 @@ class Templates:
                 "n_tokens": np.diff(bounds)[text],
                 "start": tokens.start[first] - characters.bounds[text],
                 "end": tokens.end[first + width - 1] - characters.bounds[text],
-                "slots": lists(bounds_of(slots.sum(axis=1)), tokens.value.view(np.int64)[inside[slots]]),
+                "slots": lists(np.arange(len(first) + 1) * width, slots.ravel()),
             }
             yield text, columns
 

@@ -89,6 +89,25 @@ def test_an_instruction_of_many_items_is_not_paired_with_each_and_changes_no_ver
         assert bool(leaks) == bool(all_leaks) and set(leaks) <= set(all_leaks)
 
 
+def test_windows_full_of_slots_count_where_the_whole_has_enough_plain_words(spark):
+    race = "{} drives {} {} in {} hours and {} drives {} {} in {} hours. Who is faster?"
+    legs = "{} ran {} km, {} swam {} km, {} rode {} km, {} rowed {} km."
+    series = "What is the median of {}?"
+    items = [
+        race.format("Tom", 60, "miles", 2, "Ann", 45, "miles", 3),
+        legs.format("Tom", 1, "Ann", 2, "Bob", 3, "Liz", 4),
+        series.format(list(range(20))),
+    ]
+    copies = [
+        race.format("Eve", 80, "km", 4, "Bob", 70, "km", 5),
+        legs.format("Eve", 5, "Joe", 6, "Sam", 7, "Kim", 8),
+    ]
+    others = [f"a table of {list(range(30, 70))}", race.format("Eve", 4, "km", 4, "Eve", 4, "feet", 4)]
+    texts = [f"{prose(seed)}; {text} {prose(-seed)}" for seed, text in enumerate(copies + others)]
+    found = [[(leak.item_id, leak.share) for leak in leaks] for leaks in leaks_by_document(spark, texts, items)]
+    assert found == [[(0, 1.0)], [(1, 1.0)], [], []]
+
+
 def test_the_job_finds_what_a_search_for_thirteen_words_finds(spark, medium_dir):
     def runs(text):
         words = re.findall(r"\w+", text.lower())
