@@ -1,24 +1,28 @@
 """Finding benchmark items in a corpus, also where their numbers, names or units have been changed.
 
 Items and documents are cut into windows of tokens, as written and as templates with typed
-placeholders, and the windows are joined by hash. The matches at one place of a document are an
-*occurrence*. It is a leak if it covers enough of the item and fills the slots consistently: where
-the item repeats a name, number or unit the document does too, and where the item differs so does
-the document. A Bloom filter of bounded size keeps nearly all other windows out of the join.
+placeholders, and the windows are joined by hash. The matches at one place of a document pair tokens
+of the item one to one with the document's, which is an *occurrence*. It is a leak if it covers enough
+of the item and fills the slots consistently: where the item repeats a name, number or unit the
+document does too, and where the item differs so does the document. A Bloom filter of bounded size
+keeps nearly all other windows out of the join.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
 from holdfast.llm.documents import document_key, with_findings
+from holdfast.llm.kernels.alignment import Aligner
 from holdfast.llm.kernels.templates import NUMBER, PRONOUN, UNIT, WORD, Templates
 from holdfast.llm.kernels.text import slices
 from holdfast.operators.joins import fits_broadcast, join_lookup
@@ -76,6 +80,11 @@ class LeakRules:
     max_holders: int = 10
     vocabulary: Sequence[tuple[int, Sequence[str]]] = ENGLISH
 
+    def is_enough(self, n_tokens: int, covered: int, words: int) -> bool:
+        """Whether ``covered`` tokens, of which ``words`` are plain, are enough of an item of ``n_tokens``."""
+        has_words = words >= min(n_tokens, self.window) // 2
+        return has_words and (covered >= self.min_tokens or covered / n_tokens >= self.min_share)
+
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Add ``contaminated`` and ``leaks``, given a ``benchmark`` with ``item_id`` and ``text``.
@@ -107,10 +116,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     offered = _windows(docs, templates, sieve, list(compress(short_widths, short_counts))).distinct()
 
     matches = _matches(offered, wanted, rules.max_holders)
-    occurrences = _occurrences(matches, rules.window).withColumn("share", F.col("covered") / F.col("n_tokens"))
-    is_enough = (F.col("covered") >= rules.min_tokens) | (F.col("share") >= rules.min_share)
-    is_enough &= F.col("words") >= F.floor(F.least("n_tokens", F.lit(rules.window)) / 2)
-    leaks = occurrences.where(is_enough & (_consistency(F.col("pairs")) >= rules.min_consistency))
+    leaks = _occurrences(matches, rules).withColumn("share", F.col("covered") / F.col("n_tokens"))
 
     # A verbatim leak also matches as a template, and is reported once.
     so_far = Window.partitionBy("key", "item_key").orderBy("start", F.desc("verbatim"))
@@ -174,26 +180,22 @@ def _sieve(windows: DataFrame, count: int) -> np.ndarray:
     return sieve.view(np.uint64)
 
 
-def _occurrences(matches: DataFrame, window: int) -> DataFrame:
-    """Group the matches that put the item at about the same place; inserted or missing words shift it a little."""
-    matches = matches.withColumns({"item_key": F.col("item.key"), "shift": F.col("position") - F.col("item.position")})
-    by_shift = Window.partitionBy("key", "item_key").orderBy("verbatim", "shift")
-    is_elsewhere = F.abs(F.col("shift") - F.lag("shift").over(by_shift)) > window
-    numbered = matches.withColumn("is_elsewhere", is_elsewhere)
-    numbered = numbered.withColumn("occurrence", F.count_if("is_elsewhere").over(by_shift))
-    tokens = F.sequence("item.position", F.col("item.position") + F.col("width") - 1)
-    pairs = F.zip_with("item.slots", "slots", lambda asked, found: F.struct(asked.alias("asked"), found.alias("found")))
-    pairs = F.filter(pairs, lambda pair: pair["asked"] != 0)
-    words = F.filter(tokens, lambda _, place: F.get("slots", place) == 0)
-    return numbered.groupBy("key", "item_key", "verbatim", "occurrence", "item.n_tokens").agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.array_size(F.array_distinct(F.flatten(F.collect_set(tokens)))).alias("covered"),
-        F.array_size(F.array_distinct(F.flatten(F.collect_set(words)))).alias("words"),
-        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
-    )
+def _occurrences(matches: DataFrame, rules: LeakRules) -> DataFrame:
+    """The occurrences that are leaks, from all the windows that a document shares with an item."""
+    result = ArrayType(StructType.fromDDL("start long, end long, covered long"))
+    arrow_type = to_arrow_type(result)
 
+    def align_one(n_tokens: int, asked: list[dict], found: list[dict]) -> list[tuple]:
+        aligner = Aligner(asked, found, rules.window)
+        return list(aligner.occurrences(partial(rules.is_enough, n_tokens), rules.min_consistency))
 
-def _consistency(pairs: Column) -> Column:
-    values = [F.array_size(F.array_distinct(pairs[side])) for side in ("asked", "found")]
-    return F.coalesce(F.try_divide(F.least(*values), F.array_size(pairs)), F.lit(1.0))
+    def align(candidates: pa.Array) -> pa.Array:
+        return pa.array([align_one(**candidate.as_py()) for candidate in candidates], arrow_type)
+
+    candidates = matches.groupBy("key", F.col("item.key").alias("item_key"), "verbatim", "item.n_tokens").agg(
+        F.collect_set(F.struct("hash", "item.position", "item.slots")).alias("asked"),
+        F.collect_set(F.struct("hash", "position", "slots", "start", "end")).alias("found"),
+    )
+    occurrences = F.arrow_udf(align, result).asNondeterministic()(F.struct("n_tokens", "asked", "found"))
+    aligned = candidates.withColumn("occurrences", occurrences)
+    return aligned.select("key", "item_key", "verbatim", "n_tokens", F.inline("occurrences"))

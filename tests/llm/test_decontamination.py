@@ -108,6 +108,21 @@ def test_windows_full_of_slots_count_where_the_whole_has_enough_plain_words(spar
     assert found == [[(0, 1.0)], [(1, 1.0)], [], []]
 
 
+def test_clauses_that_match_their_neighbours_do_not_hide_a_copy(spark):
+    apples = "{} has {} red apples. " * 3 + "How many red apples do they have in all"
+    copy = apples.format("Eve", 4, "Joe", 6, "Sam", 9)
+    planted = [copy, copy.replace("Sam", "And then Sam"), f"{copy}? {copy}", apples.format(*["Eve", 4] * 3)]
+    texts = [f"{prose(seed)}; {text}? {prose(-seed)}" for seed, text in enumerate(planted)]
+    found = leaks_by_document(spark, texts, [apples.format("Tom", 3, "Ann", 5, "Bob", 7)])
+    spans = [[(text[leak.start : leak.end], leak.share) for leak in leaks] for text, leaks in zip(texts, found)]
+    assert spans == [[(copy, 1.0)], [(planted[1], 1.0)], [(copy, 1.0)] * 2, []]
+
+
+def test_a_series_of_numbers_is_paired_in_order(spark):
+    item, *texts = (f"What is the median of {list(series)}?" for series in (range(20), range(30, 50), [7] * 20))
+    assert [[leak.share for leak in leaks] for leaks in leaks_by_document(spark, texts, [item])] == [[1.0], []]
+
+
 def test_the_job_finds_what_a_search_for_thirteen_words_finds(spark, medium_dir):
     def runs(text):
         words = re.findall(r"\w+", text.lower())
