@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -67,9 +68,9 @@ class LeakRules:
     An item that is shorter than a window must be found whole and as written, and needs
     ``min_item_tokens`` to be told from a common phrase.
 
-    A window that more than ``max_holders`` items hold, as in an instruction, is *common*. Of items with
-    the same common windows the shortest stands for all, and the others are reported only where a window
-    of their own is found too.
+    A window that more than ``max_holders`` items hold, as in an instruction, is *common*. Items with the
+    same common windows are searched for together, and what is found is reported under each of them. So
+    ``max_holders`` divides the work and changes no result.
     """
 
     window: int = 8
@@ -94,18 +95,32 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     have fewer than ``min_item_tokens`` match nothing, and so does an empty benchmark. Items with a
     null or a reused id are searched for like any other.
     """
-    leak = F.struct("item_id", "start", "end", "share", "verbatim")
-    findings = _leaks(docs, benchmark, rules).groupBy("key").agg(F.array_sort(F.collect_set(leak)).alias("leaks"))
+    # A verbatim leak also matches as a template, and is reported once.
+    so_far = Window.partitionBy("key", "item_key").orderBy("start", F.desc("verbatim"))
+    verbatim_end = F.max(F.when(F.col("verbatim"), F.col("end")).otherwise(0)).over(so_far)
+    leaks = _search(docs, benchmark, rules).leaks
+    leaks = leaks.withColumn("is_new", F.col("verbatim") | (F.col("end") > verbatim_end)).where("is_new")
+
+    share = (F.col("covered") / F.col("n_tokens")).alias("share")
+    leak = F.struct(F.col("item_key.doc_id").alias("item_id"), "start", "end", share, "verbatim")
+    findings = leaks.groupBy("key").agg(F.array_sort(F.collect_set(leak)).alias("leaks"))
     marked = with_findings(docs, findings, document_key())
     return marked.withColumns({"contaminated": F.col("leaks").isNotNull(), "leaks": F.coalesce("leaks", F.array())})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows in which :func:`mark_contaminated` finds nothing, unchanged."""
-    return with_findings(docs, _leaks(docs, benchmark, rules).select("key").distinct(), document_key(), "left_anti")
+    return with_findings(docs, _search(docs, benchmark, rules).keys.distinct(), document_key(), "left_anti")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+class _Found(NamedTuple):
+    """Every leak of every item, and the ``keys`` of their documents, which are known without listing the items."""
+
+    leaks: DataFrame
+    keys: DataFrame
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> _Found:
     templates = Templates(rules.window, rules.vocabulary)
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
     width, short_widths = F.col("width"), range(rules.min_item_tokens, rules.window)
@@ -114,50 +129,60 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     wanted, (count, *short_counts) = materialize_with(wanted, F.count("*"), *of_each_width)
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(wanted, count))
     offered = _windows(docs, templates, sieve, list(compress(short_widths, short_counts))).distinct()
+    return _match(offered, wanted, rules)
 
-    matches = _matches(offered, wanted, rules.max_holders)
-    leaks = _occurrences(matches, rules).withColumn("share", F.col("covered") / F.col("n_tokens"))
-
-    # A verbatim leak also matches as a template, and is reported once.
-    so_far = Window.partitionBy("key", "item_key").orderBy("start", F.desc("verbatim"))
-    verbatim_end = F.max(F.when(F.col("verbatim"), F.col("end")).otherwise(0)).over(so_far)
-    leaks = leaks.withColumn("is_new", F.col("verbatim") | (F.col("end") > verbatim_end)).where("is_new")
-    return leaks.withColumn("item_id", F.col("item_key.doc_id"))
 
+def _match(offered: DataFrame, wanted: DataFrame, rules: LeakRules) -> _Found:
+    """What the ``offered`` windows of the documents hold of the ``wanted`` windows of the items."""
+    window, item, passage = ["verbatim", "hash"], ["verbatim", "item_key"], ["verbatim", "stand_in"]
 
-def _matches(offered: DataFrame, wanted: DataFrame, max_holders: int) -> DataFrame:
-    """The ``offered`` windows, each with the ``item`` of an equal window that is ``wanted``."""
-    window = ["verbatim", "hash"]
+    def as_lookup(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if fits_broadcast(rows) else rows
 
     def as_items(windows: DataFrame) -> DataFrame:
-        items = windows.select(*window, F.struct("key", "position", "n_tokens", "slots").alias("item"))
-        return F.broadcast(items) if fits_broadcast(items) else items
+        return as_lookup(windows.select(*window, F.struct("key", "position", "n_tokens", "slots").alias("item")))
 
     holders = wanted.groupBy(*window).agg(F.count_distinct("key").alias("holders"))
-    common = holders.where(F.col("holders") > max_holders).drop("holders")
+    common = holders.where(F.col("holders") > rules.max_holders).drop("holders")
     if common.isEmpty():
-        return offered.join(as_items(wanted), window)
+        leaks = _occurrences(offered.join(as_items(wanted), window), rules)
+        return _Found(leaks, leaks.select("key"))
 
-    # Joined as they are, the copies of a passage would pair each of their items with each of its documents.
-    copies = materialize(_copies_of_passages(join_lookup(wanted, common, window, "left_semi")))
-    offered = materialize(offered)
-    direct = offered.join(as_items(wanted.join(copies, ["key", "verbatim", "position"], "left_anti")), window)
-    suspects = direct.select("key", F.col("item.key").alias("item_key")).distinct()
-    asked = suspects.join(as_items(copies), F.col("item_key") == F.col("item.key")).drop("item_key")
-    return direct.unionByName(offered.join(asked, ["key", *window]))
+    # Where a window of its own is found, an item is a suspect and is judged with all its windows.
+    offered, shared = materialize(offered), materialize(join_lookup(wanted, common, window, "left_semi"))
+    direct = offered.join(as_items(join_lookup(wanted, common, window, "left_anti")), window)
+    suspects = materialize(direct.select("key", "verbatim", F.col("item.key").alias("item_key")).distinct())
+    asked = suspects.join(as_items(shared).withColumn("item_key", F.col("item.key")), item).drop("item_key")
+    own = _occurrences(direct.unionByName(offered.join(asked, ["key", *window])), rules)
 
+    # Elsewhere the members of a passage all fare alike, so only the windows of one are joined.
+    members = materialize(_members_of_passages(shared, rules))
+    stand_ins = members.where(F.col("item_key") == F.col("stand_in")).withColumnRenamed("item_key", "key")
+    matches = offered.join(as_items(shared.join(stand_ins, ["key", "verbatim"], "left_semi")), window)
+    held = _occurrences(matches, rules).withColumnRenamed("item_key", "stand_in").drop("n_tokens")
+    members = as_lookup(members)
+    of_members = held.join(members, passage).join(suspects, ["key", *item], "left_anti").select(own.columns)
 
-def _copies_of_passages(windows: DataFrame) -> DataFrame:
-    """Of items whose ``windows`` agree in content, spacing and repeated slots, the windows of all but the shortest."""
+    judged = suspects.join(members, item).groupBy("key", *passage, "n_members").count()
+    held = held.join(judged.where(F.col("count") == F.col("n_members")), ["key", *passage], "left_anti")
+    return _Found(own.union(of_members), own.select("key").union(held.select("key")))
+
+
+def _members_of_passages(windows: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each item with the ``stand_in`` and ``n_members`` of its passage.
+
+    Members have ``windows`` that agree in content, spacing and repeated slots, and need equally many tokens covered.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("position", "hash", "slots"))).alias("windows")
     items = windows.groupBy("key", "verbatim", "n_tokens").agg(in_order, F.min("position").alias("first"))
     items = items.withColumn("slots", F.flatten("windows.slots"))
     spacing = F.transform("windows.position", lambda position: position - F.col("first"))
     repeats = F.transform("slots", lambda slot: F.array_position("slots", slot))
-    items = items.withColumn("passage", F.xxhash64("verbatim", "windows.hash", spacing, repeats))
-    shortest = items.groupBy("passage").agg(F.min_by("key", F.struct("n_tokens", "key")).alias("shortest"))
-    others = join_lookup(items, shortest, ["passage"]).where(F.col("key") != F.col("shortest"))
-    return windows.join(others.select("key", "verbatim"), ["key", "verbatim"], "left_semi")
+    needed = F.least(F.col("n_tokens") * rules.min_share, F.lit(rules.min_tokens))
+    passage = F.xxhash64("verbatim", "windows.hash", spacing, repeats, needed).alias("passage")
+    items = items.select(F.col("key").alias("item_key"), "verbatim", "n_tokens", passage)
+    passages = items.groupBy("passage").agg(F.min("item_key").alias("stand_in"), F.count("*").alias("n_members"))
+    return join_lookup(items, passages, ["passage"]).drop("passage")
 
 
 def _windows(docs: DataFrame, templates: Templates, sieve: Broadcast | None, short_widths: Sequence[int]) -> DataFrame:

@@ -73,7 +73,7 @@ def test_a_short_item_is_found_only_whole_and_as_written(spark):
     assert (texts[1][found[1][0].start : found[1][0].end], found[1][0].share) == (items[1][:-1], 1.0)
 
 
-def test_an_instruction_of_many_items_is_not_paired_with_each_and_changes_no_verdict(spark):
+def test_an_instruction_of_many_items_is_reported_under_each(spark):
     instruction = prose("instruction", 25)
     items = [f"{instruction} {prose(f'question {number}', 20 + number)}" for number in range(40)]
     items += [TEMPLATE.format("Ann", number, "km", "Bob", 99, "km", "km", "Bob", "Ann") for number in range(15)]
@@ -81,12 +81,24 @@ def test_an_instruction_of_many_items_is_not_paired_with_each_and_changes_no_ver
     texts = [f"{prose(seed)} {text} {prose(-seed)}" for seed, text in enumerate(planted)]
     found = leaks_by_document(spark, texts, items)
     of_all_pairs = leaks_by_document(spark, texts, items, LeakRules(max_holders=len(items)))
-    # As a template the instruction has two variants: a name follows it, as in item 0, or a word, as in item 8.
-    assert [{leak.item_id for leak in leaks} for leaks in found[:4]] == [{0, 8}, {0, 7, 8}, {9}, {40}]
+    instructed, rewritten = set(range(40)), set(range(40, 55))
+    assert [{leak.item_id for leak in leaks} for leaks in found[:4]] == [instructed, instructed, {9}, rewritten]
     assert [[leak.item_id for leak in found[row] if leak.share == 1 and leak.verbatim] for row in (1, 4)] == [[7], [50]]
     assert len({leak.item_id for leak in of_all_pairs[0]}) == 40
-    for leaks, all_leaks in zip(found, of_all_pairs, strict=True):
-        assert bool(leaks) == bool(all_leaks) and set(leaks) <= set(all_leaks)
+    assert found == of_all_pairs
+
+
+def test_searching_for_items_together_changes_nothing_that_is_marked_or_dropped(spark, as_if_huge):
+    endings = [" and then {} and {} go home to see {} and {}", " while {} or {} stay behind to help {} or {}"]
+    items = [QUESTION + ending.format(*["Alice"] * 4) for ending in endings]
+    spoiled = [ending.format("Ida", "Joe", "Kim", "Lee") for ending in endings]
+    texts = [RENAMED, RENAMED + spoiled[0], INCONSISTENT, *items]
+    found = leaks_by_document(spark, texts, items, LeakRules(max_holders=1))
+    assert [{leak.item_id for leak in leaks} for leaks in found] == [{0, 1}, {1}, set(), {0, 1}, {0, 1}]
+    assert found == leaks_by_document(spark, texts, items)
+    benchmark = small_frame(spark, enumerate(items), "item_id long, text string")
+    kept = drop_contaminated(documents(spark, enumerate(texts)), benchmark, LeakRules(max_holders=1))
+    assert [row.text for row in kept.collect()] == [INCONSISTENT]
 
 
 def test_windows_full_of_slots_count_where_the_whole_has_enough_plain_words(spark):
