@@ -65,8 +65,10 @@ class LeakRules:
     ``min_consistency`` leaves room for numbers that coincide by chance. The covered tokens must include
     half a window of plain words, however far apart, or a template would fit any table of numbers.
 
-    An item that is shorter than a window must be found whole and as written, and needs
-    ``min_item_tokens`` to be told from a common phrase.
+    An item or a template that is shorter than a window must be found whole. An item needs
+    ``min_item_tokens`` to be told from a common phrase, and half of a short template, rounded down, must
+    be plain words. A template that names of several words shrink below ``min_item_tokens`` needs half a
+    window of them: "who first climbed the <name>" is searched for, "what is the <name>" is not.
 
     A window that more than ``max_holders`` items hold, as in an instruction, is *common*. Items with the
     same common windows are searched for together, and what is found is reported under each of them. So
@@ -83,8 +85,8 @@ class LeakRules:
 
     def is_enough(self, n_tokens: int, covered: int, words: int) -> bool:
         """Whether ``covered`` tokens, of which ``words`` are plain, are enough of an item of ``n_tokens``."""
-        has_words = words >= min(n_tokens, self.window) // 2
-        return has_words and (covered >= self.min_tokens or covered / n_tokens >= self.min_share)
+        width = min(n_tokens, self.window) if n_tokens >= self.min_item_tokens else self.window
+        return words >= width // 2 and (covered >= self.min_tokens or covered / n_tokens >= self.min_share)
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -121,14 +123,16 @@ class _Found(NamedTuple):
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> _Found:
-    templates = Templates(rules.window, rules.vocabulary)
+    shortest = min(rules.min_item_tokens, rules.window)
+    templates = Templates(shortest, rules.vocabulary)
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
-    width, short_widths = F.col("width"), range(rules.min_item_tokens, rules.window)
-    wanted = _windows(items, templates, None, short_widths).where(width == F.least("n_tokens", F.lit(rules.window)))
-    of_each_width = (F.count_if(width == short) for short in short_widths)
-    wanted, (count, *short_counts) = materialize_with(wanted, F.count("*"), *of_each_width)
+    shapes = [(True, width) for width in range(shortest, rules.window + 1)]
+    shapes += [(False, width) for width in range(1, rules.window + 1) if rules.is_enough(width, width, width)]
+    wanted = _windows(items, templates, None, shapes).where(F.col("width") == F.least("n_tokens", F.lit(rules.window)))
+    of_each_shape = (F.count_if((F.col("verbatim") == kind) & (F.col("width") == width)) for kind, width in shapes)
+    wanted, (count, *shape_counts) = materialize_with(wanted, F.count("*"), *of_each_shape)
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(wanted, count))
-    offered = _windows(docs, templates, sieve, list(compress(short_widths, short_counts))).distinct()
+    offered = _windows(docs, templates, sieve, list(compress(shapes, shape_counts))).distinct()
     return _match(offered, wanted, rules)
 
 
@@ -185,11 +189,13 @@ def _members_of_passages(windows: DataFrame, rules: LeakRules) -> DataFrame:
     return join_lookup(items, passages, ["passage"]).drop("passage")
 
 
-def _windows(docs: DataFrame, templates: Templates, sieve: Broadcast | None, short_widths: Sequence[int]) -> DataFrame:
+def _windows(
+    docs: DataFrame, templates: Templates, sieve: Broadcast | None, shapes: Sequence[tuple[bool, int]]
+) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices(batch["text"]):
-                for text, columns in templates.windows(texts, sieve and sieve.value, short_widths):
+                for text, columns in templates.windows(texts, sieve and sieve.value, shapes):
                     if len(text):
                         yield pa.record_batch({"key": batch["key"].take(first + text), **columns})
 

@@ -23,23 +23,23 @@ class _Tokens(NamedTuple):
 
 
 class Templates:
-    """Cuts texts into windows of ``width`` tokens. Case, punctuation and white space are ignored.
+    """Cuts texts of at least ``min_tokens`` into windows. Case, punctuation and white space are ignored.
 
     ``vocabulary`` lists (kind, spellings) for the words whose kind does not show in their form; the
     spellings of one entry fill a slot with the same value. Any other token is a number if it is
     written in digits, and a name if it begins with a capital.
     """
 
-    def __init__(self, width: int, vocabulary: Sequence[tuple[int, Sequence[str]]]):
-        self.width = width
+    def __init__(self, min_tokens: int, vocabulary: Sequence[tuple[int, Sequence[str]]]):
+        self.min_tokens = min_tokens
         entries = [(kind, spelling, spellings[0]) for kind, spellings in vocabulary for spelling in spellings]
         kinds, spellings, meanings = zip(*entries)
         self._kinds, self._spellings, self._meanings = np.array(kinds), _hashes(spellings), _hashes(meanings)
 
     def windows(
-        self, texts: pa.Array, sieve: np.ndarray | None, short_widths: Sequence[int] = ()
+        self, texts: pa.Array, sieve: np.ndarray | None, shapes: Sequence[tuple[bool, int]]
     ) -> Iterator[tuple[np.ndarray, dict]]:
-        """The windows as written, also in ``short_widths``, and as templates, each with the numbers of their texts.
+        """For each (verbatim, width) of ``shapes``, the windows as written or as templates and their texts' numbers.
 
         Only windows that pass ``sieve``, a Bloom filter of :func:`sieve_bits`, are described. ``slots``
         has a value for each token, 0 for a plain word. A text in which none of these windows has a
@@ -47,8 +47,10 @@ class Templates:
         """
         characters = Characters(texts)
         written = _split(characters)
-        as_written = [(True, written, width) for width in (*short_widths, self.width)]
-        for is_verbatim, tokens, width in (*as_written, (False, self._typed(characters, written), self.width)):
+        typed = self._typed(characters, written)
+        is_long_enough = np.diff(np.searchsorted(written.start, characters.bounds)) >= self.min_tokens
+        for is_verbatim, width in shapes:
+            tokens = written if is_verbatim else typed
             is_slot = tokens.kind != WORD
             first = np.arange(len(is_slot) - width + 1)
             hashes = SpanHasher(np.where(is_slot, _PLACEHOLDERS[tokens.kind], tokens.value))(first, first + width)
@@ -56,7 +58,7 @@ class Templates:
                 first = np.flatnonzero(sieve_bits(hashes) & ~sieve[hashes.view(np.int64) & len(sieve) - 1] == 0)
             bounds = np.searchsorted(tokens.start, characters.bounds)
             text, inside = np.searchsorted(bounds[1:], first, side="right"), first[:, None] + np.arange(width)
-            usable = first + width <= bounds[text + 1]
+            usable = (first + width <= bounds[text + 1]) & is_long_enough[text]
             usable &= np.isin(text, text[usable & ~is_slot[inside].all(axis=1)])
             first, text, inside = first[usable], text[usable], inside[usable]
             slots = np.where(is_slot[inside], tokens.value.view(np.int64)[inside], 0)

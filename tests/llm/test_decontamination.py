@@ -64,12 +64,12 @@ def leaks_by_document(spark, texts, items, rules=LeakRules()):
     return [row.leaks for row in sorted(marked.collect())]
 
 
-def test_a_short_item_is_found_only_whole_and_as_written(spark):
+def test_a_short_item_is_found_only_whole(spark):
     items = ["Who first climbed the Grey Needle?", "Which metal melts at exactly 29 degrees?", "What is it for?"]
     planted = [*items, "who first climbed the grey", "Which metal melts at exactly 30 degrees?"]
     texts = [*(f"{prose(seed)} {text} {prose(-seed)}" for seed, text in enumerate(planted)), items[0].upper()]
     found = leaks_by_document(spark, texts, items)
-    assert [[leak.item_id for leak in leaks] for leaks in found] == [[0], [1], [], [], [], [0]]
+    assert [[leak.item_id for leak in leaks] for leaks in found] == [[0], [1], [], [], [1], [0]]
     assert (texts[1][found[1][0].start : found[1][0].end], found[1][0].share) == (items[1][:-1], 1.0)
 
 
@@ -135,6 +135,20 @@ def test_a_series_of_numbers_is_paired_in_order(spark):
     assert [[leak.share for leak in leaks] for leaks in leaks_by_document(spark, texts, [item])] == [[1.0], []]
 
 
+def test_templates_that_long_names_shrink_below_a_window_are_found(spark):
+    letter = "Did {} write to {} about {}?"
+    items = [
+        letter.format("Mary Ann Lee", "John Paul Hill", "Mary Ann Lee"),
+        "Who first climbed the Grey Needle?",
+        "What is the Great Grey Needle?",
+    ]
+    planted = [letter.format("Eve", "Tom", "Eve"), letter.format("Eve", "Tom", "Kim")]
+    planted += ["Who first climbed the Horn?", "What is the Horn?"]
+    texts = [f"{prose(seed)} {text} {prose(-seed)}" for seed, text in enumerate(planted)]
+    found = [[(leak.item_id, leak.share) for leak in leaks] for leaks in leaks_by_document(spark, texts, items)]
+    assert found == [[(0, 1.0)], [], [(1, 1.0)], []]
+
+
 def test_the_job_finds_what_a_search_for_thirteen_words_finds(spark, medium_dir):
     def runs(text):
         words = re.findall(r"\w+", text.lower())
