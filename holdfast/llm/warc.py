@@ -39,7 +39,7 @@ RECORD_SCHEMA = """file_name string, page_id long, uri string, record_type strin
     refers_to_record string, payload_bytes long, payload_digest string, payload binary"""
 
 _HEADER_BYTES = 500
-_KEY_URL_CHARACTERS = 100
+_CUT_BYTES = 128
 _SAMPLES_PER_SHARD = 64
 _GZIP_WINDOW_BITS = 31
 _BATCH_BYTES = 2**22
@@ -113,8 +113,8 @@ def _records(pages: DataFrame) -> DataFrame:
     page = F.struct(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"))
     records = pages.select(page.alias("page"), F.coalesce("html", F.lit("")).cast("binary").alias("content"))
     records = records.withColumns({"sha1": F.unhex(F.sha1("content")), "size": F.length("content").cast("long")})
-    # The hash at the end lets a cut fall among the pages of one address.
-    address = F.coalesce(F.substring("page.url", 1, _KEY_URL_CHARACTERS), F.lit(""))
+    # The hash at the end lets a cut fall among the pages of one address. A NUL within the address must sort after it.
+    address = F.replace(F.coalesce("page.url", F.lit("")), F.lit("\0"), F.lit("\0\x7f"))
     return records.withColumn("key", F.concat_ws("\0", address, F.hex(F.xxhash64("page", "sha1"))).cast("binary"))
 
 
@@ -125,7 +125,13 @@ def _cuts(index: DataFrame, layout: ArchiveLayout) -> list[bytes]:
     drawn = index.where(uniform(F.col("key"), 0, "cut") < F.col("bytes") * (shards * _SAMPLES_PER_SHARD / total))
     sample = with_row_numbers(drawn.select("key").distinct(), ["key"], "place")
     step = max(math.ceil(sample.count() / shards), 1)
-    return sorted(bytes(row.key) for row in sample.where((F.col("place") % step == 0) & (F.col("place") > 0)).collect())
+    cuts = sample.where((F.col("place") % step == 0) & (F.col("place") > 0))
+    # Beyond _CUT_BYTES a cut keeps only what tells it from the key drawn before it.
+    cuts = cuts.join(sample.select((F.col("place") + 1).alias("place"), F.col("key").alias("before")), "place")
+    places = F.sequence(F.lit(1), F.length("key"))
+    differs = F.transform(places, lambda at: F.substring("key", at, 1) != F.substring("before", at, 1))
+    size = F.greatest(F.array_position(differs, True).cast("int"), F.lit(_CUT_BYTES))
+    return sorted(bytes(cut) for (cut,) in cuts.select(F.substring("key", 1, size)).collect())
 
 
 def _shard(spark: SparkSession, cuts: list[bytes]) -> Column:

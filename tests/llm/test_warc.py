@@ -67,6 +67,16 @@ def test_files_are_sorted_rolled_and_listed(spark, archive):
     assert not list(Path(archive).glob("_*"))
 
 
+def test_addresses_with_a_long_common_start_are_sorted_and_spread_over_shards(spark, out):
+    # The addresses are made up for the test.
+    endings = ["", "\0", "\0!", *(f"{n:02d}/{'tail' * 50}" for n in range(57))]
+    rows = [(n, f"https://long.example/{'path/' * 40}{ending}", f"page {n}") for n, ending in enumerate(endings)]
+    manifest = write_archive(pages(spark, rows), out, ArchiveLayout(min_shards=3))
+    records = sorted(read_archive(spark, out).collect(), key=lambda record: record.file_name)
+    assert [record.page_id for record in records] == list(range(60))
+    assert bag(manifest, "shard", "n_records") == Counter([(0, 20), (1, 20), (2, 20)])
+
+
 def test_a_stopped_run_leaves_no_archive_and_the_next_writes_the_same_bytes(spark, archive, out, monkeypatch):
     def stopped(*_):
         raise OSError("stopped")
