@@ -6,7 +6,8 @@ median and tenure and the charges scaled to [0, 1]. Then come the codes of three
 for every category but the first of three more. The label is the code of ``churn``.
 
 A file is refused if it lacks one of these columns, if tenure or the monthly charge is not numeric, or
-if a missing value cannot be filled. All files are prepared together, and no record is shuffled.
+if a missing value cannot be filled. All files are prepared together. What was learned about a file is
+joined to its lines before they are cut into fields and features, which are many times their size.
 """
 
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from holdfast.functions.numbers import parse_decimal, ratio_or_zero
 from holdfast.operators.cleaning import fit_numbers
 from holdfast.operators.csv_records import infer_types, read_fields, read_headers, with_column_indexes
 from holdfast.operators.encoding import apply_codes, fit_codes
-from holdfast.operators.joins import join_lookup
+from holdfast.operators.joins import join_lookup, measured
 from holdfast.runtime import concurrently, materialize
 from holdfast.sources.schemas import SUBSCRIBER_COLUMNS
 
@@ -28,6 +29,8 @@ COLUMN_KEY = ("file_id", "column_position")
 
 _CATEGORIES = (*CODED_COLUMNS, *FLAGGED_COLUMNS, "churn")
 _REQUIRED = (*SCALED_COLUMNS, *_CATEGORIES)
+# A file with more categories than this has its codes joined to its records, not listed in one row.
+_LISTED_CATEGORIES = 256
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,7 @@ class PreparedFiles:
     * ``records``: the records of the other files, with their ``fields``, the seven categories, the three
       scaled columns, the array of ``features`` and the ``label``.
     * ``feature_names``: each file's ``feature_name`` for every ``feature_no`` from 1.
+    * ``feature_values``: a row per record and feature, with both of these, the ``feature_value`` and the ``label``.
     """
 
     columns: DataFrame
@@ -50,6 +54,7 @@ class PreparedFiles:
     refused: DataFrame
     records: DataFrame
     feature_names: DataFrame
+    feature_values: DataFrame
 
     @classmethod
     def of(cls, lines: DataFrame, files: DataFrame) -> "PreparedFiles":
@@ -59,7 +64,7 @@ class PreparedFiles:
 
         def fit_columns() -> tuple[DataFrame, DataFrame]:
             columns = materialize(_columns(lines, headers))
-            cells = _cells(read_fields(lines, layouts), columns)
+            cells = _cells(lines, headers, columns)
             fitted = fit_numbers(cells.where("is_numeric"), ["number"], COLUMN_KEY, columns.where("is_numeric"))
             return materialize(columns.join(fitted.drop("column_name"), list(COLUMN_KEY), "left")), cells
 
@@ -70,10 +75,12 @@ class PreparedFiles:
         )
         recipes = materialize(_recipes(columns, codes))
         usable = recipes.where(F.isnull("reason")).drop("reason")
-        records = _with_categories(read_fields(lines, layouts.join(usable, "file_id")))
-        records = _with_features(apply_codes(records, codes, _CATEGORIES, ["file_id"]))
+        names = _feature_names(usable, codes)
+        in_order = F.sort_array(F.collect_list(F.struct("feature_no", "feature_name")))["feature_name"]
+        named = usable.join(names.groupBy("file_id").agg(in_order.alias("names")), "file_id")
+        records = _with_features(_coded_records(lines, layouts, named, codes))
         refused = recipes.dropna(subset="reason").select("file_id", "reason")
-        return cls(columns, cells, codes, refused, records, _feature_names(usable, codes))
+        return cls(columns, cells, codes, refused, records.drop("names"), names, _feature_values(records))
 
 
 def _columns(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -88,10 +95,13 @@ def _columns(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return described.drop("indexes", "column_name")
 
 
-def _cells(records: DataFrame, columns: DataFrame) -> DataFrame:
-    fields = records.select("file_id", "line_no", F.posexplode("fields").alias("index", "field"))
-    fields = fields.withColumn("column_position", F.col("index") + 1)
-    return join_lookup(fields, columns.select(*COLUMN_KEY, "is_numeric"), COLUMN_KEY).select(
+def _cells(lines: DataFrame, headers: DataFrame, columns: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("column_position", "is_numeric")))["is_numeric"]
+    kinds = columns.groupBy("file_id").agg(in_order.alias("are_numeric"))
+    records = read_fields(lines, headers.select("file_id", "header_line_no").join(kinds, "file_id"))
+    fields = records.select("file_id", "line_no", "are_numeric", F.posexplode("fields").alias("index", "field"))
+    placed = fields.withColumns({"column_position": F.col("index") + 1, "is_numeric": F.get("are_numeric", "index")})
+    return placed.select(
         *COLUMN_KEY,
         "line_no",
         "is_numeric",
@@ -128,6 +138,26 @@ def _recipes(columns: DataFrame, codes: DataFrame) -> DataFrame:
     return recipes.join(codes.groupBy("file_id").agg(*flags), "file_id", "left")
 
 
+def _coded_records(lines: DataFrame, layouts: DataFrame, recipes: DataFrame, codes: DataFrame) -> DataFrame:
+    """The records of the files of ``recipes``, each with its file's recipe and the codes of its categories."""
+    sizes = codes.groupBy("file_id").count()
+    varied, any_varied, _ = measured(sizes.where(F.col("count") > _LISTED_CATEGORIES).select("file_id"))
+
+    def by_code(name: str) -> Column:
+        own = F.when(F.col("column_name") == name, F.struct("code", "category"))
+        return F.sort_array(F.collect_list(own))["category"].alias(f"{name}_categories")
+
+    listed = codes.join(varied, "file_id", "left_anti").groupBy("file_id").agg(*map(by_code, _CATEGORIES))
+    records = _with_categories(read_fields(lines, layouts.join(recipes, "file_id").join(listed, "file_id")))
+    places = {name: F.array_position(f"{name}_categories", F.col(name)) for name in _CATEGORIES}
+    records = records.withColumns({f"{name}_enc": (place - 1).cast("int") for name, place in places.items()})
+    if not any_varied:
+        return records
+    others = _with_categories(read_fields(lines, layouts.join(varied, "file_id")))
+    others = join_lookup(apply_codes(others, codes, _CATEGORIES, ["file_id"]), recipes, ["file_id"])
+    return records.select(*others.columns).unionByName(others)
+
+
 def _with_features(records: DataFrame) -> DataFrame:
     def prepared(column: Column) -> Column:
         value = F.coalesce(parse_decimal(F.get("fields", column["column_position"] - 1)), column["median_value"])
@@ -151,6 +181,19 @@ def _with_features(records: DataFrame) -> DataFrame:
         F.concat("values", coded, *map(flags, FLAGGED_COLUMNS)).alias("features"),
         F.col("churn_enc").alias("label"),
         F.col("values").alias("numbers"),
+        "names",
+    )
+
+
+def _feature_values(records: DataFrame) -> DataFrame:
+    each = F.posexplode(F.arrays_zip("names", "features")).alias("index", "feature")
+    return records.select("file_id", "line_no", "label", each).select(
+        "file_id",
+        "line_no",
+        (F.col("index") + 1).alias("feature_no"),
+        F.col("feature.names").alias("feature_name"),
+        F.col("feature.features").alias("feature_value"),
+        "label",
     )
 
 

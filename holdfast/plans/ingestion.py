@@ -82,13 +82,9 @@ def features_by_type(spark: SparkSession, data_dir: str, output_dir: str | None
     files = materialize(check_files(lines))
     prepared = PreparedFiles.of(lines, files)
     unreadable = files.where(F.col("status") == "failed").select("file_id", "reason")
-    each = F.posexplode("features").alias("index", "feature_value")
-    values = prepared.records.select("file_id", "line_no", "label", each).withColumn("feature_no", F.col("index") + 1)
-    named = join_lookup(values, prepared.feature_names, ["file_id", "feature_no"])
-    features = named.select("file_id", "line_no", "feature_no", "feature_name", "feature_value", "label")
     stored, _ = concurrently(
         spark,
-        lambda: workspace.replace("file_features", features),
+        lambda: workspace.replace("file_features", prepared.feature_values),
         lambda: workspace.replace("refused_files", unreadable.unionByName(prepared.refused)),
     )
     return stored
