@@ -2,13 +2,15 @@
 
 The rows are condensed to :class:`Cells` first. The trees of a group with few cells are divided among
 tasks, each of which sees all its cells. The cells of the other groups stay in *bundles*: every pass
-counts one level of all their trees, and Spark adds the counts up. Both ways follow the same rules
-with the same draws (see :mod:`holdfast.models.trees`), so no size and no setting changes a forest.
+counts one level of all their trees, a task taking one bundle and a share of the trees at a time, and
+Spark adds the counts up. Both ways follow the same rules with the same draws (see
+:mod:`holdfast.models.trees`), so no size and no setting changes a forest.
 
 MLlib is not used because it fits one forest at a time, and draws by the position of a row in its
 partition. A fitted forest is a node table in the layout of ``saved_forest``.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -30,6 +32,7 @@ BUNDLE_CELLS = 2**18
 _PAIRS_PER_TASK = 2_000_000
 _MOST_TASKS_PER_GROUP = 8
 _GROWN = "key bigint, tree bigint, place bigint, feature bigint, last_left_bin bigint, share double, gain double"
+_PACKED = "key bigint, bundle bigint, varying array<int>, bins binary, rows binary, churners binary"
 _COUNTS = "key bigint, tree bigint, varying array<int>, places array<bigint>, counts binary"
 
 
@@ -129,25 +132,33 @@ def _grow(cells: Cells, features: Sequence[str], settings: ForestSettings) -> Da
     if not large_bundles:
         return grown
 
-    large = materialize(counts.where(~is_small))
+    large = counts.where(~is_small).repartition(task_count(spark, large_bundles), "key", "bundle")
+    packed = materialize(large.groupBy("key", "bundle").applyInArrow(lambda bundle: steps.pack(bundle), _PACKED))
     every_bundle = groups.where(~is_small).select("key", F.sequence(F.lit(0), bundles - 1).alias("bundle"))
-    return grown.unionByName(_grow_by_levels(large, materialize(every_bundle), task_count(spark, large_bundles), steps))
+    return grown.unionByName(_grow_by_levels(packed, materialize(every_bundle), large_bundles, steps))
 
 
-def _grow_by_levels(cells: DataFrame, bundles: DataFrame, tasks: int, steps: "_Steps") -> DataFrame:
-    """Grow all trees of all groups of ``cells`` in one pass per level; ``bundles`` lists each group's."""
-    grown, few = small_frame(cells.sparkSession, [], _GROWN), fits_broadcast(bundles)
+def _grow_by_levels(packed: DataFrame, bundles: DataFrame, bundle_count: int, steps: "_Steps") -> DataFrame:
+    """Grow all trees of all groups in one pass per level over their ``packed`` bundles, which ``bundles`` lists."""
+    spark, trees = packed.sparkSession, steps.settings.trees
+    grown, few = small_frame(spark, [], _GROWN), fits_broadcast(bundles)
+    shares = _tree_shares(trees, bundle_count, spark.sparkContext.defaultParallelism)
+    tasks = task_count(spark, bundle_count * shares)
+    copies = packed.withColumn("tree_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    task = F.pmod(F.hash("key") + F.col("bundle") * shares + F.col("tree_share"), F.lit(tasks)).cast("int")
 
-    def by_bundle(rows: DataFrame) -> GroupedData:
-        return rows.repartition(tasks, "key", "bundle").groupBy("key", "bundle")
+    def in_tasks(rows: DataFrame) -> GroupedData:
+        placed = rows.withColumn("task", task).repartitionById(tasks, "task")
+        return placed.groupBy("task", "key", "bundle", "tree_share")
 
     def next_level(depth: int) -> DataFrame:
         def split(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from steps.split_level(counts, depth).to_batches()
 
         so_far = join_lookup(grown, bundles, ["key"], small=few).withColumn("bundle", F.explode("bundle"))
-        both = by_bundle(cells).cogroup(by_bundle(so_far))
-        counts = both.applyInArrow(lambda bundle, nodes: steps.count_level(bundle, nodes, depth), _COUNTS)
+        so_far = so_far.withColumn("tree_share", (F.col("tree") % shares).cast("int"))
+        both = in_tasks(copies).cogroup(in_tasks(so_far))
+        counts = both.applyInArrow(lambda bundle, nodes: steps.count_level(bundle, nodes, depth, shares), _COUNTS)
         return materialize(counts.groupBy("key", "tree").applyInArrow(split, _GROWN))
 
     for depth in range(steps.settings.max_depth):
@@ -155,6 +166,12 @@ def _grow_by_levels(cells: DataFrame, bundles: DataFrame, tasks: int, steps: "_S
     return grown
 
 
+def _tree_shares(trees: int, bundles: int, cores: int) -> int:
+    """Into how many shares the trees are divided, so that every core gets as many pairs of a bundle and a share."""
+    even = cores // math.gcd(cores, bundles)
+    return min(trees, even)
+
+
 @dataclass(frozen=True)
 class _Steps:
     """What runs in tasks."""
@@ -167,18 +184,29 @@ class _Steps:
         trees = np.arange(group["share"], self.settings.trees, group["shares"])
         return _as_table(group["key"], self._grower(group).grow(*self._in_order(cells), trees))
 
-    def count_level(self, cells: pa.Table, so_far: pa.Table, depth: int) -> pa.Table:
-        group, (bins, cells) = cells.slice(0, 1).to_pylist()[0], self._in_order(cells)
+    def pack(self, cells: pa.Table) -> pa.Table:
+        """A bundle as one row, so that no pass has to shuffle and sort its cells again."""
+        group, (bins, cells) = cells.slice(0, 1), self._in_order(cells)
+        arrays = {"bins": bins, "rows": cells["rows"].to_numpy(), "churners": cells["churners"].to_numpy()}
+        varying = group["varying"].cast(pa.list_(pa.int32()))
+        described = {"key": group["key"], "bundle": group["bundle"], "varying": varying}
+        return pa.table(described | {name: [array.tobytes()] for name, array in arrays.items()})
+
+    def count_level(self, packed: pa.Table, so_far: pa.Table, depth: int, shares: int) -> pa.Table:
+        (group,) = packed.to_pylist()
+        bins = np.frombuffer(group["bins"], np.int8).reshape(-1, len(self.features))
+        totals = {name: np.frombuffer(group[name], np.int64) for name in ("rows", "churners")}
+        cells = pa.table({"bundle": np.full(len(bins), group["bundle"]), **totals})
         so_far = so_far.sort_by([("tree", "ascending"), ("place", "ascending")])
         nodes, counted = Nodes(*(so_far[name].to_numpy() for name in Nodes._fields)), []
-        for number in range(self.settings.trees):
-            tree, place, first = np.array([number]), np.array([1]), np.searchsorted(nodes.tree, number)
+        for number in range(group["tree_share"], self.settings.trees, shares):
+            tree, place, first, levels = np.array([number]), np.array([1]), np.searchsorted(nodes.tree, number), []
             sample = Sample(bins, cells, tree, self.settings.seed)
             for _ in range(depth):
                 level, first = Nodes(*(column[first : first + len(tree)] for column in nodes)), first + len(tree)
-                sample.descend(level)
+                levels.append(level)
                 tree, place = level.children()
-            counts = sample.split_counts(self._grower(group).candidates(tree, place), BINS + 1)
+            counts = sample.split_counts_below(levels, self._grower(group).candidates(tree, place), BINS + 1)
             counted.append((group["key"], number, group["varying"], place, counts.tobytes()))
         types = pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()
         return pa.table(list(map(pa.array, zip(*counted), types)), ["key", "tree", "varying", "places", "counts"])

@@ -8,9 +8,11 @@ A stored forest is a table with one row per node. A leaf has an empty ``feature_
 itself as both of its children.
 """
 
+import copy
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -48,16 +50,19 @@ class Sample:
 
     def __init__(self, bins: np.ndarray, cells: pa.Table, trees: np.ndarray, seed: int):
         bundle, churners, rows = (cells[name].to_numpy() for name in ("bundle", "churners", "rows"))
-        numbers, starts = np.unique(bundle, return_index=True)
-        bundles = list(zip(numbers, np.hsplit(np.stack([churners, rows - churners]), starts[1:])))
-        draws = [
-            np.hstack([np.random.default_rng([seed, tree, number]).poisson(counts) for number, counts in bundles])
-            for tree in trees
-        ]
-        churned, stayed = np.stack(draws, axis=1).astype(float)
-        drawn = churned + stayed
-        self.bins, (self.node, self.cell) = bins, np.nonzero(drawn)
-        self.weight, self.hits = drawn[self.node, self.cell], churned[self.node, self.cell]
+        starts = np.flatnonzero(bundle[1:] != bundle[:-1]) + 1
+        expected = np.stack([churners, rows - churners], dtype=float)
+        draws = np.empty((2, len(trees), len(rows)))
+        for start, end in pairwise([0, *starts, len(rows)]):
+            for index, tree in enumerate(trees):
+                random = np.random.default_rng([seed, tree, bundle[start]])
+                draws[:, index, start:end] = random.poisson(expected[:, start:end])
+        churned, drawn = draws
+        drawn += churned
+        entries = np.flatnonzero(drawn > 0)
+        self.bins, self.node = bins, entries // len(rows)
+        self.cell = entries - self.node * len(rows)
+        self.weight, self.hits = drawn.take(entries), churned.take(entries)
 
     def split_counts(self, candidates: np.ndarray, height: int) -> np.ndarray:
         """The drawn rows and the churners among them, by candidate, node and bin."""
@@ -69,14 +74,26 @@ class Sample:
                 counted[:] = np.bincount(slot, each, counted.size).reshape(counted.shape)
         return counts
 
+    def split_counts_below(self, levels: Sequence[Nodes], candidates: np.ndarray, height: int) -> np.ndarray:
+        """The :meth:`split_counts` after descending all ``levels``, taken for a batch of entries at a time."""
+        counts, batch = np.zeros((2, *candidates.shape, height)), copy.copy(self)
+        entries = self.node, self.cell, self.weight, self.hits
+        for start in range(0, len(self.node), _BATCH_PAIRS):
+            batch.node, batch.cell, batch.weight, batch.hits = (each[start : start + _BATCH_PAIRS] for each in entries)
+            for level in levels:
+                batch.descend(level)
+            counts += batch.split_counts(candidates, height)
+        return counts
+
     def descend(self, level: Nodes) -> None:
         """Move the entries to the children of their nodes, dropping those that sit in leaves."""
-        splits = level.feature >= 0
-        kept = np.flatnonzero(splits.take(self.node))
-        entries = self.node, self.cell, self.weight, self.hits
-        node, self.cell, self.weight, self.hits = (each.take(kept) for each in entries)
+        splits, node = level.feature >= 0, self.node
+        if not splits.all():
+            kept = np.flatnonzero(splits.take(node))
+            entries = node, self.cell, self.weight, self.hits
+            node, self.cell, self.weight, self.hits = (each.take(kept) for each in entries)
         own_bin = self.bins.take(self.cell * self.bins.shape[1] + level.feature.take(node))
-        self.node = 2 * (np.cumsum(splits) - 1).take(node) + (own_bin > level.last_left_bin.take(node))
+        self.node = (2 * np.cumsum(splits) - 2).take(node) + (own_bin > level.last_left_bin.take(node))
 
 
 @dataclass(frozen=True)

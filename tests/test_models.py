@@ -160,6 +160,21 @@ def test_the_counts_of_several_bundles_add_up_to_the_same_trees(spark, monkeypat
     assert [(node.tree_id, node.churn_share) for node in nodes] == [(tree, share) for tree, _, share in expected]
 
 
+def test_a_single_bundle_is_counted_a_share_of_the_trees_at_a_time(spark, monkeypatch):
+    table, count_level = spark.createDataFrame(planted(300, 14)), forest._Steps.count_level
+    expected, calls = forest.fit_forest(table, NAMES, SMALL_FOREST).toArrow(), spark.sparkContext.accumulator(0)
+
+    class CountedSteps(forest._Steps):
+        def count_level(self, *arguments):
+            calls.add(1)
+            return count_level(self, *arguments)
+
+    monkeypatch.setattr(forest, "_Steps", CountedSteps)
+    with settings(spark, {ROWS_PER_TASK_SETTING: "40"}):
+        assert_same_rows(forest.fit_forest(table, NAMES, SMALL_FOREST), expected, tolerance=0)
+    assert calls.value >= SMALL_FOREST.max_depth * min(SMALL_FOREST.trees, spark.sparkContext.defaultParallelism)
+
+
 def test_every_split_is_the_best_one_for_the_bootstrap_sample():
     rows = planted(60, 5).assign(signal=lambda table: (table.signal * 31).astype("int8") + 1, bundle=0)
     cells, tree = cells_of(rows.sort_values("signal"), ["bundle", "signal"]), np.array([3])
