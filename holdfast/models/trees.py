@@ -12,6 +12,7 @@ import copy
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -22,6 +23,10 @@ import pyarrow as pa
 # About this many pairs of a row and a tree are worked on together, which keeps them in the CPU's cache.
 _BATCH_PAIRS = 50_000
 _SMALLEST_GAIN = 1e-9
+# Walking sets of rows costs a step per node, not per level, so it pays for many rows and trees of modest size.
+_FEWEST_SET_ROWS = 4096
+_MOST_SET_DEPTH = 12
+_MOST_SET_TESTS = 4096
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -152,6 +157,16 @@ class Grower:
         return [level, Nodes(*level.children(), nothing - 1, nothing, shares, nothing.astype(float))]
 
 
+class _Routes(NamedTuple):
+    """A tree by levels: where its inner nodes stand among the children of the level above, and their tests.
+
+    ``shares`` holds each leaf at the number whose bits, from the lowest, are the right turns that lead to it.
+    """
+
+    levels: list[tuple[np.ndarray, np.ndarray]]
+    shares: np.ndarray
+
+
 class Forest:
     """A node table, laid out for walking many rows down its trees."""
 
@@ -171,11 +186,55 @@ class Forest:
     def mean_leaf_share(self, features: np.ndarray) -> np.ndarray:
         """Walk each row of ``features`` down every tree and average the leaves. NaN means missing."""
         offered = np.hstack([np.where(np.isnan(features), end, features) for end in (-np.inf, np.inf)])
-        starts = np.arange(len(features)) * offered.shape[1]
-        total = np.zeros(len(features))
-        batches = min(len(self._roots), 1 + len(features) * len(self._roots) // _BATCH_PAIRS)
+        in_sets = len(features) >= _FEWEST_SET_ROWS and self._routes
+        return (self._walk_sets(offered) if in_sets else self._walk_rows(offered)) / len(self._roots)
+
+    @cached_property
+    def _tests(self) -> tuple[np.ndarray, pd.MultiIndex]:
+        """Each node's number among the different pairs of a column and a threshold, and those pairs."""
+        return pd.MultiIndex.from_arrays([self._column, self._threshold]).factorize()
+
+    @cached_property
+    def _routes(self) -> list[_Routes]:
+        """The routes of all trees, or none if the forest is too deep or asks too many different questions."""
+        (test, tests), routes = self._tests, []
+        if len(tests) > _MOST_SET_TESTS:
+            return []
+        for root in self._roots:
+            at, turns, levels, shares = np.array([root]), np.array([0]), [], np.zeros(2**_MOST_SET_DEPTH)
+            shares[0] = self._share[root]
+            while len(inner := np.flatnonzero(~self._is_leaf[at])):
+                if len(levels) == _MOST_SET_DEPTH:
+                    return []
+                turns = np.concatenate([turns[inner], turns[inner] + 2 ** len(levels)])
+                levels.append((inner, test[at[inner]]))
+                at = self._children[np.concatenate([2 * at[inner], 2 * at[inner] + 1])]
+                shares[turns] = self._share[at]
+            routes.append(_Routes(levels, shares[: 2 ** len(levels)].copy()))
+        return routes
+
+    def _walk_sets(self, offered: np.ndarray) -> np.ndarray:
+        """The sums of :meth:`_walk_rows`, with a bit per row for the answers to a test and for the rows in a node."""
+        columns, count = np.ascontiguousarray(offered.T), len(offered)
+        answers = np.stack([np.packbits(columns[column] > threshold) for column, threshold in self._tests[1]])
+        total, all_rows = np.zeros(count), np.full_like(answers[:1], 0xFF)
+        for levels, shares in self._routes:
+            members, turns = all_rows, np.zeros(count, np.min_scalar_type(len(shares) - 1))
+            for depth, (inner, test) in enumerate(levels):
+                members = members.take(inner, axis=0)
+                right = members & answers.take(test, axis=0)
+                turns += np.unpackbits(np.bitwise_or.reduce(right), count=count) * turns.dtype.type(2**depth)
+                if depth + 1 < len(levels):
+                    members = np.concatenate([members ^ right, right])
+            total += shares.take(turns)
+        return total
+
+    def _walk_rows(self, offered: np.ndarray) -> np.ndarray:
+        starts = np.arange(len(offered)) * offered.shape[1]
+        total = np.zeros(len(offered))
+        batches = min(len(self._roots), 1 + len(offered) * len(self._roots) // _BATCH_PAIRS)
         for roots in np.array_split(self._roots, batches):
-            at = np.repeat(roots[:, None], len(features), axis=1)
+            at = np.repeat(roots[:, None], len(offered), axis=1)
             for _ in range(len(self._is_leaf)):
                 if self._is_leaf.take(at).all():
                     break
@@ -186,4 +245,4 @@ class Forest:
             # Adding tree by tree gives a row the same sum whichever rows share its batch.
             for shares in self._share.take(at):
                 total += shares
-        return total / len(self._roots)
+        return total

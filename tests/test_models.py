@@ -219,6 +219,18 @@ def test_a_forest_with_a_loop_is_refused(spark):
         trees.Forest(looping, NAMES).mean_leaf_share(rows[NAMES].to_numpy(float))
 
 
+@pytest.mark.parametrize(("depth", "in_sets"), [(1, True), (8, True), (11, True), (16, False)])
+def test_many_rows_are_walked_as_sets_to_exactly_their_single_scores(spark, monkeypatch, depth, in_sets):
+    model = forest.fit_forest(spark.createDataFrame(planted(3000, 15)), NAMES, forest.ForestSettings(5, depth))
+    nodes = model.withColumn("missing_left", F.col("node_id") % 3 == 0).toPandas()
+    values = planted(5003, 16)[NAMES].to_numpy(float, copy=True)
+    values[::7, 0], values[::11, 1], values[::13, 0] = np.nan, np.inf, nodes.threshold.max()
+    walker = trees.Forest(nodes, NAMES)
+    expected = np.concatenate([walker.mean_leaf_share(few) for few in np.array_split(values, 50)])
+    monkeypatch.delattr(trees.Forest, "_walk_rows" if in_sets else "_walk_sets")
+    assert np.array_equal(walker.mean_leaf_share(values), expected)
+
+
 def test_the_forest_is_as_good_as_mllibs(spark):
     training, test = spark.createDataFrame(planted(1500, 6)), spark.createDataFrame(planted(3000, 7))
     assembler = VectorAssembler(inputCols=NAMES, outputCol="features")
