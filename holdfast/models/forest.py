@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from holdfast.models.cells import BINS, Cells
-from holdfast.models.trees import Grower, Nodes, Sample
+from holdfast.models.trees import Grower, Nodes, bootstrap
 from holdfast.operators.joins import fits_broadcast, join_lookup
 from holdfast.runtime import materialize, materialize_with, rows_per_task, small_frame, task_count
 
@@ -33,6 +33,7 @@ _PAIRS_PER_TASK = 2_000_000
 _MOST_TASKS_PER_GROUP = 8
 _GROWN = "key bigint, tree bigint, place bigint, feature bigint, last_left_bin bigint, share double, gain double"
 _PACKED = "key bigint, bundle bigint, varying array<int>, bins binary, rows binary, churners binary"
+_DRAWN = "key bigint, bundle bigint, tree_share int, varying array<int>, bins binary, draws array<binary>"
 _COUNTS = "key bigint, tree bigint, varying array<int>, places array<bigint>, counts binary"
 
 
@@ -151,13 +152,16 @@ def _grow_by_levels(packed: DataFrame, bundles: DataFrame, bundle_count: int, st
         placed = rows.withColumn("task", task).repartitionById(tasks, "task")
         return placed.groupBy("task", "key", "bundle", "tree_share")
 
+    # Drawing a sample costs more than counting a level of it, so it is done once for all passes.
+    drawn = materialize(in_tasks(copies).applyInArrow(lambda bundle: steps.draw(bundle, shares), _DRAWN))
+
     def next_level(depth: int) -> DataFrame:
         def split(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from steps.split_level(counts, depth).to_batches()
 
         so_far = join_lookup(grown, bundles, ["key"], small=few).withColumn("bundle", F.explode("bundle"))
         so_far = so_far.withColumn("tree_share", (F.col("tree") % shares).cast("int"))
-        both = in_tasks(copies).cogroup(in_tasks(so_far))
+        both = in_tasks(drawn).cogroup(in_tasks(so_far))
         counts = both.applyInArrow(lambda bundle, nodes: steps.count_level(bundle, nodes, depth, shares), _COUNTS)
         return materialize(counts.groupBy("key", "tree").applyInArrow(split, _GROWN))
 
@@ -192,21 +196,27 @@ class _Steps:
         described = {"key": group["key"], "bundle": group["bundle"], "varying": varying}
         return pa.table(described | {name: [array.tobytes()] for name, array in arrays.items()})
 
-    def count_level(self, packed: pa.Table, so_far: pa.Table, depth: int, shares: int) -> pa.Table:
+    def draw(self, packed: pa.Table, shares: int) -> pa.Table:
         (group,) = packed.to_pylist()
-        bins = np.frombuffer(group["bins"], np.int8).reshape(-1, len(self.features))
         totals = {name: np.frombuffer(group[name], np.int64) for name in ("rows", "churners")}
-        cells = pa.table({"bundle": np.full(len(bins), group["bundle"]), **totals})
-        so_far = so_far.sort_by([("tree", "ascending"), ("place", "ascending")])
+        cells = pa.table({"bundle": np.full(len(totals["rows"]), group["bundle"]), **totals})
+        trees = np.arange(group["tree_share"], self.settings.trees, shares)
+        draws = [_compressed(bootstrap(cells, tree, self.settings.seed)) for tree in trees[:, None]]
+        kept = {name: packed[name] for name in ("key", "bundle", "tree_share", "varying", "bins")}
+        return pa.table(kept | {"draws": [draws]})
+
+    def count_level(self, drawn: pa.Table, so_far: pa.Table, depth: int, shares: int) -> pa.Table:
+        (group,) = drawn.to_pylist()
+        bins = np.frombuffer(group["bins"], np.int8).reshape(-1, len(self.features))
+        so_far, grower = so_far.sort_by([("tree", "ascending"), ("place", "ascending")]), self._grower(group)
         nodes, counted = Nodes(*(so_far[name].to_numpy() for name in Nodes._fields)), []
-        for number in range(group["tree_share"], self.settings.trees, shares):
+        for number, draws in zip(range(group["tree_share"], self.settings.trees, shares), group["draws"], strict=True):
             tree, place, first, levels = np.array([number]), np.array([1]), np.searchsorted(nodes.tree, number), []
-            sample = Sample(bins, cells, tree, self.settings.seed)
             for _ in range(depth):
                 level, first = Nodes(*(column[first : first + len(tree)] for column in nodes)), first + len(tree)
                 levels.append(level)
                 tree, place = level.children()
-            counts = sample.split_counts_below(levels, self._grower(group).candidates(tree, place), BINS + 1)
+            counts = grower.count_below(bins, _expanded(draws).reshape(2, 1, -1), levels, grower.candidates(tree, place))
             counted.append((group["key"], number, group["varying"], place, counts.tobytes()))
         types = pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()
         return pa.table(list(map(pa.array, zip(*counted), types)), ["key", "tree", "varying", "places", "counts"])
@@ -229,6 +239,19 @@ class _Steps:
         return np.column_stack([cells[name].to_numpy() for name in self.features]), cells
 
 
+def _compressed(counts: np.ndarray) -> bytes:
+    """Counts in the narrowest type that holds them, as a compressed Arrow stream."""
+    table, sink = pa.table({"count": counts.ravel().astype(np.min_scalar_type(counts.max()))}), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _expanded(counts: bytes) -> np.ndarray:
+    return pa.ipc.open_stream(counts, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()["count"].to_numpy()
+
+
 def _as_table(key: int, levels: Sequence[Nodes]) -> pa.Table:
     nodes = Nodes(*map(np.concatenate, zip(*levels)))
     return pa.table({"key": np.full(len(nodes.tree), key), **nodes._asdict()})

@@ -8,7 +8,6 @@ A stored forest is a table with one row per node. A leaf has an empty ``feature_
 itself as both of its children.
 """
 
-import copy
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -46,28 +45,42 @@ class Nodes(NamedTuple):
         return np.repeat(self.tree[splits], 2), (2 * self.place[splits, None] + [0, 1]).ravel()
 
 
-class Sample:
-    """The bootstrap samples of some trees: entry by entry, which ``cell`` sits in which ``node`` of a level.
+def bootstrap(cells: pa.Table, trees: np.ndarray, seed: int) -> np.ndarray:
+    """How many churners and how many other rows are drawn, by tree and cell.
 
     Every row is drawn a Poisson number of times. The draws of equal rows add up to a Poisson number
     again, so a cell takes two draws however many rows it stands for.
     """
+    bundle, churners, rows = (cells[name].to_numpy() for name in ("bundle", "churners", "rows"))
+    starts = np.flatnonzero(bundle[1:] != bundle[:-1]) + 1
+    expected = np.stack([churners, rows - churners], dtype=float)
+    draws = np.empty((2, len(trees), len(rows)), np.int64)
+    for start, end in pairwise([0, *starts, len(rows)]):
+        for index, tree in enumerate(trees):
+            random = np.random.default_rng([seed, tree, bundle[start]])
+            draws[:, index, start:end] = random.poisson(expected[:, start:end])
+    return draws
+
+
+class Sample:
+    """The bootstrap samples of some trees: entry by entry, which ``cell`` sits in which ``node`` of a level."""
 
     def __init__(self, bins: np.ndarray, cells: pa.Table, trees: np.ndarray, seed: int):
-        bundle, churners, rows = (cells[name].to_numpy() for name in ("bundle", "churners", "rows"))
-        starts = np.flatnonzero(bundle[1:] != bundle[:-1]) + 1
-        expected = np.stack([churners, rows - churners], dtype=float)
-        draws = np.empty((2, len(trees), len(rows)))
-        for start, end in pairwise([0, *starts, len(rows)]):
-            for index, tree in enumerate(trees):
-                random = np.random.default_rng([seed, tree, bundle[start]])
-                draws[:, index, start:end] = random.poisson(expected[:, start:end])
-        churned, drawn = draws
-        drawn += churned
-        entries = np.flatnonzero(drawn > 0)
-        self.bins, self.node = bins, entries // len(rows)
-        self.cell = entries - self.node * len(rows)
-        self.weight, self.hits = drawn.take(entries), churned.take(entries)
+        self._put_in_roots(bins, bootstrap(cells, trees, seed))
+
+    @classmethod
+    def of_draws(cls, bins: np.ndarray, draws: np.ndarray) -> "Sample":
+        """The samples that :func:`bootstrap` drew earlier."""
+        sample = cls.__new__(cls)
+        sample._put_in_roots(bins, draws)
+        return sample
+
+    def _put_in_roots(self, bins: np.ndarray, draws: np.ndarray) -> None:
+        churned, stayed = draws
+        entries = np.flatnonzero((churned | stayed) > 0)
+        self.bins, self.node = bins, entries // len(bins)
+        self.cell, self.hits = entries - self.node * len(bins), churned.take(entries).astype(float)
+        self.weight = self.hits + stayed.take(entries)
 
     def split_counts(self, candidates: np.ndarray, height: int) -> np.ndarray:
         """The drawn rows and the churners among them, by candidate, node and bin."""
@@ -79,17 +92,6 @@ class Sample:
                 counted[:] = np.bincount(slot, each, counted.size).reshape(counted.shape)
         return counts
 
-    def split_counts_below(self, levels: Sequence[Nodes], candidates: np.ndarray, height: int) -> np.ndarray:
-        """The :meth:`split_counts` after descending all ``levels``, taken for a batch of entries at a time."""
-        counts, batch = np.zeros((2, *candidates.shape, height)), copy.copy(self)
-        entries = self.node, self.cell, self.weight, self.hits
-        for start in range(0, len(self.node), _BATCH_PAIRS):
-            batch.node, batch.cell, batch.weight, batch.hits = (each[start : start + _BATCH_PAIRS] for each in entries)
-            for level in levels:
-                batch.descend(level)
-            counts += batch.split_counts(candidates, height)
-        return counts
-
     def descend(self, level: Nodes) -> None:
         """Move the entries to the children of their nodes, dropping those that sit in leaves."""
         splits, node = level.feature >= 0, self.node
@@ -125,6 +127,19 @@ class Grower:
                 sample.descend(level)
         return levels
 
+    def count_below(
+        self, bins: np.ndarray, draws: np.ndarray, levels: Sequence[Nodes], candidates: np.ndarray
+    ) -> np.ndarray:
+        """The split counts of one tree's ``draws`` below its ``levels``, taken for a batch of cells at a time."""
+        counts = np.zeros((2, *candidates.shape, self.height))
+        for start in range(0, len(bins), _BATCH_PAIRS):
+            batch = slice(start, start + _BATCH_PAIRS)
+            sample = Sample.of_draws(bins[batch], draws[..., batch])
+            for level in levels:
+                sample.descend(level)
+            counts += sample.split_counts(candidates, self.height)
+        return counts
+
     def candidates(self, tree: np.ndarray, place: np.ndarray) -> np.ndarray:
         """For each node, a column with a random square root of the varying features."""
         features = np.array(self.varying or [0])

@@ -175,6 +175,26 @@ def test_a_single_bundle_is_counted_a_share_of_the_trees_at_a_time(spark, monkey
     assert calls.value >= SMALL_FOREST.max_depth * min(SMALL_FOREST.trees, spark.sparkContext.defaultParallelism)
 
 
+def test_a_trees_sample_is_drawn_once_for_all_its_levels(spark, monkeypatch):
+    draw, samples = forest._Steps.draw, spark.sparkContext.accumulator(0)
+
+    class CountedSteps(forest._Steps):
+        def draw(self, *arguments):
+            drawn = draw(self, *arguments)
+            samples.add(len(drawn["draws"][0]))
+            return drawn
+
+    monkeypatch.setattr(forest, "_Steps", CountedSteps)
+    with settings(spark, {ROWS_PER_TASK_SETTING: "40"}):
+        forest.fit_forest(spark.createDataFrame(planted(300, 14)), NAMES, SMALL_FOREST).collect()
+    assert samples.value == SMALL_FOREST.trees
+
+
+@pytest.mark.parametrize("most", [0, 255, 256, 2**16, 2**40])
+def test_stored_draws_keep_counts_of_any_size(most):
+    assert forest._expanded(forest._compressed(np.array([[0, most], [most, 0]]))).tolist() == [0, most, most, 0]
+
+
 def test_every_split_is_the_best_one_for_the_bootstrap_sample():
     rows = planted(60, 5).assign(signal=lambda table: (table.signal * 31).astype("int8") + 1, bundle=0)
     cells, tree = cells_of(rows.sort_values("signal"), ["bundle", "signal"]), np.array([3])
