@@ -24,6 +24,9 @@ from holdfast.runtime import collect_bounded, materialize, rows_per_task
 MAX_WEIGHTS = 10_000
 MAX_NODES = 2_000_000
 
+# Every walk of a forest has a fixed cost, so Arrow's batches are joined until they hold this many rows.
+_WALK_ROWS = 30_000
+
 
 def feature_value(rows: DataFrame, name: str) -> Column:
     """The value of a model's feature as a double, null where it is missing."""
@@ -66,7 +69,7 @@ def score_forest(rows: DataFrame, model: DataFrame) -> DataFrame:
     @F.arrow_udf("double")
     def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         forest = Forest(shared.value, names)
-        for batch in batches:
+        for batch in _joined(batches, _WALK_ROWS):
             values = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(names))
             yield pa.array(forest.mean_leaf_share(values))
 
@@ -109,6 +112,19 @@ def score_forest_per_group(
     return sharded.groupBy(key, "_shard").cogroup(copies.groupBy(key, "_shard")).applyInPandas(walk, schema)
 
 
+def _joined(batches: Iterator[pa.Array], rows: int) -> Iterator[pa.Array]:
+    """The same values in order, in batches that have at least so many ``rows``, but for the last."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.concat_arrays(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_arrays(waiting)
+
+
 def _balanced_sum(terms: Sequence[Column]) -> Column:
     """Add in halves; a chain of a thousand additions would overflow the planner's stack."""
     if len(terms) <= 1:

@@ -251,6 +251,15 @@ def test_many_rows_are_walked_as_sets_to_exactly_their_single_scores(spark, monk
     assert np.array_equal(walker.mean_leaf_share(values), expected)
 
 
+def test_small_batches_are_scored_together_and_every_row_keeps_its_score(spark):
+    assert [len(batch) for batch in serving._joined(iter([pa.array([1, 2])] * 5), 3)] == [4, 4, 2]
+    model = forest.fit_forest(spark.createDataFrame(planted(300, 17)), NAMES, SMALL_FOREST)
+    rows = spark.range(0, 65_001, numPartitions=1).withColumns({name: F.rand(n) for n, name in enumerate(NAMES)})
+    scores, walker = serving.score_forest(rows, model).toPandas(), trees.Forest(model.toPandas(), NAMES)
+    expected = [walker.mean_leaf_share(few) for few in np.array_split(scores[NAMES].to_numpy(), 65)]
+    assert len(scores) == 65_001 and np.array_equal(scores.probability, np.concatenate(expected))
+
+
 def test_the_forest_is_as_good_as_mllibs(spark):
     training, test = spark.createDataFrame(planted(1500, 6)), spark.createDataFrame(planted(3000, 7))
     assembler = VectorAssembler(inputCols=NAMES, outputCol="features")
