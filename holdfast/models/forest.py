@@ -31,6 +31,8 @@ BUNDLE_CELLS = 2**18
 # A task that grows trees by itself takes on about this many pairs of a cell and a tree.
 _PAIRS_PER_TASK = 2_000_000
 _MOST_TASKS_PER_GROUP = 8
+# A worker holds the draws and the split counts of a whole share of trees at once.
+_MOST_TREES_PER_SHARE = 40
 _GROWN = "key bigint, tree bigint, place bigint, feature bigint, last_left_bin bigint, share double, gain double"
 _PACKED = "key bigint, bundle bigint, varying array<int>, bins binary, rows binary, churners binary"
 _DRAWN = "key bigint, bundle bigint, tree_share int, varying array<int>, bins binary, draws array<binary>"
@@ -173,7 +175,7 @@ def _grow_by_levels(packed: DataFrame, bundles: DataFrame, bundle_count: int, st
 def _tree_shares(trees: int, bundles: int, cores: int) -> int:
     """Into how many shares the trees are divided, so that every core gets as many pairs of a bundle and a share."""
     even = cores // math.gcd(cores, bundles)
-    return min(trees, even)
+    return min(trees, even * math.ceil(trees / (even * _MOST_TREES_PER_SHARE)))
 
 
 @dataclass(frozen=True)

@@ -175,6 +175,12 @@ def test_a_single_bundle_is_counted_a_share_of_the_trees_at_a_time(spark, monkey
     assert calls.value >= SMALL_FOREST.max_depth * min(SMALL_FOREST.trees, spark.sparkContext.defaultParallelism)
 
 
+@pytest.mark.parametrize("bundles", [1, 5, 12, 600])
+def test_a_worker_holds_the_counts_of_few_trees_however_many_bundles_there_are(bundles):
+    shares = forest._tree_shares(300, bundles, cores=12)
+    assert 300 / shares <= 40 and shares * bundles % 12 == 0
+
+
 def test_a_trees_sample_is_drawn_once_for_all_its_levels(spark, monkeypatch):
     draw, samples = forest._Steps.draw, spark.sparkContext.accumulator(0)
 
