@@ -229,8 +229,9 @@ class _Steps:
         counts = sum((np.frombuffer(row["counts"]) for row in rows), np.frombuffer(first["counts"]))
         grower, place = self._grower(first), np.array(first["places"], np.int64)
         tree = np.full(len(place), first["tree"])
-        counts = counts.reshape(2, *grower.candidates(tree, place).shape, BINS + 1)
-        return _as_table(first["key"], grower.split(tree, place, counts, depth))
+        candidates = grower.candidates(tree, place)
+        counts = counts.reshape(2, *candidates.shape, BINS + 1)
+        return _as_table(first["key"], grower.split(tree, place, candidates, counts, depth))
 
     def _grower(self, group: dict) -> Grower:
         return Grower(group["varying"], BINS + 1, self.settings.max_depth, self.settings.seed)

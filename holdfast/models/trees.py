@@ -84,7 +84,7 @@ class Sample:
 
     def split_counts(self, candidates: np.ndarray, height: int) -> np.ndarray:
         """The drawn rows and the churners among them, by candidate, node and bin."""
-        counts = np.zeros((2, *candidates.shape, height))
+        counts = np.empty((2, *candidates.shape, height))
         first_slot, first_bin = self.node * height, self.cell * self.bins.shape[1]
         for rank, feature in enumerate(candidates):
             slot = first_slot + self.bins.take(first_bin + feature.take(self.node))
@@ -118,8 +118,9 @@ class Grower:
         for tree in np.array_split(trees, min(len(trees), math.ceil(len(trees) * len(bins) / _BATCH_PAIRS))):
             sample, place = Sample(bins, cells, tree, self.seed), np.ones_like(tree)
             for depth in range(self.max_depth):
-                counts = sample.split_counts(self.candidates(tree, place), self.height)
-                level, *leaves = self.split(tree, place, counts, depth)
+                candidates = self.candidates(tree, place)
+                counts = sample.split_counts(candidates, self.height)
+                level, *leaves = self.split(tree, place, candidates, counts, depth)
                 levels += [level, *leaves]
                 tree, place = level.children()
                 if leaves or not len(tree):
@@ -148,30 +149,50 @@ class Grower:
             lots = (lots ^ lots >> 32 ^ part.astype(np.uint64)) * _HASH_MULTIPLIER
         return features[lots.argsort(axis=0)[: math.ceil(math.sqrt(len(features)))]]
 
-    def split(self, tree: np.ndarray, place: np.ndarray, counts: np.ndarray, depth: int) -> list[Nodes]:
+    def split(
+        self, tree: np.ndarray, place: np.ndarray, candidates: np.ndarray, counts: np.ndarray, depth: int
+    ) -> list[Nodes]:
         """The level whose nodes take the split with the least Gini impurity; after the last level, also its leaves."""
-        left_size, left_hits = counts.cumsum(axis=-1)
-        size, hits, node = left_size[0, :, -1:], left_hits[0, :, -1:], np.arange(len(tree))
+        size, hits = counts[:, 0].sum(axis=-1)
+        slot, node, left_size, left_hits = _filled_bins(counts, size, hits)
+        whole = size.take(node)
         # Half the decrease in Gini impurity, weighted by rows.
-        gains = (left_hits * size - hits * left_size) ** 2 / np.maximum(left_size * (size - left_size) * size, 1)
-        best = gains.max(axis=-1).argmax(axis=0)
-        gains, left_size, left_hits = gains[best, node], left_size[best, node], left_hits[best, node]
-        cut = gains.argmax(axis=-1)
-        splits = gains[node, cut] > _SMALLEST_GAIN
+        gains = (left_hits * whole - hits.take(node) * left_size) ** 2
+        gains /= np.maximum(left_size * (whole - left_size) * whole, 1)
+        gain, first_best = np.zeros(len(tree)), np.full(len(tree), len(slot))
+        np.maximum.at(gain, node, gains)
+        as_good = np.flatnonzero(gains == gain.take(node))
+        np.minimum.at(first_best, node.take(as_good), as_good)
+        splits = gain > _SMALLEST_GAIN
+        best, feature, last_left_bin = first_best[splits], np.full(len(tree), -1), np.zeros(len(tree), np.int64)
+        feature[splits] = candidates.take(slot[best] // self.height)
         # Empty bins between the two sides are shared out evenly.
-        gap = (left_size == left_size[node, cut, None]).sum(axis=-1)
-        feature = np.where(splits, self.candidates(tree, place)[best, node], -1)
+        last_left_bin[splits] = slot[best] % self.height + (slot[best + 1] - slot[best]) // 2
         # A tree that drew none of a tiny group's rows has no opinion.
-        share = np.where(size > 0, hits / np.maximum(size, 1), 0.5).ravel()
-        level = Nodes(tree, place, feature, cut + gap // 2, share, gains[node, cut] * splits)
+        share = np.where(size > 0, hits / np.maximum(size, 1), 0.5)
+        level = Nodes(tree, place, feature, last_left_bin, share, gain * splits)
         if depth + 1 < self.max_depth:
             return [level]
-        left_size, left_hits = left_size[node, cut, None][splits], left_hits[node, cut, None][splits]
-        shares = np.hstack([left_hits / left_size, (hits[splits] - left_hits) / (size[splits] - left_size)]).ravel()
+        left_size, left_hits = left_size[best], left_hits[best]
+        right_share = (hits[splits] - left_hits) / (size[splits] - left_size)
+        shares = np.column_stack([left_hits / left_size, right_share]).ravel()
         nothing = np.zeros(len(shares), np.int64)
         return [level, Nodes(*level.children(), nothing - 1, nothing, shares, nothing.astype(float))]
 
 
+def _filled_bins(counts: np.ndarray, size: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each bin that holds rows: its flat position, its node, and the rows and churners up to and in it.
+
+    No other bin can end the left side of a best split, and in a small group nearly all bins are empty.
+    """
+    _, ranks, nodes, height = counts.shape
+    slot = np.flatnonzero(counts[0] > 0)
+    histogram, sums = slot // height, []
+    for counted, total in zip(counts, (np.tile(size, ranks), np.tile(hits, ranks))):
+        sums.append(counted.take(slot).cumsum() - (total.cumsum() - total).take(histogram))
+    return slot, np.tile(np.arange(nodes), ranks).take(histogram), *sums
+
+
 class _Routes(NamedTuple):
     """A tree by levels: where its inner nodes stand among the children of the level above, and their tests.
 

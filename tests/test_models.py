@@ -230,6 +230,17 @@ def test_every_split_is_the_best_one_for_the_bootstrap_sample():
     check(1, np.ones(len(sample), dtype=bool))
 
 
+def test_splits_are_sought_among_filled_bins_and_ties_go_to_the_first():
+    counts = np.zeros((2, 2, 2, BINS + 1))
+    counts[:, 0, 1, [3, 10]] = counts[:, 1, 1, [1, 2]] = [[4, 6], [4, 0]]
+    _, node, left_size, left_hits = trees._filled_bins(counts, *counts[:, 0].sum(axis=-1))
+    assert (list(node), list(left_size), list(left_hits)) == ([1] * 4, [4, 10, 4, 10], [4] * 4)
+    grower, candidates = trees.Grower([5, 7], BINS + 1, 1, 42), np.array([[5, 7], [7, 5]])
+    roots, leaves = grower.split(np.arange(2), np.ones(2, int), candidates, counts, 0)
+    assert (list(roots.feature), list(roots.share), roots.last_left_bin[1]) == ([-1, 7], [0.5, 0.4], 6)
+    assert list(leaves.share) == [1, 0]
+
+
 def test_the_noise_of_a_bootstrap_keeps_shrinking_as_rows_grow():
     for rows in (10**2, 10**8):
         cells = pa.table({"bundle": [0], "rows": [rows], "churners": [rows // 2]})
