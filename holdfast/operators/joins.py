@@ -1,5 +1,6 @@
 """Joining a large table to a lookup table when a few keys may hold most of its rows."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ HOT_KEYS = 10_000
 HOT_BYTES = 64 * 2**20
 
 _WORD_BYTES = 8
+# With this many keys to a word, a Bloom filter passes about one in twenty of all other keys.
+_KEYS_PER_WORD = 8
 
 
 class Measured(NamedTuple):
@@ -43,7 +46,12 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", small: bool | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    small: bool | None = None,
+    wide: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key, never gathering a hot key in a task.
 
@@ -51,7 +59,8 @@ def join_lookup(
     :func:`fits_broadcast` along. A small one is broadcast. Otherwise the rows of the most frequent
     keys stay where they are and meet a broadcast of just their lookup rows, and only the remaining
     rows are shuffled; ``rows`` are then read up to three times. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``.
+    ``left_semi`` or ``left_anti``. Rows that are ``wide`` are not sorted, since that would spill them,
+    and if the join drops rows without a partner, most of those are dropped before the shuffle.
     """
     keys = list(keys)
     if small is None:
@@ -59,6 +68,8 @@ def join_lookup(
     if small:
         return rows.join(F.broadcast(lookup), keys, how)
 
+    if wide and how in ("inner", "left_semi"):
+        rows = _possible_partners(rows, lookup, keys)
     # Keys are told apart by their hash, which has a fixed size and covers null keys too.
     key_hash = F.xxhash64(*keys)
     frequent = rows.groupBy(key_hash.alias("_hot_key")).count()
@@ -68,10 +79,20 @@ def join_lookup(
     def by_heat(table: DataFrame, side: str) -> DataFrame:
         return table.join(F.broadcast(hot), key_hash == hot["_hot_key"], side)
 
-    if not hot_keys or _table_bytes(by_heat(lookup, "left_semi")) > HOT_BYTES:
+    def shuffled(table: DataFrame) -> DataFrame:
+        if not wide:
+            return table.join(lookup, keys, how)
+        # A hash table cannot spill, so the lookup is cut into parts that fit a task.
+        spark = rows.sparkSession
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(lookup.count() / rows_per_task(spark)))
+        return table.join(lookup.repartition(tasks, *keys).hint("shuffle_hash"), keys, how)
+
+    if not hot_keys:
+        return shuffled(rows)
+    if _table_bytes(by_heat(lookup, "left_semi")) > HOT_BYTES:
         return rows.join(lookup, keys, how)
     hot_rows = by_heat(rows, "left_semi").join(F.broadcast(by_heat(lookup, "left_semi")), keys, how)
-    return hot_rows.unionByName(by_heat(rows, "left_anti").join(lookup, keys, how))
+    return hot_rows.unionByName(shuffled(by_heat(rows, "left_anti")))
 
 
 def with_group_values(rows: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,6 +109,18 @@ def with_total(rows: DataFrame, column: str, name: str) -> DataFrame:
     return rows.withColumn(name, rows.agg(F.sum(column)).scalar())
 
 
+def _possible_partners(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is in ``lookup`` and a few others, by a Bloom filter that fits a broadcast."""
+    most = broadcast_bytes(rows.sparkSession) // (2 * _WORD_BYTES)
+    words, key_hash = max(1, min(lookup.count() // _KEYS_PER_WORD, most)), F.xxhash64(*keys)
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    word, bits = F.pmod(F.shiftright(key_hash, 12), F.lit(words)), first.bitwiseOR(second)
+    marks = materialize(lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(marks), is_marked, "left_semi")
+
+
 def _table_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 

@@ -18,7 +18,7 @@ from holdfast.operators.cleaning import (
     require_values,
     verified_complete,
 )
-from holdfast.operators.joins import fits_broadcast, join_lookup
+from holdfast.operators.joins import fits_broadcast, join_lookup, measured
 from holdfast.operators.ordering import top_k
 from holdfast.operators.quantiles import APPROXIMATE_ACCURACY, column_quantiles, exact_quantiles
 from holdfast.runtime import concurrently, materialize, small_frame
@@ -162,11 +162,14 @@ def merge_uploads_into_subscribers(spark: SparkSession, data_dir: str, output_di
     workspace = Workspace.open(spark, output_dir)
     subscribers = read_table(spark, data_dir, "subscribers")
     uploads = read_table(spark, data_dir, "subscriber_uploads")
-    identified = uploads.where(F.isnotnull("customer_id")).drop("deployment_id", "received_at")
-    newest = top_k(identified, ["customer_id"], [F.desc("uploaded_at"), F.desc("record_id")], 1, "recency")
-    known = subscribers.select("customer_id").distinct().withColumn("action", F.lit("updated"))
-    merged = newest.join(known, "customer_id", "left").fillna({"action": "inserted"})
-    kept = join_lookup(subscribers, identified.select("customer_id").distinct(), ["customer_id"], "left_anti")
+    identified = uploads.where(F.isnotnull("customer_id")).withColumn("version", F.struct("uploaded_at", "record_id"))
+    newest, _, few = measured(_newest_versions(identified, subscribers))
+    key, repeated = ["customer_id", "version"], newest.where("is_repeated")
+    merged = join_lookup(identified, newest.where("NOT is_repeated"), key, small=few, wide=True)
+    if not repeated.isEmpty():
+        copies = join_lookup(identified, repeated, key, wide=True)
+        merged = merged.unionByName(top_k(copies, ["customer_id"], [F.desc("version")], 1, "copy").drop("copy"))
+    kept = join_lookup(subscribers, newest.select("customer_id"), ["customer_id"], "left_anti", few, wide=True)
     table = merged.unionByName(kept.withColumn("action", F.lit("kept")), allowMissingColumns=True)
     stored, _ = concurrently(
         spark,
@@ -176,6 +179,19 @@ def merge_uploads_into_subscribers(spark: SparkSession, data_dir: str, output_di
     return stored
 
 
+def _newest_versions(uploads: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Per customer: the greatest ``version``, whether it ``is_repeated``, and the ``action`` that it causes.
+
+    Only ids and versions are sorted; whole rows are several times their size.
+    """
+    version = F.col("version")
+    last_two = top_k(uploads.select("customer_id", version), ["customer_id"], [version.desc()], 2, "recency")
+    is_repeated = (F.count("*") > 1) & (F.min(version) == F.max(version))
+    newest = last_two.groupBy("customer_id").agg(F.max(version).alias("version"), is_repeated.alias("is_repeated"))
+    known = subscribers.select("customer_id").distinct().withColumn("action", F.lit("updated"))
+    return newest.join(known, "customer_id", "left").fillna({"action": "inserted"})
+
+
 def apply_fitted_preprocessing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn medians, ranges and codes on the subscribers, store them, and apply them to all uploads.
 

@@ -1,12 +1,15 @@
 """Jobs keep their largest rows out of shuffles and sorts, also when no lookup can be broadcast."""
 
+from datetime import datetime
+
 import pytest
 
 from holdfast import file_features
 from holdfast.operators.csv_records import check_files
-from holdfast.plans import ingestion
+from holdfast.plans import ingestion, preprocessing
 from holdfast.runtime import BROADCAST_BYTES_SETTING, materialize
 from holdfast.sources.tables import read_table
+from holdfast.sources.workspace import Workspace
 from tests.support import assert_same_rows, defined, settings, write_tables
 
 
@@ -54,3 +57,34 @@ def test_a_file_with_very_many_categories_is_coded_like_any_other(spark, tmp_pat
     features = ingestion.features_by_type(spark, data_dir).toArrow()
     assert features.num_rows == 312 * 9
     assert_same_rows(features, defined(data_dir, "features_by_type"))
+
+
+def merged(spark, folder, customer_ids, uploads):
+    """Merge uploads of a record id, a customer and a day, all made up for the test. ``tenure`` shows the record."""
+    subscribers = [{"customer_id": customer_id, "tenure": 0} for customer_id in customer_ids]
+    rows = [
+        {"record_id": record, "customer_id": customer, "uploaded_at": day and datetime(2024, 1, day), "tenure": record}
+        for record, customer, day in uploads
+    ]
+    data_dir = write_tables(folder, {"subscribers": subscribers, "subscriber_uploads": rows})
+    table = preprocessing.merge_uploads_into_subscribers(spark, data_dir)
+    return table.select("customer_id", "tenure", "action").orderBy("customer_id").collect()
+
+
+def test_a_merge_sorts_no_whole_rows(spark, tmp_path, no_broadcasts, monkeypatch):
+    replace, sorted_columns = Workspace.replace, set()
+
+    def noted(workspace, name, rows):
+        sorted_columns.update(columns_through(rows, "Sort"))
+        return replace(workspace, name, rows)
+
+    monkeypatch.setattr(Workspace, "replace", noted)
+    uploads = [(9, "a", 1), (1, "a", 2), (2, "a", 2), (5, "d", None), (6, None, 1)]
+    rows = merged(spark, tmp_path, ["a", "a", "c", "c", None], uploads)
+    assert rows == [(None, 0, "kept"), ("a", 2, "updated"), ("c", 0, "kept"), ("c", 0, "kept"), ("d", 5, "inserted")]
+    assert "tenure" not in sorted_columns
+
+
+def test_a_merge_takes_one_of_several_copies_of_the_newest_row(spark, tmp_path):
+    rows = merged(spark, tmp_path, ["a"], [(1, "a", 1), (1, "a", 1), (2, "a", 1), (4, "b", 1), *[(3, "b", 2)] * 3])
+    assert rows == [("a", 2, "updated"), ("b", 3, "inserted")]
