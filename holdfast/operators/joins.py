evaluate_models_in_service: shuffle each score once

Symptom: On 0.05 GB of uploads the job wrote and read 316 MB of shuffle.
Evidence: The ROC area regrouped the scores by value, narrow range, wide range and upload (71, 113, 100 and 32 MB). In uploads of ordinary size these steps merge next to nothing: 4,512,400 rows went into the narrow ranges and 4,512,304 came out.
Fix: Give evaluate() the row counts that the job takes anyway. An upload that fits a task, or such a range of a larger one, is shuffled and sorted once; only ranges too full for a task are still counted step by step. Large groups are found through a broadcast of hash buckets whose number is fixed.
Effect: at 1 GB of input CPU 1485 -> 910 s, shuffle 3.94 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 906 -> 605 MB; at 6 GB of input CPU 7502 -> 3643 s, shuffle 24.75 -> 3.47 GB, spill 3.14 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 58 -> 58 s, peak JVM execution memory of a task 1007 -> 638 MB; with hot keys, at 1 GB of input CPU 1336 -> 902 s, shuffle 3.94 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 34 -> 40 s, peak JVM execution memory of a task 906 -> 605 MB.

@@ -19,6 +19,8 @@ HOT_BYTES = 64 * 2**20
 _WORD_BYTES = 8
 # With this many keys to a word, a Bloom filter passes about one in twenty of all other keys.
 _KEYS_PER_WORD = 8
+# Even the numbers of all these buckets make only 4 MiB of rows to broadcast.
+_GROUP_BUCKETS = 2**18
 
 
 class Measured(NamedTuple):
@@ -103,6 +105,21 @@ def with_group_values(rows: DataFrame, values: DataFrame, keys: Sequence[str]) -
     return rows.withColumns({field.name: F.lit(only[field.name]).cast(field.dataType) for field in values.schema})
 
 
+def flag_large_groups(rows: DataFrame, sizes: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Flag the rows of every group whose ``count`` in ``sizes`` is too large for one task, without moving them.
+
+    Large groups are looked up by hash bucket, so the broadcast has a fixed upper size however many there are.
+    A small group that shares such a bucket is flagged as well, with all its rows.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_GROUP_BUCKETS))
+    too_large = sizes.where(F.col("count") > rows_per_task(rows.sparkSession))
+    buckets, found, _ = measured(too_large.select(bucket.alias("_bucket")).distinct())
+    if not found:
+        return rows.withColumn(name, F.lit(False))
+    looked_up = rows.join(F.broadcast(buckets), bucket == F.col("_bucket"), "left")
+    return looked_up.withColumn(name, F.isnotnull("_bucket")).drop("_bucket")
+
+
 def with_total(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add the sum of ``column`` over the whole table to each row of an aggregate."""
     rows = materialize(rows)

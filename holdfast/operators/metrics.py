@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import rounded_fraction, value_cell
-from holdfast.operators.joins import join_lookup
+from holdfast.operators.joins import flag_large_groups, join_lookup
 from holdfast.runtime import materialize
 
 THRESHOLD = 0.5
@@ -54,9 +54,13 @@ def with_ratios(counts: DataFrame) -> DataFrame:
     )
 
 
-def evaluate(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``test_rows``, the confusion counts and the five rounded metrics per group, from one scan."""
-    return with_ratios(_ranked_pairs(scores, keys)).select(
+def evaluate(scores: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
+    """``test_rows``, the confusion counts and the five rounded metrics per group, from one scan.
+
+    Stored or materialized scores can bring their ``sizes`` along, the ``count`` of rows in each group. Most
+    scores are then shuffled only once, for up to two more scans if a group is too large for one task.
+    """
+    return with_ratios(_ranked_pairs(scores, keys, sizes)).select(
         *keys,
         (_positives() + _negatives()).alias("test_rows"),
         *CONFUSION_CELLS,
@@ -97,19 +101,58 @@ def estimate_roc_area(scores: DataFrame, keys: Sequence[str], tolerance: float)
     return areas.unionByName(roc_area(join_lookup(scores, unsure, keys, "left_semi"), keys))
 
 
-def _ranked_pairs(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _ranked_pairs(scores: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
     """Confusion counts per group, and ``_half_wins``: 2 per rightly ordered pair, 1 per tied pair.
 
-    Pairs are counted, never formed: first within a probability, then within narrow ranges of
-    probabilities, then within wider ones, so that no window ever spans a group's scores.
+    Pairs are counted, never formed: first within ranges of probabilities, then across them. The scores of a
+    range are sorted together only if they were measured to fit a task.
+    """
+    if sizes is None:
+        return _add_wins(_counted_ranges(scores, keys), keys, None)
+    range_key, own_range = [*keys, "_range"], _wide_range(_narrow_range(F.col("probability")))
+    scores = flag_large_groups(scores, sizes, keys, "_large")
+    # In a group that fits a task, all probabilities above zero make one range.
+    scores = scores.withColumn("_range", F.when(F.col("_large"), own_range).otherwise(F.least(own_range, F.lit(1))))
+    scores = flag_large_groups(scores, scores.where("_large").groupBy(*range_key).count(), range_key, "_crowded")
+    sparse, crowded = scores.where("NOT _crowded"), scores.where("_crowded")
+    return _add_wins(_sorted_ranges(sparse, keys).unionByName(_counted_ranges(crowded, keys)), keys, None)
+
+
+def _sorted_ranges(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Counts and wins within each ``_range``, from one shuffle and one sort of its scores."""
+    # Columns that repeat from row to row compress better in the shuffle when they stand together.
+    scores = scores.select(*keys, "_range", "actual", "probability")
+    scored = F.isnotnull("probability")
+    positive, negative = scored & (F.col("actual") == 1), scored & (F.col("actual") == 0)
+    no_higher = Window.partitionBy(*keys, "_range").orderBy("probability")
+    # Pairs won less pairs lost. A tied pair is seen from both of its rows and cancels out.
+    margin = F.when(positive, F.count_if(negative).over(no_higher))
+    margin = margin.when(negative, -F.count_if(positive).over(no_higher)).otherwise(0)
+    ranges = scores.withColumn("_margin", margin).groupBy(*keys, F.col("_range").alias("_order"))
+    level = ranges.agg(*_cell_counts(), F.sum("_margin").alias("_margin"))
+    return level.withColumn("_half_wins", _pairs() + F.col("_margin")).drop("_margin")
+
+
+def _counted_ranges(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Counts and wins within each wide range, however many scores it holds.
+
+    They are taken within a probability, then within narrow ranges, then within the wide one, with a shuffle each.
     """
     level = scores.groupBy(*keys, F.col("probability").alias("_order")).agg(*_cell_counts())
     level = level.withColumn("_half_wins", _pairs())
-    for wider in (value_cell(F.col("_order"), 2**24), F.shiftright("_order", 16), None):
-        level = _add_wins(level, keys, wider)
+    for wider in (_narrow_range, _wide_range):
+        level = _add_wins(level, keys, wider(F.col("_order")))
     return level
 
 
+def _narrow_range(probability: Column) -> Column:
+    return value_cell(probability, 2**24)
+
+
+def _wide_range(narrow_range: Column) -> Column:
+    return F.shiftright(narrow_range, 16)
+
+
 def _add_wins(level: DataFrame, keys: Sequence[str], wider: Column | None, *also_summed: str) -> DataFrame:
     """Merge rows into ``wider`` ranges, or whole groups, adding the pairs won across those rows."""
     group = list(keys)

@@ -80,7 +80,9 @@ def evaluate_models_in_service(spark: SparkSession, data_dir: str, output_dir: s
         F.avg("actual").alias("churn_rate"),
         F.avg("probability").alias("mean_probability"),
     )
-    results = materialize(means.join(evaluate(scores, key).select(*key, *METRIC_COLUMNS), key))
+    means = materialize(means)
+    sizes = means.select(*key, F.col("labelled_rows").alias("count"))
+    results = materialize(means.join(evaluate(scores, key, sizes).select(*key, *METRIC_COLUMNS), key))
     stamped = results.withColumn("logged_at", time_literal(utc_now()))
     Workspace.open(spark, output_dir).append("service_metrics", stamped)
     return results

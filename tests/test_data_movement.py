@@ -6,8 +6,9 @@ import pytest
 
 from holdfast import file_features
 from holdfast.operators.csv_records import check_files
-from holdfast.plans import ingestion, preprocessing
-from holdfast.runtime import BROADCAST_BYTES_SETTING, materialize
+from holdfast.operators.metrics import evaluate
+from holdfast.plans import ingestion, preprocessing, service
+from holdfast.runtime import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING, materialize
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
 from tests.support import assert_same_rows, defined, settings, write_tables
@@ -24,15 +25,34 @@ def no_broadcasts(spark):
         yield
 
 
-def columns_through(rows, step):
-    """The names of all columns that pass a kind of step, such as ``Sort``, in the plan of ``rows``."""
-    names, waiting = set(), [rows._jdf.queryExecution().executedPlan()]
+@pytest.fixture
+def shuffled_rows(spark, no_broadcasts, monkeypatch):
+    """A list that gets the number of rows in each shuffle behind a materialized table."""
+    frame, counts = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def noted(rows):
+        result = checkpoint(rows)
+        counts.extend(node.metrics().apply("shuffleRecordsWritten").value() for node in steps(rows, "Exchange"))
+        return result
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    return counts
+
+
+def steps(rows, step):
+    """All steps of a kind, such as ``Sort``, in the plan of ``rows``."""
+    waiting = [rows._jdf.queryExecution().executedPlan()]
     while waiting:
         node = waiting.pop()
         waiting += [node.children().apply(index) for index in range(node.children().size())]
         if node.nodeName() == step:
-            names.update(node.schema().fieldNames())
-    return names
+            yield node
+
+
+def columns_through(rows, step):
+    """The names of all columns that pass a kind of step in the plan of ``rows``."""
+    return {name for node in steps(rows, step) for name in node.schema().fieldNames()}
 
 
 def test_lines_are_shuffled_before_they_are_cut_into_fields_and_features(spark, small_dir, no_broadcasts):
@@ -88,3 +108,17 @@ def test_a_merge_sorts_no_whole_rows(spark, tmp_path, no_broadcasts, monkeypatch
 def test_a_merge_takes_one_of_several_copies_of_the_newest_row(spark, tmp_path):
     rows = merged(spark, tmp_path, ["a"], [(1, "a", 1), (1, "a", 1), (2, "a", 1), (4, "b", 1), *[(3, "b", 2)] * 3])
     assert rows == [("a", 2, "updated"), ("b", 3, "inserted")]
+
+
+def test_the_scores_of_the_models_in_service_are_shuffled_once(spark, medium_dir, shuffled_rows):
+    scores = sum(row.labelled_rows for row in service.evaluate_models_in_service(spark, medium_dir).collect())
+    assert scores <= sum(shuffled_rows) < 1.2 * scores
+
+
+def test_a_large_group_is_shuffled_once_and_a_very_common_score_only_as_a_count(spark, shuffled_rows):
+    probability = "IF(id < 30000, 0.25D, 0.5D + id / 1e7) AS probability"
+    scores = spark.range(50_000).selectExpr("'all' AS key", "INT(id % 2) AS actual", probability)
+    with settings(spark, {ROWS_PER_TASK_SETTING: "15000"}):
+        (result,) = materialize(evaluate(scores, ["key"], scores.groupBy("key").count())).collect()
+    assert (result.test_rows, result.roc_auc) == (50_000, 0.5)
+    assert 20_000 <= sum(shuffled_rows) < 22_000

@@ -213,6 +213,22 @@ def test_roc_area_equals_comparing_all_pairs(spark):
     assert areas(estimate_roc_area(scores, ["key"], 0.002)) == pytest.approx(expected, abs=0.002)
 
 
+@pytest.mark.parametrize("limit, buckets", [(1000, 2**18), (20, 2**18), (200, 3)])
+def test_group_sizes_change_no_metric(spark, monkeypatch, limit, buckets):
+    monkeypatch.setattr("holdfast.operators.joins._GROUP_BUCKETS", buckets)
+    draw = np.random.default_rng(5)
+    labels = draw.integers(0, 2, 300)
+    noisy = (draw.random(300) + labels / 2) / 1.5
+    groups = {"plain": noisy, "tied": noisy.round(1), "crowded": 0.9 + noisy * 1e-9, None: noisy.round(2)}
+    listed = [(key, *row) for key, scores in groups.items() for row in zip(labels.tolist(), scores.tolist())]
+    odd = [None, math.nan, math.inf, -0.5, -0.0, 0.0, 5e-324, 0.5, 1.0]
+    listed += [("odd", draw.choice([0, 0, 1, 1, 2, None]), draw.choice(odd)) for _ in range(150)]
+    listed += [("one class", 1, 0.5), ("no score", 1, None)]
+    scores = small_frame(spark, listed, "key string, actual int, probability double")
+    with settings(spark, {ROWS_PER_TASK_SETTING: str(limit)}):
+        assert_same_rows(evaluate(scores, ["key"], scores.groupBy("key").count()), evaluate(scores, ["key"]), 0)
+
+
 def test_collecting_fails_instead_of_cutting(spark):
     assert len(collect_bounded(spark.range(3), 3, "things")) == 3
     with pytest.raises(ValueError, match="more than 2 things"):
