parse_run_log: shuffle the log's text once

Symptom: On 0.01 GB of log the job wrote and read 161 MB of shuffle.
Evidence: All text moved three times, each time by another key: to drop copies (43 MB), to number the records (56 MB) and to join their lines (62 MB).
Fix: Partition the lines once by deployment and block of line numbers, drop copies in the sort that follows, and join records where they lie; only the pieces at a block's edges move again. The number of tasks follows the line count, and a block flooded with copies is thinned before it moves. recent_log_events builds its records the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 607 -> 655 s, shuffle 1.79 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.42 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 2549 -> 2092 s, shuffle 10.87 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.52 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 641 -> 629 s, shuffle 1.79 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.42 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -4,8 +4,10 @@ Lines may have been shipped more than once; each line number of a deployment cou
 function drops the lines and the text it has no use for before anything is shuffled.
 """
 
+import math
+from collections.abc import Mapping
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,13 +15,19 @@ from pyspark.sql import functions as F
 from holdfast.functions import log_text
 from holdfast.functions.numbers import parse_decimal
 from holdfast.functions.times import seconds_between
+from holdfast.operators.joins import flag_large_groups
 from holdfast.operators.metrics import CONFUSION_CELLS
 from holdfast.operators.ordering import counter_blocks, latest, with_preceding
-from holdfast.runtime import materialize
+from holdfast.runtime import materialize, materialize_with, rows_per_task
 
 LINE_KEY = ("deployment_id", "line_no")
 RUN_MARKERS = (log_text.RUN_STARTED, log_text.RUN_COMPLETED, log_text.RUN_FAILED)
 
+_BLOCK_KEY = ("deployment_id", "block")
+# A task buffers lines for its sort, its window and both halves of an aggregation, and blocks fall
+# unevenly on tasks. So it is given only this share of the usual number of rows.
+_TASK_SHARE = 0.2
+
 _MATRIX_HEADING = r"\AEVALUATION \[([^\]]*+)\]: confusion matrix=\z"
 _TWO_COUNTS = r" *+([0-9]{1,18}) ++([0-9]{1,18}) *+"
 _UPPER_ROW = rf"\A *+\[ *+\[{_TWO_COUNTS}\] *+\z"
@@ -51,24 +59,48 @@ def newest_stamps(log: DataFrame, count: int) -> DataFrame:
 
 def look_back(lines: DataFrame, **wanted: Column) -> DataFrame:
     """Each parsed line once, with the greatest value of each expression on the deployment's earlier lines."""
-    return _with_earlier(materialize(lines.distinct()), **wanted)
+    return _with_earlier(materialize(lines.distinct()), wanted).drop("block", "ends_block")
 
 
 def with_record_numbers(log: DataFrame) -> DataFrame:
-    """Each line once, with ``record_no``: the number of the stamped line it is or continues, if any."""
-    lines = log.distinct().withColumn("ts", log_text.stamp_time(F.col("line_text")))
+    """Each line once, with ``record_no``: the number of the stamped line it is or continues, if any.
+
+    The lines come partitioned by their ``block`` of line numbers, whose last line ``ends_block``.
+    """
     own = F.when(F.col("ts").isNotNull(), F.col("line_no"))
-    return _with_earlier(lines, record_no=own).withColumn("record_no", F.coalesce(own, "record_no"))
+    lines = _with_earlier(log, {"record_no": own}, ts=log_text.stamp_time(F.col("line_text")))
+    return lines.withColumn("record_no", F.coalesce(own, "record_no"))
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of :func:`with_record_numbers` into ``ts``, whole ``text`` and ``line_count``."""
-    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line_text")))
-    records = lines.dropna(subset="record_no").groupBy("deployment_id", "record_no").agg(
+def record_pieces(lines: DataFrame) -> DataFrame:
+    """Join the lines of :func:`with_record_numbers` where they lie, into one row per record and block.
+
+    A piece is ``whole`` if its record begins and surely ends in the block. A line that belongs to no record
+    stays a piece of its own.
+    """
+    orphan = F.when(F.isnull("record_no"), F.struct("line_no", "line_text")).alias("_orphan")
+    pieces = lines.groupBy(*_BLOCK_KEY, "record_no", orphan).agg(
+        F.min("line_no").alias("line_no"),
         F.max("ts").alias("ts"),
-        F.array_join(in_order["line_text"], "\n").alias("text"),
+        _joined_in_order("line_text").alias("text"),
         F.count("*").alias("line_count"),
+        (F.max("ts").isNotNull() & ~F.bool_or("ends_block")).alias("whole"),
     )
+    return pieces.drop("block", "_orphan")
+
+
+def assemble_records(pieces: DataFrame) -> DataFrame:
+    """Each record's ``ts``, whole ``text`` and ``line_count``, from materialized :func:`record_pieces`.
+
+    Only the pieces at the edges of a block are shuffled, at most two for each.
+    """
+    pieces, key = pieces.dropna(subset="record_no"), ["deployment_id", "record_no"]
+    joined = pieces.where("NOT whole").groupBy(*key).agg(
+        F.max("ts").alias("ts"),
+        _joined_in_order("text").alias("text"),
+        F.sum("line_count").alias("line_count"),
+    )
+    records = pieces.where("whole").select(*joined.columns).unionByName(joined)
     return records.withColumnRenamed("record_no", "line_no")
 
 
@@ -172,8 +204,51 @@ def confusion_matrices(log: DataFrame) -> DataFrame:
     return matrices.select(*LINE_KEY, "ts", "model_name", *cells)
 
 
-def _with_earlier(lines: DataFrame, **wanted: Column) -> DataFrame:
-    return with_preceding(lines, ["deployment_id"], ["line_no"], counter_blocks("line_no"), maxima=wanted)
+def _with_earlier(lines: DataFrame, wanted: Mapping[str, Column], **derived: Column) -> DataFrame:
+    """Each line once, with the maxima of ``wanted`` before it, its ``block`` and whether it ``ends_block``.
+
+    ``lines`` are read twice and shuffled once. ``derived`` columns stay out of that shuffle, and ``wanted``
+    may use them.
+    """
+    larger_block, block = counter_blocks("line_no")
+    # Copies change no maximum, so the blocks are summed up from the lines as they come.
+    summary = lines.withColumns(derived).groupBy("deployment_id", larger_block.alias("_larger"), block.alias("block"))
+    totals = [F.max(value).alias(name) for name, value in wanted.items()]
+    summary = summary.agg(F.count("*").alias("count"), F.max("line_no").alias("_last_no"), *totals)
+    summary, (line_count,) = materialize_with(summary, F.sum("count"))
+    carried = {f"_earlier_{name}": F.col(name) for name in wanted}
+    before = with_preceding(summary, ["deployment_id"], ["block"], [F.col("_larger")], maxima=carried)
+
+    # In this order a copy comes right after its original.
+    content = ["line_no", *(column for column in lines.columns if column not in LINE_KEY)]
+    in_order = Window.partitionBy(*_BLOCK_KEY).orderBy(*content)
+    is_copy = reduce(and_, [F.lag(column).over(in_order).eqNullSafe(F.col(column)) for column in content])
+    within = _in_blocks(lines, block, summary, line_count or 0).withColumns(derived)
+    within = with_preceding(within, _BLOCK_KEY, content, [], maxima=wanted).withColumn("_copy", is_copy)
+    return (
+        within.where("NOT _copy")
+        .join(before.select(*_BLOCK_KEY, "_last_no", *carried), list(_BLOCK_KEY))
+        .withColumns({name: F.greatest(name, f"_earlier_{name}") for name in wanted})
+        .withColumn("ends_block", F.col("line_no") == F.col("_last_no"))
+        .drop("_copy", "_last_no", *carried)
+    )
+
+
+def _in_blocks(lines: DataFrame, block: Column, sizes: DataFrame, line_count: int) -> DataFrame:
+    """The lines with their ``block``, partitioned by deployment and block."""
+    spark, columns = lines.sparkSession, lines.columns
+    # Only copies can make a block too large for a task. Those are dropped before they meet in one.
+    lines = flag_large_groups(lines.withColumn("block", block), sizes, _BLOCK_KEY, "_flooded")
+    lines = lines.where("NOT _flooded").unionByName(lines.where("_flooded").distinct()).select(*columns)
+    # Lines in order compress so well that Spark, going by bytes, would put too many in one task.
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(line_count / (_TASK_SHARE * rows_per_task(spark))))
+    return lines.repartition(tasks, "deployment_id", block).withColumn("block", block)
+
+
+def _joined_in_order(text: str) -> Column:
+    """The texts of a group by their ``line_no``, with line feeds between them; null if all are null."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))
+    return F.when(F.count(text) > 0, F.array_join(in_order[text], "\n"))
 
 
 def _matrix_row(line: Column, pattern: str) -> Column:

@@ -58,7 +58,7 @@ def recent_log_events(spark: SparkSession, data_dir: str, count: int = 50) -> Da
     tail = join_lookup(log, earliest, ["deployment_id"]).where(F.col("line_no") >= F.col("earliest")).drop("earliest")
     records = chosen.select("deployment_id", F.col("line_no").alias("record_no"))
     lines = join_lookup(log_records.with_record_numbers(tail), records, records.columns, "left_semi")
-    events = log_records.assemble_records(lines).join(chosen, list(LINE_KEY))
+    events = log_records.assemble_records(materialize(log_records.record_pieces(lines))).join(chosen, list(LINE_KEY))
     return events.select("deployment_id", "recency", "line_no", "ts", F.col("text").alias("event_text"))
 
 
@@ -68,8 +68,9 @@ def parse_run_log(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Lines before a deployment's first stamped line belong to no record and go to ``orphan_lines``.
     """
     workspace, text = Workspace.open(spark, output_dir), F.col("text")
-    lines = materialize(log_records.with_record_numbers(_log(spark, data_dir)))
-    records = log_records.assemble_records(lines).withColumn("message", log_text.message_of(text)).select(
+    lines = log_records.with_record_numbers(_log(spark, data_dir))
+    pieces = materialize(log_records.record_pieces(lines))
+    records = log_records.assemble_records(pieces).withColumn("message", log_text.message_of(text)).select(
         *LINE_KEY,
         "ts",
         log_text.level_of(text).alias("log_level"),
@@ -77,10 +78,11 @@ def parse_run_log(spark: SparkSession, data_dir: str, output_dir: str | None = N
         "message",
         "line_count",
     )
+    orphans = pieces.where(F.isnull("record_no")).select(*LINE_KEY, text.alias("line_text"))
     stored, _ = concurrently(
         spark,
         lambda: workspace.replace("log_records", records),
-        lambda: workspace.replace("orphan_lines", lines.where(F.isnull("record_no")).select(*LINE_KEY, "line_text")),
+        lambda: workspace.replace("orphan_lines", orphans),
     )
     return stored
 

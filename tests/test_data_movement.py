@@ -7,11 +7,11 @@ import pytest
 from holdfast import file_features
 from holdfast.operators.csv_records import check_files
 from holdfast.operators.metrics import evaluate
-from holdfast.plans import ingestion, preprocessing, service
+from holdfast.plans import ingestion, logs, preprocessing, service
 from holdfast.runtime import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING, materialize
 from holdfast.sources.tables import read_table
 from holdfast.sources.workspace import Workspace
-from tests.support import assert_same_rows, defined, settings, write_tables
+from tests.support import assert_same_rows, defined, settings, stored, write_tables
 
 
 @pytest.fixture
@@ -27,9 +27,9 @@ def no_broadcasts(spark):
 
 @pytest.fixture
 def shuffled_rows(spark, no_broadcasts, monkeypatch):
-    """A list that gets the number of rows in each shuffle behind a materialized table."""
+    """A list that gets the number of rows in each shuffle behind a materialized or replaced table."""
     frame, counts = type(spark.range(0)), []
-    checkpoint = frame.checkpoint
+    checkpoint, replace = frame.checkpoint, Workspace.replace
 
     def noted(rows):
         result = checkpoint(rows)
@@ -37,6 +37,7 @@ def shuffled_rows(spark, no_broadcasts, monkeypatch):
         return result
 
     monkeypatch.setattr(frame, "checkpoint", noted)
+    monkeypatch.setattr(Workspace, "replace", lambda workspace, name, rows: replace(workspace, name, materialize(rows)))
     return counts
 
 
@@ -122,3 +123,39 @@ def test_a_large_group_is_shuffled_once_and_a_very_common_score_only_as_a_count(
         (result,) = materialize(evaluate(scores, ["key"], scores.groupBy("key").count())).collect()
     assert (result.test_rows, result.roc_auc) == (50_000, 0.5)
     assert 20_000 <= sum(shuffled_rows) < 22_000
+
+
+def write_log(folder, lines):
+    """Store lines of a deployment, a number and a text, all made up for the test."""
+    rows = [dict(zip(("deployment_id", "line_no", "line_text"), line)) for line in lines]
+    return write_tables(folder, {"run_log": rows})
+
+
+def stamped(second, message):
+    return f"2024-01-01 10:00:{second:02d},000 | INFO | {message}"
+
+
+@pytest.mark.parametrize("copies", [0, 5000])
+def test_log_lines_are_shuffled_once_and_a_flood_of_copies_not_at_all(spark, tmp_path, shuffled_rows, copies):
+    lines = [(1, 20 * n, "table row" if n % 2 else stamped(0, "EDA: table")) for n in range(3000)]
+    data_dir = write_log(tmp_path, lines + lines[-1:] * copies)
+    with settings(spark, {ROWS_PER_TASK_SETTING: "4000"}):
+        records = logs.parse_run_log(spark, data_dir)
+    assert records.groupBy("message", "line_count").count().collect() == [("EDA: table\ntable row", 2, 1500)]
+    assert len(lines) <= sum(shuffled_rows) < 1.25 * len(lines)
+
+
+def test_records_reach_across_blocks_whatever_is_null_or_repeated(spark, tmp_path, out):
+    block = 2**14
+    orphans = [(1, 1, None), (1, 2, ""), (1, 3, "a"), (1, 3, "b"), (2, 1, "alone")]
+    across = [(1, block - 1, stamped(2, "long")), (1, block, None), (1, 2 * block, ""), (1, 2**35, "end")]
+    within = [(1, 4, stamped(1, "short")), (1, 5, "y"), (1, 5, "x"), (1, 6, None), (1, 2**35 + 1, stamped(3, "last"))]
+    keyless = [(None, 7, stamped(4, "lost")), (1, None, stamped(5, "lost")), (1, None, None)]
+    records = logs.parse_run_log(spark, write_log(tmp_path, (orphans + across + within + keyless) * 2), out)
+    assert records.select("line_no", "message", "line_count").orderBy("line_no").collect() == [
+        (4, "short\nx\ny", 4),
+        (block - 1, "long\n\nend", 4),
+        (2**35 + 1, "last", 1),
+    ]
+    set_aside = stored(spark, out, "orphan_lines")
+    assert set_aside.orderBy("deployment_id", "line_no", "line_text").collect() == orphans
